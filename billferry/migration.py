@@ -18,7 +18,7 @@ from billferry.profiles import Profile, find_profile
 from billferry.records import Records
 from billferry.sinks import Output
 from billferry.sinks.html_table import html_document, html_rows
-from billferry.sinks.import_file import import_lines, unprintable_records
+from billferry.sinks.import_file import import_line, printable_rows, unprintable_records
 from billferry.sources import Source
 from billferry.sources.text import FILE_ORDER
 from billferry.workspace import run_together
@@ -37,7 +37,7 @@ class Migration:
 
     Attributes:
         records: The records, as read back from the output's ``records`` table.
-        printed: What was written: the rows with their ``line``, or (row_no, html) for an HTML table.
+        printed: What was written: (login, line) of the import file, or (row_no, html) of the table.
         report: The ``path`` of the files, the number of ``records`` in them and the size of each finding.
     """
 
@@ -50,10 +50,6 @@ class Migration:
         """The records' typed rows."""
         return self.records.rows
 
-    def lines(self, *columns: str) -> DataFrame:
-        """The given columns, ``login`` and ``line`` of each record in the import file, in no set order."""
-        return self.printed.select(*columns, "login", "line")
-
 
 def remap_tariffs(records: Records, map_lines: DataFrame) -> Records:
     """Translate ``4.TP_ID`` once through 'old=new' lines; the rows gain ``new_tariff``, null if unmapped.
@@ -75,7 +71,7 @@ def build_records(profile: str | Profile, source: Source, options: Options = DEF
     if options.limit is not None:
         records = replace(records, rows=records.rows.orderBy(records.key).limit(options.limit))
     if options.legacy_charset:
-        records = records.map_free_text(lambda _, text: from_cp1251(text))
+        records = records.map_free_text(from_cp1251)
     records = records.with_fields({key: F.lit(value) for key, value in options.overrides.items()})
     if options.key_as_uid:
         own_uid = records.texts().get(UID_FIELD, F.lit(""))
@@ -93,16 +89,17 @@ def _write_html(records: Records, output: Output, options: Options) -> tuple[Dat
 
 
 def _write_import_file(records: Records, output: Output, options: Options) -> tuple[DataFrame, dict[str, Any]]:
-    lines = import_lines(records, options)
+    rows, files = printable_rows(records), output.text("import")
     split = [records.split_by] if records.split_by else []
-    in_order = lines.orderBy(*records.order).select(*split, "line")
+    lines = rows.orderBy(*records.order).select(*split, import_line(records, options))
     actions = {
-        "path": lambda: output.text("import").replace(in_order, records.split_by).path,
+        "path": lambda: files.replace(lines, records.split_by).path,
         "rejected": lambda: output.table("rejected").replace(unprintable_records(records)).rows,
     }
     if split:
-        actions["records_per_file"] = lambda: dict(lines.groupBy(*split).count().collect())
-    return lines, run_together(output.spark, actions)
+        actions["records_per_file"] = lambda: dict(rows.groupBy(*split).count().collect())
+    figures = run_together(output.spark, actions)
+    return files.read().select(F.substring_index("line", "\t", 1).alias("login"), "line"), figures
 
 
 def export(records: Records, output: Output, options: Options = DEFAULTS) -> Migration:

@@ -16,12 +16,27 @@ from billferry.operators.ordered import number_rows
 MAIN_DISTRICT = 1
 
 
-def house_addresses(houses: DataFrame, streets: DataFrame, cities: DataFrame | None = None) -> DataFrame:
-    """Add to each house the title of its ``street`` and, if cities are given, of that street's ``city``."""
-    if cities is None:
-        return with_title(houses, streets, "street_code", "street")
-    located = with_title(streets, cities, "ref_code", "city")
-    return lookup(houses, located, "street_code", "code", street="title", city="city")
+@dataclass(frozen=True)
+class Gazetteer:
+    """The chain of tables behind an address: a house lies in a street, and a street in a city."""
+
+    houses: DataFrame
+    streets: DataFrame
+    cities: DataFrame
+
+    def describe(self, df: DataFrame, *pieces: str, prefix: str = "") -> DataFrame:
+        """Add pieces of the address of ``house_id``: 'street', 'city' or any column of the houses.
+
+        A break in the chain makes the rest of it null. ``prefix`` goes before all these column names.
+        The tables are joined one by one, so that Spark knows the size of each.
+        """
+        of_house = {prefix + piece: piece for piece in pieces if piece not in ("street", "city")}
+        df = lookup(df, self.houses, f"{prefix}house_id", "house_id", _street="street_code", **of_house)
+        of_street = {f"{prefix}street": "title"} if "street" in pieces else {}
+        df = lookup(df, self.streets, "_street", "code", _city="ref_code", **of_street)
+        if "city" in pieces:
+            df = with_title(df, self.cities, "_city", f"{prefix}city")
+        return df.drop("_street", "_city")
 
 
 def choose_address_roles(df: DataFrame, pieces: Sequence[str]) -> DataFrame:
@@ -36,15 +51,11 @@ def choose_address_roles(df: DataFrame, pieces: Sequence[str]) -> DataFrame:
     return df.withColumns({**installed, **{f"company_{piece}": value for piece, value in account.items()}})
 
 
-def with_address_roles(services: DataFrame, houses: DataFrame) -> DataFrame:
-    """Resolve ``account_house_id`` and ``service_house_id``, then apply :func:`choose_address_roles`.
-
-    ``services`` has ``account_flat`` and ``service_flat``; ``houses`` comes from :func:`house_addresses`.
-    """
+def with_address_roles(services: DataFrame, gazetteer: Gazetteer) -> DataFrame:
+    """:func:`choose_address_roles` for rows with the ``house_id`` and ``flat`` of both roles."""
     from_house = ("city", "street", "building", "zip")
-    for role in ("account", "service"):
-        pieces = {f"{role}_{piece}": piece for piece in from_house}
-        services = lookup(services, houses, f"{role}_house_id", "house_id", **pieces)
+    for prefix in ("account_", "service_"):
+        services = gazetteer.describe(services, *from_house, prefix=prefix)
     return choose_address_roles(services, [*from_house, "flat"])
 
 

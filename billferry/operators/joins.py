@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.text import ColumnOrName, as_column
+from billferry.operators.picking import first_per_key
 
 
 def lookup(
@@ -36,6 +37,17 @@ def lookup(
     return df.withColumn("_lookup", as_column(on)).drop(*columns).join(found, "_lookup", "left").drop("_lookup")
 
 
+def attach_one(df: DataFrame, children: DataFrame, on: ColumnOrName, key: str, *columns: str) -> DataFrame:
+    """:func:`lookup` where ``key`` may repeat: one whole child is chosen before the join.
+
+    ``key`` and ``columns`` are SQL expressions over ``children``. The child with the lowest ``id`` is
+    taken or, in a table without that column, the one with the lowest values.
+    """
+    ids = ["id AS _id"] if "id" in children.columns else []
+    chosen = first_per_key(children.selectExpr(f"{key} AS _parent", *ids, *columns), "_parent")
+    return lookup(df, chosen, on, "_parent", **{name: name for name in chosen.columns[1 + len(ids) :]})
+
+
 def with_title(df: DataFrame, dictionary: DataFrame, code: ColumnOrName, name: str) -> DataFrame:
     """Add the title of a code as column ``name``; null if the dictionary doesn't list the code."""
     return lookup(df, dictionary, code, "code", **{name: "title"})

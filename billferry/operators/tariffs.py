@@ -17,6 +17,14 @@ from billferry.operators.picking import first_per_key, last_per_key
 PLACEHOLDER_TARIFF = 28
 BILLING_PERIOD_DAYS = 30
 
+# The fields behind the columns that with_tariff_timeline adds.
+TIMELINE_FIELDS = {
+    "4.TP_NUM": "tariff_code",
+    "4.TP_NAME": "tariff_name",
+    "4.CHANGE_TP_DATE": "change_at",
+    "4.CHANGE_TP_NAME": "change_name",
+}
+
 
 def past_links(links: DataFrame, tariffs: DataFrame, as_of: datetime) -> DataFrame:
     """The links assigned strictly before ``as_of`` whose tariff is listed."""

@@ -55,12 +55,12 @@ class Options:
         attribute_fields: Attribute code to field key, in place of the profile's own map.
         group_priority: The groups that may become the main group, best first.
         mail_domain: The target's id of the domain for new mailboxes.
-        ignore_case: Match plans by name without regard to case.
+        ignore_case: Join on names and logins without regard to case, as MySQL usually does.
         overrides: Field key to a constant that is forced into every record.
         skip_fields: Field keys to leave out, after the overrides.
         key_as_uid: Copy the record key into a blank ``1.UID``.
         remap_tariffs: Translate ``4.TP_ID`` through the source's 'tariff_map' feed.
-        legacy_charset: The fields hold CP1251 bytes. Login and password are left alone.
+        legacy_charset: The source's columns hold CP1251 bytes. Login and password are left alone.
         iso_dates: Rewrite fields named ``*DATE*`` or ``*REGISTRATION*`` as yyyy-mm-dd.
         address_delimiters: Two patterns that split ``3.ADDRESS_FULL`` into street, building, flat.
         skip_errors: Append the switches that make the importer skip errors and fees.

@@ -81,20 +81,23 @@ def normalize_money(
 
 def convert_ip_forms(spark: SparkSession, data: Data) -> DataFrame:
     """Each service's address and netmask from each form that it is kept in: number, bytes or text."""
+    typed = network.ip_from_text(network.first_quad("ip_text"))
     forms = {
         "number": ("ip", network.low_32_bits("ip"), F.lit(None)),
         "bytes": ("ip_bytes", network.ip_from_bytes("ip_bytes"), network.ip_from_bytes("mask_bytes")),
-        "text": ("ip_text", network.ip_from_text(network.first_quad("ip_text")), network.cidr_netmask("ip_text")),
+        "text": ("ip_text", typed, network.cidr_netmask("ip_text")),
     }
     readings = (
         {"form": F.lit(form), "is_kept": F.isnotnull(column), "ip_number": address, "mask": mask}
         for form, (column, address, mask) in forms.items()
     )
+    # A typed mask belongs to the address before it, and is void with that address.
+    mask = F.expr("IF(form = 'text' AND ip_number IS NULL, NULL, mask)")
     return (
         Source.of(spark, data)["service_logins"]
         .select("login_id", _variants(*readings))
         .where("is_kept")
-        .withColumns({"ip": network.dotted("ip_number"), "netmask": network.dotted("mask")})
+        .withColumns({"ip": network.dotted("ip_number"), "netmask": network.dotted(mask)})
         .select("login_id", "form", "ip", "ip_number", "netmask")
     )
 

@@ -16,7 +16,7 @@ from billferry.operators.network import nested_settings, place_in_pools, with_de
 from billferry.operators.tariffs import scheduled_changes, unbundled_subscriptions
 from billferry.options import CUTOVER, DEFAULTS, Wave
 from billferry.profiles.per_service import SERVICE_ORDER
-from billferry.profiles.snapshot.common import houses
+from billferry.profiles.snapshot.common import gazetteer
 from billferry.profiles.snapshot.services import ACCOUNT_ADDRESS, SERVICE_ADDRESS
 from billferry.sources import Data, Source
 
@@ -70,7 +70,7 @@ def resolve_address_roles(spark: SparkSession, data: Data) -> DataFrame:
     source = Source.of(spark, data)
     owners = source["subscribers"].selectExpr("uid", "acct_type", *ACCOUNT_ADDRESS)
     services = source["service_logins"].selectExpr("login_id", "uid", "archived", *SERVICE_ADDRESS)
-    resolved = with_address_roles(matching_services(owners, services), houses(source, with_city=True))
+    resolved = with_address_roles(matching_services(owners, services), gazetteer(source))
     pieces = ("city", "street", "building", "flat", "zip")
     return resolved.select("login_id", "uid", *pieces, *(f"company_{piece}" for piece in pieces))
 

@@ -36,7 +36,7 @@ def export_import_lines(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = IMPORT_LINES
 ) -> DataFrame:
     """(login, line): subscribers as they stand, printed with all of the import file's value rules."""
-    return migrate("plain", Source.of(spark, data), out_dir, options).lines()
+    return migrate("plain", Source.of(spark, data), out_dir, options).printed
 
 
 def export_html_table(
@@ -54,7 +54,7 @@ def migrate_delimited_file(
     feed_dir: str | None = None,
 ) -> DataFrame:
     """(login, line): headerless subscriber files, from the snapshot or from ``feed_dir``."""
-    return migrate("delimited_file", Source.of(spark, data).with_feed("subscribers", feed_dir), out_dir, options).lines()
+    return migrate("delimited_file", Source.of(spark, data).with_feed("subscribers", feed_dir), out_dir, options).printed
 
 
 def migrate_cards_as_subscribers(
@@ -75,14 +75,14 @@ def migrate_ledger_balances(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
     """(login, line): every customer with group, tariff and a balance summed from the whole ledger."""
-    return migrate("ledger_balances", Source.of(spark, data), out_dir, options).lines()
+    return migrate("ledger_balances", Source.of(spark, data), out_dir, options).printed
 
 
 def migrate_passwordless(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = SKIPPING_ERRORS
 ) -> DataFrame:
     """(login, line): a layout without passwords, with the switches that skip errors and fees."""
-    return migrate("passwordless", Source.of(spark, data), out_dir, options).lines()
+    return migrate("passwordless", Source.of(spark, data), out_dir, options).printed
 
 
 def migrate_versioned_attributes(
@@ -193,8 +193,8 @@ def migrate_vouchers(
 def migrate_service_records_all_fields(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
-    """(login_id, record_key, login, line): each live service with everything that the snapshot knows of it."""
-    return migrate("service_records_all_fields", Source.of(spark, data), out_dir, options).lines("login_id", "record_key")
+    """(login, line): each live service with its account, agreement, groups, addresses, passport and device."""
+    return migrate("service_records_all_fields", Source.of(spark, data), out_dir, options).printed
 
 
 def migrate_with_tariff_map(

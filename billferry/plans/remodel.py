@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,10 +13,9 @@ from billferry.functions.network import ip_from_text
 from billferry.functions.numbers import MONEY_TOTAL
 from billferry.operators.accounts import contact_rows
 from billferry.operators.addresses import MAIN_DISTRICT, AddressDimensions, address_dimensions
-from billferry.operators.joins import lookup, stack
+from billferry.operators.joins import lookup, stack, with_title
 from billferry.operators.ledger import FEE_TYPES, distinct_entries
 from billferry.options import CUTOVER
-from billferry.profiles.snapshot.common import houses
 from billferry.sinks import Output
 from billferry.sources import Data, Source
 
@@ -37,6 +36,7 @@ _OPENING_ADMIN, _OPENING_HOST = 2, "127.0.0.1"
 
 # The subscriber column behind each column of users_pi. Only some sources have the last four.
 _PERSONAL_COLUMNS = {
+    "uid": "uid",
     "fio": "first_name",
     "fio2": "surname",
     "email": "email",
@@ -80,13 +80,26 @@ def _internet_services(source: Source) -> DataFrame:
 
 
 def _addresses(source: Source) -> AddressDimensions:
-    return address_dimensions(source["subscribers"], houses(source).select("house_id", "street", "building"))
+    houses = with_title(source["houses"], source.codes("street"), "street_code", "street")
+    return address_dimensions(source["subscribers"], houses.select("house_id", "street", "building"))
+
+
+def _renamed(df: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Select columns under new names, leaving out those that this source doesn't have."""
+    return df.selectExpr(*(f"{old} AS {new}" for new, old in columns.items() if old in df.columns))
 
 
 def _personal_details(subscribers: DataFrame, addresses: AddressDimensions) -> DataFrame:
     located = addresses.locate(subscribers).withColumn("passport", F.concat_ws(" ", "passport_series", "passport_no"))
-    present = set(located.columns)
-    return located.selectExpr("uid", *(f"{old} AS {new}" for new, old in _PERSONAL_COLUMNS.items() if old in present))
+    return _renamed(located, _PERSONAL_COLUMNS)
+
+
+def _fees(ledger: DataFrame) -> DataFrame:
+    """The fee history. The source keeps no balance per fee, so ``last_deposit`` only repeats the sum."""
+    fees = distinct_entries(ledger.where(F.col("type_code").isin(*FEE_TYPES)), "uid", "amount", "paid_at", "reason")
+    return fees.selectExpr(
+        "uid", "uid AS bill_id", "reason AS dsc", "paid_at AS date", "-amount AS sum", "-amount AS last_deposit"
+    )
 
 
 def _account_tables(subscribers: DataFrame, as_of: datetime) -> dict[str, DataFrame]:
@@ -115,9 +128,8 @@ def target_tables(source: Source, as_of: datetime, periodic_tariffs: Sequence[in
     """The twelve tables of the target, by name. Passwords stay in clear, to be enciphered by the database."""
     addresses = _addresses(source)
     periodic = source.codes("tariff").where(F.col("code").isin(*periodic_tariffs))
-    fees = distinct_entries(source["ledger"].where(F.col("type_code").isin(*FEE_TYPES)), "uid", "amount", "paid_at", "reason")
     return {
-        "fees": fees.selectExpr("uid", "uid AS bill_id", "reason AS dsc", "paid_at AS date", "-amount AS sum"),
+        "fees": _fees(source["ledger"]),
         **_account_tables(source["subscribers"], as_of),
         "users_pi": _personal_details(source["subscribers"], addresses),
         "internet_main": _internet_services(source).selectExpr(
@@ -126,7 +138,7 @@ def target_tables(source: Source, as_of: datetime, periodic_tariffs: Sequence[in
         "streets": addresses.streets,
         "builds": addresses.builds,
         "districts": source.spark.sql(f"SELECT {MAIN_DISTRICT} AS id, 'Main District' AS name, '' AS comments"),
-        "groups": source.codes("group").selectExpr("code AS gid", "title AS name"),
+        "groups": _renamed(source.codes("group"), {"gid": "code", "name": "title", "descr": "description"}),
         "abon_tariffs": periodic.selectExpr(
             "code AS id",
             "title AS name",

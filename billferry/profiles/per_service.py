@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billferry.functions.people import complete_pair, short_name
+from billferry.functions.dates import NO_DATE
+from billferry.functions.network import dotted, ip_from_bytes
+from billferry.functions.people import TARIFF_NAME_WIDTH, complete_pair, short_name
 from billferry.functions.text import ColumnOrName, remove
 from billferry.operators.accounts import COMPANY, matching_services, service_credentials
+from billferry.operators.joins import lookup
 from billferry.operators.logins import clean_logins, colliding_logins
 from billferry.operators.ordered import number_duplicates
 from billferry.operators.skew import salted_join
@@ -83,3 +86,12 @@ def service_rows(
     named = clean_logins(service_credentials(pairs, options.default_password))
     numbered = number_duplicates(named, SERVICE_ORDER)
     return salted_join(numbered, details, "uid", spread_by="login_id", sized_by=services), colliding_logins(named)
+
+
+def with_core_fields(rows: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Complete the columns of :data:`CORE_FIELDS` from the tariff code, 16-byte addresses and agreement date."""
+    return (
+        lookup(rows, tariffs, "tariff_code", "code", tariff_name=F.substring("title", 1, TARIFF_NAME_WIDTH))
+        .withColumns({"ip": dotted(ip_from_bytes("ip_bytes")), "netmask": dotted(ip_from_bytes("mask_bytes"))})
+        .fillna({"registered": NO_DATE})
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from billferry.operators.accounts import select_wave
-from billferry.operators.addresses import house_addresses
+from billferry.operators.addresses import Gazetteer
 from billferry.options import Options
 from billferry.sources import Source
 
@@ -15,9 +15,9 @@ def accounts(source: Source, options: Options, *columns: str) -> DataFrame:
     return select_wave(source["subscribers"], options.wave).selectExpr("uid", "login", "passwd AS password", *columns)
 
 
-def houses(source: Source, *, with_city: bool = False) -> DataFrame:
-    """The houses with the title of their ``street`` and, on request, ``city``."""
-    return house_addresses(source["houses"], source.codes("street"), source.codes("city") if with_city else None)
+def gazetteer(source: Source) -> Gazetteer:
+    """The snapshot's houses, streets and cities."""
+    return Gazetteer(source["houses"], source.codes("street"), source.codes("city"))
 
 
 def login_rows(rows: DataFrame, *columns: str) -> DataFrame:

@@ -14,7 +14,7 @@ from billferry.operators.joins import lookup, with_title
 from billferry.operators.ledger import CREDIT_FIELDS, distinct_entries, is_credit, split_credit, with_ledger_balance
 from billferry.operators.logins import one_per_login
 from billferry.options import Options, require_key_phrase
-from billferry.profiles.snapshot.common import accounts, houses, login_rows
+from billferry.profiles.snapshot.common import accounts, gazetteer, login_rows
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -87,7 +87,7 @@ def credit_accounts(source: Source, options: Options) -> Records:
     rows = _credited_accounts(source, options, "address", "house_id", any_type=True)
     rows = lookup(rows, first_service, "uid", service_code="code")
     rows = with_title(rows, source.codes("service"), "service_code", "service_name")
-    rows = lookup(rows, houses(source, with_city=True), "house_id", city="city")
+    rows = gazetteer(source).describe(rows, "city")
     written = split_city("address")
     rows = rows.withColumns({"city": F.coalesce(written["city"], "city"), "street": written["street"]})
     fields = {**CREDIT_FIELDS, "4.TP_NAME": "service_name", "3.CITY": "city", "3.ADDRESS_STREET": "street"}

@@ -16,9 +16,9 @@ from billferry.operators.joins import lookup, with_title
 from billferry.operators.layouts import STATUS_FIELDS, with_status
 from billferry.operators.logins import clean_logins, one_per_login
 from billferry.operators.picking import first_per_key, last_per_key
-from billferry.operators.tariffs import having_history, with_tariff_timeline
+from billferry.operators.tariffs import TIMELINE_FIELDS, having_history, with_tariff_timeline
 from billferry.options import Options
-from billferry.profiles.snapshot.common import accounts, houses, login_rows
+from billferry.profiles.snapshot.common import accounts, gazetteer, login_rows
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -43,14 +43,7 @@ def tariff_history(source: Source, options: Options) -> Records:
     )
     rows = one_per_login(having_history(live, links, tariffs, options.as_of))
     rows = lookup(rows, last_per_key(source["service_logins"], "uid", "login_id"), "uid", ip="ip_text")
-    fields = {
-        "5.SUM": "balance",
-        "4.TP_NUM": "tariff_code",
-        "4.TP_NAME": "tariff_name",
-        "4.CHANGE_TP_DATE": "change_at",
-        "4.CHANGE_TP_NAME": "change_name",
-        "4.IP": "ip",
-    }
+    fields = {"5.SUM": "balance", **TIMELINE_FIELDS, "4.IP": "ip"}
     return Records(login_rows(with_tariff_timeline(rows, links, tariffs, options.as_of), *fields.values()), fields)
 
 
@@ -66,7 +59,7 @@ def linked_accounts(source: Source, options: Options) -> Records:
     rows = lookup(rows, link, "uid", tariff_code="tariff_code", activate="period_start", expire="period_end")
     rows = lookup(rows, service, "uid", ip=F.when(low_32_bits("ip") != 0, dotted("ip")))
     rows = lookup(rows, group, "uid", group_code="group_code").fillna({"tariff_code": 0, "group_code": 0})
-    rows = lookup(rows, houses(source), "house_id", street="street")
+    rows = gazetteer(source).describe(rows, "street")
     rows = with_title(rows, source.codes("tariff").where("is_deleted != 1"), "tariff_code", "tariff_name")
     rows = with_title(rows, source.codes("group"), "group_code", "group_name")
     rows = rows.withColumns({name: period_bound(name, options.zone) for name in ("activate", "expire")})
@@ -115,8 +108,8 @@ def status_tables(source: Source, options: Options) -> Records:
     if options.origin is not None:
         rows = rows.where(F.col("origin") == options.origin)
     rows = with_status(last_per_key(clean_logins(rows), ["origin", "login"], "uid"))
-    located = with_title(houses(source), source.codes("district"), "district_code", "district")
-    rows = lookup(rows, located, "house_id", street="street", district="district")
+    rows = gazetteer(source).describe(rows, "street", "district_code")
+    rows = with_title(rows, source.codes("district"), "district_code", "district")
     rows = lookup(rows, source.codes("tariff"), "tariff_code", "code", tariff_name="title", month_fee="cost_month")
     rows = rows.withColumns({"street": F.coalesce(unless_empty("street"), "address"), "speed": megabits("speed_in")})
     fields = {
@@ -135,7 +128,7 @@ def address_chain(source: Source, options: Options) -> Records:
     """Clients whose address and tariff lie at the end of chains of lookups. A broken chain drops nobody."""
     service = last_per_key(source["service_logins"], "uid", "login_id")
     rows = one_per_login(accounts(source, options, "house_id", "flat", "bill_id"))
-    rows = lookup(rows, houses(source, with_city=True), "house_id", city="city", street="street", building="building")
+    rows = gazetteer(source).describe(rows, "city", "street", "building")
     rows = lookup(rows, source["bills"], "bill_id", balance="deposit")
     rows = lookup(rows, service, "uid", mac="mac", ip="ip_text", tariff_code="tariff_code")
     rows = lookup(rows, source.codes("tariff"), "tariff_code", "code", month_fee="cost_month")

@@ -15,7 +15,7 @@ from billferry.operators.joins import lookup
 from billferry.operators.logins import STRICT, screen_logins
 from billferry.operators.tariffs import with_period_start
 from billferry.options import Options
-from billferry.profiles.snapshot.common import accounts, houses, login_rows
+from billferry.profiles.snapshot.common import accounts, gazetteer, login_rows
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -26,7 +26,7 @@ def legacy_charset(source: Source, options: Options) -> Records:
     columns = ("passwd_cp1251", "fio_cp1251", "IF(enabled != 0, 0, 1) AS disabled", "parent_id AS gid", "house_id")
     rows, dropped = screen_logins(accounts(source, options, *columns), ["missing", "range"])
     rows = with_latest_attributes(rows, source["attribute_values"], codes)
-    rows = lookup(rows, houses(source), "house_id", street="street", building="building").withColumns(
+    rows = gazetteer(source).describe(rows, "street", "building").withColumns(
         {
             "password": password_or_default(from_cp1251("passwd_cp1251"), options.default_password),
             "fio": unless_junk(from_cp1251("fio_cp1251")),

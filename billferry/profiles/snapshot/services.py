@@ -6,19 +6,15 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from billferry.functions.dates import NO_DATE
-from billferry.functions.network import dotted, ip_from_bytes
-from billferry.functions.people import TARIFF_NAME_WIDTH
 from billferry.operators.accounts import with_primary_group
 from billferry.operators.addresses import with_address_roles
 from billferry.operators.joins import lookup
 from billferry.operators.network import nested_settings, with_device_settings
 from billferry.operators.picking import first_per_key
 from billferry.options import Options
-from billferry.profiles.per_service import CORE_FIELDS, all_fields, service_rows
-from billferry.profiles.snapshot.common import accounts, houses
+from billferry.profiles.per_service import CORE_FIELDS, all_fields, service_rows, with_core_fields
+from billferry.profiles.snapshot.common import accounts, gazetteer
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -39,15 +35,10 @@ _SERVICE_COLUMNS = (
 
 def _records(source: Source, options: Options, owners: DataFrame, details: DataFrame, more: Sequence[str]) -> Records:
     bill = first_per_key(source["bills"], "uid", "bill_id")
-    details = lookup(details, bill, "uid", balance="deposit", credit="credit", agreement="agreement", registered="signed_on")
+    agreement = {"balance": "deposit", "credit": "credit", "agreement": "agreement", "registered": "signed_on"}
     services = source["service_logins"].selectExpr(*_SERVICE_COLUMNS, *more)
-    rows, collisions = service_rows(owners, services, details, options)
-    tariff_name = F.substring("title", 1, TARIFF_NAME_WIDTH)
-    rows = (
-        lookup(rows, source.codes("tariff"), "tariff_code", "code", tariff_name=tariff_name)
-        .withColumns({"ip": dotted(ip_from_bytes("ip_bytes")), "netmask": dotted(ip_from_bytes("mask_bytes"))})
-        .fillna({"registered": NO_DATE})
-    )
+    rows, collisions = service_rows(owners, services, lookup(details, bill, "uid", **agreement), options)
+    rows = with_core_fields(rows, source.codes("tariff"))
     return Records(rows, CORE_FIELDS, key="record_key", findings={"colliding_logins": collisions})
 
 
@@ -67,6 +58,6 @@ def service_records_all_fields(source: Source, options: Options) -> Records:
     details = with_primary_group(details, source["group_links"], source.codes("group"), options.group_priority)
     plugged = ("note AS service_note", "device_id", "port_name", "outer_vlan", "inner_vlan", *SERVICE_ADDRESS)
     records = _records(source, options, owners, details, plugged)
-    rows = with_address_roles(records.rows, houses(source, with_city=True))
+    rows = with_address_roles(records.rows, gazetteer(source))
     rows = with_device_settings(rows, nested_settings(source["devices"]))
-    return replace(records, rows=rows, fields=all_fields()).narrowed("login_id")
+    return replace(records, rows=rows, fields=all_fields()).narrowed()

@@ -82,20 +82,20 @@ class Records:
         types = self.rows.select(*self.fields.values()).schema
         return {key: column.dataType for key, column in zip(self.fields, types, strict=True)}
 
-    def map_free_text(self, rule: Callable[[str, Column], Column]) -> Records:
-        """Pass each string or binary field, with its key, through ``rule``."""
+    def map_free_text(self, rule: Callable[[Column], Column]) -> Records:
+        """Pass each string or binary field through ``rule``."""
         keys = [key for key, data_type in self.field_types().items() if isinstance(data_type, StringType | BinaryType)]
-        return self.with_fields({key: rule(key, as_column(self.fields[key])) for key in keys})
+        return self.with_fields({key: rule(as_column(self.fields[key])) for key in keys})
 
     def texts(self) -> dict[str, Column]:
         """Each field as text, in byte order of the keys. Fractional numbers print as money."""
         types = self.field_types()
         return {key: _as_text(as_column(self.fields[key]), types[key]) for key in sorted(self.fields)}
 
-    def narrowed(self, *keep: str) -> Records:
-        """Evaluate the fields, and drop the columns that the export doesn't need, except ``keep``."""
+    def narrowed(self) -> Records:
+        """Evaluate the fields, and drop the columns that the export doesn't need."""
         names = {key: f"field_{number}" for number, key in enumerate(self.fields)}
-        kept = dict.fromkeys([*keep, *self.order, "login", "password"])
+        kept = dict.fromkeys([*self.order, "login", "password"])
         rows = self.rows.select(*kept, *(as_column(self.fields[key]).alias(name) for key, name in names.items()))
         return replace(self, rows=rows, fields=names)
 

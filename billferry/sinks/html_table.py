@@ -19,8 +19,7 @@ _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
 _BEFORE_ALL, _AFTER_ALL = -1, 2**63 - 1
 
 
-def _escaped(text: Column | str) -> Column:
-    text = or_empty(text)
+def _escaped(text: Column) -> Column:
     for character, entity in _ENTITIES.items():
         text = F.replace(text, F.lit(character), F.lit(entity))
     return text
@@ -32,13 +31,11 @@ def _fixed_row(spark: SparkSession, row_no: int, markup: str) -> DataFrame:
 
 def html_rows(records: Records, options: Options = DEFAULTS) -> DataFrame:
     """(row_no, html): the header as row 0, then one row per record in key order, with every field."""
-    texts = records.map_free_text(lambda _, text: drop_null_word(text)).texts()
-    cells = [
-        "login",
-        or_default("password", options.default_password),
-        *(normalize_date(unless_blank(text), "export") if is_date_field(key) else text for key, text in texts.items()),
-    ]
-    markup = F.concat(F.lit("<tr><td>"), F.concat_ws("</td><td>", *map(_escaped, cells)), F.lit("</td></tr>"))
+    texts = records.texts()
+    values = [normalize_date(unless_blank(text), "export") if is_date_field(key) else text for key, text in texts.items()]
+    credentials = F.array("login", or_default("password", options.default_password))
+    cells = F.transform(F.concat(credentials, F.transform(F.array(*values), drop_null_word)), _escaped)
+    markup = F.concat(F.lit("<tr><td>"), F.array_join(cells, "</td><td>", ""), F.lit("</td></tr>"))
     numbered = number_rows(records.rows, records.order, "row_no")
     titles = "".join(f"<th>{html.escape(title)}</th>" for title in ["LOGIN", "PASSWORD", *texts])
     return _fixed_row(numbered.sparkSession, 0, f"<tr>{titles}</tr>").union(numbered.select("row_no", markup))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +14,11 @@ from billferry.functions.people import split_address
 from billferry.functions.text import (
     breaks_line,
     drop_null_word,
+    is_present,
     or_default,
     or_empty,
     single_line,
     single_line_comment,
-    unless_blank,
 )
 from billferry.options import DEFAULTS, Options
 from billferry.records import Records
@@ -26,8 +28,9 @@ NO_PASSWORD = "-"
 # The items that make the importer carry on after errors and charge no fees for the import.
 SKIP_ERROR_ITEMS = ("SKIP_ERRORS=1", "4.INTERNET_SKIP_FEE=1", "9.SKIP_FEE")
 
-# Fields that the importer reads as numbers, and what their text must contain to be printed.
-_REQUIRED_PATTERNS = {"1.CREDIT": r"\d", "1.DISABLE": r"\A\d+\z", "5.SUM": r"\d"}
+# Fields that the importer reads as numbers, and the shape that their whole text must have to be printed.
+_HAS_DIGIT, _ALL_DIGITS = r"(?s)\A\D*\d.*", r"\A\d+\z"
+_REQUIRED_PATTERNS = {"1.CREDIT": _HAS_DIGIT, "1.DISABLE": _ALL_DIGITS, "5.SUM": _HAS_DIGIT}
 
 _FULL_ADDRESS = "3.ADDRESS_FULL"
 _ADDRESS_PIECES = {"3.ADDRESS_STREET": "street", "3.ADDRESS_BUILD": "building", "3.ADDRESS_FLAT": "flat"}
@@ -38,37 +41,45 @@ def is_date_field(key: str) -> bool:
     return "DATE" in key or "REGISTRATION" in key
 
 
-def _printable(key: str, text: Column) -> Column:
-    return drop_null_word(single_line_comment(text) if "COMMENTS" in key else single_line(text))
+def _printable(text: Column) -> Column:
+    # Nearly all values are clean, and looking for four literals is far cheaper than two rewrites.
+    is_dirty = reduce(or_, (text.contains(mark) for mark in ("\t", "\r", "\n", "NULL")))
+    return F.when(is_dirty, drop_null_word(single_line(text))).otherwise(text)
+
+
+def _cell(key: Column, value: Column) -> Column:
+    return F.when(is_present(value), F.concat(key, F.lit('="'), value, F.lit('"')))
 
 
 def _values(records: Records, options: Options) -> Iterator[tuple[str, Column]]:
-    for key, text in records.map_free_text(_printable).texts().items():
+    for key, text in records.texts().items():
         if key == _FULL_ADDRESS and options.address_delimiters:
-            pieces = split_address(text, *options.address_delimiters)
+            pieces = split_address(_printable(text), *options.address_delimiters)
             yield from ((piece_key, pieces[piece]) for piece_key, piece in _ADDRESS_PIECES.items())
         elif key in _REQUIRED_PATTERNS:
-            yield key, F.when(text.rlike(_REQUIRED_PATTERNS[key]), text)
+            yield key, F.regexp_extract(text, _REQUIRED_PATTERNS[key], 0)
         elif options.iso_dates and is_date_field(key):
             yield key, normalize_date(text, "export")
         else:
-            yield key, text
+            yield key, single_line_comment(text) if "COMMENTS" in key else text
 
 
-def import_lines(records: Records, options: Options = DEFAULTS) -> DataFrame:
-    """The records' rows with their ``line``, except for :func:`unprintable_records`.
+def import_line(records: Records, options: Options = DEFAULTS) -> Column:
+    """Each record's ``line``. Cells follow in byte order of key, blank ones are left out, a tab ends every item.
 
-    Cells follow in byte order of their keys, blank ones are left out, and a tab ends every item.
+    The values pass through the shared rules as one array. Repeating the rules per field would give
+    wide layouts generated code that is too long for the JVM to compile.
     """
-    rows = records.rows.where(~breaks_line("password"))
-    values = list(_values(records, options))
-    # The values get a projection of their own so that each is computed once.
-    rows = rows.withColumns({f"_value_{number}": value for number, (_, value) in enumerate(values)})
-    quote = F.lit('"')
-    cells = [F.concat(F.lit(f'{key}="'), unless_blank(f"_value_{n}"), quote) for n, (key, _) in enumerate(values)]
-    items = [*(SKIP_ERROR_ITEMS if options.skip_errors else ()), *options.extra_items, ""]
-    line = F.concat_ws("\t", or_empty("login"), or_default("password", NO_PASSWORD), *cells, F.lit("\t".join(items)))
-    return rows.select(*records.rows.columns, line.alias("line"))
+    fields = list(_values(records, options))
+    keys, values = F.lit([key for key, _ in fields]), F.array(*(value for _, value in fields))
+    cells = F.zip_with(keys, F.transform(values, _printable), _cell)
+    items = F.lit("\t".join([*(SKIP_ERROR_ITEMS if options.skip_errors else ()), *options.extra_items, ""]))
+    return F.concat_ws("\t", or_empty("login"), or_default("password", NO_PASSWORD), cells, items).alias("line")
+
+
+def printable_rows(records: Records) -> DataFrame:
+    """The rows that get a line: all but :func:`unprintable_records`."""
+    return records.rows.where(~breaks_line("password"))
 
 
 def unprintable_records(records: Records) -> DataFrame:

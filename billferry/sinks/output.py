@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from billferry.operators.joins import insert_missing
 from billferry.operators.picking import last_per_key
+from billferry.sources.text import TEXT_OPTIONS
 from billferry.workspace import Folder, new_work_path, run_together
 
 log = logging.getLogger(__name__)
@@ -92,8 +93,7 @@ class TextFiles(Versions):
 
     def read(self) -> DataFrame:
         """The present lines, as column ``line``."""
-        text = self._folder.spark.read.text(self._require_paths(), lineSep="\n")
-        return text.withColumnRenamed("value", "line")
+        return self._folder.spark.read.options(**TEXT_OPTIONS).text(self._require_paths()).toDF("line")
 
 
 class StoredTable(Versions):

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.numbers import plain_amount
-from billferry.functions.text import is_present, strip_quotes, unpack
+from billferry.functions.text import is_present, strip_quotes, unless_empty, unpack
 from billferry.sources.text import FILE_ORDER
 
 # The cells of a prepaid card file.
@@ -22,7 +22,7 @@ def _require_fields(fields: Sequence[str]) -> None:
 
 
 def declared_cells(lines: DataFrame, fields: Sequence[str], separator: str) -> tuple[DataFrame, dict[str, Column]]:
-    """Split ``line`` at a pattern; gives the rows, in their file order columns, and a column per field.
+    """Split ``line`` at a pattern; gives the rows, with file name and line number, and a column per field.
 
     A cell loses one leading and one trailing quote. Cells named '' or not at all are ignored, and
     cells of the same name are joined. A field is null if the line ends, or has only empty cells
@@ -32,10 +32,10 @@ def declared_cells(lines: DataFrame, fields: Sequence[str], separator: str) -> t
     cells = defaultdict(list)
     for index, field in enumerate(fields):
         if field:
-            is_reached = f"get(cells, {index}) != '' OR array_max(slice(cells, {index + 1}, size(cells))) != ''"
-            cells[field].append(strip_quotes(F.expr(f"IF({is_reached}, cells[{index}], NULL)")))
+            cells[field].append(strip_quotes(F.get("cells", index)))
     values = [F.concat(first, F.concat_ws("", *more)) if more else first for first, *more in cells.values()]
-    rows = lines.withColumn("cells", F.split("line", separator)).select(
+    filled_part = unless_empty(F.regexp_replace("line", rf"(?:{separator})++\z", ""))
+    rows = lines.withColumn("cells", F.split(filled_part, separator)).select(
         *FILE_ORDER, *(value.alias(f"cell_{number}") for number, value in enumerate(values))
     )
     return rows, {field: F.col(f"cell_{number}") for number, field in enumerate(cells)}

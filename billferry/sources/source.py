@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,17 +15,17 @@ from billferry.sources.text import read_lines, without_carriage_return
 class Source:
     """The tables and text feeds of one billing system. A table is opened when it is first asked for."""
 
-    def __init__(
-        self, spark: SparkSession, open_table: Callable[[str], DataFrame], feed_dirs: Mapping[str, str] | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame]) -> None:
         self.spark = spark
         self._open_table = cache(open_table)
-        self._feed_dirs = dict(feed_dirs or {})
+        self._feeds: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data: Source | str) -> Source:
         """The source itself, or the tables that a folder holds as ``<name>.parquet``."""
-        return data if isinstance(data, Source) else cls(spark, lambda name: spark.read.parquet(f"{data}/{name}.parquet"))
+        if isinstance(data, Source):
+            return data
+        return cls(spark, lambda name: spark.read.parquet(f"{data}/{name}.parquet"))
 
     @classmethod
     def database(cls, spark: SparkSession, database: Database) -> Source:
@@ -40,25 +40,19 @@ class Source:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
-    def with_tables(self, **tables: DataFrame) -> Source:
-        """This source with some tables added or replaced."""
-        return Source(self.spark, lambda name: tables[name] if name in tables else self[name], self._feed_dirs)
-
-    def with_feed(self, feed: str, folder: str | None) -> Source:
-        """This source with a feed taken from a folder of text files, if one is given."""
-        return self if folder is None else Source(self.spark, self._open_table, {**self._feed_dirs, feed: folder})
-
     def codes(self, kind: str) -> DataFrame:
         """One dictionary of a snapshot, such as 'tariff' or 'street', unique by ``code``."""
         return self["dictionaries"].where(F.col("kind") == kind)
 
-    def feed(self, feed: str, *, legacy_charset: bool = False) -> DataFrame:
-        """(file_name, line_no, line) of one kind of input file, without line endings.
-
-        ``legacy_charset`` says that the files of a folder are CP1251; stored lines are always UTF-8.
-        """
-        if feed in self._feed_dirs:
-            lines = read_lines(self.spark, self._feed_dirs[feed], legacy_charset=legacy_charset)
-        else:
-            lines = self["file_lines"].where(F.col("feed") == feed)
+    def with_feed(self, feed: str, folder: str | None, *, cp1251: bool = False) -> Source:
+        """This source with a feed taken from a folder of text files, if one is given."""
+        if folder is None:
+            return self
+        source = Source(self.spark, self._open_table)
+        source._feeds = {**self._feeds, feed: read_lines(self.spark, folder, cp1251=cp1251)}
+        return source
+
+    def feed(self, feed: str) -> DataFrame:
+        """(file_name, line_no, line) of one kind of input file: from its folder, else from ``file_lines``."""
+        lines = self._feeds[feed] if feed in self._feeds else self["file_lines"].where(F.col("feed") == feed)
         return without_carriage_return(lines)

@@ -37,10 +37,10 @@ def number_lines(positioned: DataFrame, folder: str) -> DataFrame:
     return lines.join(blocks, ["path", "block"]).selectExpr("file_name", "place + shift AS line_no", "raw_line")
 
 
-def read_lines(spark: SparkSession, folder: str, *, legacy_charset: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, *, cp1251: bool = False) -> DataFrame:
     """Read a UTF-8 or CP1251 text file, or all under a folder, as (file_name, line_no, raw_line)."""
     lines = with_position(spark.read.options(**TEXT_OPTIONS).text(str(folder)))
-    return number_lines(lines.withColumn("raw_line", from_cp1251("raw_line")) if legacy_charset else lines, folder)
+    return number_lines(lines.withColumn("raw_line", from_cp1251("raw_line")) if cp1251 else lines, folder)
 
 
 def without_carriage_return(lines: DataFrame) -> DataFrame:
