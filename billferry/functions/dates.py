@@ -35,8 +35,9 @@ _FIXED_FALLBACKS = {"card": NO_DATE, "expiry": None}
 DATE_RULES = tuple(_SPELLINGS)
 
 _DAY = 86_400
-_START_OF_YEAR_1 = -62_135_596_800
-_END_OF_YEAR_9999 = 253_402_300_799
+
+# The start of the year 1 and the end of the year 9999.
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
 
 
 def _whole(pattern: str) -> str:
@@ -83,21 +84,23 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
+def _local_seconds(seconds: ColumnOrName, zone: str) -> Column:
+    """Seconds from 1970-01-01 00:00 on the zone's wall clock; null outside the local years 1 to 9999."""
+    seconds = as_column(seconds)
+    if zone != "UTC":
+        convertible = F.when(seconds.between(_FIRST_SECOND - _DAY, _LAST_SECOND + _DAY), seconds)
+        seconds = F.unix_seconds(F.from_utc_timestamp(F.timestamp_seconds(convertible), zone))
+    return F.when(seconds.between(_FIRST_SECOND, _LAST_SECOND), seconds)
+
+
 def epoch_time(seconds: ColumnOrName, zone: str = "UTC") -> Column:
     """Epoch seconds as wall-clock time in ``zone``; null outside the local years 1 to 9999."""
-    seconds = as_column(seconds)
-    margin = 0 if zone == "UTC" else _DAY
-    in_range = F.when(seconds.between(_START_OF_YEAR_1 - margin, _END_OF_YEAR_9999 + margin), seconds)
-    utc = F.timestamp_add("SECOND", in_range, moment(datetime(1970, 1, 1)))
-    if zone == "UTC":
-        return utc
-    local = F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
-    return F.when(F.year(local).between(1, 9999), local)
+    return moment(datetime(1970, 1, 1)) + _local_seconds(seconds, zone).cast("interval second")
 
 
 def epoch_date(seconds: ColumnOrName, zone: str = "UTC") -> Column:
-    """The date part of :func:`epoch_time`."""
-    return epoch_time(seconds, zone).cast("date")
+    """The date of :func:`epoch_time`."""
+    return F.date_from_unix_date(F.floor(_local_seconds(seconds, zone) / _DAY).cast("int"))
 
 
 def period_bound(seconds: ColumnOrName, zone: str = "UTC", *, keep_zero: bool = False) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billferry.functions.text import ColumnOrName, as_column, remove, unless_blank, unless_empty
+from billferry.functions.text import ColumnOrName, as_column, captured, remove, unless_blank
 
 NO_MAC = "00:00:00:00:00:00"
 NO_IP = "0.0.0.0"
@@ -31,10 +31,9 @@ def dotted(number: ColumnOrName) -> Column:
 
 def ip_from_text(text: ColumnOrName) -> Column:
     """The address in a text of exactly four decimal groups up to 255; anything else is null."""
-    text = as_column(text)
-    valid = F.when(text.rlike(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"), text)
+    valid = F.regexp_substr(text, F.lit(rf"\A{_OCTET}(?:\.{_OCTET}){{3}}\z"))
     octets = F.split(valid, r"\.").cast("array<bigint>")
-    return ((octets[0] * 256 + octets[1]) * 256 + octets[2]) * 256 + octets[3]
+    return F.aggregate(octets, F.lit(0).cast("bigint"), lambda address, octet: address * 256 + octet)
 
 
 def ip_from_bytes(packed: ColumnOrName) -> Column:
@@ -63,7 +62,7 @@ def first_quad(text: ColumnOrName) -> Column:
 
 def cidr_netmask(text: ColumnOrName) -> Column:
     """The netmask of a '/n' that directly follows the text's first dotted quad, else null."""
-    return netmask_of(F.regexp_extract(text, rf"{DOTTED_QUAD}(?:/(\d+))?", 1).try_cast("int"))
+    return netmask_of(captured(text, rf"{DOTTED_QUAD}(?:/(\d+))?").try_cast("int"))
 
 
 def colon_mac(text: ColumnOrName) -> Column:
@@ -93,5 +92,4 @@ def is_colon_mac(text: ColumnOrName) -> Column:
 
 def mac_digits(text: ColumnOrName) -> Column:
     """The twelve lower-case digits by which spellings of a MAC compare; null for junk and zeros."""
-    digits = F.regexp_extract(F.regexp_replace(text, "[:.-]", ""), rf"\A(?!0{{12}}){_HEX}{{12}}\z", 0)
-    return F.lower(unless_empty(digits))
+    return F.lower(captured(F.regexp_replace(text, "[:.-]", ""), rf"\A(?!0{{12}})({_HEX}{{12}})\z"))

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from billferry.functions.text import (
-    ColumnOrName,
-    as_column,
-    or_default,
-    or_empty,
-    remove,
-    unless_blank,
-    unless_empty,
-)
+from billferry.functions.text import ColumnOrName, as_column, captured, or_default, or_empty, remove, unless_blank
 
 # The widths of the target's columns, in characters.
 LOGIN_WIDTH = 20
@@ -48,14 +40,14 @@ def complete_pair(first: ColumnOrName, separator: str, second: ColumnOrName) ->
 
 def mailbox_name(email: ColumnOrName) -> Column:
     """What precedes the last '@' of the first word that has one; the text itself without any."""
-    return F.coalesce(unless_empty(F.regexp_extract(email, r"(?<!\S)(\S+)@", 1)), email)
+    return F.coalesce(captured(email, r"(?<!\S)(\S+)@"), email)
 
 
 def split_phone(text: ColumnOrName) -> dict[str, Column]:
-    """Split 'landline_mobile' into ``phone``, without commas, and ``mobile`` ('' if absent)."""
+    """Split 'landline_mobile' into ``phone``, without commas, and ``mobile``, if there is one."""
     return {
         "phone": remove(F.regexp_replace(text, "(?s)_.+", ""), ","),
-        "mobile": F.regexp_extract(text, "(?s)_(.+)", 1),
+        "mobile": captured(text, "(?s)_(.+)"),
     }
 
 
@@ -84,6 +76,6 @@ def split_city(address: ColumnOrName) -> dict[str, Column]:
     """Split 'city вул. street' into ``city`` and ``street``. Without a marker, all is street."""
     through_marker = rf"(?s)\A(.+){STREET_MARKER}(?=.) ?"
     return {
-        "city": unless_empty(F.regexp_extract(address, through_marker, 1)),
+        "city": captured(address, through_marker),
         "street": F.regexp_replace(address, through_marker, ""),
     }

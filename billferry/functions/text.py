@@ -40,6 +40,11 @@ def unless_empty(value: ColumnOrName) -> Column:
     return F.nullif(value, F.lit(""))
 
 
+def captured(value: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match; null if there is no match or the group is empty."""
+    return unless_empty(F.regexp_extract(value, pattern, group))
+
+
 def or_default(value: ColumnOrName, default: Column | str) -> Column:
     """Replace null, '' and '0' by ``default``, a column or a literal text."""
     return unless_blank(value).otherwise(default)

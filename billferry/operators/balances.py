@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from billferry.operators.skew import salted_join
+
 
 def deposits_by_account(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """Repeat each readable line, of which a login may have only one, for every ``uid`` with that login."""
-    return accounts.select("uid", "login").join(lines.where("deposit IS NOT NULL"), "login")
+    readable = lines.where("deposit IS NOT NULL")
+    return salted_join(accounts.select("uid", "login"), readable, "login", spread_by="uid", how="inner")
 
 
 def unusable_balance_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -2,18 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.text import ColumnOrName, or_empty
+from billferry.workspace import materialize
 
 # The model is a table of codes by token buckets; these two bound its size.
 _TOKEN_BUCKETS = 1 << 13
 _MOST_CODES = 2_000
 
+# Most buckets are empty, so the usual count of 1 for each would drown out the rarer codes.
+_SMOOTHING = 0.05
+
 
 def text_shape(text: ColumnOrName) -> Column:
     """Reduce a text to its outline: digits become 9 and runs of letters A or a, so 'Ab-12' is 'Aa-99'."""
@@ -22,34 +26,43 @@ def text_shape(text: ColumnOrName) -> Column:
     return text
 
 
-def words(text: ColumnOrName) -> Column:
-    """The distinct lower-cased runs of letters in a text; none for null."""
-    return F.array_distinct(F.regexp_extract_all(F.lower(or_empty(text)), F.lit(r"\p{L}+"), 0))
+def _fit(examples: DataFrame, codes: Column, hashing: HashingTF) -> NaiveBayesModel:
+    labelled = examples.withColumn("label", F.array_position(codes, F.col("code")) - 1)
+    return NaiveBayes(smoothing=_SMOOTHING, weightCol="count").fit(hashing.transform(labelled))
+
+
+def look(words: Column, **traits: Column) -> Column:
+    """All that the model gets to see of a row: some coarse traits, and a text of which the words count."""
+    return F.struct(words.alias("words"), *(value.alias(name) for name, value in traits.items()))
 
 
-def traits(**values: Column) -> Column:
-    """One token 'name=value' per keyword. A null value gives the bare name, which is a token too."""
-    return F.array(*(F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()))
+def _with_tokens(looks: DataFrame) -> DataFrame:
+    names = [name for name in looks.schema["look"].dataType.names if name != "words"]
+    traits = [F.concat_ws("=", F.lit(name), F.col("look")[name].cast("string")) for name in names]
+    words = F.regexp_extract_all(F.lower(or_empty("look.words")), F.lit(r"\p{L}+"), 0)
+    return looks.withColumn("tokens", F.concat(F.array(*traits), words))
 
 
-def predict_codes(training: DataFrame, rows: DataFrame, label: str, tokens: Column) -> DataFrame:
-    """Learn the code in ``label`` from ``tokens``; add ``predicted_code`` and ``confidence`` to ``rows``.
+def learn_codes(rows: DataFrame) -> DataFrame:
+    """Learn from (look, code) rows; gives (look, predicted_code, confidence) for every look among them.
 
-    Training is one aggregation over all training rows and has no randomness. Without training rows
-    both columns are null.
+    Rows whose ``code`` is null teach nothing. Rows are counted per look first, so the model is fitted
+    and applied once per distinct look. Without any code to learn from, the predictions are null.
     """
-    codes = sorted(row[0] for row in training.select(label).distinct().take(_MOST_CODES + 1))
-    if len(codes) > _MOST_CODES:
-        raise ValueError(f"{label} has more than {_MOST_CODES} values, so it isn't a code.")
-    if not codes:
-        return rows.selectExpr("*", "CAST(NULL AS bigint) AS predicted_code", "CAST(NULL AS double) AS confidence")
+    counted = materialize(rows.groupBy("look", "code").count())
+    looks = counted.select("look").distinct()
+    known = sorted(row.code for row in counted.select("code").dropna().distinct().take(_MOST_CODES + 1))
+    if len(known) > _MOST_CODES:
+        raise ValueError(f"A column with more than {_MOST_CODES} values isn't a code that can be learned.")
+    if not known:
+        return looks.selectExpr("look", "bigint(NULL) AS predicted_code", "double(NULL) AS confidence")
 
+    codes = F.lit(known).cast("array<bigint>")
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS, binary=True)
-    code_list = F.lit(codes).cast("array<bigint>")
-    examples = training.select((F.array_position(code_list, F.col(label)) - 1).alias("label"), tokens.alias("tokens"))
-    model = NaiveBayes(smoothing=0.05).fit(hashing.transform(examples))
-    return model.transform(hashing.transform(rows.withColumn("tokens", tokens))).select(
-        *rows.columns,
-        F.get(code_list, F.col("prediction").cast("int")).alias("predicted_code"),
+    model = _fit(_with_tokens(counted.where("code IS NOT NULL")), codes, hashing)
+    predictions = model.transform(hashing.transform(_with_tokens(looks))).select(
+        "look",
+        F.get(codes, F.col("prediction").cast("int")).alias("predicted_code"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+    return materialize(predictions)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billferry.functions.people import split_city
-from billferry.functions.text import ColumnOrName, unless_empty
+from billferry.functions.text import ColumnOrName, captured, unless_empty
 from billferry.operators.joins import with_title
 from billferry.workspace import materialize
 
@@ -59,8 +59,8 @@ def _house_index(houses: DataFrame) -> DataFrame:
 def _readings(folded: ColumnOrName) -> Column:
     readings = [
         F.struct(
-            unless_empty(_building_key(F.regexp_extract(folded, pattern, 1))).alias("building"),
-            unless_empty(F.regexp_extract(folded, pattern, 2)).alias("flat"),
+            _building_key(captured(folded, pattern, 1)).alias("building"),
+            captured(folded, pattern, 2).alias("flat"),
         )
         for pattern in _READINGS
     ]
@@ -78,10 +78,11 @@ def link_addresses(addresses: DataFrame, houses: DataFrame, streets: DataFrame,
     typed = (
         addresses.select("uid", _folded("address").alias("text"))
         .select("uid", _words("text").alias("words"), _readings("text").alias("readings"))
-        .select("uid", "readings", _spaced("words").alias("phrase"), F.explode(F.array_distinct("words")).alias("word"))
+        .withColumn("phrase", _spaced("words"))
+        .select("uid", "readings", "phrase", F.explode(F.array_distinct("words")).alias("word"))
     )
     candidates = (
-        typed.join(_street_index(streets, cities), "word")
+        typed.join(materialize(_street_index(streets, cities)), "word")
         .where("contains(phrase, name)")
         .selectExpr(
             "uid",

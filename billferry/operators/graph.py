@@ -38,10 +38,9 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     )
     closed: list[DataFrame] = []
     while True:
-        known = stack([*closed, open_chains])
+        stretches = stack([*closed, open_chains]).selectExpr("uid AS above", "struct(state, root_uid, depth, above) AS up")
         closed.append(open_chains.where("state IS NOT NULL"))
-        stretch = F.struct("state", "root_uid", "depth", "above")
-        extended = lookup(open_chains.where("state IS NULL"), known, "above", "uid", up=stretch).selectExpr(
+        extended = salted_join(open_chains.where("state IS NULL"), stretches, "above", spread_by="uid").selectExpr(
             "uid",
             "IF(up IS NULL, 'orphaned', up.state) AS state",
             "nvl(up.root_uid, root_uid) AS root_uid",

@@ -12,7 +12,7 @@ from billferry.functions.dates import expiry_date, normalize_date
 from billferry.functions.network import cidr_netmask, dotted, first_quad
 from billferry.functions.numbers import decimal_points, exchange, localized_amount, typed_speed
 from billferry.functions.people import mailbox_name, split_phone
-from billferry.functions.text import is_present, join_all, remove, unless_empty, unpack
+from billferry.functions.text import is_present, join_all, remove, unpack
 
 # The fields behind the columns that with_status, with_mailbox and unpack_account add.
 STATUS_FIELDS = {"4.DISABLE": "service_state", "1.DELETED": "deleted", "1.DISABLE": "disabled", "4.IP": "ip"}
@@ -102,7 +102,7 @@ def derive_from_cells(cells: Mapping[str, Column], exchange_rate: Decimal = Deci
         derived.update(unpack(socket, "#", **{"4.NAS_IP": 0, "4.PORT": 1}))
     if (phones := fields.get("3.PHONE")) is not None:
         numbers = split_phone(phones)
-        derived.update({"3.PHONE": numbers["phone"], "3._cel_phone": unless_empty(numbers["mobile"])})
+        derived.update({"3.PHONE": numbers["phone"], "3._cel_phone": numbers["mobile"]})
     if "F1" in fields:
         pieces = join_all(" ", *(fields.get(piece, F.lit("")) for piece in ("F1", "F2", "F3")))
         derived["3.FIO"] = F.when(is_present(fields["F1"]), F.concat_ws("", fields.get("3.FIO", F.lit("")), pieces))

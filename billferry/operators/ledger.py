@@ -21,9 +21,6 @@ TARIFF_CHANGE_CATEGORY = 431
 # The fields behind the columns that split_credit adds.
 CREDIT_FIELDS = {"1.CREDIT": "credit", "1.CREDIT_DATE": "credit_at", "5.SUM": "opening"}
 
-# Marks a payment in the target as migrated; the source's id follows it.
-EXT_ID_PREFIX = "migrate: "
-
 
 def distinct_entries(ledger: DataFrame, *columns: str | Column) -> DataFrame:
     """``pay_id`` and the given columns, once per entry: overlapping extracts repeat whole rows."""
@@ -88,11 +85,10 @@ def payment_rows(ledger: DataFrame, payers: DataFrame, pay_types: DataFrame) ->
     """The ledger rows that the target keeps as payments, repeats included.
 
     These are the non-zero amounts of a listed payment type whose ``uid`` is in ``payers``. Gives
-    ``ext_id``, the other columns of ``payers``, ``amount`` and ``paid_at``.
+    ``pay_id``, the other columns of ``payers``, ``amount`` and ``paid_at``.
     """
     payments = only_listed(ledger.where(is_payment_type()).where("amount != 0"), pay_types, "type_code")
-    ext_id = F.concat(F.lit(EXT_ID_PREFIX), "pay_id").alias("ext_id")
-    return payments.join(payers, "uid").select(ext_id, *payers.drop("uid").columns, "amount", "paid_at")
+    return payments.join(payers, "uid").select("pay_id", *payers.drop("uid").columns, "amount", "paid_at")
 
 
 def fee_history(ledger: DataFrame) -> DataFrame:

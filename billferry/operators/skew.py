@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from billferry.workspace import Folder
+
 HEAVY_ROWS_SETTING = "spark.billferry.heavyKeyRows"
 _DEFAULT_HEAVY_ROWS = 500_000
 
+# A few files that together are no bigger than a heavy key of rows this size aren't worth measuring.
+_FEW_FILES, _STORED_ROW_BYTES = 16, 32
+
 # A key at the threshold is seen about this often while keys are measured.
 _SIGHTINGS_AT_THRESHOLD = 200
 
@@ -17,6 +23,11 @@ _SIGHTINGS_AT_THRESHOLD = 200
 _MOST_HEAVY_KEYS = 1_000
 
 
+def _is_read_from_under(df: DataFrame, size: int) -> bool:
+    files = df.inputFiles()
+    return 0 < len(files) <= _FEW_FILES and sum(Folder(df.sparkSession, unquote(name)).size() for name in files) < size
+
+
 def heavy_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows whose key is too big for one task, or None if there is no such key.
 
@@ -24,6 +35,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
     exact ways of computing, so it never affects a result.
     """
     threshold = int(df.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
+    if _is_read_from_under(df, threshold * _STORED_ROW_BYTES):
+        return None
     share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
     fingerprint = F.xxhash64(*keys)
     biggest = (

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from billferry.functions.dates import moment
 from billferry.functions.numbers import fixed_point_amount
+from billferry.functions.text import captured
 from billferry.operators.joins import lookup, only_listed, with_title
 from billferry.operators.ledger import TARIFF_CHANGE_CATEGORY
 from billferry.operators.picking import first_per_key, last_per_key
@@ -72,12 +73,12 @@ def scheduled_changes(accounts: DataFrame, ledger: DataFrame, tariffs: DataFrame
     rows = lookup(accounts.select("uid", "next_tariff_code"), notes, "uid", note=F.struct("reason"))
     in_column = F.col("next_tariff_code") > 0
     next_month = F.date_add(F.last_day(F.to_date(moment(as_of))), 1).cast("string")
-    noted_code = F.regexp_extract(F.substring_index("note.reason", ":", -1), r"\A *(\d{1,18}) *\z", 1)
+    noted_code = captured(F.substring_index("note.reason", ":", -1), r"\A *(\d{1,18}) *\z").cast("bigint")
     changes = rows.where(in_column | F.col("note").isNotNull()).select(
         "uid",
         F.when(in_column, "column").otherwise("ledger").alias("source"),
         F.when(in_column, next_month).otherwise(F.substring_index("note.reason", ":", 1)).alias("change_on"),
-        F.when(in_column, F.col("next_tariff_code")).otherwise(noted_code.try_cast("bigint")).alias("tariff_code"),
+        F.when(in_column, F.col("next_tariff_code")).otherwise(noted_code).alias("tariff_code"),
     )
     return with_title(changes, tariffs, "tariff_code", "tariff_name")
 

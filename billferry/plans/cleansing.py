@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,22 +19,21 @@ from billferry.sources import Data, Source
 NOTE_ATTRIBUTE = 10
 
 
-def _variants(*rows: Mapping[str, Column]) -> Column:
-    """A generator that turns each input row into the given rows, within one scan."""
-    return F.inline(F.array(*(F.struct(*(value.alias(name) for name, value in row.items())) for row in rows)))
+def _one_row_each(df: DataFrame, key: str, variants: Iterable[Mapping[str, Column]]) -> DataFrame:
+    """Turn each row into one row per variant, within one scan."""
+    rows = (F.struct(*(value.alias(name) for name, value in variant.items())) for variant in variants)
+    return df.select(key, F.array(*rows).alias("variants")).select(key, F.inline_outer("variants"))
 
 
 def normalize_dates(spark: SparkSession, data: Data) -> DataFrame:
     """Each subscriber's typed sign-up date under each of the five date rules, and whether the rule knew it."""
+    typed = "add_date"
     readings = (
-        {"date_rule": F.lit(rule), "read": dates.read_date("add_date", rule), "fallback": dates.fallback("add_date", rule)}
+        {"date_rule": F.lit(rule), "read": dates.read_date(typed, rule), "fallback": dates.fallback(typed, rule)}
         for rule in dates.DATE_RULES
     )
-    return (
-        Source.of(spark, data)["subscribers"]
-        .select("uid", _variants(*readings))
-        .selectExpr("uid", "date_rule", "nvl(read, fallback) AS iso_date", "read IS NOT NULL AS recognised")
-    )
+    rows = _one_row_each(Source.of(spark, data)["subscribers"], "uid", readings)
+    return rows.selectExpr("uid", "date_rule", "nvl(read, fallback) AS iso_date", "read IS NOT NULL AS recognised")
 
 
 def convert_epochs(spark: SparkSession, data: Data, zone: str = "Europe/Helsinki") -> DataFrame:
@@ -94,8 +93,7 @@ def convert_ip_forms(spark: SparkSession, data: Data) -> DataFrame:
     # A typed mask belongs to the address before it, and is void with that address.
     mask = F.expr("IF(form = 'text' AND ip_number IS NULL, NULL, mask)")
     return (
-        Source.of(spark, data)["service_logins"]
-        .select("login_id", _variants(*readings))
+        _one_row_each(Source.of(spark, data)["service_logins"], "login_id", readings)
         .where("is_kept")
         .withColumns({"ip": network.dotted("ip_number"), "netmask": network.dotted(mask)})
         .select("login_id", "form", "ip", "ip_number", "netmask")

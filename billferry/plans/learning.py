@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.dates import moment
-from billferry.operators.classify import predict_codes, text_shape, traits, words
+from billferry.operators.classify import learn_codes, look, text_shape
+from billferry.operators.ledger import distinct_entries
 from billferry.options import TRIAL
 from billferry.sinks import Output
 from billferry.sources import Data, Source
@@ -25,7 +27,10 @@ def _magnitude(number: Column) -> Column:
     return F.floor(2 * F.log2(F.abs(number) + 1))
 
 
-def _store_predictions(output: Output, predictions: DataFrame, label: str) -> DataFrame:
+def _learn(output: Output, rows: DataFrame, label: str, roles: Sequence[str]) -> DataFrame:
+    """Train on the rows whose ``role`` is 'train', and store the predictions for those of ``roles``."""
+    learned = learn_codes(rows.selectExpr("look", f"IF(role = 'train', {label}, NULL) AS code"))
+    predictions = rows.where(F.col("role").isin(*roles)).join(learned, "look", "left").drop("look")
     is_test = F.col("role") == "test"
     is_right = (F.col("predicted_code") == F.col(label)).cast("int")
     table = output.table("predictions")
@@ -41,17 +46,17 @@ def learn_attribute_fields(spark: SparkSession, data: Data, out_dir: str | None
     """
     is_held_out = F.pmod(F.xxhash64("line_id"), F.lit(_HOLD_OUT_ONE_IN)) == 0
     role = F.when(F.isnull("attr_code"), "unlabelled").when(is_held_out, "test").otherwise("train")
-    rows = Source.of(spark, data)["attribute_values"].where("field_value != ''").withColumn("role", role)
+    values = Source.of(spark, data)["attribute_values"].where("field_value != ''")
 
     value = F.col("field_value")
-    look = traits(
+    seen = look(
+        words=F.regexp_replace(value, r"\P{L}+", " "),
         shape=text_shape(value),
         value=F.when(F.length(value) <= _MEMORABLE_LENGTH, value),
         size=_magnitude(F.when(value.rlike(r"\A\d{1,18}\z"), value).cast("bigint")),
     )
-    predicted = predict_codes(rows.where("role = 'train'"), rows, "attr_code", F.concat(look, words(value)))
-    columns = ("line_id", "attr_code", "role", "predicted_code", "confidence")
-    return _store_predictions(Output(spark, out_dir), predicted.select(*columns), "attr_code")
+    rows = values.select("line_id", "attr_code", role.alias("role"), seen.alias("look"))
+    return _learn(Output(spark, out_dir), rows, "attr_code", ["train", "test", "unlabelled"])
 
 
 def learn_payment_types(
@@ -61,19 +66,16 @@ def learn_payment_types(
 
     Typed rows before ``train_before`` teach the model. The accuracy on the other typed rows is reported.
     """
-    entries = Source.of(spark, data)["ledger"].drop("uid").distinct()
-    is_training = F.isnotnull("type_code") & (F.col("paid_at") < moment(train_before)).eqNullSafe(True)
-
     amount = F.col("amount").cast("double")
     sign = F.signum(amount).cast("int")
-    look = traits(
-        kind=F.concat_ws("/", "category", sign),
-        size=F.concat_ws("/", sign, _magnitude(amount), amount == F.rint(amount), amount % 50 == 0),
-        time=F.concat_ws("/", F.dayofmonth("paid_at") == 1, F.when(F.hour("paid_at") == 0, F.minute("paid_at"))),
-        shape=text_shape("reason"),
-    )
-    predicted = predict_codes(
-        entries.where(is_training), entries.where(~is_training), "type_code", F.concat(look, words("reason"))
+    seen = look(
+        words=F.regexp_replace("reason", r"\d+", ""),
+        kind=F.struct("category", sign),
+        size=F.struct(sign, _magnitude(amount), amount == F.rint(amount), amount % 50 == 0),
+        time=F.struct(F.dayofmonth("paid_at") == 1, F.when(F.hour("paid_at") == 0, F.minute("paid_at"))),
     )
-    columns = ("pay_id", "type_code", "IF(type_code IS NULL, 'unlabelled', 'test') AS role", "predicted_code", "confidence")
-    return _store_predictions(Output(spark, out_dir), predicted.selectExpr(*columns), "type_code")
+    is_history = F.col("paid_at") < moment(train_before)
+    role = F.when(F.isnull("type_code"), "unlabelled").when(is_history, "train").otherwise("test")
+    entries = distinct_entries(Source.of(spark, data)["ledger"], "type_code", "amount", "category", "paid_at", "reason")
+    rows = entries.select("pay_id", "type_code", role.alias("role"), seen.alias("look"))
+    return _learn(Output(spark, out_dir), rows, "type_code", ["test", "unlabelled"])

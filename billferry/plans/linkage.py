@@ -59,9 +59,11 @@ def link_free_text_addresses(spark: SparkSession, data: Data) -> DataFrame:
     the first is shown), 'unmatched' or 'missing'. The stored ``house_id`` plays no part.
     """
     source = Source.of(spark, data)
-    addresses, streets, cities = source["subscribers"].select("uid", "address"), source.codes("street"), source.codes("city")
+    addresses = source["subscribers"].select("uid", "address")
+    streets, cities = source.codes("street"), source.codes("city")
     rows = addresses.join(link_addresses(addresses, source["houses"], streets, cities), "uid", "left")
-    rows = lookup(rows, with_title(streets, cities, "ref_code", "city"), "street_code", "code", street="title", city="city")
+    rows = lookup(rows, streets, "street_code", "code", street="title", city_code="ref_code")
+    rows = with_title(rows, cities, "city_code", "city").fillna({"candidates": 0})
     status = (
         F.when(F.col("candidates") > 1, "ambiguous")
         .when(F.isnotnull("house_id"), "house")
@@ -69,6 +71,5 @@ def link_free_text_addresses(spark: SparkSession, data: Data) -> DataFrame:
         .when(F.isnotnull(unless_junk("address")), "unmatched")
         .otherwise("missing")
     )
-    return rows.fillna({"candidates": 0}).select(
-        "uid", "address", status.alias("status"), "city", "street", "street_code", "building", "flat", "house_id", "candidates"
-    )
+    link = ("city", "street", "street_code", "building", "flat", "house_id", "candidates")
+    return rows.select("uid", "address", status.alias("status"), *link)

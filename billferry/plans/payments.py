@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.dates import moment, month_label, month_of
@@ -14,15 +14,9 @@ from billferry.operators.joins import lookup
 from billferry.operators.ledger import is_payment_type, payment_rows, resolve_target_keys
 from billferry.sinks import Output, StoredTable
 from billferry.sinks.output import Written
+from billferry.sinks.payments import append_payments, payments_table, unmatched_count
 from billferry.sources import Data, Source
 
-PAYMENTS = "payments"
-
-
-def unmatched_count() -> Column:
-    """Aggregate: the number of stored payments that found no target user."""
-    return F.count_if(~F.col("matched"))
-
 
 def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
     """Append the payments that the target lacks, under its user and bill ids; returns the whole table.
@@ -33,17 +27,17 @@ def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None) -
     source, output = Source.of(spark, data), Output(spark, out_dir)
     payers = resolve_target_keys(source["subscribers"], source["target_users"])
     payments = payment_rows(source["ledger"], payers, source.codes("pay_type"))
-    table = output.table(PAYMENTS)
+    table = payments_table(output)
     passes: list[Written] = []
     while not passes or passes[-1].rows:
-        passes.append(table.append_missing(payments, "ext_id", unmatched=unmatched_count()))
+        passes.append(append_payments(table, payments, unmatched=unmatched_count()))
     output.report(added=[done.rows for done in passes], unmatched=sum(done.figures["unmatched"] for done in passes))
-    return table.read()
+    return table.read().drop("pay_id")
 
 
 def _run_load(table: StoredTable, payments: DataFrame) -> Written:
     run_no = len(table.current_paths()) + 1
-    return table.append_missing(payments.withColumn("run_no", F.lit(run_no)), "ext_id")
+    return append_payments(table, payments.withColumn("run_no", F.lit(run_no)))
 
 
 def resume_payment_load(
@@ -57,7 +51,7 @@ def resume_payment_load(
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
     payments = payment_rows(source["ledger"], source["subscribers"].select("uid"), source.codes("pay_type"))
-    table = output.table(PAYMENTS)
+    table = payments_table(output)
     added = [_run_load(table, payments.where(F.col("paid_at") < moment(stop))).rows for stop in stops]
     while len(added) == len(stops) or added[-1]:
         added.append(_run_load(table, payments).rows)

@@ -12,6 +12,7 @@ from billferry.functions.dates import epoch_date, epoch_time, moment
 from billferry.functions.network import dotted
 from billferry.functions.numbers import comma_list, set_bits
 from billferry.functions.people import split_city
+from billferry.functions.text import captured
 from billferry.operators.attributes import with_latest_attributes
 from billferry.operators.joins import attach_one, lookup
 from billferry.operators.ledger import CREDIT_FIELDS, is_credit, split_credit, with_ledger_balance
@@ -153,7 +154,8 @@ def _attributed_users(
     rows = lookup(rows, plans, "paket", "code", tariff_name="title")
     rows = lookup(rows, source["plans3"], "paket3", "id", television="name")
 
-    rows = rows.withColumn("street_id", F.expr(f"try_cast({fields.get(_STREET, 'NULL')} AS bigint)"))
+    street_id = captured(fields.get(_STREET, F.lit("")), r"\A\s*(\d{1,18})\s*\z").cast("bigint")
+    rows = rows.withColumn("street_id", street_id)
     rows = lookup(rows, source["p_street"], "street_id", F.col("street").try_cast("bigint"), place="name_street")
     place = split_city("place")
     return rows, fields | {
@@ -175,7 +177,8 @@ def versioned_attributes(source: Source, options: Options) -> Records:
     ledger = _ledger(source, options)
     rows, fields = _attributed_users(source, options, ATTRIBUTE_FIELDS, notes=ledger)
     rows = split_credit(rows, ledger.where(is_credit()))
-    return login_records(rows, options, {**fields, **_SPLIT_CREDIT_FIELDS, "3._FIELD_5": "street_id"})
+    fields |= {**_SPLIT_CREDIT_FIELDS, "3._FIELD_5": "street_id", "3._STARTDAY": "start_day"}
+    return login_records(rows, options, fields)
 
 
 def versioned_attributes_with_network(source: Source, options: Options) -> Records:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.dates import normalize_date
-from billferry.functions.text import drop_null_word, or_default, or_empty, unless_blank
+from billferry.functions.text import drop_null_word, or_default, unless_blank
 from billferry.operators.ordered import number_rows
 from billferry.options import DEFAULTS, Options
 from billferry.records import Records

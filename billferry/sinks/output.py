@@ -22,7 +22,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from billferry.operators.joins import insert_missing
 from billferry.operators.picking import last_per_key
 from billferry.sources.text import TEXT_OPTIONS
 from billferry.workspace import Folder, new_work_path, run_together
@@ -121,11 +120,6 @@ class StoredTable(Versions):
         self._written_schema = df.schema
         return self._write(df, "more", measures, format="parquet")
 
-    def append_missing(self, df: DataFrame, key: str, **measures: Column) -> Written:
-        """Add one row for each ``key`` that the table lacks. Rows of equal key must be copies."""
-        rows = df.dropDuplicates([key])
-        return self.append(insert_missing(rows, self.read(), [key]) if self.exists() else rows, **measures)
-
 
 class KeyedTable(StoredTable):
     """A table with one row per key, kept current by writing only the rows that change.

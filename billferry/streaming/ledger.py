@@ -9,9 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from billferry.functions.dates import day_label
 from billferry.functions.numbers import total
 from billferry.operators.ledger import account_totals, payment_rows, resolve_target_keys
-from billferry.plans.payments import PAYMENTS, unmatched_count
 from billferry.sinks import Output
 from billferry.sinks.output import KeyedTable
+from billferry.sinks.payments import append_payments, payments_table, unmatched_count
 from billferry.sources import Source
 from billferry.streaming.inbox import start
 from billferry.workspace import materialize
@@ -24,18 +24,20 @@ def follow_payments(ledger: DataFrame, source: Source, output: Output, every: st
     that is replayed adds nothing. The other tables are read from ``source`` when the query starts.
     """
     payers = materialize(resolve_target_keys(source["subscribers"], source["target_users"]))
-    pay_types, table = source.codes("pay_type"), output.table(PAYMENTS)
+    pay_types, table = source.codes("pay_type"), payments_table(output)
 
     def load(batch: DataFrame) -> None:
-        written = table.append_missing(payment_rows(batch, payers, pay_types), "ext_id", unmatched=unmatched_count())
+        # Ids rise as rows are entered, so a batch usually has to be compared with the newest files only.
+        lowest_id = batch.agg(F.min("pay_id")).scalar()
+        written = append_payments(table, payment_rows(batch, payers, pay_types), lowest_id, unmatched=unmatched_count())
         output.report(added=written.rows, unmatched=written.figures["unmatched"])
 
-    return start(ledger, load, output, PAYMENTS, every)
+    return start(ledger, load, output, "payments", every)
 
 
 def payments_by_day(output: Output) -> DataFrame:
     """(pay_day, payments, unmatched, total) of the stored payments, to compare with the old system's books."""
-    days = output.table(PAYMENTS).read().groupBy(F.to_date("paid_at").alias("pay_day"))
+    days = payments_table(output).read().groupBy(F.to_date("paid_at").alias("pay_day"))
     totals = days.agg(F.count("*").alias("payments"), unmatched_count().alias("unmatched"), total("amount").alias("total"))
     return totals.withColumn("pay_day", day_label("pay_day"))
 

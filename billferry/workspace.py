@@ -41,6 +41,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
 
+    def size(self) -> int:
+        """The bytes in all files under it."""
+        return self._files.getContentSummary(self._root).getLength()
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file. Fails if it exists."""
         stream = self._files.create(self._hadoop_path(self._root, name), False)

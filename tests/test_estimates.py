@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from billferry import Source
 from billferry.plans import audits, learning, ledger, linkage
+from billferry.profiles.snapshot.common import gazetteer
 from tests.support import last_report, query, rows_of
 
 
@@ -115,11 +116,26 @@ def test_typed_addresses_are_linked(spark, frame):
     assert ({row[0]: row[1:] for row in found}, len(found)) == (expected, len(expected))
 
 
-def test_linked_addresses_agree_with_the_stored_houses(spark, medium_data):
+@pytest.mark.parametrize(
+    "spelling",
+    [
+        "concat(city, ' вул.', name, ' ', building, '/7')",
+        "upper(concat('вул. ', name, ', ', building, ', м. ', city))",
+        "lower(concat(building, ',  ', name, ' ', city, ' дзвонити'))",
+    ],
+)
+def test_known_houses_are_found_again_from_their_spelt_out_address(spark, medium_data, spelling):
     source = Source.of(spark, medium_data)
-    stored = dict(rows_of(source["subscribers"].join(source["houses"], "house_id").select("uid", "street_code")))
-    links = linkage.link_free_text_addresses(spark, source).collect()
-    linked = [row for row in links if row.status in ("house", "street")]
-    checked = [row.street_code == stored[row.uid] for row in linked if stored.get(row.uid)]
-    assert len(linked) > 0.8 * len(links)
-    assert sum(checked) > 0.9 * len(checked)
+    houses = gazetteer(source).describe(source["houses"].select("house_id"), "city", "street", "building")
+    complete = houses.where(r"city RLIKE '\\pL' AND street RLIKE '[а-я]' AND building RLIKE '^[0-9]'")
+    typed = complete.withColumn("name", F.substring_index("street", " вул. ", -1)).selectExpr(
+        "house_id AS uid", f"{spelling} AS address"
+    )
+    links = linkage.link_free_text_addresses(
+        spark, Source.frames(spark, subscribers=typed, houses=source["houses"], dictionaries=source["dictionaries"])
+    )
+    # Some houses are entered twice, so a link is right if it leads to the same address.
+    places = {house_id: place for house_id, *place in rows_of(houses.select("house_id", "city", "street", "building"))}
+    found = [places.get(house_id) == places[uid] for uid, house_id in rows_of(links.select("uid", "house_id"))]
+    assert len(found) > 100
+    assert sum(found) > 0.95 * len(found)
