@@ -28,6 +28,8 @@ def _source(spark: SparkSession, settings: Settings) -> Source:
         source = Source.database(spark, Database(**settings["database"]))
     elif "folder" in settings:
         source = Source.of(spark, settings["folder"])
+    elif "staged" in settings:
+        source = Output(spark, settings["staged"]).as_source()
     else:
         source = Source.frames(spark)
     for feed, files in settings.get("feeds", {}).items():

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from billferry.functions.codecs import from_cp1251
 from billferry.functions.text import or_default, unless_blank
 from billferry.operators.joins import lookup
-from billferry.operators.picking import last_per_key
 from billferry.options import DEFAULTS, Options
 from billferry.profiles import Profile, find_profile
 from billferry.records import Records
@@ -20,7 +19,7 @@ from billferry.sinks import Output
 from billferry.sinks.html_table import html_document, html_rows
 from billferry.sinks.import_file import import_line, printable_rows, unprintable_records
 from billferry.sources import Source
-from billferry.sources.text import FILE_ORDER
+from billferry.sources.delimited import tariff_map
 from billferry.workspace import run_together
 
 TARIFF_FIELD = "4.TP_ID"
@@ -51,14 +50,10 @@ class Migration:
         return self.records.rows
 
 
-def remap_tariffs(records: Records, map_lines: DataFrame) -> Records:
-    """Translate ``4.TP_ID`` once through 'old=new' lines; the rows gain ``new_tariff``, null if unmapped.
-
-    The last line for an old id counts. If its new id is blank, the old one stays.
-    """
-    pairs = map_lines.selectExpr(*FILE_ORDER, "substring_index(line, '=', 1) AS old", "get(split(line, '=', 2), 1) AS new")
+def remap_tariffs(records: Records, mapping: DataFrame) -> Records:
+    """Translate ``4.TP_ID`` once through (old, new) pairs; the rows gain ``new_tariff``, null if unmapped."""
     old = unless_blank(records.texts()[TARIFF_FIELD])
-    rows = lookup(records.rows, last_per_key(pairs, "old", *FILE_ORDER), old, "old", new_tariff=unless_blank("new"))
+    rows = lookup(records.rows, mapping, old, "old", new_tariff="new")
     return replace(records, rows=rows).with_fields({TARIFF_FIELD: F.coalesce("new_tariff", old)})
 
 
@@ -78,9 +73,8 @@ def build_records(profile: str | Profile, source: Source, options: Options = DEF
         records = records.with_fields({UID_FIELD: or_default(own_uid, F.col(records.key))})
     records = records.without_fields(options.skip_fields)
     if options.remap_tariffs and TARIFF_FIELD in records.fields:
-        records = remap_tariffs(records, source.feed("tariff_map"))
-    records.field_types()
-    return records
+        records = remap_tariffs(records, tariff_map(source.feed("tariff_map")))
+    return records.checked()
 
 
 def _write_html(records: Records, output: Output, options: Options) -> tuple[DataFrame, dict[str, Any]]:
@@ -120,6 +114,8 @@ def export(records: Records, output: Output, options: Options = DEFAULTS) -> Mig
     return Migration(stored, printed, output.report(**figures, **file_figures))
 
 
-def migrate(profile: str | Profile, source: Source, out_dir: str | None = None, options: Options = DEFAULTS) -> Migration:
+def migrate(
+    profile: str | Profile, source: Source, out_dir: str | None = None, options: Options = DEFAULTS
+) -> Migration:
     """Export a source through a built-in profile, given by name, or through one of the caller's."""
     return export(build_records(profile, source, options), Output(source.spark, out_dir), options)

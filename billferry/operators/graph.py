@@ -38,7 +38,8 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     )
     closed: list[DataFrame] = []
     while True:
-        stretches = stack([*closed, open_chains]).selectExpr("uid AS above", "struct(state, root_uid, depth, above) AS up")
+        known = stack([*closed, open_chains])
+        stretches = known.selectExpr("uid AS above", "struct(state, root_uid, depth, above) AS up")
         closed.append(open_chains.where("state IS NOT NULL"))
         extended = salted_join(open_chains.where("state IS NULL"), stretches, "above", spread_by="uid").selectExpr(
             "uid",

@@ -91,7 +91,8 @@ def derive_from_cells(cells: Mapping[str, Column], exchange_rate: Decimal = Deci
     """
     fields = {key: normalize_date(cell, "file") for key, cell in cells.items()}
     if (amount := fields.get("5.SUM")) is not None:
-        fields["5.SUM"] = exchange(localized_amount(amount), exchange_rate) if exchange_rate > 0 else decimal_points(amount)
+        is_foreign = exchange_rate > 0
+        fields["5.SUM"] = exchange(localized_amount(amount), exchange_rate) if is_foreign else decimal_points(amount)
     if (contract := fields.get("3.CONTRACT_ID")) is not None:
         fields["3.CONTRACT_ID"] = remove(contract, "-")
 

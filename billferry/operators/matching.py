@@ -41,7 +41,8 @@ def _variants(whole_as: int, shortened_as: int) -> Column:
         return F.struct(F.lit(edit).alias("edit"), text.alias("text"))
 
     login = F.col("folded")
-    shortened = F.transform(F.array_repeat(login, F.length(login)), lambda text, i: F.overlay(text, F.lit(""), i + 1, 1))
+    copies = F.array_repeat(login, F.length(login))
+    shortened = F.transform(copies, lambda text, i: F.overlay(text, F.lit(""), i + 1, 1))
     return F.inline(
         F.concat(
             F.array(variant(_EQUAL, login), variant(whole_as, login)),

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.text import breaks_line, is_blank, strip_white_space, unless_blank, unless_empty, unless_junk
+from billferry.migration import migrate
 from billferry.operators.attributes import latest_versions
-from billferry.operators.joins import lookup, stack
+from billferry.operators.joins import lookup, stack, with_title
 from billferry.operators.logins import clean_logins, colliding_logins, rejected_logins
 from billferry.operators.matching import compare_logins
 from billferry.operators.network import shared_resources
@@ -17,6 +18,7 @@ from billferry.operators.ordered import number_rows
 from billferry.operators.skew import salted_join
 from billferry.sinks import Output
 from billferry.sources import Data, Source
+from billferry.sources.delimited import import_cells, tariff_map
 
 CHILD_TABLES = ("bills", "ledger", "attribute_values", "tariff_links", "service_logins", "group_links")
 
@@ -61,6 +63,44 @@ def report_rejected_logins(spark: SparkSession, data: Data, out_dir: str | None
     return Output(spark, out_dir).store("quarantine", rejected_logins(Source.of(spark, data)["subscribers"]))
 
 
+def check_tariff_map(spark: SparkSession, data: Data, feed_dir: str | None = None) -> DataFrame:
+    """What the old=new file does to each tariff in use, before anyone is moved onto a wrong plan.
+
+    ``state`` is 'mapped', 'blank' (its last line names no new id) or 'unmapped'. ``merges`` tells whether
+    another tariff in use ends up under the same ``exported_as``.
+    """
+    source = Source.of(spark, data).with_feed("tariff_map", feed_dir)
+    in_use = source["subscribers"].where("tariff_code != 0").groupBy("tariff_code").count()
+    old = F.col("tariff_code").cast("string")
+    rows = lookup(in_use, tariff_map(source.feed("tariff_map")), old, "old", listed="old", new="new")
+    rows = with_title(rows, source.codes("tariff"), "tariff_code", "tariff_name")
+    return rows.withColumn("exported_as", F.coalesce("new", old)).selectExpr(
+        "tariff_code",
+        "tariff_name",
+        "count AS subscribers",
+        "exported_as",
+        "CASE WHEN new IS NOT NULL THEN 'mapped' WHEN listed IS NOT NULL THEN 'blank' ELSE 'unmapped' END AS state",
+        "count(*) OVER (PARTITION BY exported_as) > 1 AS merges",
+    )
+
+
+def verify_import_file(
+    spark: SparkSession, data: Data, out_dir: str | None = None, profile: str = "plain"
+) -> DataFrame:
+    """Export a profile that is keyed by login, read the file back and count what became of each field's values.
+
+    A value is ``unchanged``, ``rewritten`` by the file's rules, or ``omitted``, alone or with its record.
+    """
+    migration = migrate(profile, Source.of(spark, data), out_dir)
+    printed = import_cells(migration.printed).withColumnRenamed("field_value", "printed")
+    compared = migration.records.cells().join(printed, ["login", "field"], "left")
+    return compared.groupBy("field").agg(
+        F.expr("count_if(printed = field_value) AS unchanged"),
+        F.expr("count_if(printed != field_value) AS rewritten"),
+        F.expr("count_if(printed IS NULL) AS omitted"),
+    )
+
+
 def _link_figures(child: str) -> str:
     """SQL that sums up one child table, over rows that count each table's rows per uid."""
     is_orphan, is_parent = f"uid IS NOT NULL AND subscribers = 0 AND {child} > 0", f"subscribers > 0 AND {child} > 0"
@@ -83,7 +123,8 @@ def audit_references(spark: SparkSession, data: Data) -> DataFrame:
     source, tables = Source.of(spark, data), ("subscribers", *CHILD_TABLES)
     uids = stack(source[name].select("uid", F.lit(number).alias("table")) for number, name in enumerate(tables))
     counts = uids.groupBy("uid").agg(*(F.expr(f"count_if(table = {n}) AS {name}") for n, name in enumerate(tables)))
-    return counts.agg(F.array(*(F.expr(_link_figures(child)) for child in CHILD_TABLES)).alias("rows")).select(F.inline("rows"))
+    figures = F.array(*(F.expr(_link_figures(child)) for child in CHILD_TABLES))
+    return counts.agg(figures.alias("figures")).select(F.inline("figures"))
 
 
 def diff_source_target(spark: SparkSession, data: Data) -> DataFrame:

@@ -148,10 +148,11 @@ def decode_credentials(spark: SparkSession, data: Data, key_phrase: str | None =
     """Decrypt and transcode the subscribers' binary columns, marking damaged values instead of failing."""
     key = codecs.secret_key(spark, require_key_phrase(key_phrase))
     decrypted = Source.of(spark, data)["subscribers"].withColumn("password", codecs.decrypt_text("passwd_aes", key))
+    status = F.when(F.isnotnull("password"), "ok").when(F.length("passwd_aes") > 0, "failed").otherwise("missing")
     return decrypted.select(
         "uid",
         "password",
-        F.when(F.isnotnull("password"), "ok").when(F.length("passwd_aes") > 0, "failed").otherwise("missing").alias("status"),
+        status.alias("status"),
         codecs.from_cp1251("passwd_cp1251").alias("old_password"),
         codecs.from_cp1251("fio_cp1251").alias("fio"),
     )

@@ -58,7 +58,8 @@ def fees_by_tariff_in_force(spark: SparkSession, data: Data) -> DataFrame:
     fees = distinct_entries(charged, "uid", "amount", "paid_at").dropna().toDF("id", "uid", "amount", "at")
     links = source["tariff_links"].selectExpr("link_id AS id", "uid", "tariff_code", "assigned_at AS at").dropna()
     uids = charged.select("uid").union(links.select("uid"))
-    priced = as_of_join(fees, only_listed(links, tariffs, "tariff_code"), "uid", "at", "id", "tariff_code", sized_by=uids)
+    history = only_listed(links, tariffs, "tariff_code")
+    priced = as_of_join(fees, history, key="uid", time="at", tie_break="id", value="tariff_code", sized_by=uids)
     totals = priced.groupBy(month_of("at").alias("month"), "tariff_code").agg(
         F.count("*").alias("fees"), F.count_distinct("uid").alias("accounts"), total(-F.col("amount")).alias("total")
     )

@@ -1,8 +1,8 @@
-"""Table-to-table loads: staging copies, balances, tariff changes, cards, devices, pools and nodes."""
+"""Table-to-table loads: balances, tariff changes, cards, devices, pools and nodes."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
@@ -21,66 +21,20 @@ from billferry.options import CUTOVER, TRIAL
 from billferry.sinks import Output
 from billferry.sources import Data, Source
 from billferry.sources.delimited import balance_lines, card_lines, plain_cells, unreadable_amounts
-from billferry.sources.schema import SNAPSHOT_TABLES, check_schema
 from billferry.sources.text import FILE_ORDER
 from billferry.workspace import run_together
 
-STAGED_TABLES = ("subscribers", "bills", "attribute_values", "devices", "ledger")
 DEVICE_FILE_FIELDS = ("device_name", "ip", "mac")
 
-# Tables whose rows never change once written, and the column that dates them.
-_APPEND_ONLY = {"ledger": "paid_at"}
-
 # A used card has a date in its last cell; an unused one has at most this many bytes there.
 _LONGEST_UNUSED_MARK = 6
 _CARD_ADMIN = 1
 _ADDRESSES_PER_POOL = 253
 
 
-def _stage(output: Output, name: str, table: DataFrame, trial: datetime) -> DataFrame:
-    staged = output.table(name)
-    if name in _APPEND_ONLY:
-        is_history = (F.col(_APPEND_ONLY[name]) < moment(trial)).eqNullSafe(True)
-        staged.replace(table.where(is_history))
-        staged.append(table.where(~is_history))
-    else:
-        staged.replace(table)
-        staged.replace(table)
-    return staged.read()
-
-
-def _completeness(name: str, table: DataFrame) -> DataFrame:
-    nulls_in_row = " + ".join(f"int(`{column}` IS NULL)" for column in table.columns)
-    return table.select(F.col(table.columns[0]).alias("id"), F.expr(nulls_in_row).alias("nulls")).agg(
-        F.lit(name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("id").alias("distinct_ids"),
-        F.coalesce(F.sum("nulls"), F.lit(0)).alias("null_cells"),
-    )
-
-
-def snapshot_source_tables(
-    spark: SparkSession,
-    data: Data,
-    out_dir: str | None = None,
-    names: Sequence[str] = STAGED_TABLES,
-    trial: datetime = TRIAL,
-    schemas: Mapping[str, str] = SNAPSHOT_TABLES,
+def sync_balances(
+    spark: SparkSession, data: Data, out_dir: str | None = None, feed_dir: str | None = None
 ) -> DataFrame:
-    """Copy tables into a staging area, and measure the copies so that they can be proved complete.
-
-    All tables are checked against their declared ``schemas`` first. A bulk pass then copies them, the
-    ledger up to the ``trial``. A closing pass appends the rest of the ledger and reloads the other
-    tables, whose rows may have changed meanwhile.
-    """
-    source, output = Source.of(spark, data), Output(spark, out_dir)
-    for name in names:
-        check_schema(name, source[name], schemas[name])
-    staged = run_together(spark, {name: partial(_stage, output, name, source[name], trial) for name in names})
-    return stack(_completeness(name, table) for name, table in staged.items())
-
-
-def sync_balances(spark: SparkSession, data: Data, out_dir: str | None = None, feed_dir: str | None = None) -> DataFrame:
     """Overwrite the deposit of every bill of a login with the sum on that login's last line.
 
     The bills are written whole as a new table version; unknown logins and unreadable sums go to
@@ -89,14 +43,13 @@ def sync_balances(spark: SparkSession, data: Data, out_dir: str | None = None, f
     source, output = Source.of(spark, data).with_feed("balances", feed_dir), Output(spark, out_dir)
     lines = output.store("last_lines", last_per_key(balance_lines(source.feed("balances")), "login", *FILE_ORDER))
     updated = update_from(source["bills"], deposits_by_account(lines, source["subscribers"]), "uid", ["deposit"])
+    unusable = unusable_balance_lines(lines, source["subscribers"])
     bills = output.table("bills")
-    written = run_together(
-        spark,
-        {
-            "bills": partial(bills.replace, updated, changed=F.count_if("changed")),
-            "quarantine": partial(output.table("quarantine").replace, unusable_balance_lines(lines, source["subscribers"])),
-        },
-    )
+    writes = {
+        "bills": partial(bills.replace, updated, changed=F.count_if("changed")),
+        "quarantine": partial(output.table("quarantine").replace, unusable),
+    }
+    written = run_together(spark, writes)
     output.report(changed=written["bills"].figures["changed"], quarantined=written["quarantine"].rows)
     return bills.read().select("bill_id", "uid", "deposit", "changed")
 

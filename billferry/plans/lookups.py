@@ -79,7 +79,9 @@ def attach_device_settings(spark: SparkSession, data: Data) -> DataFrame:
     """Each live service with its port, its VLANs and the settings of the device that it is plugged into."""
     source = Source.of(spark, data)
     attached = with_device_settings(source["service_logins"].where("archived = 0"), nested_settings(source["devices"]))
-    return attached.select("login_id", "nas_id", "nas_ip", "nas_mac", "nas_password", "port_name", "server_vlan", "vlan")
+    return attached.select(
+        "login_id", "nas_id", "nas_ip", "nas_mac", "nas_password", "port_name", "server_vlan", "vlan"
+    )
 
 
 def assign_ip_pools(spark: SparkSession, data: Data) -> DataFrame:
@@ -92,7 +94,9 @@ def lookup_attributes_strict(spark: SparkSession, data: Data, fail_on_conflict:
     """Phone and passport attributes as columns, exposing the subscribers for whom one has several rows."""
     source = Source.of(spark, data)
     uids = source["subscribers"].select("uid")
-    return with_single_attributes(uids, source["attribute_values"], IDENTITY_ATTRIBUTES, fail_on_conflict=fail_on_conflict)
+    return with_single_attributes(
+        uids, source["attribute_values"], IDENTITY_ATTRIBUTES, fail_on_conflict=fail_on_conflict
+    )
 
 
 def primary_groups(spark: SparkSession, data: Data, priority: Sequence[int] = DEFAULTS.group_priority) -> DataFrame:

@@ -25,6 +25,7 @@ from billferry.workspace import run_together
 
 IMPORT_LINES = Options(extra_items=("5.STATUS=5",), fail_on_empty=True)
 BRANCH_FILES = Options(file_fields=BRANCH_FILE_FIELDS, iso_dates=False)
+SPLITTING_ADDRESSES = Options(address_delimiters=(" ", "/"), key_as_uid=True)
 SKIPPING_ERRORS = Options(skip_errors=True)
 WITH_OVERRIDES = Options(
     overrides={"1.GID": "1000", "5.DESCRIBE": "Migration", "11.TP_NAME": "Basic"},
@@ -46,6 +47,13 @@ def export_html_table(
     return migrate("overview", Source.of(spark, data), out_dir, replace(options, html=True)).printed
 
 
+def export_split_addresses(
+    spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = SPLITTING_ADDRESSES
+) -> DataFrame:
+    """(login, line): one-line addresses exported as street, building and flat, with the old id as ``1.UID``."""
+    return migrate("one_line_addresses", Source.of(spark, data), out_dir, options).printed
+
+
 def migrate_delimited_file(
     spark: SparkSession,
     data: Data,
@@ -54,18 +62,27 @@ def migrate_delimited_file(
     feed_dir: str | None = None,
 ) -> DataFrame:
     """(login, line): headerless subscriber files, from the snapshot or from ``feed_dir``."""
-    return migrate("delimited_file", Source.of(spark, data).with_feed("subscribers", feed_dir), out_dir, options).printed
+    source = Source.of(spark, data).with_feed("subscribers", feed_dir)
+    return migrate("delimited_file", source, out_dir, options).printed
 
 
 def migrate_cards_as_subscribers(
-    spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS, feed_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    options: Options = DEFAULTS,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Prepaid cards as subscribers: the card number is the login and the PIN the password."""
     return migrate("cards_as_subscribers", Source.of(spark, data).with_feed("cards", feed_dir), out_dir, options).rows
 
 
 def consolidate_sources(
-    spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS, feed_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    options: Options = DEFAULTS,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """One record per login of the database and the branch files, showing where the two disagree."""
     return migrate("consolidated", Source.of(spark, data).with_feed("subscribers", feed_dir), out_dir, options).rows
@@ -198,7 +215,11 @@ def migrate_service_records_all_fields(
 
 
 def migrate_with_tariff_map(
-    spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS, feed_dir: str | None = None
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    options: Options = DEFAULTS,
+    feed_dir: str | None = None,
 ) -> DataFrame:
     """Subscribers whose tariff ids are translated through an old=new file; ``remapped`` tells which were."""
     source = Source.of(spark, data).with_feed("tariff_map", feed_dir)

@@ -16,58 +16,66 @@ from billferry.sinks import Output, StoredTable
 from billferry.sinks.output import Written
 from billferry.sinks.payments import append_payments, payments_table, unmatched_count
 from billferry.sources import Data, Source
+from billferry.workspace import materialize
 
+# The bulk of the history is loaded ahead of the move, up to this time.
+HISTORY_ENDS = datetime(2024, 1, 15, 12)
 
-def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:
+
+def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None, passes: int = 2) -> DataFrame:
     """Append the payments that the target lacks, under its user and bill ids; returns the whole table.
 
-    The load is repeated until it adds nothing. That picks up what a live source received meanwhile
-    and proves the table complete. Payments without a target user go in under ids of 0.
+    Payments without a target user go in under ids of 0. The second pass picks up what a live source
+    received during the first; if it reports nothing added, the table is proved complete.
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
     payers = resolve_target_keys(source["subscribers"], source["target_users"])
-    payments = payment_rows(source["ledger"], payers, source.codes("pay_type"))
+    payments = payment_rows(source["ledger"], materialize(payers), source.codes("pay_type"))
     table = payments_table(output)
-    passes: list[Written] = []
-    while not passes or passes[-1].rows:
-        passes.append(append_payments(table, payments, unmatched=unmatched_count()))
-    output.report(added=[done.rows for done in passes], unmatched=sum(done.figures["unmatched"] for done in passes))
+    writes = [append_payments(table, payments, unmatched=unmatched_count()) for _ in range(passes)]
+    output.report(added=[write.rows for write in writes], unmatched=sum(write.figures["unmatched"] for write in writes))
     return table.read().drop("pay_id")
 
 
-def _run_load(table: StoredTable, payments: DataFrame) -> Written:
+def _numbered_run(table: StoredTable, payments: DataFrame, until: datetime | None) -> Written:
+    if until is not None:
+        payments = payments.where(F.col("paid_at") < moment(until))
     run_no = len(table.current_paths()) + 1
     return append_payments(table, payments.withColumn("run_no", F.lit(run_no)))
 
 
 def resume_payment_load(
-    spark: SparkSession, data: Data, out_dir: str | None = None, stops: Sequence[datetime] = (datetime(2024, 1, 15, 12),)
+    spark: SparkSession,
+    data: Data,
+    out_dir: str | None = None,
+    runs_until: Sequence[datetime | None] = (HISTORY_ENDS, None, None),
 ) -> DataFrame:
     """Load payments in numbered runs, and total the stored table by run and month.
 
-    One run is made for each time in ``stops``, and ends with the payments before that time. Further
-    runs get the whole ledger until one adds nothing. A run learns what is left from the completed
-    writes alone, so the job can be started again on the same ``out_dir`` after any failure.
+    Each entry of ``runs_until`` is a run: it stops at that time or, for None, gets the whole ledger.
+    A run learns what is left from the completed writes alone, so after any failure the job can simply
+    be started again on the same ``out_dir``.
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
     payments = payment_rows(source["ledger"], source["subscribers"].select("uid"), source.codes("pay_type"))
     table = payments_table(output)
-    added = [_run_load(table, payments.where(F.col("paid_at") < moment(stop))).rows for stop in stops]
-    while len(added) == len(stops) or added[-1]:
-        added.append(_run_load(table, payments).rows)
-    output.report(added=added)
-    totals = table.read().groupBy("run_no", month_of("paid_at").alias("pay_month"))
-    return totals.agg(F.count("*").alias("payments"), total("amount").alias("total")).withColumn(
-        "pay_month", month_label("pay_month")
+    output.report(added=[_numbered_run(table, payments, until).rows for until in runs_until])
+    return (
+        table.read()
+        .groupBy("run_no", month_of("paid_at").alias("pay_month"))
+        .agg(F.count("*").alias("payments"), total("amount").alias("total"))
+        .withColumn("pay_month", month_label("pay_month"))
     )
 
 
 def reconcile_payment_load(spark: SparkSession, data: Data) -> DataFrame:
     """Count and sum all ledger rows by month and outcome: loaded into the target, or left out and why."""
     source = Source.of(spark, data)
-    entries = source["ledger"].groupBy("pay_id", "uid", "type_code", "amount", month_of("paid_at").alias("month")).count()
+    payers = resolve_target_keys(source["subscribers"], source["target_users"])
+    month = month_of("paid_at").alias("month")
+    entries = source["ledger"].groupBy("pay_id", "uid", "type_code", "amount", month).count()
     entries = lookup(entries, source.codes("pay_type"), "type_code", "code", listed_type="code")
-    entries = lookup(entries, resolve_target_keys(source["subscribers"], source["target_users"]), "uid", matched="matched")
+    entries = lookup(entries, payers, "uid", matched="matched")
     outcome = (
         F.when(F.isnull("matched"), "no_subscriber")
         .when(F.isnull("listed_type"), "unknown_type")

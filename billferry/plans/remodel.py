@@ -150,7 +150,9 @@ def target_tables(source: Source, as_of: datetime, periodic_tariffs: Sequence[in
 
 def _control_totals(name: str, table: DataFrame) -> DataFrame:
     money = F.sum(_MONEY_COLUMNS[name]) if name in _MONEY_COLUMNS else F.lit(None)
-    return table.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), money.cast(MONEY_TOTAL).alias("total"))
+    return table.agg(
+        F.lit(name).alias("table_name"), F.count("*").alias("row_count"), money.cast(MONEY_TOTAL).alias("total")
+    )
 
 
 def remodel_database(

@@ -12,6 +12,7 @@ PROFILES = (
     flat.id_keyed,
     flat.mailboxes,
     flat.named_tariffs,
+    flat.one_line_addresses,
     flat.overview,
     flat.packed_columns,
     flat.passwordless,

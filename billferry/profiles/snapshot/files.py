@@ -58,7 +58,9 @@ def cards_as_subscribers(source: Source, options: Options) -> Records:
 
 
 def _branch_records(source: Source, options: Options) -> DataFrame:
-    rows, cells = declared_cells(source.feed("subscribers"), options.file_fields or BRANCH_FILE_FIELDS, options.separator)
+    rows, cells = declared_cells(
+        source.feed("subscribers"), options.file_fields or BRANCH_FILE_FIELDS, options.separator
+    )
     return rows.select(
         cells["LOGIN"].alias("login"),
         cells["PASSWORD"].alias("password"),

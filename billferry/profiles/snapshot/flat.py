@@ -133,6 +133,11 @@ def by_id(source: Source, options: Options) -> Records:
     )
 
 
+def one_line_addresses(source: Source, options: Options) -> Records:
+    """Only the address, as one line that ``address_delimiters`` can split, keyed by id."""
+    return Records(keyed_by_id(accounts(source, options, "address")), {"3.ADDRESS_FULL": "address"}, key="record_key")
+
+
 def vouchers(source: Source, options: Options) -> Records:
     """Hotspot vouchers, which name their plan. ``ignore_case`` chooses the match that is exported."""
     rows = one_per_login(accounts(source, options, "tariff_name"))

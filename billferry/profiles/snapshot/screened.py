@@ -59,7 +59,9 @@ def child_logins(source: Source, options: Options) -> Records:
     contracts = accounts(source, options, "bill_id").select("uid", "bill_id")
     rows, dropped = screen_logins(contracts.join(first_children(source["service_logins"]), "uid", "left"), STRICT)
     rows = with_period_start(rows, source["tariff_links"], options.as_of)
-    rows = with_latest_attributes(rows, source["attribute_values"], identity_attributes("passport_series", "passport_no"))
+    rows = with_latest_attributes(
+        rows, source["attribute_values"], identity_attributes("passport_series", "passport_no")
+    )
     rows = lookup(rows, source["bills"], "bill_id", balance=fixed_point_balance("rest_e10", "debit_e10", "credit_e10"))
     rows = rows.withColumns(
         {

@@ -78,10 +78,15 @@ class Records:
         return replace(self, fields={key: value for key, value in self.fields.items() if key not in dropped})
 
     def field_types(self) -> dict[str, DataType]:
-        """The type of each field. Raises if a field needs a column that the rows lack."""
+        """The type of each field."""
         types = self.rows.select(*self.fields.values()).schema
         return {key: column.dataType for key, column in zip(self.fields, types, strict=True)}
 
+    def checked(self) -> Records:
+        """These records, after making sure that the rows have every column that the export needs."""
+        self.rows.select(*self.order, "login", "password", *self.fields.values())
+        return self
+
     def map_free_text(self, rule: Callable[[Column], Column]) -> Records:
         """Pass each string or binary field through ``rule``."""
         keys = [key for key, data_type in self.field_types().items() if isinstance(data_type, StringType | BinaryType)]

@@ -16,7 +16,7 @@ from billferry.sinks.import_file import is_date_field
 
 # The ampersand comes first, as the other entities contain one.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
-_BEFORE_ALL, _AFTER_ALL = -1, 2**63 - 1
+_BEFORE_ALL, _AFTER_ALL = -1, 2**62
 
 
 def _escaped(text: Column) -> Column:
@@ -26,13 +26,15 @@ def _escaped(text: Column) -> Column:
 
 
 def _fixed_row(spark: SparkSession, row_no: int, markup: str) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.lit(row_no).cast("bigint").alias("row_no"), F.lit(markup).alias("html"))
+    return spark.range(row_no, row_no + 1, numPartitions=1).toDF("row_no").withColumn("html", F.lit(markup))
 
 
 def html_rows(records: Records, options: Options = DEFAULTS) -> DataFrame:
     """(row_no, html): the header as row 0, then one row per record in key order, with every field."""
     texts = records.texts()
-    values = [normalize_date(unless_blank(text), "export") if is_date_field(key) else text for key, text in texts.items()]
+    values = [
+        normalize_date(unless_blank(text), "export") if is_date_field(key) else text for key, text in texts.items()
+    ]
     credentials = F.array("login", or_default("password", options.default_password))
     cells = F.transform(F.concat(credentials, F.transform(F.array(*values), drop_null_word)), _escaped)
     markup = F.concat(F.lit("<tr><td>"), F.array_join(cells, "</td><td>", ""), F.lit("</td></tr>"))

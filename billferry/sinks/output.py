@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.operators.picking import last_per_key
+from billferry.sources import Source
 from billferry.sources.text import TEXT_OPTIONS
 from billferry.workspace import Folder, new_work_path, run_together
 
@@ -173,6 +174,10 @@ class Output:
         """The text files of that name."""
         return TextFiles(self._folder(name))
 
+    def as_source(self) -> Source:
+        """The stored tables, as the input of further jobs."""
+        return Source(self.spark, lambda name: self.table(name).read())
+
     def store(self, name: str, df: DataFrame) -> DataFrame:
         """Replace a table and return it as read back."""
         table = self.table(name)

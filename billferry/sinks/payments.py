@@ -22,7 +22,9 @@ def unmatched_count() -> Column:
     return F.count_if(~F.col("matched"))
 
 
-def append_payments(table: StoredTable, payments: DataFrame, from_id: Column | None = None, **measures: Column) -> Written:
+def append_payments(
+    table: StoredTable, payments: DataFrame, from_id: Column | None = None, **measures: Column
+) -> Written:
     """Store the payments whose ``ext_id`` isn't in the table yet, each once.
 
     The table keeps the id inside ``ext_id`` as the number ``pay_id`` too, which is cheaper to compare.

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.numbers import plain_amount
-from billferry.functions.text import is_present, strip_quotes, unless_empty, unpack
+from billferry.functions.text import is_present, strip_quotes, unless_blank, unless_empty, unpack
+from billferry.operators.picking import last_per_key
 from billferry.sources.text import FILE_ORDER
 
 # The cells of a prepaid card file.
@@ -61,4 +62,21 @@ def unreadable_amounts(cards: DataFrame) -> DataFrame:
 def balance_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, login, sum_text, deposit) of balance files; an unreadable deposit is null."""
     cells = {name: strip_quotes(cell) for name, cell in unpack("line", "\t", login=0, sum_text=1).items()}
-    return lines.withColumns(cells).drop("line").where(is_present("login")).withColumn("deposit", plain_amount("sum_text"))
+    named = lines.withColumns(cells).drop("line").where(is_present("login"))
+    return named.withColumn("deposit", plain_amount("sum_text"))
+
+
+def tariff_map(lines: DataFrame) -> DataFrame:
+    """(old, new) from the last 'old=new' line of each old id. ``new`` is null if that line leaves it blank."""
+    halves = F.split("line", "=", 2)
+    pairs = lines.withColumns({"old": F.get(halves, 0), "new": unless_blank(F.get(halves, 1))})
+    return last_per_key(pairs, "old", *FILE_ORDER).select("old", "new")
+
+
+def import_cells(lines: DataFrame) -> DataFrame:
+    """(login, field, field_value) for each KEY="value" cell in the (login, line) rows of an import file."""
+    items = lines.select("login", F.posexplode(F.split("line", "\t")).alias("position", "item"))
+    halves = F.split("item", '="', 2)
+    value = F.regexp_replace(F.get(halves, 1), r'"\z', "")
+    cells = items.where("position > 1").select("login", F.get(halves, 0).alias("field"), value.alias("field_value"))
+    return cells.dropna()

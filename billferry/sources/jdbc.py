@@ -28,7 +28,8 @@ class Database:
     batch_rows: int = 10_000
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
-        return spark.read.format("jdbc").options(**{"url": self.url, "fetchsize": self.batch_rows, **self.properties})
+        options = {"url": self.url, "fetchsize": self.batch_rows, "preferTimestampNTZ": True, **self.properties}
+        return spark.read.format("jdbc").options(**options)
 
     def _ranges(self, spark: SparkSession, table: str) -> dict[str, str | int]:
         column = self.split_by.get(table)

@@ -50,5 +50,8 @@ def follow_balance_lines(lines: DataFrame, source: Source, output: Output, every
 
 def follow_balance_files(folder: str, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
     """:func:`follow_balance_lines` for text files that arrive under a folder."""
-    stream = arriving_text(source.spark, folder)
-    return start(stream, lambda batch: _apply_lines(source, output, number_lines(batch, folder)), output, "deposits", every)
+
+    def apply_files(batch: DataFrame) -> None:
+        _apply_lines(source, output, number_lines(batch, folder))
+
+    return start(arriving_text(source.spark, folder), apply_files, output, "deposits", every)

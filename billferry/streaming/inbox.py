@@ -16,7 +16,8 @@ _FILES_PER_BATCH = 1_000
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
     """The stream of Parquet files in a folder, with the declared schema of a snapshot table."""
-    return spark.readStream.schema(SNAPSHOT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch).parquet(str(folder))
+    reader = spark.readStream.schema(SNAPSHOT_TABLES[table]).option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(str(folder))
 
 
 def arriving_text(spark: SparkSession, folder: str, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:

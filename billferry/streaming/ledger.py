@@ -38,7 +38,9 @@ def follow_payments(ledger: DataFrame, source: Source, output: Output, every: st
 def payments_by_day(output: Output) -> DataFrame:
     """(pay_day, payments, unmatched, total) of the stored payments, to compare with the old system's books."""
     days = payments_table(output).read().groupBy(F.to_date("paid_at").alias("pay_day"))
-    totals = days.agg(F.count("*").alias("payments"), unmatched_count().alias("unmatched"), total("amount").alias("total"))
+    totals = days.agg(
+        F.count("*").alias("payments"), unmatched_count().alias("unmatched"), total("amount").alias("total")
+    )
     return totals.withColumn("pay_day", day_label("pay_day"))
 
 

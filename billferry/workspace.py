@@ -45,6 +45,10 @@ class Folder:
         """The bytes in all files under it."""
         return self._files.getContentSummary(self._root).getLength()
 
+    def delete_on_exit(self) -> None:
+        """Have it removed when the Spark application ends."""
+        self._files.deleteOnExit(self._root)
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file. Fails if it exists."""
         stream = self._files.create(self._hadoop_path(self._root, name), False)
@@ -74,10 +78,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and read it back.
 
     This cuts its lineage, fixes anything non-deterministic in it, survives the loss of executors
-    and tells the optimizer its true size.
+    and tells the optimizer its true size. The copy lasts until the application ends.
     """
     path = new_work_path(df.sparkSession, "scratch")
     df.write.parquet(path)
+    # The write above fails if the path exists, so this can only be the folder that it has just made.
+    Folder(df.sparkSession, path).delete_on_exit()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

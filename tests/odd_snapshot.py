@@ -19,37 +19,37 @@ from tests.support import arrow_table
 BIGGEST = 2**63 - 1
 
 TEXTS = (
-    *("", "0", "00", " ", "---", "_", "Жук", "ЖУК", "Gold", "gold", "Gold ", "\0", "\0x", "\0\0", "😀", " "),
-    *("NULL", "NULL NULL", "ANNULLED", "ЯNULL", "NULL_1", "(NULL)", "null", "0\nNULL", "x\n", "x ", "a\r\n\r\nb"),
-    *("a\t\tb", "'q'", '"', "<b>&amp;", "Довгий😀 " * 20),
+    "", "0", "00", " ", "---", "_", "Жук", "ЖУК", "Gold", "gold", "Gold ", "\0", "\0x", "\0\0", "😀", "\xa0",
+    "NULL", "NULL NULL", "ANNULLED", "ЯNULL", "NULL_1", "(NULL)", "null", "0\nNULL", "x\n", "x\u2028", "a\r\n\r\nb",
+    "a\t\tb", "'q'", '"', "<b>&amp;", "Довгий😀 " * 20,
 )
 LOGINS = (
-    *("", "0", " 0", "test", "Test", " test", "te\vst", "test ", "admin", "\0a", "ab12-3", "a-1", "1 -2", "NULL"),
-    *("жук", "Жук", "жок", "😀a", "ａa", "a", "aa", "aaa", "ab", "ba", "A" * 19 + " BC", "A" * 19),
+    "", "0", " 0", "test", "Test", " test", "te\vst", "test\xa0", "admin", "\0a", "ab12-3", "a-1", "1 -2", "NULL",
+    "жук", "Жук", "жок", "😀a", "ａa", "a", "aa", "aaa", "ab", "ba", "A" * 19 + " BC", "A" * 19,
     *(f"{stem}{number}" for stem in ("ann", "Ann", "bob") for number in range(40)),
 )
 DATES = (
-    *("2020-05-06", "2020-05-06 10:11", "2020-05-06\n", "5.3.2021 р.", "15.3.20219", "5.13.2021", "31.02.2020"),
-    *("29.02.2024", "07-08-2019", "07.08-2019", "01.02.30", "01.02.31", "0000-00-00", "01.01.0001", "02.01.0001"),
-    *(" 01. 02.2030 ", "01.02.2030\n", "till 121.06.20289", "10.10.1582", "01.01.0000", "٠١.٠٢.٢٠٣٠", "0", "", "NULL"),
+    "2020-05-06", "2020-05-06 10:11", "2020-05-06\n", "5.3.2021 р.", "15.3.20219", "5.13.2021", "31.02.2020",
+    "29.02.2024", "07-08-2019", "07.08-2019", "01.02.30", "01.02.31", "0000-00-00", "01.01.0001", "02.01.0001",
+    " 01. 02.2030 ", "01.02.2030\n", "till 121.06.20289", "10.10.1582", "01.01.0000", "٠١.٠٢.٢٠٣٠", "0", "", "NULL",
 )
 IPS = (
-    *("10.0.0.1", "010.000.0.01", "10.0.0.0", "10.0.1.0", "10.1.2.3/24", "10.1.2.3/0", "10.1.2.3/032", "10.1.2.3/33"),
-    *("ip 10.0.0.9 1.1.1.1/8", "1234.1.1.1", "1.1.1.1234/8", "256.1.1.1/8", "1.2.3", "10.0.0.1\n", " 10.0.0.1", "", "0"),
-    *("172.17.0.5", "172.17.x", "0.0.0.0", "1.1.1.1/99999999999", "255.255.255.255"),
+    "10.0.0.1", "010.000.0.01", "10.0.0.0", "10.0.1.0", "10.1.2.3/24", "10.1.2.3/0", "10.1.2.3/032", "10.1.2.3/33",
+    "ip 10.0.0.9 1.1.1.1/8", "1234.1.1.1", "1.1.1.1234/8", "256.1.1.1/8", "1.2.3", "10.0.0.1\n", " 10.0.0.1", "", "0",
+    "172.17.0.5", "172.17.x", "0.0.0.0", "1.1.1.1/99999999999", "255.255.255.255",
 )
 MASKS = ("0.0.0.0", "255.0.0.0", "255.255.255.0", "255.255.255.0", "255.255.255.255", "255.0.255.0", "255.255.256.0")
 MACS = (
-    *("0011.22aa.bbcc", "x00011.22AA.bbccd", "1122aabbcc", "1122aabbcc\n", "mac 001122AABBCC0", "00-11-22-aa-bb-cc"),
-    *("00:11:22:AA:BB:CC", "00:00:00:00:00:00", "00:11\t22", "a.b-c", "", "0"),
+    "0011.22aa.bbcc", "x00011.22AA.bbccd", "1122aabbcc", "1122aabbcc\n", "mac 001122AABBCC0", "00-11-22-aa-bb-cc",
+    "00:11:22:AA:BB:CC", "00:00:00:00:00:00", "00:11\t22", "a.b-c", "", "0",
 )
 ADDRESSES = (
-    *("Long Row 12/5", "a b/c d/e/0123456789abc", "0 0/0", " 1/2", "a /2", "a  /", "a\tb\n/c", "no slash", "", "0"),
-    *("Київ вул. Садова", "Київ вул.Садова вул.  Нова", "вул. Садова", "Київ вул.", "Київ вул. "),
+    "Long Row 12/5", "a b/c d/e/0123456789abc", "0 0/0", " 1/2", "a /2", "a  /", "a\tb\n/c", "no slash", "", "0",
+    "Київ вул. Садова", "Київ вул.Садова вул.  Нова", "вул. Садова", "Київ вул.", "Київ вул. ",
 )
 SUMS = (
-    *("12,50 Грн.", "-0,5", "7", "0", "0.00", "1.2345678", "99999999999999.999999", "100000000000000", "1e3", "+1", ".5"),
-    *("0.00004", "-0.00004", "5 грн.", "5 Грн. Грн.", "1,000.5", "n/a", "", "5\n"),
+    "12,50 Грн.", "-0,5", "7", "0", "0.00", "1.2345678", "99999999999999.999999", "100000000000000", "1e3", "+1", ".5",
+    "0.00004", "-0.00004", "5 грн.", "5 Грн. Грн.", "1,000.5", "n/a", "", "5\n",
 )
 AMOUNTS = tuple(map(Decimal, ("0", "50", "50", "50", "-50", "-0.000001", "12.345", "100.1", "-9999999999999.999999")))
 MOMENTS = (
@@ -82,7 +82,7 @@ VALUES = {
     "speed_in": (0, -5, 32, 1000, 1024, BIGGEST),
     "status_code": (1, 1, 4, 3),
     "deleted_at": (None, None, None, *MOMENTS[:2]),
-    "email": ("Ann@x.org", " ann@X.org ", "none@example.org", "a@b@c d@e", "@a b", "@a@", "x y@z", "", "nobody"),
+    "email": ("Ann@x.org", " ann@X.org ", "none@example.org", "a@b@c d@e", "@a b", "@a@", "x\xa0y@z", "", "nobody"),
     "mobile": ("+0 00-1234", "0001234", "000123", "0000000", "", "  ", "0", "\t", *(f"555000{n}" for n in range(99))),
     "passport_series": ("", "A", "A1", "Я"),
     "passport_no": ("000", "123", "23", "", *map(str, range(500, 540))),
@@ -139,8 +139,12 @@ class _Builder:
     def dictionaries(self) -> list[dict]:
         kinds = ("service", "group", "street", "city", "district")
         codes = {"tariff": TARIFFS[:-1], "target_plan": (5, 7, 28), "pay_type": (1, 2, 3, 9, 20, 22)}
-        keys = [(kind, code) for kind, listed in (codes | dict.fromkeys(kinds, (0, 1, 2, 3, 12))).items() for code in listed]
-        rows = self.table("dictionaries", len(keys) if self.size else 0, title=("Gold", "gold", "Жук", "", "--", TEXTS[-1]))
+        keys = [
+            (kind, code) for kind, listed in (codes | dict.fromkeys(kinds, (0, 1, 2, 3, 12))).items() for code in listed
+        ]
+        rows = self.table(
+            "dictionaries", len(keys) if self.size else 0, title=("Gold", "gold", "Жук", "", "--", TEXTS[-1])
+        )
         return [row | {"kind": kind, "code": code} for row, (kind, code) in zip(rows, keys, strict=False)]
 
     def cells(self, separator: str, *columns) -> str:

@@ -72,7 +72,9 @@ def test_key_folding():
 
 def test_only_whole_utf8_ciphertexts_decrypt(frame):
     key = F.lit(fold_key(PHRASE))
-    clear = frame("clear binary, kept int", ("пароль".encode(), 16), (b"", 16), (b"\xff", 16), (b"cut", 15), (b"cut", 0))
+    clear = frame(
+        "clear binary, kept int", ("пароль".encode(), 16), (b"", 16), (b"\xff", 16), (b"cut", 15), (b"cut", 0)
+    )
     stored = F.substring(F.aes_encrypt("clear", key, F.lit("ECB"), F.lit("PKCS")), 1, F.col("kept"))
     assert rows_of(clear.select(decrypt_text(stored, key))) == [("пароль",), ("",), (None,), (None,), (None,)]
 

@@ -26,7 +26,9 @@ def test_attribute_profile_is_close_to_the_exact_one(spark, data):
             count(DISTINCT uid), count(DISTINCT nullif(field_value, ''))
         FROM attribute_values WHERE attr_code IS NOT NULL GROUP BY 1 ORDER BY 1""",
     )
-    for found, true in zip(sorted(rows_of(audits.approx_attribute_profile(spark, data))), exact.fetchall(), strict=True):
+    for found, true in zip(
+        sorted(rows_of(audits.approx_attribute_profile(spark, data))), exact.fetchall(), strict=True
+    ):
         assert found[:4] == true[:4]
         assert found[4:] == pytest.approx(true[4:], rel=0.05, abs=2)
 

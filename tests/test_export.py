@@ -22,7 +22,9 @@ def export(spark, frame, tmp_path):
     def run(*records, **options):
         rows = frame("login string, password string, fields map<string,string>", *records)
         source = Source.frames(spark, people=rows).with_feed("tariff_map", options.pop("tariff_map", None))
-        return migrate(lambda tables, _: Records.from_map(tables["people"], "fields"), source, tmp_path, Options(**options))
+        return migrate(
+            lambda tables, _: Records.from_map(tables["people"], "fields"), source, tmp_path, Options(**options)
+        )
 
     return run
 
@@ -88,7 +90,9 @@ def test_options_that_hold_for_every_layout(export, tmp_path):
 def test_legacy_charset_is_decoded_once(spark, frame, tmp_path):
     rows = frame("login string, password string, address binary", ("ann", "pw", "Садова 1/2".encode("cp1251")))
     options = Options(legacy_charset=True, address_delimiters=(" ", "/"))
-    migration = migrate(lambda *_: Records(rows, {"3.ADDRESS_FULL": "address"}), Source.frames(spark), tmp_path, options)
+    migration = migrate(
+        lambda *_: Records(rows, {"3.ADDRESS_FULL": "address"}), Source.frames(spark), tmp_path, options
+    )
     assert '3.ADDRESS_STREET="Садова"' in written(migration)
 
 
@@ -151,7 +155,10 @@ def test_each_origin_gets_a_sorted_file_and_a_count(spark, odd_data, tmp_path):
 
 @pytest.mark.parametrize(
     ("broken", "error"),
-    [("no_such_profile", ValueError), (lambda source, _: Records(source["bills"], {"5.SUM": "gone"}), AnalysisException)],
+    [
+        ("no_such_profile", ValueError),
+        (lambda source, _: Records(source["bills"], {"5.SUM": "gone"}), AnalysisException),
+    ],
 )
 def test_a_broken_profile_fails_before_anything_is_written(spark, small_data, tmp_path, broken, error):
     with pytest.raises(error):
@@ -176,4 +183,6 @@ def test_the_widest_layout_extends_the_service_records(spark, small_data):
         (row.login, row.ip or "", row.balance or 0) for row in core.collect()
     )
     used = {key for _, cells in records for key in cells}
-    assert used >= {"1.COMPANY_CITY", "1.GID", "3.ADDRESS_STREET", "3.CONTRACT_ID", "3.PASPORT_NUM", "4.NAS_IP", "4.PORT"}
+    assert used >= {
+        "1.COMPANY_CITY", "1.GID", "3.ADDRESS_STREET", "3.CONTRACT_ID", "3.PASPORT_NUM", "4.NAS_IP", "4.PORT"
+    }

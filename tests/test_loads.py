@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from billferry import Output, Source
 from billferry.operators.tariffs import current_as_of
 from billferry.options import CUTOVER
-from billferry.plans import audits, cleansing, loads, lookups, payments, remodel
+from billferry.plans import audits, cleansing, loads, lookups, payments, remodel, staging
 from billferry.sinks import output as output_module
 from billferry.sources.schema import SchemaMismatchError
 from tests.support import assert_matches_sql, last_report, rows_of, write_files
@@ -42,7 +42,9 @@ def test_upserts_in_any_order_survive_compaction(spark, frame, tmp_path, monkeyp
 def test_payments_are_loaded_once(spark, small_data, tmp_path):
     loaded = payments.load_payments(spark, small_data, tmp_path)
     assert last_report(tmp_path) == {"added": [loaded.count(), 0], "unmatched": loaded.where("NOT matched").count()}
-    assert_matches_sql(payments.load_payments(spark, small_data, tmp_path), small_data, "billferry.plans", "load_payments")
+    assert_matches_sql(
+        payments.load_payments(spark, small_data, tmp_path), small_data, "billferry.plans", "load_payments"
+    )
     assert last_report(tmp_path)["added"] == [0]
 
 
@@ -50,7 +52,9 @@ def test_files_of_an_unfinished_write_never_count_as_loaded(spark, small_data, t
     payments.resume_payment_load(spark, small_data, tmp_path / "complete")
     unfinished = tmp_path / "crashed" / "payments" / "000001-more"
     unfinished.mkdir(parents=True)
-    pq.write_table(Output(spark, tmp_path / "complete").table("payments").read().toArrow(), unfinished / "part-0.parquet")
+    pq.write_table(
+        Output(spark, tmp_path / "complete").table("payments").read().toArrow(), unfinished / "part-0.parquet"
+    )
     resumed = payments.resume_payment_load(spark, small_data, tmp_path / "crashed")
     assert_matches_sql(resumed, small_data, "billferry.plans", "resume_payment_load")
     assert last_report(tmp_path / "crashed") == last_report(tmp_path / "complete")
@@ -72,7 +76,9 @@ def test_balance_sync_quarantines_and_is_repeatable(spark, frame, tmp_path):
 
 
 def test_devices_are_added_once_and_numbered(spark, frame, tmp_path):
-    known = frame("device_id bigint, device_name string, ip string, mac string", (1, "sw1", "10.0.0.1", "00:11:22:aa:bb:cc"))
+    known = frame(
+        "device_id bigint, device_name string, ip string, mac string", (1, "sw1", "10.0.0.1", "00:11:22:aa:bb:cc")
+    )
     inventory = "sw1\t10.0.0.1\t0011.22aa.bbcc\nsw2\t10.0.0.1\nsw2\t10.0.0.1\t\nsw3\t10.0.0.1\tx\nap\n"
     source, folder = Source.frames(spark, devices=known), write_files(tmp_path / "in", {"1.txt": inventory})
 
@@ -90,8 +96,8 @@ def test_devices_are_added_once_and_numbered(spark, frame, tmp_path):
 
 
 def test_staged_tables_equal_their_sources(spark, odd_data, tmp_path):
-    loads.snapshot_source_tables(spark, odd_data, tmp_path)
-    for name in loads.STAGED_TABLES:
+    staging.snapshot_source_tables(spark, odd_data, tmp_path)
+    for name in staging.STAGED_TABLES:
         staged, original = Output(spark, tmp_path).table(name).read(), Source.of(spark, odd_data)[name]
         assert staged.dtypes == original.dtypes
         assert Counter(map(repr, rows_of(staged))) == Counter(map(repr, rows_of(original)))
@@ -101,7 +107,7 @@ def test_staging_checks_all_schemas_first(spark, small_data, tmp_path):
     source = Source.of(spark, small_data)
     retyped = Source.frames(spark, bills=source["bills"], houses=source["houses"].withColumn("zip", F.lit(1)))
     with pytest.raises(SchemaMismatchError, match="zip"):
-        loads.snapshot_source_tables(spark, retyped, tmp_path, names=["bills", "houses"])
+        staging.snapshot_source_tables(spark, retyped, tmp_path, names=["bills", "houses"])
     assert not list(tmp_path.iterdir())
 
 
@@ -109,7 +115,8 @@ def test_merging_the_tariff_changes_gives_the_later_state(spark, odd_data, tmp_p
     source = Source.of(spark, odd_data)
     loads.delta_tariff_export(spark, source, tmp_path)
     merged = Output(spark, tmp_path).keyed_table("tariffs", ["uid"], ["assigned_at"]).read()
-    later = current_as_of(source["tariff_links"], source.codes("tariff"), CUTOVER).join(source["subscribers"], "uid", "semi")
+    links = current_as_of(source["tariff_links"], source.codes("tariff"), CUTOVER)
+    later = links.join(source["subscribers"], "uid", "semi")
     assert sorted(rows_of(merged.select("uid", "tariff_code"))) == sorted(rows_of(later.select("uid", "tariff_code")))
 
 

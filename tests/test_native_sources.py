@@ -21,6 +21,7 @@ from tests.support import make_frame, rows_of, write_files
 
 TYPES = {"": "string", "i": "bigint", "m": "decimal(20,6)", "t": "timestamp_ntz", "b": "binary"}
 PHRASE = "made-up phrase"
+PACKED = ["||".join(f"{column}{position}" for position in range(35)) for column in "op"]
 EPOCH, JANUARY, JULY, AUGUST = 1_700_000_000, datetime(2025, 1, 2), datetime(2025, 7, 1), datetime(2025, 8, 1)
 
 
@@ -42,7 +43,9 @@ def lines(spark):
     """The import lines of a native profile, in order, with spaces for tabs and without quotes."""
 
     def run(profile, tables, **options):
-        records = build_records(f"native.{profile}", Source.frames(spark, **tables), Options(key_phrase=PHRASE, **options))
+        records = build_records(
+            f"native.{profile}", Source.frames(spark, **tables), Options(key_phrase=PHRASE, **options)
+        )
         printed = rows_of(records.rows.orderBy(*records.order).select(import_line(records)))
         return [line.replace('"', "").replace("\t", " ").rstrip() for (line,) in printed]
 
@@ -66,7 +69,8 @@ def test_dial_up_and_mailboxes(table, lines):
     )
     assert lines("dial_up", {"users": users}) == [f"ann password {start} 4.TP_ID=3 5.SUM=0.00"]
     assert lines("mailboxes", {"users": users}, mail_domain=4) == [
-        f"ann email_pass {start} 4.SPEED=speed 4.TP_ID=3 5.SUM=0.00 6.DOMAINS_SEL=4 6.PASSWORD=email_pass 6.USERNAME=ann"
+        f"ann email_pass {start} 4.SPEED=speed 4.TP_ID=3 5.SUM=0.00 "
+        "6.DOMAINS_SEL=4 6.PASSWORD=email_pass 6.USERNAME=ann"
     ]
 
 
@@ -145,7 +149,9 @@ def test_dial_up_and_mailboxes(table, lines):
             "packed_columns",
             "stat",
             "usrip ballance spdlim stopdate otherinfo pinfo user_name user_pswd group_guid contract FIO tarif",
-            [("1.1.1.1;", "2,5 Грн.", "2,5 Mb", "02.01. 2025", *("||".join(f"{c}{n}" for n in range(35)) for c in "op"))],
+            [
+                ("1.1.1.1;", "2,5 Грн.", "2,5 Mb", "02.01. 2025", *PACKED),
+            ],
             [
                 "user_name user_pswd 1.COMPANY_ID=p28 1.CREDIT=o34 1.EXPIRE=2025-01-02 1.GID_NAME=group_guid "
                 "3.ADDRESS_FULL=o2 3.COMMENTS=o9 o25 p26 3.CONTRACT_ID=contract 3.EMAIL=o4 3.FIO=FIO "
@@ -171,7 +177,8 @@ def test_vouchers(table, lines):
 def test_company_billed(table, lines):
     tables = {
         "users": table(
-            "uid:i id credit:m company_id:i bill_id:i disable:i reduction:m gid:i password activate expire registration",
+            "uid:i id credit:m company_id:i bill_id:i disable:i reduction:m gid:i "
+            "password activate expire registration",
             (1, "ann", 0, 5, 10, 1, 3, 2),
             (2, "bob", 4, 0, 10),
         ),
@@ -207,10 +214,14 @@ def test_tariff_history(table, lines):
             (2, "parked", 1),
             (3, "deleted", 1, JANUARY),
         ),
-        "billservice_accounttarif": table("account_id:i tarif_id:i datetime:t", *history, (2, 28, JANUARY), (3, 5, JANUARY)),
+        "billservice_accounttarif": table(
+            "account_id:i tarif_id:i datetime:t", *history, (2, 28, JANUARY), (3, 5, JANUARY)
+        ),
         "billservice_tariff": table("id:i name", (5, "Home"), (28, "Parked")),
         "billservice_subaccount": table("account_id:i password vpn_ip_address", (1, "sub")),
-        "billservice_accounthardware": table("account_id:i hardware_id:i datetime:t comment returned", (1, 6, JANUARY, "lent")),
+        "billservice_accounthardware": table(
+            "account_id:i hardware_id:i datetime:t comment returned", (1, 6, JANUARY, "lent")
+        ),
         "billservice_hardware": table("id:i model_id:i name sn", (6, 66)),
     }
     assert lines("tariff_history", tables) == [
@@ -286,7 +297,9 @@ def test_status_tables(table, lines):
         "3._DISTRICT=neighborhoodname 3._MOB_TEL=mob_tel 4.CID=local_mac 4.IP=framed_ip 4.MONTH_FEE=8.00 "
         "4.NETMASK=framed_mask 4.SPEED=2.5000 4.TP_NAME=packet 4.TP_NUM=7 4.USER_CREDIT_LIMIT=9.00 5.SUM=2.00"
     )
-    states = [[cell for cell in line.split() if "DISABLE" in cell or "DELETED" in cell] for line in (blocked, deleted, frozen)]
+    states = [
+        [cell for cell in line.split() if "DISABLE" in cell or "DELETED" in cell] for line in (blocked, deleted, frozen)
+    ]
     assert states == [["1.DISABLE=1", "4.DISABLE=4"], ["1.DELETED=1"], ["4.DISABLE=3"]]
     assert {"3.ADDRESS_STREET=address", "4.IP=local_ip"} <= set(frozen.split())
 
@@ -299,7 +312,8 @@ def test_address_chain(table, lines):
         "clients_traff_check_money": table("id:i traff_tarif:i traff_money_add:m", (1, 7, 3)),
         "bus_tarif_plane": table("id:i discount:m speed", (7, 4)),
         "contacts": table(
-            "id:i addr_registration:i num_contract email surname phone_mob passport_date passport_create passport_namber",
+            "id:i addr_registration:i num_contract email surname phone_mob "
+            "passport_date passport_create passport_namber",
             (1, 5),
         ),
         "contacts_addr": table("id:i street:i house apartment comment", (5, 6)),
@@ -317,7 +331,9 @@ def test_address_chain(table, lines):
 
 def test_allowed_ips(table, lines):
     tables = {
-        "tb_users": table("pk_user:i credit:m fk_tariff:i cash:m name passwd address note real_name phone", (1, 2, 7, 3)),
+        "tb_users": table(
+            "pk_user:i credit:m fk_tariff:i cash:m name passwd address note real_name phone", (1, 2, 7, 3)
+        ),
         "tb_allowed_ip": table("fk_user:i ip", (1, "10.0.0.2"), (1, "10.0.0.1"), (1, None)),
     }
     assert lines("allowed_ips", tables) == [
@@ -328,12 +344,16 @@ def test_allowed_ips(table, lines):
 
 def test_ledger_balances_count_equal_amounts_and_ignore_fan_out(table, lines):
     tables = {
-        "customers": table("id:i creationdate:i deleted:i pin address message email lastname phone1 zip city", (1, 0, 1), (2,)),
+        "customers": table(
+            "id:i creationdate:i deleted:i pin address message email lastname phone1 zip city", (1, 0, 1), (2,)
+        ),
         "assignments": table("customerid:i tariffid:i", (1, 8), (1, 7)),
         "customerassignments": table("customerid:i customergroupid:i", (1, 2), (1, 3)),
         "cash": table("customerid:i value:m", (1, 5), (1, 5), (404, 1)),
     }
-    person = "3.ADDRESS_STREET=address 3.CITY=city 3.COMMENTS=message 3.EMAIL=email 3.FIO=lastname 3.PHONE=phone1 3.ZIP=zip"
+    person = (
+        "3.ADDRESS_STREET=address 3.CITY=city 3.COMMENTS=message 3.EMAIL=email 3.FIO=lastname 3.PHONE=phone1 3.ZIP=zip"
+    )
     assert lines("ledger_balances", tables) == [
         f"1 pin 1.DISABLE=1 1.GID=2 1.REGISTRATION=1970-01-01 {person} 4.TP_ID=7 5.SUM=10.00",
         f"2 pin {person} 5.SUM=0.00",
@@ -349,7 +369,9 @@ def credited(table):
         (1, "ann", 2, EPOCH, 3, 100, 4, 13, 5, 0, 6, 8, 9),
         (2, "other_wave", 1),
     )
-    pays = [(1, 20, 20, 1000, 0), (1, 5, 20, 1000, EPOCH), (1, 1, 21, 1000, 0), (1, 0, 30, 431, 1, "2025-08-01:clerk:7")]
+    pays = [
+        (1, 20, 20, 1000, 0), (1, 5, 20, 1000, EPOCH), (1, 1, 21, 1000, 0), (1, 0, 30, 431, 1, "2025-08-01:clerk:7")
+    ]
     attributes = [(1, 1, 9, "9"), (2, 1, 9, "10"), (3, 1, 5, "3"), (4, 1, 21, "3")]
     return {
         "users": encrypted(users),
@@ -428,7 +450,9 @@ def test_child_logins(table, lines):
             (1, JANUARY, 2, 3, 4, 5),
             (2,),
         ),
-        "USERS": table("ID:i ABONENT_ID:i LOGIN GEN_PWD IP:i", (3, 1, "b", "x", 2), (2, 1, "ann", "pw", 1), (1, 1, "tv", "y")),
+        "USERS": table(
+            "ID:i ABONENT_ID:i LOGIN GEN_PWD IP:i", (3, 1, "b", "x", 2), (2, 1, "ann", "pw", 1), (1, 1, "tv", "y")
+        ),
         "HOMES": table("ID:i COUNTRY CITY REGION STREET S_NUMBER", (2, "\0x")),
         "ADMIN_ACCOUNTS": table("ID:i ostatok:i debit:i credit:i", (3, 123_450_000_000, 10**10, 2 * 10**10)),
         "ATTRIBUTE_VALUES": table("ABONENT_ID:i ATTRIBUTE_ID:i ATTRIBUTE_VALUE", (1, 14, "AB"), (1, 13, "12"), (1, 16)),
@@ -478,7 +502,9 @@ def test_service_records(table, lines):
         "ports": table("vg_id:i device_id:i vlan_id:i name comment", (1, 8, 9, "ge0")),
         "vlans": table("record_id:i outer_vlan:i inner_vlan:i", (9, 100)),
         "devices": table("device_id:i", (8,)),
-        "devices_options": table("device_id:i name value", (8, "IP", "10.8.8.8"), (8, "Agent-Remote-Id"), (8, "Community")),
+        "devices_options": table(
+            "device_id:i name value", (8, "IP", "10.8.8.8"), (8, "Agent-Remote-Id"), (8, "Community")
+        ),
     }
     company, *namesakes = lines("service_records", tables)
     assert company == (
@@ -512,7 +538,9 @@ def test_payment_history(spark, table, target):
         spark,
         users=table("uid:i user", (1, "ann"), (2, "bob")),
         bugh_plategi_type=table("bughtypeid:i", (3,), (9,)),
-        bugh_plategi_stat=table("plategid:i uid:i bughtypeid:i summa:m date:t", (1, 1, 3, -5, JULY), (2, 2, 3, 6), (3, 1, 9, 7)),
+        bugh_plategi_stat=table(
+            "plategid:i uid:i bughtypeid:i summa:m date:t", (1, 1, 3, -5, JULY), (2, 2, 3, 6), (3, 1, 9, 7)
+        ),
     )
     assert sorted(rows_of(payments.load_payments(spark, native.payment_history(source, target)))) == [
         ("migrate: 1", 70, 700, True, -5, JULY),
@@ -523,7 +551,9 @@ def test_payment_history(spark, table, target):
 def test_sectors_nodes_and_balances(spark, table, target, tmp_path):
     source = Source.frames(
         spark,
-        sectors=table("sectorid:i mask subnet routers vlanid:i sector dns_serv iface", (1, "0.0.1.0", "0.0.0.2", "x", 3)),
+        sectors=table(
+            "sectorid:i mask subnet routers vlanid:i sector dns_serv iface", (1, "0.0.1.0", "0.0.0.2", "x", 3)
+        ),
         nodes=table("ownerid:i ipaddr:i mac", (1, 2)),
     )
     pools = loads.load_ip_pools(spark, native.address_sectors(source))

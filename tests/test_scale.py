@@ -35,7 +35,9 @@ def like_a_cluster(configure):
 @pytest.fixture
 def skewed(spark):
     """3,000 rows, of which key 0 has half."""
-    return spark.range(3000).selectExpr("id", "IF(id % 2 = 0, 0, id % 500) AS key", "IF(id % 700 < 3, id, NULL) AS rare")
+    return spark.range(3000).selectExpr(
+        "id", "IF(id % 2 = 0, 0, id % 500) AS key", "IF(id % 700 < 3, id, NULL) AS rare"
+    )
 
 
 def largest_share(df):

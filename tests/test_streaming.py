@@ -38,7 +38,9 @@ STREAMS = {
 
 
 def shuffled_thirds(data, name):
-    table = pq.read_table(f"{data}/{name}.parquet", filters=pc.field("feed") == "balances" if name == "file_lines" else None)
+    table = pq.read_table(
+        f"{data}/{name}.parquet", filters=pc.field("feed") == "balances" if name == "file_lines" else None
+    )
     order = Random(0).sample(range(len(table)), len(table))
     return [table.take(order[start::3]) for start in range(3)]
 
