@@ -18,7 +18,7 @@ from billferry.migration import migrate
 from billferry.options import Options, Wave
 from billferry.session import build_session
 from billferry.sinks import Output
-from billferry.sources import Database, Source
+from billferry.sources import Database, Source, native
 
 Settings = Mapping[str, Any]
 
@@ -32,6 +32,9 @@ def _source(spark: SparkSession, settings: Settings) -> Source:
         source = Output(spark, settings["staged"]).as_source()
     else:
         source = Source.frames(spark)
+    if "view" in settings:
+        target = [_source(spark, settings["target"])] if "target" in settings else []
+        source = getattr(native, settings["view"])(source, *target)
     for feed, files in settings.get("feeds", {}).items():
         source = source.with_feed(feed, **files)
     return source
@@ -41,9 +44,12 @@ def _options(settings: Settings) -> Options:
     return Options(**{"fail_on_empty": True, **settings, "wave": Wave(**settings.get("wave", {}))})
 
 
-def _run_job(job: Callable[..., DataFrame], source: Source, output: Output, arguments: Settings) -> None:
+def _run_job(job: Callable[..., DataFrame], source: Source, output: Output, settings: Settings) -> None:
+    arguments = dict(settings.get("arguments", {}))
+    if "options" in settings:
+        arguments["options"] = _options(settings["options"])
     if "out_dir" in inspect.signature(job).parameters:
-        arguments = {**arguments, "out_dir": output.path}
+        arguments["out_dir"] = output.path
     result = job(source.spark, source, **arguments)
     if arguments.get("dry_run"):
         print(f"Dry run: {result.count()} rows, nothing written.")
@@ -58,7 +64,7 @@ def run(spark: SparkSession, command: str, name: str, settings: Settings) -> Non
         profile = resolve_name(name) if ":" in name else name
         migrate(profile, source, output.path, _options(settings.get("options", {})))
     else:
-        _run_job(resolve_name(f"billferry.plans.{name}"), source, output, settings.get("arguments", {}))
+        _run_job(resolve_name(f"billferry.plans.{name}"), source, output, settings)
     if publish := settings.get("publish"):
         target = Database(**publish["database"])
         for table, target_name in publish["tables"].items():

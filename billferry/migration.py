@@ -99,8 +99,8 @@ def _write_import_file(records: Records, output: Output, options: Options) -> tu
 def export(records: Records, output: Output, options: Options = DEFAULTS) -> Migration:
     """Write the records, their findings and the import file, replacing those of an earlier run.
 
-    The records are stored first, so the profile's joins run once and all outputs agree with each
-    other even if the source is live.
+    The records are stored first, so the profile's joins run once, and the file and its rejects agree
+    with them even if the source is live.
     """
     figures: dict[str, Any] = output.replace_all({"records": records.rows, **records.findings})
     if not figures["records"]:

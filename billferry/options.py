@@ -27,7 +27,10 @@ def require_key_phrase(given: str | None) -> str:
 
 @dataclass(frozen=True)
 class Wave:
-    """The accounts to move together. Of the criteria given, only the first in this order applies."""
+    """The accounts to move together. Of the criteria given, only the first in this order applies.
+
+    A criterion that a layout has no column for, such as ids in a text file, makes the export fail.
+    """
 
     uids: tuple[int, int] | None = None
     logins: Sequence[str] = ()

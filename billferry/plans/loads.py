@@ -133,6 +133,7 @@ def load_devices(
     listed = plain_cells(source.feed("devices"), fields, "\t")
     table = output.table("devices")
     is_first_run = not table.exists()
+    # The stored table has the columns of both the source's devices and the files.
     new_columns = listed.withColumn("identifier", F.lit("")).limit(0)
     known = stack([source["devices"], new_columns]) if is_first_run else table.read()
     added = new_devices(listed, known, [name for name in fields if name], FILE_ORDER)
@@ -142,7 +143,7 @@ def load_devices(
         table.replace(known)
     written = table.append(stack([known.limit(0), added]))
     output.report(added=written.rows)
-    return spark.read.schema(known.schema).parquet(written.path).select(*added.columns)
+    return table.rows_of(written).select(*added.columns)
 
 
 def load_ip_pools(spark: SparkSession, data: Data, out_dir: str | None = None) -> DataFrame:

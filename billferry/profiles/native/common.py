@@ -1,4 +1,4 @@
-"""The closing steps that the native profiles share."""
+"""The steps that the native profiles share."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ from billferry.records import Records
 Fields = Mapping[str, ColumnOrName]
 
 
-def account_columns(table: DataFrame, **standard: str) -> DataFrame:
+def standard_names(table: DataFrame, **standard: str) -> DataFrame:
     """Copy a table's columns to the standard names that operators expect, such as ``login`` and ``uid``."""
     return table.withColumns({name: table[column] for name, column in standard.items()})
 

@@ -10,7 +10,7 @@ from billferry.functions.text import join_filled
 from billferry.operators.layouts import MAILBOX_FIELDS, PACKED_FIELDS, unpack_account, with_mailbox
 from billferry.operators.tariffs import with_code_by_name
 from billferry.options import Options
-from billferry.profiles.native.common import account_columns, id_records, login_records
+from billferry.profiles.native.common import id_records, login_records, standard_names
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -32,12 +32,12 @@ _DIAL_UP_FIELDS = {
 
 def dial_up(source: Source, options: Options) -> Records:
     """``users`` with RADIUS settings such as ``framed_ip`` and ``simultaneous_use``."""
-    return login_records(account_columns(source["users"], login="user"), options, _DIAL_UP_FIELDS)
+    return login_records(standard_names(source["users"], login="user"), options, _DIAL_UP_FIELDS)
 
 
 def mailboxes(source: Source, options: Options) -> Records:
     """:func:`dial_up` with a speed and a mailbox for each user."""
-    rows = with_mailbox(account_columns(source["users"], login="user"), options.mail_domain)
+    rows = with_mailbox(standard_names(source["users"], login="user"), options.mail_domain)
     return login_records(rows, options, {**_DIAL_UP_FIELDS, **MAILBOX_FIELDS, "4.SPEED": "speed"})
 
 
@@ -54,7 +54,7 @@ def id_keyed(source: Source, options: Options) -> Records:
         "4.TP_ID": "tariff",
         "5.SUM": "bill",
     }
-    return id_records(account_columns(source["users"], uid="id"), options, fields)
+    return id_records(standard_names(source["users"], uid="id"), options, fields)
 
 
 def passwordless(source: Source, options: Options) -> Records:
@@ -71,7 +71,7 @@ def passwordless(source: Source, options: Options) -> Records:
         "3.PHONE": "phone",
         "5.SUM": "balance",
     }
-    rows = account_columns(source["users"], login="name").withColumn("password", F.lit(""))
+    rows = standard_names(source["users"], login="name").withColumn("password", F.lit(""))
     return login_records(rows, options, fields)
 
 
@@ -110,7 +110,7 @@ def cards_as_subscribers(source: Source, options: Options) -> Records:
         "4.TP_ID": "TariffPlanNameID",
         "5.SUM": "Saldo",
     }
-    return login_records(account_columns(source["data"], login="CardNumber", password="PIN"), options, fields)
+    return login_records(standard_names(source["data"], login="CardNumber", password="PIN"), options, fields)
 
 
 def vouchers(source: Source, options: Options) -> Records:
@@ -131,7 +131,7 @@ def by_login(source: Source, options: Options) -> Records:
         "4.IP": "user__framed_ip_address",
         "4.TP_ID": "tariff__id",
     }
-    rows = account_columns(source["users"], login="user__login", password="user__pass", group_code="group__id")
+    rows = standard_names(source["users"], login="user__login", password="user__pass", group_code="group__id")
     return login_records(rows, options, fields)
 
 
@@ -155,13 +155,13 @@ def by_id(source: Source, options: Options) -> Records:
         "4.TP_NUM": "planas_id",
         "id": "id",
     }
-    rows = account_columns(source["klientai"], uid="id", login="s_login", password="s_password")
+    rows = standard_names(source["klientai"], uid="id", login="s_login", password="s_password")
     return id_records(rows, options, fields)
 
 
 def packed_columns(source: Source, options: Options) -> Records:
     """``stat``, with the packed columns ``otherinfo`` and ``pinfo``."""
-    rows = account_columns(
+    rows = standard_names(
         source["stat"],
         login="user_name",
         password="user_pswd",

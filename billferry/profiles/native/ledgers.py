@@ -18,7 +18,7 @@ from billferry.operators.joins import attach_one, lookup
 from billferry.operators.ledger import CREDIT_FIELDS, is_credit, split_credit, with_ledger_balance
 from billferry.operators.tariffs import scheduled_changes
 from billferry.options import Options, require_key_phrase
-from billferry.profiles.native.common import account_columns, login_records
+from billferry.profiles.native.common import login_records, standard_names
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -97,7 +97,7 @@ _SPLIT_CREDIT_FIELDS = {**CREDIT_FIELDS, "3._SUM1": "balance", "3._SUM2": "credi
 
 def ledger_balances(source: Source, options: Options) -> Records:
     """``customers``, whose id is the login and whose balance is the sum of their rows in ``cash``."""
-    customers = account_columns(source["customers"], uid="id", password="pin")
+    customers = standard_names(source["customers"], uid="id", password="pin")
     rows = with_ledger_balance(customers, source["cash"].selectExpr("customerid AS uid", "value AS amount"))
     rows = attach_one(rows, source["assignments"], "uid", "customerid", "tariffid")
     rows = attach_one(rows, source["customerassignments"], "uid", "customerid", "customergroupid AS group_code")
@@ -125,7 +125,7 @@ def _ledger(source: Source, options: Options) -> DataFrame:
 
 def _decrypted_users(source: Source, options: Options) -> tuple[DataFrame, dict[str, Column | str]]:
     password = decrypt_text("passwd", secret_key(source.spark, require_key_phrase(options.key_phrase)))
-    users = account_columns(source["users"], uid="id", login="name", group_code="grp").withColumn("password", password)
+    users = standard_names(source["users"], uid="id", login="name", group_code="grp").withColumn("password", password)
     return users, {
         "1.GID": "grp",
         "1.REDUCTION": "discount",
@@ -142,13 +142,13 @@ def _attributed_users(
 ) -> tuple[DataFrame, dict[str, Column | str]]:
     rows, fields = _decrypted_users(source, options)
     attributes = attributes if options.attribute_fields is None else options.attribute_fields
-    values = account_columns(source["dopvalues"], uid="parent_id", attr_code="dopfield_id")
+    values = standard_names(source["dopvalues"], uid="parent_id", attr_code="dopfield_id")
     rows = with_latest_attributes(rows, values, {f"attribute_{code}": code for code in attributes})
     fields |= {key: f"attribute_{code}" for code, key in attributes.items()}
 
     plans = source["plans2"].selectExpr("id AS code", "name AS title")
     planned = source["users"].selectExpr("id AS uid", "next_paket AS next_tariff_code")
-    notes = account_columns(notes, pay_id="id" if "id" in notes.columns else "reason")
+    notes = standard_names(notes, pay_id="id" if "id" in notes.columns else "reason")
     changes = scheduled_changes(planned, notes, plans, options.as_of)
     rows = lookup(rows, changes, "uid", change_on="change_on", change_name="tariff_name")
     rows = lookup(rows, plans, "paket", "code", tariff_name="title")

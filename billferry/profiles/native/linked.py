@@ -16,7 +16,7 @@ from billferry.operators.logins import clean_logins
 from billferry.operators.picking import first_per_key, last_per_key
 from billferry.operators.tariffs import TIMELINE_FIELDS, having_history, with_tariff_timeline
 from billferry.options import Options
-from billferry.profiles.native.common import account_columns, if_present, login_records
+from billferry.profiles.native.common import if_present, login_records, standard_names
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -52,8 +52,8 @@ def company_billed(source: Source, options: Options) -> Records:
 
     Passwords must arrive deciphered, for instance through a view.
     """
-    users = account_columns(source["users"], login="id", group_code="gid")
-    companies, bills = account_columns(source["companies"], uid="id"), account_columns(source["bills"], bill_id="id")
+    users = standard_names(source["users"], login="id", group_code="gid")
+    companies, bills = standard_names(source["companies"], uid="id"), standard_names(source["bills"], bill_id="id")
     service = {"4.TP_ID": "tp_id", "4.CID": "CID", **if_present(source["dv_main"], {"4.FILTER_ID": "filter_id"})}
     rows = attach_one(users, source["users_pi"], "uid", "uid", *_PERSON_COLUMNS)
     rows = attach_one(rows, source["dv_main"], "uid", "uid", *service.values(), "ip")
@@ -80,10 +80,10 @@ def tariff_history(source: Source, options: Options) -> Records:
     tariffs = source["billservice_tariff"].selectExpr("id AS code", "name AS title")
     history = source["billservice_accounttarif"]
     link_id = "id" if "id" in history.columns else "tarif_id"
-    links = account_columns(history, uid="account_id", tariff_code="tarif_id", assigned_at="datetime", link_id=link_id)
+    links = standard_names(history, uid="account_id", tariff_code="tarif_id", assigned_at="datetime", link_id=link_id)
     live = source["billservice_account"].where("status IN (1, 4) AND deleted IS NULL")
 
-    rows = having_history(account_columns(live, uid="id", login="username"), links, tariffs, options.as_of)
+    rows = having_history(standard_names(live, uid="id", login="username"), links, tariffs, options.as_of)
     rows = with_tariff_timeline(rows, links, tariffs, options.as_of)
     connection = ("password AS service_password", "vpn_ip_address")
     rows = attach_one(rows, source["billservice_subaccount"], "uid", "account_id", *connection)
@@ -126,13 +126,13 @@ def tariff_history(source: Source, options: Options) -> Records:
         "4.VLAN": "vlan",
         "5.SUM": "ballance",
     }
-    return login_records(account_columns(rows, group_code="account_group_id"), options, fields)
+    return login_records(standard_names(rows, group_code="account_group_id"), options, fields)
 
 
 def _users_with_accounts(source: Source, accounts: DataFrame) -> DataFrame:
     """Each user with the first of its money accounts, that account's tariff and period, and a group."""
     owned = source["users_accounts"].select("uid", "account_id", "comments").join(accounts, "account_id")
-    users = account_columns(source["users"], uid="id").drop("comments")
+    users = standard_names(source["users"], uid="id").drop("comments")
     rows = users.join(first_per_key(owned, "uid", "account_id", "comments"), "uid")
     rows = attach_one(rows, source["users_groups_link"], "uid", "user_id", "group_id AS group_code")
     links = source["account_tariff_link"].where("is_deleted = 0")
@@ -208,7 +208,7 @@ def status_tables(source: Source, options: Options) -> Records:
     """``users``, ``usersblok``, ``usersdel`` and ``usersfreeze``, each into an import file of its own."""
     origins = [options.origin] if options.origin else list(_STATUS_TABLES)
     users = stack(source[_STATUS_TABLES[origin]].withColumn("origin", F.lit(origin)) for origin in origins)
-    users = clean_logins(select_wave(account_columns(users, login="user"), options.wave))
+    users = clean_logins(select_wave(standard_names(users, login="user"), options.wave))
     rows = with_status(last_per_key(users, ["origin", "login"], "uid"))
 
     user, username = (f"lower({name})" if options.ignore_case else name for name in ("`user`", "username"))
@@ -251,7 +251,7 @@ def status_tables(source: Source, options: Options) -> Records:
 
 def address_chain(source: Source, options: Options) -> Records:
     """``clients`` with its ``clients_*`` side tables, and ``contacts`` leading to street and city."""
-    rows = account_columns(source["clients"], uid="id", group_code="id_groups")
+    rows = standard_names(source["clients"], uid="id", group_code="id_groups")
     rows = attach_one(rows, source["clients_vpn"], "uid", "id", "`key` AS password")
     rows = attach_one(rows, source["clients_addr"], "uid", "id", "addr_eth", "addr_ip")
     rows = attach_one(rows, source["clients_traff_check_money"], "uid", "id", "traff_tarif", "traff_money_add")
@@ -291,7 +291,7 @@ def address_chain(source: Source, options: Options) -> Records:
 
 def allowed_ips(source: Source, options: Options) -> Records:
     """``tb_users`` with one of its addresses in ``tb_allowed_ip``."""
-    users = account_columns(source["tb_users"], uid="pk_user", login="name", password="passwd")
+    users = standard_names(source["tb_users"], uid="pk_user", login="name", password="passwd")
     fields = {
         "1.CREDIT": "credit",
         "3.ADDRESS_STREET": "address",

@@ -19,7 +19,7 @@ from billferry.operators.logins import STRICT, screen_logins
 from billferry.operators.picking import first_per_key
 from billferry.operators.tariffs import unbundled_subscriptions, with_period_start
 from billferry.options import Options
-from billferry.profiles.native.common import Fields, account_columns, if_present
+from billferry.profiles.native.common import Fields, if_present, standard_names
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -30,7 +30,7 @@ def _with_home(rows: DataFrame, source: Source, pieces: Mapping[str, str]) -> Da
 
 def _attributes(source: Source, owner: str) -> DataFrame:
     values = source["ATTRIBUTE_VALUES"]
-    return account_columns(values, uid=owner, attr_code="ATTRIBUTE_ID", field_value="ATTRIBUTE_VALUE")
+    return standard_names(values, uid=owner, attr_code="ATTRIBUTE_ID", field_value="ATTRIBUTE_VALUE")
 
 
 def _records(rows: DataFrame, dropped: DataFrame, fields: Fields, options: Options, *, wiped: bool) -> Records:
@@ -44,7 +44,7 @@ def _records(rows: DataFrame, dropped: DataFrame, fields: Fields, options: Optio
 def legacy_charset(source: Source, options: Options) -> Records:
     """``USERS``, ``HOMES`` and ``ATTRIBUTE_VALUES``, whose binary columns hold CP1251 text."""
     home = {"3.ADDRESS_BUILD": "S_NUMBER", "3.ADDRESS_STREET": "STREET", "3.CITY": "CITY"}
-    users = account_columns(source["USERS"], uid="ID", login="LOGIN", group_code="PARID")
+    users = standard_names(source["USERS"], uid="ID", login="LOGIN", group_code="PARID")
     rows, dropped = screen_logins(select_wave(users, options.wave), ["missing", "range"])
     values = _attributes(source, "USER_ID").withColumn("field_value", from_cp1251("field_value"))
     codes = identity_attributes("phone", "passport_no", "passport_issuer", "passport_date")
@@ -87,13 +87,13 @@ def child_logins(source: Source, options: Options) -> Records:
         "3._COUNTRY": "COUNTRY",
         "3._REGION": "REGION",
     }
-    children = account_columns(source["USERS"], login_id="ID", uid="ABONENT_ID", passwd="GEN_PWD")
-    contracts = account_columns(source["ABONENTS"], uid="ID").join(first_children(children), "uid", "left")
+    children = standard_names(source["USERS"], login_id="ID", uid="ABONENT_ID", passwd="GEN_PWD")
+    contracts = standard_names(source["ABONENTS"], uid="ID").join(first_children(children), "uid", "left")
     rows, dropped = screen_logins(select_wave(contracts, options.wave), STRICT)
 
     codes = identity_attributes("passport_series", "passport_no", "passport_issuer", "passport_date")
     rows = with_single_attributes(rows, _attributes(source, "ABONENT_ID"), codes)
-    charges = account_columns(source["USERS_USLUGA"], uid="ABONENT_ID", next_charge="NEXT_DATE")
+    charges = standard_names(source["USERS_USLUGA"], uid="ABONENT_ID", next_charge="NEXT_DATE")
     rows = with_period_start(rows, charges, options.as_of)
     service = F.struct("service_code", "service_name", "price")
     rows = lookup(rows, _first_standalone_service(source), "uid", service=service)

@@ -10,10 +10,11 @@ from billferry.operators.addresses import choose_address_roles
 from billferry.operators.joins import attach_one, lookup
 from billferry.operators.network import pivoted_settings, with_device_settings
 from billferry.options import Options
-from billferry.profiles.native.common import account_columns
+from billferry.profiles.native.common import standard_names
 from billferry.profiles.per_service import all_fields, service_rows, with_core_fields
 from billferry.records import Records
 from billferry.sources import Source
+from billferry.workspace import materialize
 
 _CODED_PIECES = ("city", "street", "building", "flat")
 
@@ -39,7 +40,7 @@ def _owner_details(source: Source, owners: DataFrame, options: Options) -> DataF
     )
     agreement = ("number AS agreement", "code AS agreement_code", "string(date) AS registered", "credit", "balance")
     details = attach_one(details, source["agreements"], "uid", "uid", *agreement)
-    memberships = account_columns(source["usergroups_staff"], group_code="group_id")
+    memberships = standard_names(source["usergroups_staff"], group_code="group_id")
     groups = source["usergroups"].selectExpr("group_id AS code", "name AS title")
     details = with_primary_group(details, memberships, groups, options.group_priority)
     return _with_address(details, source, "accounts_addr", "uid", "account")
@@ -53,12 +54,14 @@ def _with_connection(rows: DataFrame, source: Source) -> DataFrame:
     rows = _with_address(rows, source, "vgroups_addr", "vg_id", "service")
     rows = lookup(rows, source["vlans"], "vlan_id", "record_id", outer_vlan="outer_vlan", inner_vlan="inner_vlan")
     settings = source["devices_options"].join(source["devices"], "device_id", "left_semi")
-    return with_device_settings(rows, pivoted_settings(account_columns(settings, setting="name", val="value")))
+    # Stored first, so that adaptive execution can split the join for a device with very many ports.
+    per_device = materialize(pivoted_settings(standard_names(settings, setting="name", val="value")))
+    return with_device_settings(rows, per_device)
 
 
 def service_records(source: Source, options: Options) -> Records:
     """Each unarchived service with its account, agreement, groups, addresses, port and device."""
-    owners = select_wave(account_columns(source["accounts"], acct_type="type", password="pass"), options.wave)
+    owners = select_wave(standard_names(source["accounts"], acct_type="type", password="pass"), options.wave)
     services = source["vgroups"].selectExpr(
         "vg_id",
         "vg_id AS login_id",

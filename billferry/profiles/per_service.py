@@ -15,6 +15,7 @@ from billferry.operators.logins import clean_logins, colliding_logins
 from billferry.operators.ordered import number_duplicates
 from billferry.operators.skew import salted_join
 from billferry.options import Options
+from billferry.workspace import materialize
 
 SERVICE_ORDER = ("uid", "login_id")
 
@@ -77,15 +78,15 @@ def service_rows(
     """One row per chosen live service, with a ``record_key`` of its own; and the logins that collide.
 
     ``owners`` gives (uid, login, password, acct_type). ``details`` has one row per uid and is joined
-    last, so that choosing and numbering move narrow rows.
+    last, so that the rows are still narrow while they are stored, measured and numbered.
     """
     credentials = owners.select("uid", "login", "password", "acct_type")
     pairs = matching_services(credentials, services, options.login_like, options.tariffs)
     if options.limit is not None:
         pairs = pairs.orderBy(*SERVICE_ORDER).limit(options.limit)
-    named = clean_logins(service_credentials(pairs, options.default_password))
+    named = materialize(clean_logins(service_credentials(pairs, options.default_password)))
     numbered = number_duplicates(named, SERVICE_ORDER)
-    return salted_join(numbered, details, "uid", spread_by="login_id", sized_by=services), colliding_logins(named)
+    return salted_join(numbered, details, "uid", spread_by="login_id", sized_by=named), colliding_logins(named)
 
 
 def with_core_fields(rows: DataFrame, tariffs: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.text import or_default, unless_blank
+from billferry.operators.accounts import select_wave
 from billferry.operators.joins import lookup, stack
 from billferry.operators.layouts import derive_from_cells
 from billferry.operators.logins import clean_logins, one_per_login
@@ -34,7 +35,7 @@ def delimited_file(source: Source, options: Options) -> Records:
         raise ValueError("The declared fields must include LOGIN.")
     fields = derive_from_cells(cells, options.exchange_rate)
     rows = rows.withColumns({"login": fields.pop("LOGIN"), "password": fields.pop("PASSWORD", F.lit(""))})
-    kept = one_per_login(rows, *FILE_ORDER)
+    kept = one_per_login(select_wave(rows, options.wave), *FILE_ORDER)
     if (tariff := fields.get("4.TP")) is not None:
         numbers = first_seen_ids(rows.withColumn("tariff", tariff), "tariff", FILE_ORDER, _TARIFF_NUMBER_STEP)
         kept = lookup(kept, numbers, tariff, "tariff", tariff_number="id")
@@ -48,7 +49,8 @@ def delimited_file(source: Source, options: Options) -> Records:
 
 def cards_as_subscribers(source: Source, options: Options) -> Records:
     """Prepaid cards, with the card number as login and the PIN as password."""
-    cards = one_per_login(card_lines(source.feed("cards")).withColumnRenamed("card_number", "login"), *FILE_ORDER)
+    lines = card_lines(source.feed("cards")).withColumnRenamed("card_number", "login")
+    cards = one_per_login(select_wave(lines, options.wave), *FILE_ORDER)
     rows = cards.withColumn("password", or_default("pin", NO_PASSWORD))
     return Records(
         rows.selectExpr("login", "password", "batch AS serial", "tariff", "amount AS balance"),
@@ -71,7 +73,8 @@ def _branch_records(source: Source, options: Options) -> DataFrame:
 
 def consolidated(source: Source, options: Options) -> Records:
     """The database's subscribers merged with those of branch files, whose values take precedence."""
-    both = clean_logins(stack([accounts(source, options, "tariff_name"), _branch_records(source, options)]))
+    filed = select_wave(_branch_records(source, options), options.wave)
+    both = clean_logins(stack([accounts(source, options, "tariff_name"), filed]))
     values = F.struct(*(unless_blank(name).alias(name) for name in ("password", "tariff_name")))
     merged = both.groupBy("login").agg(
         F.max("uid").alias("uid"),

@@ -21,6 +21,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from billferry.operators.picking import last_per_key
 from billferry.sources import Source
@@ -101,15 +102,22 @@ class StoredTable(Versions):
 
     def __init__(self, folder: Folder) -> None:
         super().__init__(folder)
-        self._written_schema = None
+        self._written_schema: StructType | None = None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self.current_paths())
 
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self._folder.spark.read.load(paths, format="parquet", schema=self._written_schema)
+
     def read(self) -> DataFrame:
         """The present content. Later writes don't change the frame."""
-        return self._folder.spark.read.load(self._require_paths(), format="parquet", schema=self._written_schema)
+        return self._scan(self._require_paths())
+
+    def rows_of(self, written: Written) -> DataFrame:
+        """The rows that one write stored."""
+        return self._scan([written.path])
 
     def replace(self, df: DataFrame, **measures: Column) -> Written:
         """Make these rows the whole content."""

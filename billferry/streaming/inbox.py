@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,6 +14,15 @@ from billferry.sources.text import TEXT_OPTIONS, with_position
 
 _FILES_PER_BATCH = 1_000
 
+# Nothing ever expires from these queries' state, so it can't stay on the heap as it would by default.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
     """The stream of Parquet files in a folder, with the declared schema of a snapshot table."""
@@ -25,6 +35,19 @@ def arriving_text(spark: SparkSession, folder: str, files_per_batch: int = _FILE
     return with_position(spark.readStream.options(maxFilesPerTrigger=files_per_batch, **TEXT_OPTIONS).text(str(folder)))
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Have a query that starts meanwhile keep its state in RocksDB, unless the session has made a choice."""
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    for key, value in unset.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def start(
     stream: DataFrame, apply: Callable[[DataFrame], object], output: Output, name: str, every: str | None
 ) -> StreamingQuery:
@@ -33,9 +56,6 @@ def start(
     ``every`` is an interval such as '1 minute'. Without it, the query ends once the inbox is worked off.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, _: apply(batch))
-        .trigger(**trigger)
-        .start(checkpointLocation=f"{output.path}/progress/{name}")
-    )
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)).trigger(**trigger)
+    with _state_on_disk(output.spark):
+        return writer.start(checkpointLocation=f"{output.path}/progress/{name}")

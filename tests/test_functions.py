@@ -84,7 +84,7 @@ CASES = {
     "junk": (partial(text.unless_junk, wiped=True), "string", {"---": None, "\0x": None, " ї ": " ї "}),
     "quotes": (text.strip_quotes, "string", {"\"a'": "a", "''a": "'a", '"': ""}),
     "mailbox": (people.mailbox_name, "string", {"ann@example.org": "ann", "@x a@b@c": "a@b", "none": "none"}),
-    "phone": (_pieces(people.split_phone), "string", {"12,34_050_1": ["1234", "050_1"], "12_": ["12_", ""]}),
+    "phone": (_pieces(people.split_phone), "string", {"12,34_050_1": ["1234", "050_1"], "12_": ["12_", None]}),
     "address": (
         _pieces(partial(people.split_address, first=" ", second="/")),
         "string",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from importlib import import_module
 from importlib.resources import files
 from pkgutil import iter_modules
@@ -10,6 +11,7 @@ import pytest
 
 from billferry import plans
 from billferry.operators.skew import HEAVY_ROWS_SETTING
+from billferry.workspace import run_together
 from tests.support import assert_matches_sql
 
 STATED = {entry.name.removesuffix(".sql") for entry in files(plans).joinpath("sql").iterdir()}
@@ -55,16 +57,13 @@ def test_every_statement_has_a_job():
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_ordinary_data_stays_in_the_jvm_and_forms_no_cross_product(spark, small_data, name):
-    plan = check(spark, name, small_data)._jdf.queryExecution().executedPlan().toString()
+def test_ordinary_and_awkward_data(spark, small_data, odd_data, name):
+    results = run_together(spark, {data: partial(check, spark, name, data) for data in (small_data, odd_data)})
+    assert not results[odd_data].isEmpty()
+    plan = results[odd_data]._jdf.queryExecution().executedPlan().toString()
     assert not [node for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if node in plan]
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_awkward_data(spark, odd_data, name):
-    assert not check(spark, name, odd_data).isEmpty()
-
-
 @pytest.mark.parametrize("name", SKEW_AWARE)
 def test_heavy_keys_without_broadcasts(spark, odd_data, configure, name):
     configure(

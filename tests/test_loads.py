@@ -45,7 +45,7 @@ def test_payments_are_loaded_once(spark, small_data, tmp_path):
     assert_matches_sql(
         payments.load_payments(spark, small_data, tmp_path), small_data, "billferry.plans", "load_payments"
     )
-    assert last_report(tmp_path)["added"] == [0]
+    assert last_report(tmp_path)["added"] == [0, 0]
 
 
 def test_files_of_an_unfinished_write_never_count_as_loaded(spark, small_data, tmp_path):
