@@ -18,6 +18,7 @@ from billferry.migration import migrate
 from billferry.options import Options, Wave
 from billferry.session import build_session
 from billferry.sinks import Output
+from billferry.sinks.target import JOB_TABLES, publish
 from billferry.sources import Database, Source, native
 
 Settings = Mapping[str, Any]
@@ -50,25 +51,26 @@ def _run_job(job: Callable[..., DataFrame], source: Source, output: Output, sett
         arguments["options"] = _options(settings["options"])
     if "out_dir" in inspect.signature(job).parameters:
         arguments["out_dir"] = output.path
+    if "publish" in settings and job.__name__ not in JOB_TABLES:
+        raise ValueError(f"Only these jobs can publish: {', '.join(JOB_TABLES)}.")
+
     result = job(source.spark, source, **arguments)
     if arguments.get("dry_run"):
         print(f"Dry run: {result.count()} rows, nothing written.")
-    else:
-        output.report(**output.replace_all({"result": result}))
+        return
+    output.report(**output.replace_all({"result": result}))
+    if "publish" in settings:
+        publish(output, Database(**settings["publish"]), JOB_TABLES[job.__name__])
 
 
 def run(spark: SparkSession, command: str, name: str, settings: Settings) -> None:
-    """Carry out one command, then copy the tables listed under ``publish`` into the target's database."""
+    """Carry out one command."""
     source, output = _source(spark, settings["source"]), Output(spark, settings["out_dir"])
     if command == "export":
         profile = resolve_name(name) if ":" in name else name
         migrate(profile, source, output.path, _options(settings.get("options", {})))
     else:
         _run_job(resolve_name(f"billferry.plans.{name}"), source, output, settings)
-    if publish := settings.get("publish"):
-        target = Database(**publish["database"])
-        for table, target_name in publish["tables"].items():
-            target.write(output.table(table).read(), target_name, replace=publish.get("replace", False))
 
 
 def main(argv: Sequence[str] | None = None) -> None:

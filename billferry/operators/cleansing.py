@@ -16,11 +16,9 @@ def cleanse(df: DataFrame, columns: Sequence[str], rule: Rule, is_valid: Rule =
     The status is 'unparsed' if the result fails ``is_valid``, 'ok' if it reads the same as the stored
     value, and otherwise 'changed'.
     """
-    changes = {}
+    result = F.col("_result")
     for name in columns:
-        stored = F.col(name)
-        result = rule(stored)
-        is_same = result.cast("string").eqNullSafe(stored.cast("string"))
-        changes[name] = result
-        changes[f"{name}_status"] = F.when(~is_valid(result), "unparsed").when(is_same, "ok").otherwise("changed")
-    return df.withColumns(changes)
+        is_same = result.cast("string").eqNullSafe(F.col(name).cast("string"))
+        status = F.when(is_valid(result), F.when(is_same, "ok").otherwise("changed")).otherwise("unparsed")
+        df = df.withColumn("_result", rule(F.col(name))).withColumns({name: result, f"{name}_status": status})
+    return df.drop("_result")

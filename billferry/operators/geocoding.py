@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billferry.functions.people import split_city
-from billferry.functions.text import ColumnOrName, captured, unless_empty
+from billferry.functions.text import ColumnOrName, captured
 from billferry.operators.joins import with_title
 from billferry.workspace import materialize
 
@@ -30,8 +30,12 @@ def _words(folded: ColumnOrName) -> Column:
 
 
 def _spaced(words: ColumnOrName) -> Column:
-    """Words as one text in which whole-word phrases can be looked for; null for no words."""
-    return F.concat(F.lit(" "), unless_empty(F.array_join(words, " ")), F.lit(" "))
+    """Words as one text, with a space at both ends, in which whole-word phrases can be looked for."""
+    return F.concat_ws(" ", F.lit(""), words, F.lit(""))
+
+
+def _city_phrase(city: ColumnOrName) -> Column:
+    return F.nullif(_spaced(_words(_folded(city))), F.lit(" "))
 
 
 def _building_key(folded: ColumnOrName) -> Column:
@@ -45,8 +49,8 @@ def _street_index(streets: DataFrame, cities: DataFrame) -> DataFrame:
     return with_title(streets, cities, "ref_code", "city").select(
         F.get(name, 0).alias("word"),
         _spaced(name).alias("name"),
-        _spaced(_words(_folded("city"))).alias("listed_city"),
-        _spaced(_words(_folded(titled["city"]))).alias("titled_city"),
+        _city_phrase("city").alias("listed_city"),
+        _city_phrase(titled["city"]).alias("titled_city"),
         F.col("code").alias("street_code"),
     )
 
@@ -64,7 +68,7 @@ def _readings(folded: ColumnOrName) -> Column:
         )
         for pattern in _READINGS
     ]
-    return F.array(*readings)
+    return F.filter(F.array(*readings), lambda reading, index: (index == 0) | reading["building"].isNotNull())
 
 
 def link_addresses(addresses: DataFrame, houses: DataFrame, streets: DataFrame, cities: DataFrame) -> DataFrame:
@@ -79,7 +83,7 @@ def link_addresses(addresses: DataFrame, houses: DataFrame, streets: DataFrame,
         addresses.select("uid", _folded("address").alias("text"))
         .select("uid", _words("text").alias("words"), _readings("text").alias("readings"))
         .withColumn("phrase", _spaced("words"))
-        .select("uid", "readings", "phrase", F.explode(F.array_distinct("words")).alias("word"))
+        .select("uid", "readings", "phrase", F.explode_outer(F.array_distinct("words")).alias("word"))
     )
     candidates = (
         typed.join(materialize(_street_index(streets, cities)), "word")
@@ -89,7 +93,7 @@ def link_addresses(addresses: DataFrame, houses: DataFrame, streets: DataFrame,
             "street_code",
             "length(name) AS name_length",
             "(contains(phrase, listed_city) OR contains(phrase, titled_city)) IS TRUE AS city_named",
-            "inline(readings)",
+            "inline_outer(readings)",
         )
         .join(materialize(_house_index(houses)), ["street_code", "building"], "left")
     )

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from billferry.operators.joins import lookup, stack
+from billferry.operators.joins import lookup
 from billferry.operators.skew import salted_join
 from billferry.workspace import materialize
 
@@ -19,39 +19,46 @@ def _store_pass(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
     return stored, observation.get
 
 
+def _own_stretches(nodes: DataFrame) -> DataFrame:
+    """Each node as a stretch of its chain: from ``uid`` up to ``root_uid``, with the node ``above`` it."""
+    return nodes.selectExpr(
+        "uid",
+        "IF(nvl(parent_id, 0) = 0, 'rooted', NULL) AS state",
+        "uid AS root_uid",
+        "0L AS depth",
+        "nullif(parent_id, 0) AS above",
+    )
+
+
+def _extend(stretches: DataFrame, known: DataFrame) -> DataFrame:
+    """Lengthen each open stretch by the known stretch of the node above it."""
+    upper = known.selectExpr("uid AS above", "struct(state, root_uid, depth, above) AS up")
+    return salted_join(stretches, upper, "above", spread_by="uid").selectExpr(
+        "uid",
+        "IF(up IS NULL, nvl(state, 'orphaned'), up.state) AS state",
+        "nvl(up.root_uid, root_uid) AS root_uid",
+        "depth + nvl(up.depth + 1, 0) AS depth",
+        "up.above AS above",
+    )
+
+
 def chain_ends(nodes: DataFrame) -> DataFrame:
     """Follow ``parent_id`` from each ``uid`` to the top; gives (uid, state, root_uid, depth).
 
     ``state`` is 'rooted' if the top has no parent (null or 0), 'orphaned' if its parent is gone, and
     'loop', without root or depth, if there is no top.
 
-    Each node knows a stretch of its chain and the node ``above`` that stretch. A pass appends the
-    stretch of that node, which doubles the reach. While any finite chain is open, a pass closes at
-    least one; so when a pass closes none, only loops are left.
+    Only the nodes that are somebody's parent go through the passes, each of which doubles their reach.
+    While any finite chain is open, a pass closes at least one; so when it closes none, only loops are left.
     """
-    open_chains = nodes.selectExpr(
-        "uid",
-        "IF(nvl(parent_id, 0) = 0, 'rooted', NULL) AS state",
-        "uid AS root_uid",
-        "0L AS depth",
-        "parent_id AS above",
-    )
-    closed: list[DataFrame] = []
+    parent_ids = nodes.selectExpr("parent_id AS uid").distinct()
+    folders, were_open = _own_stretches(nodes.join(parent_ids, "uid", "left_semi")), None
     while True:
-        known = stack([*closed, open_chains])
-        stretches = known.selectExpr("uid AS above", "struct(state, root_uid, depth, above) AS up")
-        closed.append(open_chains.where("state IS NOT NULL"))
-        extended = salted_join(open_chains.where("state IS NULL"), stretches, "above", spread_by="uid").selectExpr(
-            "uid",
-            "IF(up IS NULL, 'orphaned', up.state) AS state",
-            "nvl(up.root_uid, root_uid) AS root_uid",
-            "depth + nvl(up.depth + 1, 0) AS depth",
-            "up.above AS above",
-        )
-        open_chains, seen = _store_pass(extended, rows=F.count("*"), closed=F.count("state"))
-        if seen["closed"] in (0, seen["rows"]):
+        folders, seen = _store_pass(_extend(folders, folders), open=F.count("above"))
+        if seen["open"] in (0, were_open):
             break
-    return stack([*closed, open_chains]).selectExpr(
+        were_open = seen["open"]
+    return _extend(_own_stretches(nodes), folders).selectExpr(
         "uid",
         "nvl(state, 'loop') AS state",
         "IF(state IS NOT NULL, root_uid, NULL) AS root_uid",

@@ -36,7 +36,7 @@ PACKED_FIELDS = {
 _ACTIVE, _FROZEN, _BLOCKED = 0, 3, 4
 
 _MAIL_PASSWORD_APPLIES = 1
-_PACKED_SEPARATOR = r"\|\|"
+PACKED_SEPARATOR = r"\|\|"
 
 
 def with_status(accounts: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def with_mailbox(accounts: DataFrame, domain: int) -> DataFrame:
 
 def unpack_account(accounts: DataFrame) -> DataFrame:
     """Spread ``otherinfo`` and ``pinfo`` over columns, and read the localised number and date texts."""
-    other = unpack("otherinfo", _PACKED_SEPARATOR, address=2, phone=3, email=4, mac=6, note=9, remark=25, credit=34)
-    personal = unpack("pinfo", _PACKED_SEPARATOR, passport_date=20, code=21, series=22, number=23, note=26, company=28)
+    other = unpack("otherinfo", PACKED_SEPARATOR, address=2, phone=3, email=4, mac=6, note=9, remark=25, credit=34)
+    personal = unpack("pinfo", PACKED_SEPARATOR, passport_date=20, code=21, series=22, number=23, note=26, company=28)
     return accounts.withColumns(
         {
             **{name: other[name] for name in ("address", "phone", "email", "mac", "credit")},

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.numbers import MONEY, MONEY_TOTAL, total, zero_if_null
-from billferry.operators.joins import lookup, only_listed
+from billferry.operators.joins import insert_missing, lookup, only_listed
 from billferry.operators.ordered import Latest, Sum, look_back
 from billferry.operators.skew import salted_join
 
@@ -57,15 +57,25 @@ def split_credit(accounts: DataFrame, credit_entries: DataFrame) -> DataFrame:
 
 
 def account_totals(entries: DataFrame) -> DataFrame:
-    """Per ``uid``: entries, balance, credit, credit_at and opening. Works on a stream too."""
+    """Per ``uid``: the number of ``entries``, their ``balance``, the ``credit`` in it and its time ``credit_at``."""
     credit = is_credit()
-    totals = entries.groupBy("uid").agg(
+    return entries.groupBy("uid").agg(
         F.count("*").alias("entries"),
         total("amount").alias("balance"),
         total(F.when(credit, F.col("amount"))).alias("credit"),
         F.max(F.when(credit, F.col("paid_at"))).alias("credit_at"),
     )
-    return totals.withColumn("opening", (F.col("balance") - F.col("credit")).cast(MONEY_TOTAL))
+
+
+def unseen_entries(rows: DataFrame, stored: DataFrame | None, from_id: Column | None = None) -> DataFrame:
+    """One row for each ``pay_id`` that isn't among the stored ones.
+
+    If no row's id is below ``from_id``, stored files that hold only lower ids are skipped unread.
+    """
+    rows = rows.dropDuplicates(["pay_id"])
+    if stored is None:
+        return rows
+    return insert_missing(rows, stored if from_id is None else stored.where(F.col("pay_id") >= from_id), ["pay_id"])
 
 
 def resolve_target_keys(accounts: DataFrame, target_users: DataFrame) -> DataFrame:

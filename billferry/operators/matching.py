@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billferry.operators.joins import stack
+from billferry.operators.skew import shuffle_partitions
 
 # Besides "position i was replaced" (i >= 1), the ways in which a target login can relate to a source's.
 _EQUAL, _TARGET_LONGER, _TARGET_SHORTER = 0, -1, -2
@@ -34,22 +35,21 @@ def compare_logins(accounts: DataFrame, target_users: DataFrame) -> DataFrame:
     return census.select("login", state.alias("state"), "source_count", "uid", "target_uid")
 
 
-def _variants(whole_as: int, shortened_as: int) -> Column:
-    """The (edit, text) keys of ``folded``. Two logins one edit apart share exactly one of them."""
+def _with_keys(df: DataFrame, *, whole_as: int, shortened_as: int) -> DataFrame:
+    """Repeat each login for each of its (edit, text) keys. Two logins one edit apart share exactly one key.
 
-    def variant(edit: Column | int, text: Column) -> Column:
-        return F.struct(F.lit(edit).alias("edit"), text.alias("text"))
-
-    login = F.col("folded")
-    copies = F.array_repeat(login, F.length(login))
-    shortened = F.transform(copies, lambda text, i: F.overlay(text, F.lit(""), i + 1, 1))
-    return F.inline(
-        F.concat(
-            F.array(variant(_EQUAL, login), variant(whole_as, login)),
-            F.transform(shortened, lambda text, i: variant(i + 1, text)),
-            F.transform(F.array_distinct(shortened), lambda text: variant(shortened_as, text)),
-        )
+    ``text`` is the lower-cased login, whole or without one character. It is keyed by that character's
+    position, 0 if whole, and again as one side of an insertion.
+    """
+    # Spark's estimates don't foresee dozens of keys per row, so the rows are spread over all tasks first.
+    folded = df.withColumn("folded", F.lower("login")).repartition(shuffle_partitions(df), "folded")
+    cuts = folded.selectExpr("*", "explode_outer(sequence(0, length(folded))) AS cut")
+    # Any character of a run leaves the same text, so only the run's last one stands for an insertion.
+    ends_run = "substr(folded, cut, 1) != substr(folded, cut + 1, 1)"
+    keyed = cuts.withColumn("text", F.expr("IF(cut = 0, folded, overlay(folded, '', cut, 1))")).selectExpr(
+        "*", f"explode(array(cut, CASE WHEN cut = 0 THEN {whole_as} WHEN {ends_run} THEN {shortened_as} END)) AS edit"
     )
+    return keyed.where("edit IS NOT NULL")
 
 
 def near_logins(logins: DataFrame, target_users: DataFrame) -> DataFrame:
@@ -60,19 +60,16 @@ def near_logins(logins: DataFrame, target_users: DataFrame) -> DataFrame:
     are formed, however many logins resemble each other.
     """
     targets = (
-        target_users.withColumn("folded", F.lower("login"))
-        .select("target_uid", _variants(whole_as=_TARGET_SHORTER, shortened_as=_TARGET_LONGER))
+        _with_keys(target_users, whole_as=_TARGET_SHORTER, shortened_as=_TARGET_LONGER)
         .groupBy("edit", "text")
         .agg(F.min("target_uid").alias("lowest"), F.count("*").alias("users"))
     )
-    sources = logins.withColumn("folded", F.lower("login")).select(
-        "login", F.length("folded").alias("size"), _variants(whole_as=_TARGET_LONGER, shortened_as=_TARGET_SHORTER)
-    )
+    sources = _with_keys(logins, whole_as=_TARGET_LONGER, shortened_as=_TARGET_SHORTER)
     is_equal = F.col("edit") == _EQUAL
     # An equal login also meets the source under every "replaced" key; take those meetings back.
-    surplus = F.when(is_equal, F.col("users") * F.col("size")).otherwise(0)
+    surplus = F.when(is_equal, F.col("users") * F.length("folded")).otherwise(0)
     best = (
-        sources.join(targets, ["edit", "text"])
+        sources.join(targets.hint("merge"), ["edit", "text"])
         .groupBy("login")
         .agg(
             F.coalesce(F.min(F.when(is_equal, F.col("lowest"))), F.min("lowest")).alias("target_uid"),

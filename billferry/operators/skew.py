@@ -23,6 +23,11 @@ _SIGHTINGS_AT_THRESHOLD = 200
 _MOST_HEAVY_KEYS = 1_000
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _is_read_from_under(df: DataFrame, size: int) -> bool:
     files = df.inputFiles()
     return 0 < len(files) <= _FEW_FILES and sum(Folder(df.sparkSession, unquote(name)).size() for name in files) < size
@@ -65,7 +70,7 @@ def salted_join(
     is_heavy = heavy_keys(many if sized_by is None else sized_by, [key])
     if is_heavy is None:
         return many.join(one, key, how)
-    salts = int(many.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(many)
     salt = F.when(is_heavy, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
     one = one.withColumn(key, F.col(key).cast(many.schema[key].dataType))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from billferry.functions import codecs, dates, network, numbers, people, text
 from billferry.operators.attributes import with_latest_attributes
 from billferry.operators.cleansing import cleanse
 from billferry.operators.joins import with_title
+from billferry.operators.layouts import PACKED_SEPARATOR
 from billferry.options import require_key_phrase
 from billferry.sinks import Output
 from billferry.sources import Data, Source
@@ -127,6 +128,27 @@ def clean_identity(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def clean_contacts(spark: SparkSession, data: Data) -> DataFrame:
+    """Each subscriber's phone without commas, the mobile typed behind it, and the name of its mailbox."""
+    contacts = {**people.split_phone("phone"), "mailbox": people.mailbox_name("email")}
+    return Source.of(spark, data)["subscribers"].withColumns(contacts).select("uid", *contacts)
+
+
+def normalize_speeds(spark: SparkSession, data: Data) -> DataFrame:
+    """Each subscriber's stored rate in Mbit/s, and the number in its typed speed, with a status."""
+    speeds = Source.of(spark, data)["subscribers"].select(
+        "uid", numbers.megabits("speed_in").alias("megabits"), F.col("speed_text").alias("typed")
+    )
+    return cleanse(speeds, ["typed"], numbers.typed_speed, lambda speed: numbers.plain_amount(speed).isNotNull())
+
+
+def unpack_fields(spark: SparkSession, data: Data, columns: Sequence[str] = ("otherinfo", "pinfo")) -> DataFrame:
+    """(uid, packed_column, position, piece) for every filled position, to learn what a packed column holds."""
+    packed = Source.of(spark, data)["subscribers"].unpivot("uid", list(columns), "packed_column", "text")
+    pieces = F.posexplode(F.split("text", PACKED_SEPARATOR)).alias("position", "piece")
+    return packed.select("uid", "packed_column", pieces).where("piece != ''")
+
+
 def clean_comments(spark: SparkSession, data: Data) -> DataFrame:
     """Each subscriber's note and newest note attribute as one comment that is safe in the import file."""
     source = Source.of(spark, data)

@@ -115,6 +115,10 @@ class StoredTable(Versions):
         """The present content. Later writes don't change the frame."""
         return self._scan(self._require_paths())
 
+    def read_if_exists(self) -> DataFrame | None:
+        """The present content, or None before the first write."""
+        return self.read() if self.exists() else None
+
     def rows_of(self, written: Written) -> DataFrame:
         """The rows that one write stored."""
         return self._scan([written.path])

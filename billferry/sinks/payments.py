@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billferry.operators.joins import insert_missing
+from billferry.operators.ledger import unseen_entries
 from billferry.sinks.output import Output, StoredTable, Written
 
 # Marks a payment in the target as migrated; the source's id follows it.
@@ -28,10 +28,6 @@ def append_payments(
     """Store the payments whose ``ext_id`` isn't in the table yet, each once.
 
     The table keeps the id inside ``ext_id`` as the number ``pay_id`` too, which is cheaper to compare.
-    If no payment's id is below ``from_id``, stored files that hold only lower ids are skipped unread.
     """
-    rows = payments.dropDuplicates(["pay_id"])
-    if table.exists():
-        stored = table.read()
-        rows = insert_missing(rows, stored if from_id is None else stored.where(F.col("pay_id") >= from_id), ["pay_id"])
+    rows = unseen_entries(payments, table.read_if_exists(), from_id)
     return table.append(rows.select(F.concat(F.lit(EXT_ID_PREFIX), "pay_id").alias("ext_id"), "*"), **measures)

@@ -18,4 +18,5 @@ def attributes_table(output: Output) -> KeyedTable:
 
 def follow_attributes(values: DataFrame, output: Output, every: str | None = None) -> StreamingQuery:
     """Keep the current value of every attribute. A late old version is counted but replaces nothing."""
-    return start(latest_versions(values), attributes_table(output).upsert, output, "attributes", every)
+    table = attributes_table(output)
+    return start(latest_versions(values), lambda changed, _: table.upsert(changed), output, "attributes", every)

@@ -45,13 +45,13 @@ def follow_balance_lines(lines: DataFrame, source: Source, output: Output, every
     A bill takes the sum of its last readable line in file order, not in order of arrival, so a late
     old file never undoes a newer one.
     """
-    return start(lines, partial(_apply_lines, source, output), output, "deposits", every)
+    return start(lines, lambda batch, _: _apply_lines(source, output, batch), output, "deposits", every)
 
 
 def follow_balance_files(folder: str, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
     """:func:`follow_balance_lines` for text files that arrive under a folder."""
 
-    def apply_files(batch: DataFrame) -> None:
+    def apply_files(batch: DataFrame, _batch_id: int) -> None:
         _apply_lines(source, output, number_lines(batch, folder))
 
     return start(arriving_text(source.spark, folder), apply_files, output, "deposits", every)

@@ -36,9 +36,10 @@ def arriving_text(spark: SparkSession, folder: str, files_per_batch: int = _FILE
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have a query that starts meanwhile keep its state in RocksDB, unless the session has made a choice."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
+    """Give a query that starts meanwhile state on disk and one task per core, unless the session has chosen."""
+    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:
@@ -49,13 +50,13 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def start(
-    stream: DataFrame, apply: Callable[[DataFrame], object], output: Output, name: str, every: str | None
+    stream: DataFrame, apply: Callable[[DataFrame, int], object], output: Output, name: str, every: str | None
 ) -> StreamingQuery:
-    """Pass each batch of new or changed rows to ``apply``, which must tolerate getting one twice.
+    """Pass each batch of new or changed rows, and its id, to ``apply``, which must tolerate getting one twice.
 
     ``every`` is an interval such as '1 minute'. Without it, the query ends once the inbox is worked off.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: apply(batch)).trigger(**trigger)
-    with _state_on_disk(output.spark):
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply).trigger(**trigger)
+    with _streaming_defaults(output.spark):
         return writer.start(checkpointLocation=f"{output.path}/progress/{name}")

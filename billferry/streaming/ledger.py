@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billferry.functions.dates import day_label
-from billferry.functions.numbers import total
-from billferry.operators.ledger import account_totals, payment_rows, resolve_target_keys
+from billferry.functions.numbers import MONEY_TOTAL, total
+from billferry.operators.joins import lookup
+from billferry.operators.ledger import account_totals, payment_rows, resolve_target_keys, unseen_entries
 from billferry.sinks import Output
 from billferry.sinks.output import KeyedTable
 from billferry.sinks.payments import append_payments, payments_table, unmatched_count
@@ -17,6 +18,11 @@ from billferry.streaming.inbox import start
 from billferry.workspace import materialize
 
 
+def _lowest_id(batch: DataFrame) -> Column:
+    """Ids rise as rows are entered, so from this one on, only the newest stored files need comparing."""
+    return batch.agg(F.min("pay_id")).scalar()
+
+
 def follow_payments(ledger: DataFrame, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
     """Append arriving payments to the output's payments table, each exactly once.
 
@@ -26,13 +32,12 @@ def follow_payments(ledger: DataFrame, source: Source, output: Output, every: st
     payers = materialize(resolve_target_keys(source["subscribers"], source["target_users"]))
     pay_types, table = source.codes("pay_type"), payments_table(output)
 
-    def load(batch: DataFrame) -> None:
-        # Ids rise as rows are entered, so a batch usually has to be compared with the newest files only.
-        lowest_id = batch.agg(F.min("pay_id")).scalar()
-        written = append_payments(table, payment_rows(batch, payers, pay_types), lowest_id, unmatched=unmatched_count())
+    def load(batch: DataFrame, _batch_id: int) -> None:
+        payments = payment_rows(batch, payers, pay_types)
+        written = append_payments(table, payments, _lowest_id(batch), unmatched=unmatched_count())
         output.report(added=written.rows, unmatched=written.figures["unmatched"])
 
-    return start(ledger, load, output, "payments", every)
+    return start(ledger.drop("category", "reason"), load, output, "payments", every)
 
 
 def payments_by_day(output: Output) -> DataFrame:
@@ -44,16 +49,44 @@ def payments_by_day(output: Output) -> DataFrame:
     return totals.withColumn("pay_day", day_label("pay_day"))
 
 
-def balances_table(output: Output) -> KeyedTable:
-    """The table of (uid, entries, balance, credit, credit_at, opening) that :func:`follow_balances` keeps."""
-    return output.keyed_table("balances", keys=["uid"], newest=["entries"])
+def _balances_table(output: Output) -> KeyedTable:
+    return output.keyed_table("balances", keys=["uid"], newest=["batch_id"])
+
+
+def current_balances(output: Output) -> DataFrame:
+    """(uid, entries, balance, credit, credit_at, opening), as :func:`follow_balances` keeps them."""
+    stored = _balances_table(output).read().drop("batch_id")
+    return stored.withColumn("opening", (F.col("balance") - F.col("credit")).cast(MONEY_TOTAL))
+
+
+def _added_to(totals: DataFrame, balances: DataFrame) -> DataFrame:
+    """A batch's totals on top of the stored ones, except for accounts that have had this batch already."""
+    joined = lookup(totals, balances, "uid", old=F.struct(*balances.columns))
+    return joined.where("old.batch_id IS DISTINCT FROM batch_id").selectExpr(
+        "uid",
+        "entries + nvl(old.entries, 0) AS entries",
+        f"CAST(balance + nvl(old.balance, 0) AS {MONEY_TOTAL}) AS balance",
+        f"CAST(credit + nvl(old.credit, 0) AS {MONEY_TOTAL}) AS credit",
+        "greatest(credit_at, old.credit_at) AS credit_at",
+        "batch_id",
+    )
 
 
 def follow_balances(ledger: DataFrame, output: Output, every: str | None = None) -> StreamingQuery:
-    """Keep each account's balance, credit and opening sum current, so the final export needs no recount.
+    """Keep each account's balance and credit current, so that the final export needs no recount.
 
-    Copies of a row may arrive at any distance, so the query's state holds every ``pay_id`` seen.
-    Each batch writes only the accounts that it changed.
+    Copies of a row may arrive at any distance, so every entry is kept, in the columnar table ``entries``
+    rather than as query state. A batch adds its new entries to the accounts that they touch. Rows of
+    both tables carry their batch's id, so a batch that failed between the two writes can be replayed.
     """
-    entries = ledger.where("uid IS NOT NULL").drop("reason").dropDuplicates(["pay_id"])
-    return start(account_totals(entries), balances_table(output).upsert, output, "balances", every)
+    entries, balances = output.table("entries"), _balances_table(output)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        this_batch = F.lit(batch_id).cast("bigint")
+        rows = batch.where("uid IS NOT NULL").withColumn("batch_id", this_batch)
+        entries.append(unseen_entries(rows, entries.read_if_exists(), _lowest_id(batch)))
+        new_entries = entries.read().where(F.col("batch_id") == this_batch)
+        totals = account_totals(new_entries).withColumn("batch_id", this_batch)
+        balances.upsert(_added_to(totals, balances.read()) if balances.exists() else totals)
+
+    return start(ledger.drop("reason"), apply, output, "balances", every)

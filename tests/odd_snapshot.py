@@ -84,6 +84,7 @@ VALUES = {
     "deleted_at": (None, None, None, *MOMENTS[:2]),
     "email": ("Ann@x.org", " ann@X.org ", "none@example.org", "a@b@c d@e", "@a b", "@a@", "x\xa0y@z", "", "nobody"),
     "mobile": ("+0 00-1234", "0001234", "000123", "0000000", "", "  ", "0", "\t", *(f"555000{n}" for n in range(99))),
+    "phone": (*TEXTS, "12,34_050_1", "12_"),
     "passport_series": ("", "A", "A1", "Я"),
     "passport_no": ("000", "123", "23", "", *map(str, range(500, 540))),
     "address": ADDRESSES,

@@ -39,16 +39,20 @@ def test_export_command(command, tmp_path):
     assert text_of(report["path"]) == 'ann\t-\t1.GID="9"\t3.FIO="Іва"\t5.SUM="0.25"\t\n'
 
 
-def test_job_command_stores_and_publishes(spark, command, small_data, tmp_path, monkeypatch):
-    published = {}
-    monkeypatch.setattr(Database, "write", lambda _, df, table, replace: published.update({table: df.count()}))
-    settings = f"""
-        source.folder = "{small_data}"
-        publish = {{ database.url = "{DATABASE.url}", tables.ip_pools = "ippools" }}
-    """
-    report = command("job", "loads.load_ip_pools", settings)
-    assert published == {"ippools": report["result"]}
-    assert Output(spark, tmp_path / "out").table("result").read().count() == report["result"] > 0
+def test_a_job_publishes_only_what_the_target_lacks(spark, frame, command, small_data, tmp_path, monkeypatch):
+    target = {"payments": frame("uid bigint, bill_id bigint, sum decimal(20,6), date timestamp_ntz, ext_id string")}
+
+    def write(_, rows, table, replace):
+        assert not replace
+        target[table] = target[table].unionByName(rows)
+
+    monkeypatch.setattr(Database, "read", lambda _, __, table: target[table])
+    monkeypatch.setattr(Database, "write", write)
+    settings = f'source.folder = "{small_data}"\narguments.passes = 1\npublish.url = "{DATABASE.url}"'
+    for _ in range(2):
+        report = command("job", "payments.load_payments", settings)
+        assert target["payments"].count() == report["result"] > 0
+    assert Output(spark, tmp_path / "out").table("result").read().count() == report["result"]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

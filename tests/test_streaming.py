@@ -12,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from billferry import Output, Source
 from billferry.plans.payments import load_payments
 from billferry.sinks import StoredTable
+from billferry.sinks.output import KeyedTable
 from billferry.streaming import attributes, deposits, ledger
 from billferry.streaming.inbox import arriving_rows
 from tests.support import assert_matches_sql, last_report, rows_of, write_files
@@ -22,7 +23,7 @@ STREAMS = {
     "stream_ledger_balances": (
         "ledger",
         lambda rows, _, output: ledger.follow_balances(rows, output),
-        lambda output: ledger.balances_table(output).read(),
+        ledger.current_balances,
     ),
     "stream_latest_attributes": (
         "attribute_values",
@@ -45,8 +46,10 @@ def shuffled_thirds(data, name):
     return [table.take(order[start::3]) for start in range(3)]
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monkeypatch, name):
+@pytest.mark.parametrize(
+    ("name", "failing"), [*((name, StoredTable) for name in STREAMS), ("stream_ledger_balances", KeyedTable)]
+)
+def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monkeypatch, name, failing):
     table, follow, result = STREAMS[name]
     inbox, append = tmp_path / "inbox", StoredTable.append
     inbox.mkdir()
@@ -63,7 +66,7 @@ def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monk
     first, second, third = shuffled_thirds(odd_data, table)
     run(1, first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(StoredTable, "append", crash_after_writing)
+        patch.setattr(failing, "append", crash_after_writing)
         run(2, second)
     run(3, third)
     assert_matches_sql(result(Output(spark, tmp_path)), odd_data, "billferry.streaming", name)
