@@ -78,17 +78,15 @@ def new_devices(listed: DataFrame, known: DataFrame, fields: Sequence[str], orde
 
 
 def address_pools(devices: DataFrame) -> DataFrame:
-    """One row per valid (prefix_length, network): its ``pools`` count and the lowest pool's id and name."""
-    sectors = devices.where("sector IS NOT NULL").select(
-        "device_id", "sector", ip_from_text("subnet").alias("subnet"), ip_from_text("netmask").alias("netmask")
-    )
-    networks = sectors.withColumns(
+    """One row per valid (prefix_length, network): its number of ``pools``, and the ``pool`` with the lowest id."""
+    sectors = devices.where("sector IS NOT NULL")
+    networks = sectors.withColumns({name: ip_from_text(name) for name in ("subnet", "netmask")}).withColumns(
         {"prefix_length": prefix_length_of("netmask"), "network": F.col("subnet").bitwiseAND(F.col("netmask"))}
     )
+    # Filtering on the count keeps the optimizer from copying the parsing into a filter of its own.
     pools = networks.groupBy("prefix_length", "network").agg(
-        F.min("device_id").alias("pool_id"),
-        F.min_by("sector", "device_id").alias("pool_name"),
-        F.count_if(F.isnotnull("prefix_length") & F.isnotnull("network")).alias("pools"),
+        F.expr("min(struct(device_id AS pool_id, sector AS pool_name, prefix_length)) AS pool"),
+        F.expr("count(prefix_length, network) AS pools"),
     )
     return pools.where("pools > 0")
 
@@ -104,22 +102,15 @@ def place_in_pools(services: DataFrame, devices: DataFrame) -> DataFrame:
     probes = (
         services.where("ip IS NOT NULL")
         .select("login_id", low_32_bits("ip").alias("address"), lengths.alias("lengths"))
-        .select("login_id", "address", F.explode_outer("lengths").alias("prefix_length"))
+        .select("login_id", "address", F.posexplode_outer("lengths").alias("probe", "prefix_length"))
         .withColumn("network", F.col("address").bitwiseAND(netmask_of("prefix_length")))
     )
-    hit_length = F.when(F.isnotnull("pool_id"), F.col("prefix_length"))
-    placed = (
-        probes.join(pools, ["prefix_length", "network"], "left")
-        .groupBy("login_id", "address")
-        .agg(
-            F.max_by("pool_id", hit_length).alias("pool_id"),
-            F.max(hit_length).alias("prefix_length"),
-            F.coalesce(F.sum("pools"), F.lit(0)).alias("pools"),
-        )
-    )
-    return lookup(placed, pools, "pool_id", pool_name="pool_name").select(
-        "login_id", dotted("address").alias("ip"), "pool_id", "pool_name", "prefix_length", "pools"
+    # The first probe stays even if it misses, so that an address outside all pools keeps its row.
+    hits = probes.join(pools, ["prefix_length", "network"], "left").where("pool IS NOT NULL OR nvl(probe, 0) = 0")
+    placed = hits.groupBy("login_id", "address").agg(
+        F.max_by("pool", "pool.prefix_length").alias("pool"), F.expr("nvl(sum(pools), 0) AS pools")
     )
+    return placed.select("login_id", dotted("address").alias("ip"), "pool.*", "pools")
 
 
 def shared_resources(services: DataFrame) -> DataFrame:
