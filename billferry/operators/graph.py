@@ -98,6 +98,12 @@ def connected_components(links: DataFrame) -> DataFrame:
             return links
 
 
+def with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:
+    """Add column ``name``: the lowest ``uid`` that a node reaches through (high, low) links, or its own."""
+    labelled = lookup(nodes, connected_components(links), "uid", "high", **{name: "low"})
+    return labelled.withColumn(name, F.coalesce(name, "uid"))
+
+
 def cluster_by_marks(nodes: DataFrame, marks: DataFrame) -> DataFrame:
     """Give each ``uid`` a ``cluster_id``: the lowest uid that chains of shared (uid, mark) rows reach.
 
@@ -105,9 +111,7 @@ def cluster_by_marks(nodes: DataFrame, marks: DataFrame) -> DataFrame:
     """
     holders = marks.groupBy("mark").agg(F.min("uid").alias("low"), F.max("uid").alias("last")).where("low < last")
     links = salted_join(marks, holders, "mark", spread_by="uid", how="inner").selectExpr("uid AS high", "low")
-    components = connected_components(links.where("high > low"))
-    labelled = lookup(nodes, components, "uid", "high", cluster_id="low")
-    return labelled.withColumn("cluster_id", F.coalesce("cluster_id", "uid"))
+    return with_component(nodes, links.where("high > low"), "cluster_id")
 
 
 def with_group_size(df: DataFrame, key: str, name: str) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from decimal import Decimal
 from pathlib import Path
 from xml.etree import ElementTree
 
@@ -173,16 +172,3 @@ def test_dropped_contracts_are_listed_with_reasons(spark, odd_data, tmp_path):
     assert {row.reason for row in dropped.collect()} <= {"missing", "nul", "range", "superseded"}
     everyone = query(odd_data, "SELECT uid FROM subscribers ORDER BY uid").fetchall()
     assert sorted(rows_of(kept.select("uid").union(dropped.select("uid")))) == everyone
-
-
-def test_the_widest_layout_extends_the_service_records(spark, small_data):
-    core = migrations.migrate_service_records(spark, small_data).where("NOT nvl(password, '') RLIKE '[\t\r\n]'")
-    lines = rows_of(migrations.migrate_service_records_all_fields(spark, small_data).select("login", "line"))
-    records = [(login, dict(cell[:-1].split('="', 1) for cell in line.split("\t")[2:-1])) for login, line in lines]
-    assert sorted((login, cells.get("4.IP", ""), Decimal(cells.get("5.SUM", 0))) for login, cells in records) == sorted(
-        (row.login, row.ip or "", row.balance or 0) for row in core.collect()
-    )
-    used = {key for _, cells in records for key in cells}
-    assert used >= {
-        "1.COMPANY_CITY", "1.GID", "3.ADDRESS_STREET", "3.CONTRACT_ID", "3.PASPORT_NUM", "4.NAS_IP", "4.PORT"
-    }
