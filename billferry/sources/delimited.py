@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.numbers import plain_amount
-from billferry.functions.text import is_present, strip_quotes, unless_blank, unless_empty, unpack
+from billferry.functions.text import ColumnOrName, is_present, strip_quotes, unless_blank, unless_empty
 from billferry.operators.picking import last_per_key
 from billferry.sources.text import FILE_ORDER
 
@@ -22,6 +22,11 @@ def _require_fields(fields: Sequence[str]) -> None:
         raise ValueError("The file has no header, so its fields must be declared.")
 
 
+def _split(lines: DataFrame, text: ColumnOrName, separator: str) -> DataFrame:
+    """(file_name, line_no, cells). Coming out of a generator, the split isn't repeated in each later filter."""
+    return lines.select(*FILE_ORDER, F.explode(F.array(F.split(text, separator))).alias("cells"))
+
+
 def declared_cells(lines: DataFrame, fields: Sequence[str], separator: str) -> tuple[DataFrame, dict[str, Column]]:
     """Split ``line`` at a pattern; gives the rows, with file name and line number, and a column per field.
 
@@ -36,7 +41,7 @@ def declared_cells(lines: DataFrame, fields: Sequence[str], separator: str) -> t
             cells[field].append(strip_quotes(F.get("cells", index)))
     values = [F.concat(first, F.concat_ws("", *more)) if more else first for first, *more in cells.values()]
     filled_part = unless_empty(F.regexp_replace("line", rf"(?:{separator})++\z", ""))
-    rows = lines.withColumn("cells", F.split(filled_part, separator)).select(
+    rows = _split(lines, filled_part, separator).select(
         *FILE_ORDER, *(value.alias(f"cell_{number}") for number, value in enumerate(values))
     )
     return rows, {field: F.col(f"cell_{number}") for number, field in enumerate(cells)}
@@ -45,8 +50,8 @@ def declared_cells(lines: DataFrame, fields: Sequence[str], separator: str) -> t
 def plain_cells(lines: DataFrame, columns: Sequence[str], separator: str) -> DataFrame:
     """Split each non-empty line into ``columns``, with quotes kept. Missing cells are null."""
     _require_fields(columns)
-    cells = unpack("line", separator, **{name: index for index, name in enumerate(columns) if name})
-    return lines.where("line != ''").withColumns(cells).drop("line")
+    cells = {name: F.get("cells", index) for index, name in enumerate(columns) if name}
+    return _split(lines.where("line != ''"), "line", separator).withColumns(cells).drop("cells")
 
 
 def card_lines(lines: DataFrame) -> DataFrame:
@@ -61,9 +66,9 @@ def unreadable_amounts(cards: DataFrame) -> DataFrame:
 
 def balance_lines(lines: DataFrame) -> DataFrame:
     """(file_name, line_no, login, sum_text, deposit) of balance files; an unreadable deposit is null."""
-    cells = {name: strip_quotes(cell) for name, cell in unpack("line", "\t", login=0, sum_text=1).items()}
-    named = lines.withColumns(cells).drop("line").where(is_present("login"))
-    return named.withColumn("deposit", plain_amount("sum_text"))
+    columns = ("login", "sum_text")
+    unquoted = plain_cells(lines, columns, "\t").withColumns({name: strip_quotes(name) for name in columns})
+    return unquoted.where(is_present("login")).withColumn("deposit", plain_amount("sum_text"))
 
 
 def tariff_map(lines: DataFrame) -> DataFrame:
