@@ -16,7 +16,7 @@ def deposits_by_account(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 def unusable_balance_lines(lines: DataFrame, accounts: DataFrame) -> DataFrame:
     """The lines that change nothing, with the ``reason``: 'unreadable_sum' or 'unknown_login'."""
     readable = lines.where("deposit IS NOT NULL")
-    unknown = readable.join(accounts.select("login").distinct(), "login", "left_anti")
+    unknown = salted_join(readable, accounts.select("login").distinct(), "login", spread_by="line_no", how="left_anti")
     unusable = unknown.unionByName(lines.where("deposit IS NULL"))
     return unusable.selectExpr(
         "file_name", "line_no", "login", "sum_text", "IF(deposit IS NULL, 'unreadable_sum', 'unknown_login') AS reason"

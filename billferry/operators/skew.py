@@ -59,7 +59,7 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
 def salted_join(
     many: DataFrame, one: DataFrame, key: str, *, spread_by: str, how: str = "left", sized_by: DataFrame | None = None
 ) -> DataFrame:
-    """Left or inner join of ``many`` to ``one``, spreading heavy keys of ``many`` over all tasks.
+    """Left, inner or anti join of ``many`` to ``one``, spreading heavy keys of ``many`` over all tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Use
     this where ``one`` is an aggregate or a choice of rows by the same key, which rules that out.

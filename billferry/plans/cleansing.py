@@ -17,6 +17,10 @@ from billferry.options import require_key_phrase
 from billferry.sinks import Output
 from billferry.sources import Data, Source
 
+# The old system's time zone, and the worth of its currency in the target's.
+SOURCE_ZONE = "Europe/Helsinki"
+EXCHANGE_RATE = Decimal("0.0375")
+
 NOTE_ATTRIBUTE = 10
 
 
@@ -37,7 +41,7 @@ def normalize_dates(spark: SparkSession, data: Data) -> DataFrame:
     return rows.selectExpr("uid", "date_rule", "nvl(read, fallback) AS iso_date", "read IS NOT NULL AS recognised")
 
 
-def convert_epochs(spark: SparkSession, data: Data, zone: str = "Europe/Helsinki") -> DataFrame:
+def convert_epochs(spark: SparkSession, data: Data, zone: str = SOURCE_ZONE) -> DataFrame:
     """Billing periods as local dates and times of ``zone``. Negative seconds are damage and give null."""
 
     def bound(column: str, keep_zero: bool = False) -> Column:
@@ -53,7 +57,7 @@ def convert_epochs(spark: SparkSession, data: Data, zone: str = "Europe/Helsinki
 
 
 def normalize_money(
-    spark: SparkSession, data: Data, out_dir: str | None = None, rate: Decimal = Decimal("0.0375")
+    spark: SparkSession, data: Data, out_dir: str | None = None, rate: Decimal = EXCHANGE_RATE
 ) -> DataFrame:
     """Localised and fixed-point balances as exact decimals, also at ``rate``. Reports the unreadable ones."""
     source = Source.of(spark, data)

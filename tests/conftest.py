@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "3g",
+        # Thousands of tiny queries need half the processor time without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "3",
         # A zone with daylight saving, far from UTC, exposes any result that depends on the session's zone.
         "spark.sql.session.timeZone": "America/New_York",

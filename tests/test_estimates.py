@@ -1,4 +1,4 @@
-"""Jobs without one right answer: sketches, learned codes and address links."""
+"""Jobs without one right answer: sketches, learned codes and address links. All addresses are made up."""
 
 from __future__ import annotations
 

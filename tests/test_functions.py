@@ -1,4 +1,4 @@
-"""The value rules, against results worked out by hand."""
+"""The value rules, against results worked out by hand for made-up values."""
 
 from __future__ import annotations
 

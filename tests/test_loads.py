@@ -1,4 +1,4 @@
-"""Stored tables, and loads that are rerun, interrupted or only tried out."""
+"""Stored tables, and loads that are rerun, interrupted or only tried out. All logins are made up."""
 
 from __future__ import annotations
 

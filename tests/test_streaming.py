@@ -1,4 +1,7 @@
-"""Streams end in the same state whatever the order of arrival, across restarts and replays."""
+"""Streams end in the same state whatever the order of arrival, across restarts and replays.
+
+All logins and sums are made up.
+"""
 
 from __future__ import annotations
 
