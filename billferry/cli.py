@@ -7,6 +7,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
 from pkgutil import resolve_name
@@ -41,16 +42,21 @@ def _source(spark: SparkSession, settings: Settings) -> Source:
     return source
 
 
+def _now() -> datetime:
+    return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
+
+
 def _options(settings: Settings) -> Options:
-    return Options(**{"fail_on_empty": True, **settings, "wave": Wave(**settings.get("wave", {}))})
+    defaults = {"as_of": _now(), "fail_on_empty": True}
+    return Options(**{**defaults, **settings, "wave": Wave(**settings.get("wave", {}))})
 
 
 def _run_job(job: Callable[..., DataFrame], source: Source, output: Output, settings: Settings) -> None:
-    arguments = dict(settings.get("arguments", {}))
+    accepted = inspect.signature(job).parameters
+    defaults = {name: value for name, value in {"out_dir": output.path, "as_of": _now()}.items() if name in accepted}
+    arguments = {**defaults, **settings.get("arguments", {})}
     if "options" in settings:
         arguments["options"] = _options(settings["options"])
-    if "out_dir" in inspect.signature(job).parameters:
-        arguments["out_dir"] = output.path
     if "publish" in settings and job.__name__ not in JOB_TABLES:
         raise ValueError(f"Only these jobs can publish: {', '.join(JOB_TABLES)}.")
 

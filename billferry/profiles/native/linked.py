@@ -14,6 +14,7 @@ from billferry.operators.joins import attach_one, lookup, stack
 from billferry.operators.layouts import STATUS_FIELDS, with_status
 from billferry.operators.logins import clean_logins
 from billferry.operators.picking import first_per_key, last_per_key
+from billferry.operators.skew import salted_join
 from billferry.operators.tariffs import TIMELINE_FIELDS, having_history, with_tariff_timeline
 from billferry.options import Options
 from billferry.profiles.native.common import if_present, login_records, standard_names
@@ -136,7 +137,9 @@ def _users_with_accounts(source: Source, accounts: DataFrame) -> DataFrame:
     rows = users.join(first_per_key(owned, "uid", "account_id", "comments"), "uid")
     rows = attach_one(rows, source["users_groups_link"], "uid", "user_id", "group_id AS group_code")
     links = source["account_tariff_link"].where("is_deleted = 0")
-    rows = attach_one(rows, links, "account_id", "account_id", "tariff_id", "discount_period_id AS period")
+    link = first_per_key(links.selectExpr("account_id", "tariff_id", "discount_period_id AS period"), "account_id")
+    # Any number of users may share one account.
+    rows = salted_join(rows, link, "account_id", spread_by="uid", sized_by=source["users_accounts"])
     return lookup(rows, source["discount_periods"], "period", "id", starts="start_date", ends="end_date")
 
 
@@ -164,7 +167,8 @@ def _traffic_addresses(source: Source) -> DataFrame:
         source[name].where("is_deleted = 0") for name in ("service_links", "iptraffic_service_links", "ip_groups")
     )
     linked = services.select("id", "user_id").join(traffic.select("id", "ip_group_id"), "id")
-    return linked.join(first_per_key(addresses.select("ip_group_id", "ip", "mac"), "ip_group_id"), "ip_group_id")
+    address = first_per_key(addresses.select("ip_group_id", "ip", "mac"), "ip_group_id")
+    return salted_join(linked, address, "ip_group_id", spread_by="id", how="inner", sized_by=traffic)
 
 
 def linked_accounts(source: Source, options: Options) -> Records:

@@ -53,10 +53,9 @@ def _with_connection(rows: DataFrame, source: Source) -> DataFrame:
     rows = attach_one(rows, source["ports"], "vg_id", "vg_id", *port)
     rows = _with_address(rows, source, "vgroups_addr", "vg_id", "service")
     rows = lookup(rows, source["vlans"], "vlan_id", "record_id", outer_vlan="outer_vlan", inner_vlan="inner_vlan")
-    settings = source["devices_options"].join(source["devices"], "device_id", "left_semi")
+    settings = pivoted_settings(standard_names(source["devices_options"], setting="name", val="value"))
     # Stored first, so that adaptive execution can split the join for a device with very many ports.
-    per_device = materialize(pivoted_settings(standard_names(settings, setting="name", val="value")))
-    return with_device_settings(rows, per_device)
+    return with_device_settings(rows, materialize(settings.join(source["devices"], "device_id", "left_semi")))
 
 
 def service_records(source: Source, options: Options) -> Records:

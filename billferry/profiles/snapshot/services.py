@@ -33,10 +33,13 @@ _SERVICE_COLUMNS = (
 )
 
 
-def _records(source: Source, options: Options, owners: DataFrame, details: DataFrame, more: Sequence[str]) -> Records:
+def _core_records(
+    source: Source, options: Options, owners: DataFrame, details: DataFrame, service_columns: Sequence[str] = ()
+) -> Records:
+    """Records with the core fields, whose rows also carry the owner's ``details`` and further service columns."""
     bill = first_per_key(source["bills"], "uid", "bill_id")
     agreement = {"balance": "deposit", "credit": "credit", "agreement": "agreement", "registered": "signed_on"}
-    services = source["service_logins"].selectExpr(*_SERVICE_COLUMNS, *more)
+    services = source["service_logins"].selectExpr(*_SERVICE_COLUMNS, *service_columns)
     rows, collisions = service_rows(owners, services, lookup(details, bill, "uid", **agreement), options)
     rows = with_core_fields(rows, source.codes("tariff"))
     return Records(rows, CORE_FIELDS, key="record_key", findings={"colliding_logins": collisions})
@@ -45,7 +48,7 @@ def _records(source: Source, options: Options, owners: DataFrame, details: DataF
 def service_records(source: Source, options: Options) -> Records:
     """Each live service with its credentials, agreement, network address and tariff."""
     owners = accounts(source, options, "acct_type")
-    records = _records(source, options, owners, owners.select("uid"), ())
+    records = _core_records(source, options, owners, details=owners.select("uid"))
     columns = ("login_id", "uid", "record_key", "login", "password", *CORE_FIELDS.values())
     return replace(records, rows=records.rows.select(*columns))
 
@@ -57,7 +60,7 @@ def service_records_all_fields(source: Source, options: Options) -> Records:
     details = owners.drop("login", "password", "acct_type")
     details = with_primary_group(details, source["group_links"], source.codes("group"), options.group_priority)
     plugged = ("note AS service_note", "device_id", "port_name", "outer_vlan", "inner_vlan", *SERVICE_ADDRESS)
-    records = _records(source, options, owners, details, plugged)
+    records = _core_records(source, options, owners, details, plugged)
     rows = with_address_roles(records.rows, gazetteer(source))
     rows = with_device_settings(rows, nested_settings(source["devices"]))
     return replace(records, rows=rows, fields=all_fields()).narrowed()
