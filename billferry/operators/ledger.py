@@ -22,9 +22,13 @@ TARIFF_CHANGE_CATEGORY = 431
 CREDIT_FIELDS = {"1.CREDIT": "credit", "1.CREDIT_DATE": "credit_at", "5.SUM": "opening"}
 
 
-def distinct_entries(ledger: DataFrame, *columns: str | Column) -> DataFrame:
-    """``pay_id`` and the given columns, once per entry: overlapping extracts repeat whole rows."""
-    return ledger.select("pay_id", *columns).distinct()
+def distinct_entries(ledger: DataFrame, *columns: str | Column, filtered_later: bool = False) -> DataFrame:
+    """``pay_id`` and the given columns, once per entry: overlapping extracts repeat whole rows.
+
+    Comparing ids alone is cheaper. Comparing whole rows lets Spark apply later filters before the shuffle.
+    """
+    rows = ledger.select("pay_id", *columns)
+    return rows.distinct() if filtered_later else rows.dropDuplicates(["pay_id"])
 
 
 def is_credit(*, any_type: bool = False) -> Column:
@@ -104,7 +108,8 @@ def payment_rows(ledger: DataFrame, payers: DataFrame, pay_types: DataFrame) ->
 def fee_history(ledger: DataFrame) -> DataFrame:
     """Each fee with ``last_deposit``, the account's balance just before it, and whether it ``overdrew``."""
     dated = ledger.dropna(subset=["uid", "amount", "paid_at"])
-    entries = distinct_entries(dated, "uid", "paid_at", "amount", F.col("type_code").isin(*FEE_TYPES).alias("is_fee"))
+    is_fee = F.col("type_code").isin(*FEE_TYPES).alias("is_fee")
+    entries = distinct_entries(dated, "uid", "paid_at", "amount", is_fee, filtered_later=True)
     running = look_back(entries, ["uid"], ["paid_at", "pay_id"], "before", Sum("amount"), sized_by=ledger)
     return running.where("is_fee").selectExpr(
         "pay_id",
@@ -120,7 +125,8 @@ def double_payments(ledger: DataFrame, within_seconds: int) -> DataFrame:
     """Payments that follow one of the same account, type and amount by at most ``within_seconds``."""
     same = ["uid", "type_code", "amount"]
     payments = ledger.dropna(subset=["uid", "paid_at"]).where(is_payment_type()).where("amount > 0")
-    entries = distinct_entries(payments, *same, "paid_at").withColumn("entry", F.struct("pay_id", "paid_at"))
+    entries = distinct_entries(payments, *same, "paid_at", filtered_later=True)
+    entries = entries.withColumn("entry", F.struct("pay_id", "paid_at"))
     paired = look_back(entries, same, ["paid_at", "pay_id"], "previous", Latest("entry"), sized_by=payments)
     gap = F.col("paid_at") - F.col("previous.paid_at")
     return paired.where(gap <= F.make_dt_interval(secs=F.lit(within_seconds))).select(

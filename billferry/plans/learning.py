@@ -76,6 +76,7 @@ def learn_payment_types(
     )
     is_history = F.col("paid_at") < moment(train_before)
     role = F.when(F.isnull("type_code"), "unlabelled").when(is_history, "train").otherwise("test")
-    entries = distinct_entries(Source.of(spark, data)["ledger"], "type_code", "amount", "category", "paid_at", "reason")
+    columns = ("type_code", "amount", "category", "paid_at", "reason")
+    entries = distinct_entries(Source.of(spark, data)["ledger"], *columns, filtered_later=True)
     rows = entries.select("pay_id", "type_code", role.alias("role"), seen.alias("look"))
     return _learn(Output(spark, out_dir), rows, "type_code", ["test", "unlabelled"])

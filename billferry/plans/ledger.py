@@ -55,7 +55,8 @@ def fees_by_tariff_in_force(spark: SparkSession, data: Data) -> DataFrame:
     source = Source.of(spark, data)
     tariffs = source.codes("tariff")
     charged = source["ledger"].where(F.col("type_code").isin(*SUBSCRIPTION_FEE_TYPES))
-    fees = distinct_entries(charged, "uid", "amount", "paid_at").dropna().toDF("id", "uid", "amount", "at")
+    entries = distinct_entries(charged, "uid", "amount", "paid_at", filtered_later=True)
+    fees = entries.dropna().withColumnsRenamed({"pay_id": "id", "paid_at": "at"})
     links = source["tariff_links"].selectExpr("link_id AS id", "uid", "tariff_code", "assigned_at AS at").dropna()
     uids = charged.select("uid").union(links.select("uid"))
     history = only_listed(links, tariffs, "tariff_code")

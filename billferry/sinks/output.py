@@ -86,7 +86,7 @@ class Versions:
 
 
 class TextFiles(Versions):
-    """UTF-8 text files with one line per row. Their names sort in the order of the rows."""
+    """UTF-8 text files with one line per row. Their part numbers follow the order of the rows."""
 
     def replace(self, lines: DataFrame, split_by: str | None = None) -> Written:
         """Write a frame of one string column, in one subfolder per value of ``split_by`` if it is given."""
