@@ -75,6 +75,17 @@ def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monk
     assert_matches_sql(result(Output(spark, tmp_path)), odd_data, "billferry.streaming", name)
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, small_data, tmp_path):
+    settings = dict(spark.conf.getAll)
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(shuffled_thirds(small_data, "attribute_values")[0], tmp_path / "inbox" / "1.parquet")
+    stream = arriving_rows(spark, tmp_path / "inbox", "attribute_values")
+    query = attributes.follow_attributes(stream, Output(spark, tmp_path))
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert dict(spark.conf.getAll) == settings
+
+
 def test_the_stream_takes_over_from_the_bulk_load(spark, small_data, tmp_path):
     loaded = load_payments(spark, small_data, tmp_path).count()
     (tmp_path / "inbox").mkdir()
