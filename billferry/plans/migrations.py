@@ -19,7 +19,7 @@ from billferry.profiles import Profile
 from billferry.profiles.snapshot.files import BRANCH_FILE_FIELDS
 from billferry.records import Records
 from billferry.sinks import Output
-from billferry.sinks.import_file import NO_PASSWORD
+from billferry.sinks.import_file import NO_PASSWORD, import_line, printable_rows
 from billferry.sources import Data, Source
 from billferry.workspace import run_together
 
@@ -210,8 +210,12 @@ def migrate_vouchers(
 def migrate_service_records_all_fields(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
-    """(login, line): each live service with its account, agreement, groups, addresses, passport and device."""
-    return migrate("service_records_all_fields", Source.of(spark, data), out_dir, options).printed
+    """Each live service with its account, agreement, groups, two addresses, passport, port and device.
+
+    Returns (login_id, uid, record_key, login, line), which traces each line of the file back to its service.
+    """
+    records = migrate("service_records_all_fields", Source.of(spark, data), out_dir, options).records
+    return printable_rows(records).select("login_id", "uid", "record_key", "login", import_line(records, options))
 
 
 def migrate_with_tariff_map(

@@ -23,9 +23,10 @@ WITH bill AS (
         CASE WHEN octet_length(mask_bytes) = 16 THEN ('0x' || right(hex(mask_bytes), 8))::BIGINT END AS m
     FROM service_logins LEFT JOIN places USING (house_id) WHERE archived = 0
 ), records AS (
-    SELECT login_id,
+    SELECT login_id, uid,
         regexp_replace(if(acct_type = 1, v.login, lower(left(a.login, 20))), '[ \t\n\v\f\r]', '', 'g') AS name,
         if(acct_type = 1, coalesce(v.passwd, ''), coalesce(a.passwd, 'xxxx')) AS secret,
+        concat_ws('__', name, nullif(row_number() OVER (PARTITION BY name ORDER BY uid, login_id), 1)) AS record_key,
         coalesce(signed_on, '0000-00-00') AS "1.ACTIVATE",
         regexp_extract(signed_on, '^(\d\d?)\.(\d\d?)\.(\d{4})', ['d', 'm', 'y']) AS typed,
         if(typed['y'] != '', concat_ws('-', typed['y'], lpad(typed['m'], 2, '0'), lpad(typed['d'], 2, '0')),
@@ -56,14 +57,16 @@ WITH bill AS (
     JOIN grouped g USING (uid) LEFT JOIN bill b USING (uid) LEFT JOIN settings ON nas_id = device_id
     LEFT JOIN dictionaries t ON t.kind = 'tariff' AND t.code = v.tariff_code
 ), cleaned AS (
-    SELECT login_id, name, secret, field, array_to_string(list_filter(
+    SELECT login_id, uid, record_key, name, secret, field, array_to_string(list_filter(
         regexp_extract_all(regexp_replace(text, '[\t\r\n]', ' ', 'g'), '[\pL0-9_]+|[^\pL0-9_]+'),
         lambda word: word != 'NULL'
     ), '') AS text
     FROM (UNPIVOT records ON COLUMNS('^\d\.') INTO NAME field VALUE text)
 )
-SELECT name AS login, concat(name, chr(9), if(secret NOT IN ('', '0'), secret, '-'), chr(9),
-    string_agg(field || '="' || text || '"' || chr(9), '' ORDER BY field)) AS line
+SELECT login_id, uid, record_key, name AS login, concat(
+    name, chr(9), if(secret NOT IN ('', '0'), secret, '-'), chr(9),
+    string_agg(field || '="' || text || '"' || chr(9), '' ORDER BY field)
+) AS line
 FROM cleaned
 WHERE text NOT IN ('', '0') AND name NOT IN ('', '0') AND NOT regexp_matches(secret, '[\t\r\n]')
-GROUP BY login_id, name, secret
+GROUP BY login_id, uid, record_key, name, secret

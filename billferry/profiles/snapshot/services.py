@@ -63,4 +63,4 @@ def service_records_all_fields(source: Source, options: Options) -> Records:
     records = _core_records(source, options, owners, details, plugged)
     rows = with_address_roles(records.rows, gazetteer(source))
     rows = with_device_settings(rows, nested_settings(source["devices"]))
-    return replace(records, rows=rows, fields=all_fields()).narrowed()
+    return replace(records, rows=rows, fields=all_fields()).narrowed("login_id", "uid")
