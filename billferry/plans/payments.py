@@ -25,8 +25,8 @@ HISTORY_ENDS = datetime(2024, 1, 15, 12)
 def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None, passes: int = 2) -> DataFrame:
     """Append the payments that the target lacks, under its user and bill ids; returns the whole table.
 
-    Payments without a target user go in under ids of 0. The second pass picks up what a live source
-    received during the first; if it reports nothing added, the table is proved complete.
+    Payments without a target user go in under ids of 0. The second pass picks up what a live ledger
+    received during the first; on a snapshot it confirms that nothing is left.
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
     payers = resolve_target_keys(source["subscribers"], source["target_users"])
@@ -50,7 +50,7 @@ def resume_payment_load(
     out_dir: str | None = None,
     runs_until: Sequence[datetime | None] = (HISTORY_ENDS, None, None),
 ) -> DataFrame:
-    """Load payments in numbered runs, and total the stored table by run and month.
+    """Load payments into ``payment_runs`` in numbered runs, and total that table by run and month.
 
     Each entry of ``runs_until`` is a run: it stops at that time or, for None, gets the whole ledger.
     A run learns what is left from the completed writes alone, so after any failure the job can simply
@@ -58,7 +58,7 @@ def resume_payment_load(
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
     payments = payment_rows(source["ledger"], source["subscribers"].select("uid"), source.codes("pay_type"))
-    table = payments_table(output)
+    table = output.table("payment_runs")
     output.report(added=[_numbered_run(table, payments, until).rows for until in runs_until])
     return (
         table.read()

@@ -41,6 +41,44 @@ _PERSON_COLUMNS = (
     "zip",
 )
 
+# The column behind each field of the billservice tables.
+_TARIFF_HISTORY_FIELDS = {
+    "1.CREDIT": "credit",
+    "1.DISABLE": "status",
+    "1.GID": "account_group_id",
+    "1.REGISTRATION": "created",
+    "3.ADDRESS_BUILD": "house",
+    "3.ADDRESS_FLAT": "room",
+    "3.ADDRESS_STREET": "street",
+    "3.CITY": "city",
+    "3.COMMENTS": "comment",
+    "3.CONTRACT_ID": "contract",
+    "3.DISTRICT": "region",
+    "3.EMAIL": "email",
+    "3.ENTRANCE": "entrance",
+    "3.FIO": "fullname",
+    "3.FLOOR": "row",
+    "3.PASPORT_DATE": "passport_date",
+    "3.PASPORT_GRANT": "passport_given",
+    "3.PASPORT_NUM": "passport",
+    "3.PHONE": "phone_m",
+    "3.TAX_NUMBER": "private_passport_number",
+    "3.ZIP": "postcode",
+    "3._ADDRESS_HOUSE_BULK": "house_bulk",
+    "3._HARDWARE_COMMENT": "loan_comment",
+    "3._HARDWARE_DATE": "lent_at",
+    "3._HARDWARE_MODEL_ID": "model",
+    "3._HARDWARE_NAME": "device",
+    "3._HARDWARE_RETURNED": "returned",
+    "3._HARDWARE_SN": "sn",
+    "3._PASPORT_REG": "passportdislocate",
+    **TIMELINE_FIELDS,
+    "4.IP": "vpn_ip_address",
+    "4.PASSWORD": "service_password",
+    "4.VLAN": "vlan",
+    "5.SUM": "ballance",
+}
+
 # The table that holds the subscribers of each origin.
 _STATUS_TABLES = {"active": "users", "blocked": "usersblok", "deleted": "usersdel", "frozen": "usersfreeze"}
 
@@ -91,43 +129,7 @@ def tariff_history(source: Source, options: Options) -> Records:
     loan = ("hardware_id", "datetime AS lent_at", "comment AS loan_comment", "returned")
     rows = attach_one(rows, source["billservice_accounthardware"], "uid", "account_id", *loan)
     rows = lookup(rows, source["billservice_hardware"], "hardware_id", "id", model="model_id", device="name", sn="sn")
-    fields = {
-        "1.CREDIT": "credit",
-        "1.DISABLE": "status",
-        "1.GID": "account_group_id",
-        "1.REGISTRATION": "created",
-        "3.ADDRESS_BUILD": "house",
-        "3.ADDRESS_FLAT": "room",
-        "3.ADDRESS_STREET": "street",
-        "3.CITY": "city",
-        "3.COMMENTS": "comment",
-        "3.CONTRACT_ID": "contract",
-        "3.DISTRICT": "region",
-        "3.EMAIL": "email",
-        "3.ENTRANCE": "entrance",
-        "3.FIO": "fullname",
-        "3.FLOOR": "row",
-        "3.PASPORT_DATE": "passport_date",
-        "3.PASPORT_GRANT": "passport_given",
-        "3.PASPORT_NUM": "passport",
-        "3.PHONE": "phone_m",
-        "3.TAX_NUMBER": "private_passport_number",
-        "3.ZIP": "postcode",
-        "3._ADDRESS_HOUSE_BULK": "house_bulk",
-        "3._HARDWARE_COMMENT": "loan_comment",
-        "3._HARDWARE_DATE": "lent_at",
-        "3._HARDWARE_MODEL_ID": "model",
-        "3._HARDWARE_NAME": "device",
-        "3._HARDWARE_RETURNED": "returned",
-        "3._HARDWARE_SN": "sn",
-        "3._PASPORT_REG": "passportdislocate",
-        **TIMELINE_FIELDS,
-        "4.IP": "vpn_ip_address",
-        "4.PASSWORD": "service_password",
-        "4.VLAN": "vlan",
-        "5.SUM": "ballance",
-    }
-    return login_records(standard_names(rows, group_code="account_group_id"), options, fields)
+    return login_records(standard_names(rows, group_code="account_group_id"), options, _TARIFF_HISTORY_FIELDS)
 
 
 def _users_with_accounts(source: Source, accounts: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ Each function takes the source's tables, and the target's where the job needs th
 
 from __future__ import annotations
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.numbers import MONEY
@@ -13,6 +14,23 @@ from billferry.operators.ledger import FEE_TYPES
 from billferry.sources.source import Source
 from billferry.workspace import materialize
 
+# The snapshot's name for each column of the subscriber table abon.
+_ABON_COLUMNS = {
+    "id": "uid",
+    "password": "passwd",
+    "groups": "group_code",
+    "state": "status_code",
+    "depozit": "balance",
+    "tarif": "tariff_code",
+    "second_name": "surname",
+    "comment": "note",
+    "pass": "passport_no",
+    "pass_data": "passport_issuer",
+    "apartment": "flat",
+    "actual": "mobile_confirmed",
+    "category": "connection_type",
+}
+
 
 def payment_history(source: Source, target: Source) -> Source:
     """``bugh_plategi_stat`` with its types and users, for the payment loads."""
@@ -52,59 +70,46 @@ def target_accounts(target: Source) -> Source:
     )
 
 
-def whole_database(source: Source, target: Source) -> Source:
-    """``abon`` with its computers, modems, tariffs and charges, for the remodelling jobs."""
-    # This system has no table of houses, so each subscriber's street and number stand for one.
-    houses = source["abon"].selectExpr("id AS house_id", "street AS street_code", "house AS building")
-    subscribers = source["abon"].withColumnsRenamed(
-        {
-            "id": "uid",
-            "password": "passwd",
-            "groups": "group_code",
-            "state": "status_code",
-            "depozit": "balance",
-            "tarif": "tariff_code",
-            "second_name": "surname",
-            "comment": "note",
-            "pass": "passport_no",
-            "pass_data": "passport_issuer",
-            "apartment": "flat",
-            "actual": "mobile_confirmed",
-            "category": "connection_type",
-        }
-    )
+def _subscribers_of(abon: DataFrame) -> DataFrame:
     derived = {
-        "house_id": F.col("uid"),
+        "house_id": F.col("id"),
         "passport_series": F.lit(None).cast("string"),
         "created": F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', CAST(datetime AS timestamp_ntz))"),
     }
-    dictionaries = [
-        source["groups"].selectExpr("'group' AS kind", "id AS code", "name AS title", "comment AS description"),
-        source["streets"].selectExpr("'street' AS kind", "id AS code", "street AS title"),
-        source["new_tarif"]
-        .selectExpr("'tariff' AS kind", "id AS code", "name AS title", "dayORmonth AS billed_by", "cost_day", "cost")
-        .withColumnRenamed("cost", "cost_month"),
-        target["tarif_plans"].selectExpr("'target_plan' AS kind", "id AS code", "tp_id AS ref_code"),
-    ]
+    return abon.withColumns(derived).withColumnsRenamed(_ABON_COLUMNS)
+
+
+def _dictionaries_of(source: Source, target: Source) -> DataFrame:
+    prices = ("dayORmonth AS billed_by", "cost_day", "cost AS cost_month")
+    return stack(
+        [
+            source["groups"].selectExpr("'group' AS kind", "id AS code", "name AS title", "comment AS description"),
+            source["streets"].selectExpr("'street' AS kind", "id AS code", "street AS title"),
+            source["new_tarif"].selectExpr("'tariff' AS kind", "id AS code", "name AS title", *prices),
+            target["tarif_plans"].selectExpr("'target_plan' AS kind", "id AS code", "tp_id AS ref_code"),
+        ]
+    )
+
+
+def _ledger_of(charges: DataFrame) -> DataFrame:
     # Charges have no id, and equal ones are all real. Numbering them keeps them from being taken for copies.
-    charges = materialize(source["stat_serv_new"].withColumn("pay_id", F.monotonically_increasing_id()))
+    numbered = materialize(charges.withColumn("pay_id", F.monotonically_increasing_id()))
+    fees = numbered.withColumns({"type_code": F.lit(FEE_TYPES[0]), "amount": -F.col("summa")})
+    return fees.withColumnsRenamed({"user": "uid", "date_start": "paid_at", "tarif": "reason"})
+
+
+def whole_database(source: Source, target: Source) -> Source:
+    """``abon`` with its computers, modems, tariffs and charges, for the remodelling jobs."""
+    computers = source["comp"].withColumnsRenamed({"user": "uid", "ip": "ip_text", "port": "port_name"})
+    modems = source["modem"].withColumnsRenamed({"name_m": "device_name", "type": "model"})
+    no_id = F.lit(None).cast("bigint")
     return Source.frames(
         source.spark,
-        subscribers=subscribers.withColumns(derived),
-        houses=houses,
-        dictionaries=stack(dictionaries),
-        service_logins=source["comp"].selectExpr(
-            "bigint(NULL) AS login_id", "`user` AS uid", "ip AS ip_text", "mac", "port AS port_name"
-        ),
-        devices=source["modem"].selectExpr(
-            "bigint(NULL) AS device_id", "ip", "mac", "name_m AS device_name", "type AS model"
-        ),
-        ledger=charges.selectExpr(
-            "pay_id",
-            "`user` AS uid",
-            f"{FEE_TYPES[0]} AS type_code",
-            "-summa AS amount",
-            "date_start AS paid_at",
-            "tarif AS reason",
-        ),
+        subscribers=_subscribers_of(source["abon"]),
+        # This system has no table of houses, so each subscriber's street and number stand for one.
+        houses=source["abon"].selectExpr("id AS house_id", "street AS street_code", "house AS building"),
+        dictionaries=_dictionaries_of(source, target),
+        service_logins=computers.withColumn("login_id", no_id),
+        devices=modems.withColumn("device_id", no_id),
+        ledger=_ledger_of(source["stat_serv_new"]),
     )

@@ -37,8 +37,11 @@ def arriving_text(spark: SparkSession, folder: str, files_per_batch: int = _FILE
 
 @contextmanager
 def _streaming_defaults(spark: SparkSession) -> Iterator[None]:
-    """Give a query that starts meanwhile state on disk and one task per core, unless the session has chosen."""
-    defaults = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    """Apply :data:`_STATE_SETTINGS` to a query that starts meanwhile, unless the session has chosen otherwise."""
+    defaults = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Each partition has a state store of its own, and Spark's default of 200 overwhelms one machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)

@@ -50,11 +50,10 @@ def test_payments_are_loaded_once(spark, small_data, tmp_path):
 
 def test_files_of_an_unfinished_write_never_count_as_loaded(spark, small_data, tmp_path):
     payments.resume_payment_load(spark, small_data, tmp_path / "complete")
-    unfinished = tmp_path / "crashed" / "payments" / "000001-more"
+    unfinished = tmp_path / "crashed" / "payment_runs" / "000001-more"
     unfinished.mkdir(parents=True)
-    pq.write_table(
-        Output(spark, tmp_path / "complete").table("payments").read().toArrow(), unfinished / "part-0.parquet"
-    )
+    every_payment = Output(spark, tmp_path / "complete").table("payment_runs").read()
+    pq.write_table(every_payment.toArrow(), unfinished / "part-0.parquet")
     resumed = payments.resume_payment_load(spark, small_data, tmp_path / "crashed")
     assert_matches_sql(resumed, small_data, "billferry.plans", "resume_payment_load")
     assert last_report(tmp_path / "crashed") == last_report(tmp_path / "complete")
