@@ -135,7 +135,7 @@ def tariff_history(source: Source, options: Options) -> Records:
 def _users_with_accounts(source: Source, accounts: DataFrame) -> DataFrame:
     """Each user with the first of its money accounts, that account's tariff and period, and a group."""
     owned = source["users_accounts"].select("uid", "account_id", "comments").join(accounts, "account_id")
-    users = standard_names(source["users"], uid="id").drop("comments")
+    users = standard_names(source["users"].drop(*owned.columns), uid="id")
     rows = users.join(first_per_key(owned, "uid", "account_id", "comments"), "uid")
     rows = attach_one(rows, source["users_groups_link"], "uid", "user_id", "group_id AS group_code")
     links = source["account_tariff_link"].where("is_deleted = 0")
@@ -166,7 +166,7 @@ def _account_fields(options: Options, *, keep_zero: bool) -> dict[str, Column |
 def _traffic_addresses(source: Source) -> DataFrame:
     """(user_id, ip, mac) through the undeleted rows of the three tables that lie between them."""
     services, traffic, addresses = (
-        source[name].where("is_deleted = 0") for name in ("service_links", "iptraffic_service_links", "ip_groups")
+        source[name].where("is_deleted != 1") for name in ("service_links", "iptraffic_service_links", "ip_groups")
     )
     linked = services.select("id", "user_id").join(traffic.select("id", "ip_group_id"), "id")
     address = first_per_key(addresses.select("ip_group_id", "ip", "mac"), "ip_group_id")

@@ -87,8 +87,8 @@ def child_logins(source: Source, options: Options) -> Records:
         "3._COUNTRY": "COUNTRY",
         "3._REGION": "REGION",
     }
-    children = standard_names(source["USERS"], login_id="ID", uid="ABONENT_ID", passwd="GEN_PWD")
-    contracts = standard_names(source["ABONENTS"], uid="ID").join(first_children(children), "uid", "left")
+    children = first_children(standard_names(source["USERS"], login_id="ID", uid="ABONENT_ID", passwd="GEN_PWD"))
+    contracts = standard_names(source["ABONENTS"].drop(*children.columns), uid="ID").join(children, "uid", "left")
     rows, dropped = screen_logins(select_wave(contracts, options.wave), STRICT)
 
     codes = identity_attributes("passport_series", "passport_no", "passport_issuer", "passport_date")
