@@ -121,7 +121,9 @@ def status_tables(source: Source, options: Options) -> Records:
         "4.MONTH_FEE": "month_fee",
         "4.SPEED": "speed",
     }
-    return Records(rows.select("origin", "login", "uid", "password", *fields.values()), fields, split_by="origin")
+    records = Records(rows.select("origin", "login", "uid", "password", *fields.values()), fields, split_by="origin")
+    # A speed isn't money, so it keeps all its decimals.
+    return records.with_fields({"4.SPEED": F.col("speed").cast("string")})
 
 
 def address_chain(source: Source, options: Options) -> Records:
