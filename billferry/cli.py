@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from billferry.migration import migrate
 from billferry.options import Options, Wave
+from billferry.plans import all_jobs
+from billferry.profiles import PROFILES
 from billferry.session import build_session
 from billferry.sinks import Output
 from billferry.sinks.target import JOB_TABLES, publish
@@ -76,16 +78,28 @@ def run(spark: SparkSession, command: str, name: str, settings: Settings) -> Non
         profile = resolve_name(name) if ":" in name else name
         migrate(profile, source, output.path, _options(settings.get("options", {})))
     else:
-        _run_job(resolve_name(f"billferry.plans.{name}"), source, output, settings)
+        _run_job(all_jobs()[name], source, output, settings)
+
+
+def _catalogue() -> str:
+    sections = {"profiles": PROFILES, "jobs": all_jobs()}
+    return "\n\n".join(
+        "\n".join([f"{title}:", *(f"  {name}: {inspect.getdoc(item).splitlines()[0]}" for name, item in items.items())])
+        for title, items in sections.items()
+    )
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """The command line."""
-    parser = argparse.ArgumentParser(prog="billferry", description=__doc__)
+    parser = argparse.ArgumentParser(
+        prog="billferry", description=__doc__, epilog=_catalogue(), formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     parser.add_argument("command", choices=["export", "job"])
-    parser.add_argument("name", help="a profile, your own as module:function, or a job such as loads.sync_balances")
+    parser.add_argument("name", help="a job or profile listed below, or your own profile as module:function")
     parser.add_argument("settings", type=Path, help="the TOML file")
     arguments = parser.parse_args(argv)
+    if arguments.command == "job" and arguments.name not in all_jobs():
+        parser.error(f"unknown job {arguments.name!r}; --help lists them")
     settings = tomllib.loads(arguments.settings.read_text(encoding="utf-8"), parse_float=Decimal)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("billferry").setLevel(logging.INFO)

@@ -4,3 +4,23 @@ Each takes a session and ``data``, a snapshot folder or a :class:`~billferry.sou
 its result as a DataFrame. A job that writes takes ``out_dir`` too; without it, it uses a new folder
 under ``spark.checkpoint.dir``. The ``sql`` folder states what each job computes in DuckDB's SQL.
 """
+
+from __future__ import annotations
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame
+
+
+def all_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job of this package by name, module by module."""
+    modules = [import_module(f"{__name__}.{module.name}") for module in iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if list(inspect.signature(function).parameters)[:2] == ["spark", "data"]
+    }

@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
-from importlib import import_module
 from importlib.resources import files
-from pkgutil import iter_modules
 
 import pytest
 
@@ -14,9 +12,8 @@ from billferry.operators.skew import HEAVY_ROWS_SETTING
 from billferry.workspace import run_together
 from tests.support import assert_matches_sql
 
-STATED = {entry.name.removesuffix(".sql") for entry in files(plans).joinpath("sql").iterdir()}
-MODULES = [import_module(f"{plans.__name__}.{module.name}") for module in iter_modules(plans.__path__)]
-JOBS = {name: getattr(module, name) for module in MODULES for name in sorted(STATED) if hasattr(module, name)}
+JOBS = plans.all_jobs()
+STATED = sorted(entry.name.removesuffix(".sql") for entry in files(plans).joinpath("sql").iterdir())
 
 # The jobs that treat a key differently once it is heavy.
 SKEW_AWARE = (
@@ -52,11 +49,7 @@ def check(spark, name, data):
     return result
 
 
-def test_every_statement_has_a_job():
-    assert set(JOBS) == STATED
-
-
-@pytest.mark.parametrize("name", JOBS)
+@pytest.mark.parametrize("name", STATED)
 def test_ordinary_and_awkward_data(spark, small_data, odd_data, name):
     results = run_together(spark, {data: partial(check, spark, name, data) for data in (small_data, odd_data)})
     assert not results[odd_data].isEmpty()

@@ -25,6 +25,14 @@ def command(spark, tmp_path, monkeypatch):
     return run
 
 
+def test_help_describes_profiles_and_jobs(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["--help"])
+    shown = capsys.readouterr().out
+    assert "  native.vouchers: Hotspot vouchers" in shown
+    assert "  sync_balances: Overwrite the deposit" in shown
+
+
 def test_export_command(command, tmp_path):
     folder = write_files(tmp_path / "in", {"branch.txt": "ann;Іва;2,5\n".encode("cp1251")})
     settings = f"""
@@ -50,7 +58,7 @@ def test_a_job_publishes_only_what_the_target_lacks(spark, frame, command, small
     monkeypatch.setattr(Database, "write", write)
     settings = f'source.folder = "{small_data}"\narguments.passes = 1\npublish.url = "{DATABASE.url}"'
     for _ in range(2):
-        report = command("job", "payments.load_payments", settings)
+        report = command("job", "load_payments", settings)
         assert target["payments"].count() == report["result"] > 0
     assert Output(spark, tmp_path / "out").table("result").read().count() == report["result"]
 
