@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from billferry.functions.text import or_default
 from billferry.migration import TARIFF_FIELD, build_records, export, migrate
+from billferry.operators.accounts import select_wave
 from billferry.operators.joins import stack
 from billferry.operators.logins import one_per_login
 from billferry.operators.ordered import number_rows
@@ -251,7 +252,8 @@ def migrate_with_overrides(
 
 def phone_book(source: Source, options: Options) -> Records:
     """A site's own profile, as a model for others: two phone fields whose keys differ only in case."""
-    rows = source["subscribers"].selectExpr("uid", "login", "passwd AS password", "mobile", "phone")
+    subscribers = select_wave(source["subscribers"], options.wave)
+    rows = subscribers.selectExpr("uid", "login", "passwd AS password", "mobile", "phone")
     return Records(one_per_login(rows), {"3._cel_phone": "mobile", "3._CEL_PHONE": "phone"})
 
 

@@ -11,6 +11,7 @@ from pyspark.errors import AnalysisException
 from billferry import Options, Output, Records, Source, Wave, migrate
 from billferry.migration import EmptyExportError
 from billferry.plans import migrations
+from tests.odd_snapshot import LOGINS
 from tests.support import last_report, query, rows_of, text_of, write_files
 
 
@@ -139,6 +140,13 @@ def test_wave_and_limit_choose_the_accounts(spark, small_data):
     assert migrations.migrate_vouchers(spark, small_data, options=Options(limit=3)).count() == 3
 
 
+def test_a_wave_holds_for_every_profile_of_a_run(spark, odd_data):
+    cells = migrations.migrate_by_profile(spark, odd_data, options=Options(wave=Wave(logins=LOGINS[-20:])))
+    logins = rows_of(cells.where("field = 'LOGIN'").select("profile", "field_value"))
+    assert {profile for profile, _ in logins} == set(migrations.SITE_PROFILES)
+    assert {login for _, login in logins} <= set(LOGINS[-20:])
+
+
 def test_each_origin_gets_a_sorted_file_and_a_count(spark, odd_data, tmp_path):
     migrations.migrate_status_tables(spark, odd_data, tmp_path)
     report = last_report(tmp_path)
