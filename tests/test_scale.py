@@ -74,6 +74,15 @@ def test_rows_are_numbered_across_partitions(spark, like_a_cluster):
     assert sorted(rows_of(numbered.select("position", "text"))) == list(enumerate(sorted(map(str, range(1000))), 1))
 
 
+def test_ordered_results_are_the_same_after_losing_all_shuffle_output(spark, skewed, like_a_cluster):
+    numbered = number_rows(skewed, ["key", "id"], "position")
+    summed = look_back(numbered, ["key"], ["id"], "before", Sum("position"))
+    first = summed.collect()
+    shuffles = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    shuffles.removeOutputsOnExecutor(spark.conf.get("spark.executor.id"))
+    assert set(summed.collect()) == set(first)
+
+
 def test_one_row_per_key_is_chosen_before_the_shuffle(skewed):
     plan = final_plan(last_per_key(skewed, "key", "id"))
     assert "row_number(), 1, Partial" in plan.split("Exchange hashpartitioning")[1]
