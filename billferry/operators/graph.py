@@ -5,18 +5,12 @@ Each pass is stored in the shared folder, so plans stay short and a lost executo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billferry.operators.joins import lookup
 from billferry.operators.skew import salted_join
-from billferry.workspace import materialize
-
-
-def _store_pass(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in figures.items())))
-    return stored, observation.get
+from billferry.workspace import materialize, materialize_observing
 
 
 def _own_stretches(nodes: DataFrame) -> DataFrame:
@@ -54,7 +48,7 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     parent_ids = nodes.selectExpr("parent_id AS uid").distinct()
     folders, were_open = _own_stretches(nodes.join(parent_ids, "uid", "left_semi")), None
     while True:
-        folders, seen = _store_pass(_extend(folders, folders), open=F.count("above"))
+        folders, seen = materialize_observing(_extend(folders, folders), open=F.count("above"))
         if seen["open"] in (0, were_open):
             break
         were_open = seen["open"]
@@ -74,10 +68,10 @@ def _link_to_lowest(links: DataFrame) -> DataFrame:
     )
 
 
-def _merge_lower_ends(links: DataFrame) -> DataFrame:
+def _merge_lower_ends(links: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Keep a node's lowest link and tie its other lower ends to that one (the "small star" step)."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    return salted_join(links, lowest, "high", spread_by="low").selectExpr(
+    return salted_join(links, lowest, "high", spread_by="low", sized_by=sized_by).selectExpr(
         "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
     )
 
@@ -90,9 +84,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = materialize(links.distinct())
     while True:
-        merged = _merge_lower_ends(_link_to_lowest(links))
+        merged = _merge_lower_ends(_link_to_lowest(links), sized_by=links)
         distinct = merged.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, seen = _store_pass(distinct, moved=F.count_if("moved"))
+        links, seen = materialize_observing(distinct, moved=F.count_if("moved"))
         links = links.drop("moved")
         if not seen["moved"]:
             return links

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billferry.operators.joins import stack
-from billferry.operators.skew import heavy_keys
+from billferry.operators.skew import heavy_keys, mark_heavy
 from billferry.workspace import materialize
 
 # An increasing id is the partition number in its upper bits and the row number in its lower 33.
@@ -116,11 +116,13 @@ def look_back(
     cut into slices. ``sized_by`` is a frame with about the same key sizes that is cheaper to scan.
     """
     in_one_task = measure.over(_earlier(keys, order))
-    is_heavy = heavy_keys(df if sized_by is None else sized_by, keys)
-    if is_heavy is None:
+    heavy = heavy_keys(df if sized_by is None else sized_by, keys)
+    if heavy is None:
         return df.withColumn(name, in_one_task)
-    light = df.where(~is_heavy).withColumn(name, in_one_task)
-    return light.unionByName(_look_back_in_slices(df.where(is_heavy), keys, order, name, measure))
+    marked = mark_heavy(df, keys, heavy)
+    light = marked.where("NOT _is_heavy").withColumn(name, in_one_task)
+    sliced = _look_back_in_slices(marked.where("_is_heavy"), keys, order, name, measure)
+    return light.unionByName(sliced).drop("_is_heavy")
 
 
 def number_duplicates(df: DataFrame, order: Sequence[str]) -> DataFrame:

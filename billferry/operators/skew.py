@@ -3,24 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billferry.workspace import Folder
+from billferry.workspace import materialize_observing
 
 HEAVY_ROWS_SETTING = "spark.billferry.heavyKeyRows"
 _DEFAULT_HEAVY_ROWS = 500_000
 
-# A few files that together are no bigger than a heavy key of rows this size aren't worth measuring.
-_FEW_FILES, _STORED_ROW_BYTES = 16, 32
-
 # A key at the threshold is seen about this often while keys are measured.
 _SIGHTINGS_AT_THRESHOLD = 200
 
-# Any key beyond the biggest thousand holds under 0.1% of the rows and takes the ordinary path.
-_MOST_HEAVY_KEYS = 1_000
+# So many key hashes take 8 MB. More of them are joined by a shuffle, which adaptive execution splits.
+_BROADCAST_KEYS = 1_000_000
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -28,32 +24,26 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _is_read_from_under(df: DataFrame, size: int) -> bool:
-    files = df.inputFiles()
-    return 0 < len(files) <= _FEW_FILES and sum(Folder(df.sparkSession, unquote(name)).size() for name in files) < size
-
-
-def heavy_keys(df: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the rows whose key is too big for one task, or None if there is no such key.
+def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hashes of all keys that are too big for one task, for :func:`mark_heavy`; None if there is no such key.
 
     Key sizes are estimated, by one scan of the key columns. The estimate only chooses between two
     exact ways of computing, so it never affects a result.
     """
     threshold = int(df.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
-    if _is_read_from_under(df, threshold * _STORED_ROW_BYTES):
-        return None
     share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
-    fingerprint = F.xxhash64(*keys)
-    biggest = (
-        df.select(fingerprint.alias("fingerprint"))
-        .sample(fraction=share, seed=0)
-        .groupBy("fingerprint")
-        .count()
-        .where(F.col("count") > threshold * share)
-        .orderBy(F.desc("count"))
-        .take(_MOST_HEAVY_KEYS)
-    )
-    return fingerprint.isin([row.fingerprint for row in biggest]) if biggest else None
+    sightings = df.select(F.xxhash64(*keys).alias("_heavy_hash")).sample(fraction=share, seed=0)
+    frequent = sightings.groupBy("_heavy_hash").count().where(F.col("count") > threshold * share)
+    heavy, seen = materialize_observing(frequent.drop("count"), keys=F.count("*"))
+    if not seen["keys"]:
+        return None
+    return F.broadcast(heavy) if seen["keys"] <= _BROADCAST_KEYS else heavy
+
+
+def mark_heavy(df: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    """Add ``_is_heavy``: whether a row's key is among those that :func:`heavy_keys` found."""
+    marked = df.join(heavy, F.xxhash64(*keys) == F.col("_heavy_hash"), "left")
+    return marked.withColumn("_is_heavy", F.col("_heavy_hash").isNotNull()).drop("_heavy_hash")
 
 
 def salted_join(
@@ -67,15 +57,13 @@ def salted_join(
     rows of ``one`` for heavy keys are repeated. ``sized_by`` is a frame with about the same key
     sizes as ``many`` that is cheaper to scan.
     """
-    is_heavy = heavy_keys(many if sized_by is None else sized_by, [key])
-    if is_heavy is None:
+    heavy = heavy_keys(many if sized_by is None else sized_by, [key])
+    if heavy is None:
         return many.join(one, key, how)
     salts = shuffle_partitions(many)
-    salt = F.when(is_heavy, F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0))
+    salt = F.when(F.col("_is_heavy"), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(F.col("_is_heavy"), salts - 1).otherwise(0))
     one = one.withColumn(key, F.col(key).cast(many.schema[key].dataType))
-    return (
-        many.withColumn("_salt", salt)
-        .join(one.withColumn("_salt", F.explode(every_salt)), [key, "_salt"], how)
-        .drop("_salt")
-    )
+    spread = mark_heavy(many, [key], heavy).withColumn("_salt", salt).drop("_is_heavy")
+    repeated = mark_heavy(one, [key], heavy).withColumn("_salt", F.explode(every_salt)).drop("_is_heavy")
+    return spread.join(repeated, [key, "_salt"], how).drop("_salt")

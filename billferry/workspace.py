@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 T = TypeVar("T")
 
@@ -49,6 +50,11 @@ class Folder:
         """Have it removed when the Spark application ends."""
         self._files.deleteOnExit(self._root)
 
+    def delete(self) -> None:
+        """Remove it now. Only for a scratch folder that this run has made."""
+        self._files.delete(self._root, True)
+        self._files.cancelDeleteOnExit(self._root)
+
     def write_note(self, name: str, text: str) -> None:
         """Create a small text file. Fails if it exists."""
         stream = self._files.create(self._hadoop_path(self._root, name), False)
@@ -74,17 +80,38 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/billferry-{purpose}-{uuid.uuid4().hex}"
 
 
+def _store(df: DataFrame) -> tuple[DataFrame, Folder]:
+    folder = Folder(df.sparkSession, new_work_path(df.sparkSession, "scratch"))
+    df.write.parquet(folder.path)
+    # The write above fails if the path exists, so this can only be the folder that it has just made.
+    folder.delete_on_exit()
+    return df.sparkSession.read.schema(df.schema).parquet(folder.path), folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once into the shared folder and read it back.
 
     This cuts its lineage, fixes anything non-deterministic in it, survives the loss of executors
     and tells the optimizer its true size. The copy lasts until the application ends.
     """
-    path = new_work_path(df.sparkSession, "scratch")
-    df.write.parquet(path)
-    # The write above fails if the path exists, so this can only be the folder that it has just made.
-    Folder(df.sparkSession, path).delete_on_exit()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return _store(df)[0]
+
+
+def materialize_observing(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+    """Like :func:`materialize`, also returning aggregates of the rows, computed while they are written."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in figures.items())))
+    return stored, observation.get
+
+
+@contextmanager
+def materialized(df: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a copy that is needed only inside a ``with`` block and is removed after it."""
+    stored, folder = _store(df)
+    try:
+        yield stored
+    finally:
+        folder.delete()
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:

@@ -14,7 +14,7 @@ from billferry.operators.ledger import payment_rows, resolve_target_keys
 from billferry.operators.matching import near_logins
 from billferry.operators.ordered import Latest, Sum, look_back, number_rows
 from billferry.operators.picking import last_per_key
-from billferry.operators.skew import HEAVY_ROWS_SETTING, heavy_keys, salted_join
+from billferry.operators.skew import HEAVY_ROWS_SETTING, heavy_keys, mark_heavy, salted_join
 from billferry.plans import lookups
 from tests.support import final_plan, rows_of
 
@@ -46,10 +46,16 @@ def largest_share(df):
 
 
 def test_heavy_keys_are_found(skewed, like_a_cluster):
-    assert rows_of(skewed.where(heavy_keys(skewed, ["key"])).select("key").distinct()) == [(0,)]
+    marked = mark_heavy(skewed, ["key"], heavy_keys(skewed, ["key"]))
+    assert rows_of(marked.where("_is_heavy").select("key").distinct()) == [(0,)]
     assert heavy_keys(skewed, ["id"]) is None
 
 
+def test_any_number_of_keys_may_be_heavy(spark, configure):
+    configure({HEAVY_ROWS_SETTING: "2"})
+    assert heavy_keys(spark.range(4_500).selectExpr("id % 1500 AS key"), ["key"]).count() == 1_500
+
+
 def test_salted_join_spreads_the_heavy_key(skewed, like_a_cluster):
     sizes = skewed.groupBy(F.col("key").cast("int").alias("key")).count()
     joined = salted_join(skewed, sizes, "key", spread_by="id")
