@@ -31,23 +31,34 @@ def _mix(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> 29)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchors(text: np.ndarray, length: int, width: int) -> np.ndarray:
-    """The anchor of each window of ``length`` bytes. Both hashes and minima double their reach in each step."""
-    hashes, reach = np.ndarray(len(text) - WORD_BYTES + 1, "<u8", text, strides=1).copy(), WORD_BYTES
-    hashes = _mix(hashes)
+def _hashes(text: np.ndarray, width: int) -> np.ndarray:
+    """The hash of each substring of that width, doubling the reach in each step."""
+    hashes, reach = _mix(np.ndarray(len(text) - WORD_BYTES + 1, "<u8", text, strides=1)), WORD_BYTES
     while step := min(reach, width - reach):
         hashes, reach = _mix(hashes[:-step]) + hashes[step:], reach + step
+    return hashes.view(np.int64)
+
+
+def anchors(text: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window of ``length`` bytes, and the windows at which a segment must begin.
+
+    In periodic text a run can hold two equal windows, which takes a second occurrence of its anchor. Such a
+    run is cut where the first one drops out, so a segment that is alone with its anchor has no repeat.
+    """
+    least = hashes = _hashes(text, width)
     reach = 1
     while step := min(reach, length - width + 1 - reach):
-        hashes, reach = np.minimum(hashes[:-step], hashes[step:]), reach + step
-    return hashes
+        least, reach = np.minimum(least[:-step], least[step:]), reach + step
+    changes = run_starts(least)
+    dropped = np.flatnonzero(hashes[: len(least) - 1] == least[:-1]) + 1
+    first_dropped = np.searchsorted(dropped, changes, "right")
+    return least, np.union1d(changes, dropped[first_dropped[first_dropped < len(dropped)]])
 
 
 def _segments_of(text: np.ndarray, length: int, width: int) -> Iterator[tuple[int, int, int, bytes]]:
     view = memoryview(text)
     for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        found = anchors(text[base : base + _WINDOWS_AT_ONCE + length - 1], length, width).view(np.int64)
-        changes = run_starts(found)
+        found, changes = anchors(text[base : base + _WINDOWS_AT_ONCE + length - 1], length, width)
         starts = (base + changes).tolist()
         for first, stop, anchor in zip(starts, [*starts[1:], base + len(found)], found[changes].tolist(), strict=True):
             for start in range(first, stop, _MOST_WINDOWS):
