@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from billferry.operators.joins import lookup
 from billferry.operators.skew import salted_join
-from billferry.workspace import materialize, materialize_observing
+from billferry.workspace import Passes
 
 
 def _own_stretches(nodes: DataFrame) -> DataFrame:
@@ -47,8 +47,9 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     """
     parent_ids = nodes.selectExpr("parent_id AS uid").distinct()
     folders, were_open = _own_stretches(nodes.join(parent_ids, "uid", "left_semi")), None
+    passes = Passes()
     while True:
-        folders, seen = materialize_observing(_extend(folders, folders), open=F.count("above"))
+        folders, seen = passes.store(_extend(folders, folders), open=F.count("above"))
         if seen["open"] in (0, were_open):
             break
         were_open = seen["open"]
@@ -82,14 +83,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest node itself gets no row. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014); the number of links never grows.
     """
-    links = materialize(links.distinct())
-    while True:
+    passes = Passes()
+    links, seen = passes.store(links.distinct(), moved=F.count("*"))
+    while seen["moved"]:
         merged = _merge_lower_ends(_link_to_lowest(links), sized_by=links)
         distinct = merged.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, seen = materialize_observing(distinct, moved=F.count_if("moved"))
+        links, seen = passes.store(distinct, moved=F.count_if("moved"))
         links = links.drop("moved")
-        if not seen["moved"]:
-            return links
+    return links
 
 
 def with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:

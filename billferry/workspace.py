@@ -9,6 +9,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
+from py4j.java_collections import JavaArray
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -40,7 +41,27 @@ class Folder:
         """The sorted names of the entries."""
         if not self._files.exists(self._root):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._root))
+        return sorted(self._relative(self._files.listStatus(self._root)))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The relative paths that a glob pattern matches."""
+        return self._relative(self._files.globStatus(self._hadoop_path(self._root, pattern)))
+
+    def has_match(self, pattern: str) -> bool:
+        """Whether a glob pattern matches anything. The matches stay in the JVM."""
+        return bool(self._files.globStatus(self._hadoop_path(self._root, pattern)))
+
+    def _relative(self, entries: JavaArray | None) -> list[str]:
+        # The paths come over in one text, because each call into the JVM costs a round trip.
+        if not entries:
+            return []
+        paths = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self.spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self._files.makeQualified(self._root).toString()}/")[1:]
+
+    def is_file(self) -> bool:
+        """Whether the path names a single file after all."""
+        return self._files.isFile(self._root)
 
     def size(self) -> int:
         """The bytes in all files under it."""
@@ -97,11 +118,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return _store(df)[0]
 
 
+class Passes:
+    """The stored results of a loop. Each is removed as soon as the next one is complete."""
+
+    def __init__(self) -> None:
+        self._folder: Folder | None = None
+
+    def store(self, df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
+        """Like :func:`materialize`, also returning aggregates of the rows, computed while they are written."""
+        observation, earlier = Observation(), self._folder
+        stored, self._folder = _store(df.observe(observation, *(value.alias(name) for name, value in figures.items())))
+        if earlier:
+            earlier.delete()
+        return stored, observation.get
+
+
 def materialize_observing(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
-    """Like :func:`materialize`, also returning aggregates of the rows, computed while they are written."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in figures.items())))
-    return stored, observation.get
+    """:meth:`Passes.store` for a single result."""
+    return Passes().store(df, **figures)
 
 
 @contextmanager
