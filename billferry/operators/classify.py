@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.text import ColumnOrName, or_empty
-from billferry.workspace import materialize
 
-# The model is a table of codes by token buckets; these two bound its size.
+# The model is a table of codes by token buckets, so it doesn't grow with the rows.
 _TOKEN_BUCKETS = 1 << 13
-_MOST_CODES = 2_000
 
 # Most buckets are empty, so the usual count of 1 for each would drown out the rarer codes.
 _SMOOTHING = 0.05
@@ -27,42 +25,25 @@ def text_shape(text: ColumnOrName) -> Column:
 
 
 def look(words: Column, **traits: Column) -> Column:
-    """All that the model gets to see of a row: some coarse traits, and a text of which the words count."""
-    return F.struct(words.alias("words"), *(value.alias(name) for name, value in traits.items()))
+    """The tokens that the model gets to see of a row: some coarse traits, and the words of a text."""
+    named = [F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in traits.items()]
+    return F.concat(F.array(*named), F.regexp_extract_all(F.lower(or_empty(words)), F.lit(r"\p{L}+"), 0))
 
 
-def _with_tokens(looks: DataFrame) -> DataFrame:
-    names = [name for name in looks.schema["look"].dataType.names if name != "words"]
-    traits = [F.concat_ws("=", F.lit(name), F.col("look")[name].cast("string")) for name in names]
-    words = F.regexp_extract_all(F.lower(or_empty("look.words")), F.lit(r"\p{L}+"), 0)
-    return looks.withColumn("tokens", F.concat(F.array(*traits), words))
+def predict_codes(examples: DataFrame, rows: DataFrame, label: str) -> DataFrame:
+    """Learn column ``label`` from the ``look`` of the examples; add ``predicted_code`` and ``confidence`` to the rows.
 
-
-def _fit(examples: DataFrame, codes: Column, hashing: HashingTF) -> NaiveBayesModel:
-    labelled = examples.withColumn("label", F.array_position(codes, F.col("code")) - 1)
-    return NaiveBayes(smoothing=_SMOOTHING, weightCol="count").fit(hashing.transform(labelled))
-
-
-def learn_codes(rows: DataFrame) -> DataFrame:
-    """Learn from (look, code) rows; gives (look, predicted_code, confidence) for every look among them.
-
-    Rows whose ``code`` is null teach nothing. Rows are counted per look first, so the model is fitted
-    and applied once per distinct look. Without any code to learn from, the predictions are null.
+    Training shuffles one sum per task and code, and predicting shuffles nothing. Without any example
+    the predictions are null.
     """
-    counted = materialize(rows.groupBy("look", "code").count())
-    looks = counted.select("look").distinct()
-    known = sorted(row.code for row in counted.select("code").dropna().distinct().take(_MOST_CODES + 1))
-    if len(known) > _MOST_CODES:
-        raise ValueError(f"A column with more than {_MOST_CODES} values isn't a code that can be learned.")
-    if not known:
-        return looks.selectExpr("look", "bigint(NULL) AS predicted_code", "double(NULL) AS confidence")
-
-    codes = F.lit(known).cast("array<bigint>")
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_TOKEN_BUCKETS, binary=True)
-    model = _fit(_with_tokens(counted.where("code IS NOT NULL")), codes, hashing)
-    predictions = model.transform(hashing.transform(_with_tokens(looks))).select(
-        "look",
-        F.get(codes, F.col("prediction").cast("int")).alias("predicted_code"),
+    indexer = StringIndexer(inputCol=label, outputCol="label", stringOrderType="alphabetAsc").fit(examples)
+    if not indexer.labels:
+        return rows.selectExpr("*", "bigint(NULL) AS predicted_code", "double(NULL) AS confidence")
+    hashing = HashingTF(inputCol="look", outputCol="features", numFeatures=_TOKEN_BUCKETS, binary=True)
+    model = NaiveBayes(smoothing=_SMOOTHING).fit(hashing.transform(indexer.transform(examples)))
+    naming = IndexToString(inputCol="prediction", outputCol="predicted_code", labels=indexer.labels)
+    return naming.transform(model.transform(hashing.transform(rows))).select(
+        *rows.columns,
+        F.col("predicted_code").cast("bigint"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
-    return materialize(predictions)

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.dates import moment
-from billferry.operators.classify import learn_codes, look, text_shape
+from billferry.operators.classify import look, predict_codes, text_shape
 from billferry.operators.ledger import distinct_entries
 from billferry.options import TRIAL
 from billferry.sinks import Output
 from billferry.sources import Data, Source
+from billferry.workspace import materialize
 
 # One in this many labelled attribute rows is held out of training, by a hash of its id.
 _HOLD_OUT_ONE_IN = 5
@@ -29,8 +30,8 @@ def _magnitude(number: Column) -> Column:
 
 def _learn(output: Output, rows: DataFrame, label: str, roles: Sequence[str]) -> DataFrame:
     """Train on the rows whose ``role`` is 'train', and store the predictions for those of ``roles``."""
-    learned = learn_codes(rows.selectExpr("look", f"IF(role = 'train', {label}, NULL) AS code"))
-    predictions = rows.where(F.col("role").isin(*roles)).join(learned, "look", "left").drop("look")
+    examples, asked = rows.where("role = 'train'"), rows.where(F.col("role").isin(*roles))
+    predictions = predict_codes(examples, asked, label).drop("look")
     is_test = F.col("role") == "test"
     is_right = (F.col("predicted_code") == F.col(label)).cast("int")
     table = output.table("predictions")
@@ -50,7 +51,7 @@ def learn_attribute_fields(spark: SparkSession, data: Data, out_dir: str | None
 
     value = F.col("field_value")
     seen = look(
-        words=F.regexp_replace(value, r"\P{L}+", " "),
+        words=value,
         shape=text_shape(value),
         value=F.when(F.length(value) <= _MEMORABLE_LENGTH, value),
         size=_magnitude(F.when(value.rlike(r"\A\d{1,18}\z"), value).cast("bigint")),
@@ -77,6 +78,6 @@ def learn_payment_types(
     is_history = F.col("paid_at") < moment(train_before)
     role = F.when(F.isnull("type_code"), "unlabelled").when(is_history, "train").otherwise("test")
     columns = ("type_code", "amount", "category", "paid_at", "reason")
-    entries = distinct_entries(Source.of(spark, data)["ledger"], *columns, filtered_later=True)
+    entries = materialize(distinct_entries(Source.of(spark, data)["ledger"], *columns, filtered_later=True))
     rows = entries.select("pay_id", "type_code", role.alias("role"), seen.alias("look"))
     return _learn(Output(spark, out_dir), rows, "type_code", ["test", "unlabelled"])

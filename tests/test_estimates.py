@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from billferry import Source
+from billferry.operators import classify
 from billferry.plans import audits, learning, ledger, linkage
 from billferry.profiles.snapshot.common import gazetteer
-from tests.support import last_report, query, rows_of
+from tests.support import final_plan, last_report, query, rows_of
 
 
 @pytest.fixture(params=["medium_data", "odd_data"])
@@ -79,6 +80,15 @@ def test_learning_copes_with_awkward_and_missing_rows(spark, odd_data, empty_dat
     assert job(spark, empty_data).isEmpty()
 
 
+def test_any_number_of_codes_is_learned_and_predicted_without_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(classify, "_TOKEN_BUCKETS", 512)
+    digits = {f"digit_{place}": F.expr(f"id DIV {10**place} % 10") for place in range(4)}
+    rows = spark.range(2_001).withColumn("look", classify.look(F.lit(""), whole=F.col("id"), **digits))
+    predicted = classify.predict_codes(rows, rows, "id")
+    assert predicted.where("predicted_code = id").count() > 1_990
+    assert "Exchange" not in final_plan(predicted)
+
+
 def test_typed_addresses_are_linked(spark, frame):
     dictionaries = frame(
         "kind string, code bigint, title string, ref_code bigint",
