@@ -10,8 +10,10 @@ ColumnOrName = Column | str
 # What old billing systems store for "no value", besides null.
 BLANK_TEXTS = ("", "0")
 
-_WORD_CHARACTER = r"[\p{L}0-9_]"
-_LINE_SEPARATOR = r"[\t\r\n]"
+# What ends a cell or a line of a tab-separated file.
+LINE_BREAKERS = "\t\r\n"
+
+_WORD_CHARACTERS = r"\p{L}0-9_"
 
 
 def as_column(value: ColumnOrName) -> Column:
@@ -80,14 +82,14 @@ def strip_quotes(value: ColumnOrName) -> Column:
     return F.regexp_replace(value, r"""\A['"]|['"]\z""", "")
 
 
-def breaks_line(value: ColumnOrName) -> Column:
+def breaks_line(value: ColumnOrName, breakers: str = LINE_BREAKERS) -> Column:
     """True if the text holds a tab, CR or LF and so can't stand in a tab-separated line."""
-    return or_empty(value).rlike(_LINE_SEPARATOR)
+    return or_empty(value).rlike(f"[{breakers}]")
 
 
-def single_line(value: ColumnOrName) -> Column:
+def single_line(value: ColumnOrName, breakers: str = LINE_BREAKERS) -> Column:
     """Turn each tab, CR and LF into a space."""
-    return F.regexp_replace(value, _LINE_SEPARATOR, " ")
+    return F.regexp_replace(value, f"[{breakers}]", " ")
 
 
 def single_line_comment(value: ColumnOrName) -> Column:
@@ -97,8 +99,10 @@ def single_line_comment(value: ColumnOrName) -> Column:
 
 def drop_null_word(value: ColumnOrName) -> Column:
     """Delete the word NULL that earlier dumps left in texts; 'ANNULLED' stays."""
-    # The literal comes first so that the matcher can skip ahead through long notes.
-    return F.regexp_replace(value, f"NULL(?<!{_WORD_CHARACTER}NULL)(?!{_WORD_CHARACTER})", "")
+    # A look-behind would see only half of a letter beyond U+FFFF, so the character before is matched and put back.
+    value = as_column(value)
+    cleaned = F.regexp_replace(value, rf"(\A|[^{_WORD_CHARACTERS}])NULL(?![{_WORD_CHARACTERS}])", "$1")
+    return F.when(value.contains("NULL"), cleaned).otherwise(value)
 
 
 def starts_with_nul(value: ColumnOrName) -> Column:
@@ -112,7 +116,7 @@ def unless_junk(value: ColumnOrName, *, wiped: bool = False) -> Column:
     With ``wiped``, a text that starts with NUL is junk too.
     """
     value = as_column(value)
-    meaningful = value.rlike(_WORD_CHARACTER)
+    meaningful = value.rlike(f"[{_WORD_CHARACTERS}]")
     return F.when(meaningful & ~starts_with_nul(value) if wiped else meaningful, value)
 
 

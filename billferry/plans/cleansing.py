@@ -23,6 +23,8 @@ EXCHANGE_RATE = Decimal("0.0375")
 
 NOTE_ATTRIBUTE = 10
 
+_ONE_SPEED = r"\A\d{1,14}(?:[.,]\d{1,6})?(?: \D*)?\z"
+
 
 def _one_row_each(df: DataFrame, key: str, variants: Iterable[Mapping[str, Column]]) -> DataFrame:
     """Turn each row into one row per variant, within one scan."""
@@ -139,11 +141,22 @@ def clean_contacts(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def normalize_speeds(spark: SparkSession, data: Data) -> DataFrame:
-    """Each subscriber's stored rate in Mbit/s, and the number in its typed speed, with a status."""
-    speeds = Source.of(spark, data)["subscribers"].select(
-        "uid", numbers.megabits("speed_in").alias("megabits"), F.col("speed_text").alias("typed")
+    """Each subscriber's stored rate in Mbit/s, and the number in its typed speed, with a status.
+
+    A typed speed is 'missing' if it is blank, and 'unparsed', without a number, unless it is a single one
+    with an optional unit: a range such as '30-50 Mb' names no speed.
+    """
+    typed = F.col("speed_text")
+    number = F.when(typed.rlike(_ONE_SPEED), numbers.typed_speed(typed))
+    status = (
+        F.when(text.or_empty(F.trim(typed)) == "", "missing")
+        .when(number.isNull(), "unparsed")
+        .when(number == typed, "ok")
+        .otherwise("changed")
+    )
+    return Source.of(spark, data)["subscribers"].select(
+        "uid", numbers.megabits("speed_in").alias("megabits"), number.alias("typed"), status.alias("typed_status")
     )
-    return cleanse(speeds, ["typed"], numbers.typed_speed, lambda speed: numbers.plain_amount(speed).isNotNull())
 
 
 def unpack_fields(spark: SparkSession, data: Data, columns: Sequence[str] = ("otherinfo", "pinfo")) -> DataFrame:

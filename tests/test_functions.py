@@ -80,7 +80,11 @@ CASES = {
             "0": "00:00:00:00:00:00",
         },
     ),
-    "null word": (text.drop_null_word, "string", {"NULL, NULL": ", ", "ANNULLED ЯNULL": "ANNULLED ЯNULL"}),
+    "null word": (
+        text.drop_null_word,
+        "string",
+        {"NULL, NULL NULL": ",  ", "ANNULLED ЯNULL": "ANNULLED ЯNULL", "𠀀NULL NULL𠀀 😀NULL": "𠀀NULL NULL𠀀 😀"},
+    ),
     "junk": (partial(text.unless_junk, wiped=True), "string", {"---": None, "\0x": None, " ї ": " ї "}),
     "quotes": (text.strip_quotes, "string", {"\"a'": "a", "''a": "'a", '"': ""}),
     "mailbox": (people.mailbox_name, "string", {"ann@example.org": "ann", "@x a@b@c": "a@b", "none": "none"}),
