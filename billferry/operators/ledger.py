@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.functions.numbers import MONEY, MONEY_TOTAL, total, zero_if_null
-from billferry.operators.joins import insert_missing, lookup, only_listed
+from billferry.operators.joins import lookup, only_listed
 from billferry.operators.ordered import Latest, Sum, look_back
 from billferry.operators.skew import salted_join
 
@@ -21,6 +21,8 @@ TARIFF_CHANGE_CATEGORY = 431
 # The fields behind the columns that split_credit adds.
 CREDIT_FIELDS = {"1.CREDIT": "credit", "1.CREDIT_DATE": "credit_at", "5.SUM": "opening"}
 
+_ENTRY_ORDER = ("paid_at", "pay_id")
+
 
 def distinct_entries(ledger: DataFrame, *columns: str | Column, filtered_later: bool = False) -> DataFrame:
     """``pay_id`` and the given columns, once per entry: overlapping extracts repeat whole rows.
@@ -71,17 +73,6 @@ def account_totals(entries: DataFrame) -> DataFrame:
     )
 
 
-def unseen_entries(rows: DataFrame, stored: DataFrame | None, from_id: Column | None = None) -> DataFrame:
-    """One row for each ``pay_id`` that isn't among the stored ones.
-
-    If no row's id is below ``from_id``, stored files that hold only lower ids are skipped unread.
-    """
-    rows = rows.dropDuplicates(["pay_id"])
-    if stored is None:
-        return rows
-    return insert_missing(rows, stored if from_id is None else stored.where(F.col("pay_id") >= from_id), ["pay_id"])
-
-
 def resolve_target_keys(accounts: DataFrame, target_users: DataFrame) -> DataFrame:
     """(uid, target_uid, target_bill_id, matched) by exact login; both ids are 0 without a match."""
     users = target_users.groupBy("login").agg(
@@ -109,8 +100,8 @@ def fee_history(ledger: DataFrame) -> DataFrame:
     """Each fee with ``last_deposit``, the account's balance just before it, and whether it ``overdrew``."""
     dated = ledger.dropna(subset=["uid", "amount", "paid_at"])
     is_fee = F.col("type_code").isin(*FEE_TYPES).alias("is_fee")
-    entries = distinct_entries(dated, "uid", "paid_at", "amount", is_fee, filtered_later=True)
-    running = look_back(entries, ["uid"], ["paid_at", "pay_id"], "before", Sum("amount"), sized_by=ledger)
+    entries = dated.select("pay_id", "uid", "paid_at", "amount", is_fee)
+    running = look_back(entries, ["uid"], _ENTRY_ORDER, "before", Sum("amount"), sized_by=ledger, drop_copies=True)
     return running.where("is_fee").selectExpr(
         "pay_id",
         "uid",
@@ -125,9 +116,8 @@ def double_payments(ledger: DataFrame, within_seconds: int) -> DataFrame:
     """Payments that follow one of the same account, type and amount by at most ``within_seconds``."""
     same = ["uid", "type_code", "amount"]
     payments = ledger.dropna(subset=["uid", "paid_at"]).where(is_payment_type()).where("amount > 0")
-    entries = distinct_entries(payments, *same, "paid_at", filtered_later=True)
-    entries = entries.withColumn("entry", F.struct("pay_id", "paid_at"))
-    paired = look_back(entries, same, ["paid_at", "pay_id"], "previous", Latest("entry"), sized_by=payments)
+    entries = payments.select("pay_id", *same, "paid_at", F.struct("pay_id", "paid_at").alias("entry"))
+    paired = look_back(entries, same, _ENTRY_ORDER, "previous", Latest("entry"), drop_copies=True)
     gap = F.col("paid_at") - F.col("previous.paid_at")
     return paired.where(gap <= F.make_dt_interval(secs=F.lit(within_seconds))).select(
         "pay_id",

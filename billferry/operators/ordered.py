@@ -82,11 +82,17 @@ def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 
+def _without_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Drop each row that ties with the one before it. A window on the same keys and order shares this sort."""
+    is_copy = F.lag(F.struct(*order)).over(Window.partitionBy(*keys).orderBy(*order)).eqNullSafe(F.struct(*order))
+    return df.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+
+
 def _look_back_in_slices(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, measure: Sum | Latest
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, measure: Sum | Latest
 ) -> DataFrame:
     # Range bounds differ from one evaluation to the next, so the slices are stored before use.
-    sliced = materialize(df.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
     part = [*keys, "_slice"]
     carried = (
         sliced.groupBy(*part)
@@ -109,20 +115,26 @@ def look_back(
     measure: Sum | Latest,
     *,
     sized_by: DataFrame | None = None,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add column ``name``: a measure over the rows of the same key that come earlier in ``order``.
 
-    ``keys`` must hold no nulls and ``order`` no ties. Ordinary keys take one window; heavy keys are
-    cut into slices. ``sized_by`` is a frame with about the same key sizes that is cheaper to scan.
+    ``keys`` must hold no nulls, and only copies of a row may tie in ``order``; ``drop_copies`` keeps one of
+    them, at no further shuffle. Ordinary keys take one window; heavy keys are cut into slices.
+    ``sized_by`` is a frame with about the same key sizes that is cheaper to scan.
     """
-    in_one_task = measure.over(_earlier(keys, order))
+
+    def in_one_task(rows: DataFrame) -> DataFrame:
+        rows = _without_copies(rows, keys, order) if drop_copies else rows
+        return rows.withColumn(name, measure.over(_earlier(keys, order)))
+
     heavy = heavy_keys(df if sized_by is None else sized_by, keys)
     if heavy is None:
-        return df.withColumn(name, in_one_task)
+        return in_one_task(df)
     marked = mark_heavy(df, keys, heavy)
-    light = marked.where("NOT _is_heavy").withColumn(name, in_one_task)
-    sliced = _look_back_in_slices(marked.where("_is_heavy"), keys, order, name, measure)
-    return light.unionByName(sliced).drop("_is_heavy")
+    ranged = marked.where("_is_heavy").repartitionByRange(*keys, *order)
+    sliced = _look_back_in_slices(ranged.distinct() if drop_copies else ranged, keys, order, name, measure)
+    return in_one_task(marked.where("NOT _is_heavy")).unionByName(sliced).drop("_is_heavy")
 
 
 def number_duplicates(df: DataFrame, order: Sequence[str]) -> DataFrame:

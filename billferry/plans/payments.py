@@ -18,14 +18,11 @@ from billferry.sinks.payments import append_payments, payments_table, unmatched_
 from billferry.sources import Data, Source
 from billferry.workspace import materialize
 
-# The bulk of the history is loaded ahead of the move, up to this time.
-HISTORY_ENDS = datetime(2024, 1, 15, 12)
 
-
-def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None, passes: int = 2) -> DataFrame:
+def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None, passes: int = 1) -> DataFrame:
     """Append the payments that the target lacks, under its user and bill ids; returns the whole table.
 
-    Payments without a target user go in under ids of 0. The second pass picks up what a live ledger
+    Payments without a target user go in under ids of 0. A second pass picks up what a live ledger
     received during the first; on a snapshot it confirms that nothing is left.
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
@@ -34,7 +31,7 @@ def load_payments(spark: SparkSession, data: Data, out_dir: str | None = None, p
     table = payments_table(output)
     writes = [append_payments(table, payments, unmatched=unmatched_count()) for _ in range(passes)]
     output.report(added=[write.rows for write in writes], unmatched=sum(write.figures["unmatched"] for write in writes))
-    return table.read().drop("pay_id")
+    return table.read()
 
 
 def _numbered_run(table: StoredTable, payments: DataFrame, until: datetime | None) -> Written:
@@ -48,7 +45,7 @@ def resume_payment_load(
     spark: SparkSession,
     data: Data,
     out_dir: str | None = None,
-    runs_until: Sequence[datetime | None] = (HISTORY_ENDS, None, None),
+    runs_until: Sequence[datetime | None] = (None,),
 ) -> DataFrame:
     """Load payments into ``payment_runs`` in numbered runs, and total that table by run and month.
 

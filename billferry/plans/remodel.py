@@ -162,9 +162,9 @@ def remodel_database(
     as_of: datetime = CUTOVER,
     periodic_tariffs: Sequence[int] = PERIODIC_TARIFFS,
 ) -> DataFrame:
-    """Replace the target's twelve tables; returns each one's row count and money total, as read back."""
-    output = Output(spark, out_dir)
-    written = output.replace_all(target_tables(Source.of(spark, data), as_of, periodic_tariffs))
+    """Replace the target's twelve tables, all or none; returns each one's row count and money total, as read back."""
+    with Output(spark, out_dir).all_or_nothing() as output:
+        written = output.replace_all(target_tables(Source.of(spark, data), as_of, periodic_tariffs))
     output.report(**written)
     return stack(_control_totals(name, output.table(name).read()) for name in written)
 

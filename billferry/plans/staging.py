@@ -12,7 +12,6 @@ from pyspark.sql.types import IntegralType
 
 from billferry.functions.dates import moment
 from billferry.operators.joins import stack
-from billferry.options import TRIAL
 from billferry.sinks import Output
 from billferry.sinks.output import Written
 from billferry.sources import Data, Source
@@ -29,8 +28,8 @@ def _is_history(name: str, trial: datetime) -> Column:
     return (F.col(_APPEND_ONLY[name]) < moment(trial)).eqNullSafe(True)
 
 
-def _copy_in_bulk(source: Source, output: Output, name: str, trial: datetime) -> Written:
-    rows = source[name].where(_is_history(name, trial)) if name in _APPEND_ONLY else source[name]
+def _copy_in_bulk(source: Source, output: Output, name: str, trial: datetime | None) -> Written:
+    rows = source[name].where(_is_history(name, trial)) if trial and name in _APPEND_ONLY else source[name]
     return output.table(name).replace(rows)
 
 
@@ -58,19 +57,19 @@ def snapshot_source_tables(
     data: Data,
     out_dir: str | None = None,
     names: Sequence[str] = STAGED_TABLES,
-    trial: datetime = TRIAL,
+    trial: datetime | None = None,
     schemas: Mapping[str, str] = SNAPSHOT_TABLES,
 ) -> DataFrame:
     """Stage tables, and measure the copies so that they can be proved complete.
 
-    All tables are checked against their declared ``schemas`` first. A bulk pass then copies them, the
-    ledger up to the ``trial``. A short closing pass appends the rest of the ledger and reloads the
-    smaller tables, whose rows may have changed meanwhile, so that all copies show about the same moment.
+    All tables are checked against their declared ``schemas`` first, and are then copied once. For a live
+    source, give a ``trial`` time: the ledger is then copied up to it, and a short closing pass appends the
+    rest and reloads the smaller tables, so that all copies show about the same moment.
     """
     source, output = Source.of(spark, data), Output(spark, out_dir)
     for name in names:
         check_schema(name, source[name], schemas[name])
-    for copy in (_copy_in_bulk, _catch_up):
+    for copy in (_copy_in_bulk, _catch_up) if trial else (_copy_in_bulk,):
         run_together(spark, {name: partial(copy, source, output, name, trial) for name in names})
     staged = output.as_source()
     return stack(_completeness(name, staged[name]) for name in names)

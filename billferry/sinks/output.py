@@ -3,17 +3,21 @@
 Nothing is ever overwritten or deleted. Each write goes to a new numbered folder and counts only once
 Spark has marked it complete, so a failed run leaves the earlier result in force::
 
-    payments/000001-full/    replaces everything before it
-    payments/000002-more/    adds to it
+    payments/000001-full/              replaces everything before it
+    payments/000002-more/              adds to it
+    payments/000019-from2/             replaces the versions from 2 on, which it merges
+    records/000003-full-run5e1f09ab/   counts only once that run has left its mark under runs/
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 import re
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -23,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from billferry.operators.id_ranges import near_ids
 from billferry.operators.picking import last_per_key
 from billferry.sources import Source
 from billferry.sources.text import TEXT_OPTIONS
@@ -30,11 +35,11 @@ from billferry.workspace import Folder, new_work_path, run_together
 
 log = logging.getLogger(__name__)
 
-_VERSION = re.compile(r"(\d{6})-(full|more)")
+_VERSION = re.compile(r"(?P<number>\d+)-(?:(?P<full>full)|more|from(?P<first>\d+))(?:-run(?P<run>\w+))?")
 _MARK_WHEN_COMPLETE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-# A keyed table is rewritten as one version when a reader would have to merge more than this many.
-_MOST_VERSIONS_TO_MERGE = 32
+# A growing table merges its newest versions when a reader would have to open more than this many.
+_MOST_VERSIONS_TO_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -53,21 +58,27 @@ class Written:
 class Versions:
     """The numbered folders of one table or set of text files. It has one writer at a time."""
 
-    def __init__(self, folder: Folder) -> None:
-        self._folder = folder
+    def __init__(self, output: Output, name: str) -> None:
+        self._output, self._folder = output, output.folder(name)
 
-    def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
+    def _versions(self) -> list[re.Match]:
+        found = filter(None, map(_VERSION.fullmatch, self._folder.names()))
+        return sorted(found, key=lambda version: int(version["number"]))
+
+    def _current(self) -> dict[str, int]:
+        """The folders in force, oldest first, each with the number of the first version that it stands for."""
+        current, replaced_from = [], math.inf
+        for version in reversed(self._versions()):
+            if int(version["number"]) >= replaced_from:
+                continue
+            if self._folder.holds(f"{version[0]}/_SUCCESS") and self._output.counts_run(version["run"]):
+                replaced_from = 0 if version["full"] else int(version["first"] or version["number"])
+                current.append((f"{self._folder.path}/{version[0]}", replaced_from))
+        return dict(reversed(current))
 
     def current_paths(self) -> list[str]:
         """The complete folders that make up the present content, oldest first."""
-        paths = []
-        for name in reversed(self._names()):
-            if self._folder.holds(f"{name}/_SUCCESS"):
-                paths.append(f"{self._folder.path}/{name}")
-                if name.endswith("-full"):
-                    break
-        return paths[::-1]
+        return list(self._current())
 
     def _require_paths(self) -> list[str]:
         paths = self.current_paths()
@@ -76,9 +87,8 @@ class Versions:
         return paths
 
     def _write(self, df: DataFrame, kind: str, measures: Mapping[str, Column], **save_options: Any) -> Written:
-        names = self._names()
-        number = int(names[-1][:6]) + 1 if names else 1
-        path = f"{self._folder.path}/{number:06d}-{kind}"
+        number = max((int(version["number"]) for version in self._versions()), default=0) + 1
+        path = f"{self._folder.path}/{number:06d}-{kind}" + (f"-run{self._output.run}" if self._output.run else "")
         observation = Observation()
         figures = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
         df.observe(observation, *figures).write.save(path, **_MARK_WHEN_COMPLETE, **save_options)
@@ -100,8 +110,8 @@ class TextFiles(Versions):
 class StoredTable(Versions):
     """A Parquet table. Keyword arguments of a write are aggregates to measure on the rows as they pass."""
 
-    def __init__(self, folder: Folder) -> None:
-        super().__init__(folder)
+    def __init__(self, output: Output, name: str) -> None:
+        super().__init__(output, name)
         self._written_schema: StructType | None = None
 
     def exists(self) -> bool:
@@ -134,40 +144,89 @@ class StoredTable(Versions):
         return self._write(df, "more", measures, format="parquet")
 
 
-class KeyedTable(StoredTable):
+class GrowingTable(StoredTable):
+    """A table that takes many small appends. Its files are sorted by ``keys``, so a scan for a few skips the rest.
+
+    When there are too many versions, the newest are merged, back to one that is larger than all after it
+    together. A row is therefore rewritten only a logarithmic number of times.
+    """
+
+    def __init__(self, output: Output, name: str, keys: Sequence[str]) -> None:
+        super().__init__(output, name)
+        self._keys = keys
+
+    def append(self, df: DataFrame, **measures: Column) -> Written:
+        """Add rows that have the table's columns."""
+        written = super().append(df.sortWithinPartitions(*self._keys), **measures)
+        current = self._current()
+        if len(current) > _MOST_VERSIONS_TO_MERGE:
+            paths = list(current)
+            sizes = [Folder(self._folder.spark, path).size() for path in paths]
+            first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(paths) - 2)
+            merged = self._in_force(self._scan(paths[first:]).repartitionByRange(*self._keys))
+            self._write(merged.sortWithinPartitions(*self._keys), f"from{current[paths[first]]}", {}, format="parquet")
+        return written
+
+    def read(self) -> DataFrame:
+        """The present content."""
+        return self._in_force(super().read())
+
+    def read_for(self, batch: DataFrame) -> DataFrame:
+        """The present rows whose first key, a whole number, occurs in a stored batch."""
+        key = self._keys[0]
+        stored = near_ids(super().read(), batch, key)
+        return self._in_force(stored.join(batch, key, "left_semi").select(*stored.columns))
+
+    def _in_force(self, stored: DataFrame) -> DataFrame:
+        return stored
+
+
+class KeyedTable(GrowingTable):
     """A table with one row per key, kept current by writing only the rows that change.
 
     Among the stored rows of a key, the highest in ``newest`` counts. So an upsert may be repeated,
     or arrive late, without harm.
     """
 
-    def __init__(self, folder: Folder, keys: Sequence[str], newest: Sequence[str]) -> None:
-        super().__init__(folder)
-        self._keys, self._newest = keys, newest
-
-    def read(self) -> DataFrame:
-        """The newest row of each key."""
-        return last_per_key(super().read(), self._keys, *self._newest)
+    def __init__(self, output: Output, name: str, keys: Sequence[str], newest: Sequence[str]) -> None:
+        super().__init__(output, name, keys)
+        self._newest = newest
 
     def upsert(self, df: DataFrame) -> Written:
         """Insert or update rows, as a new version."""
-        written = self.append(df)
-        if len(self.current_paths()) > _MOST_VERSIONS_TO_MERGE:
-            self.replace(self.read())
-        return written
+        return self.append(df)
+
+    def _in_force(self, stored: DataFrame) -> DataFrame:
+        return last_per_key(stored, self._keys, *self._newest)
 
 
 class Output:
     """The folder that a job writes to. Without a path, a new one in the cluster's shared folder."""
 
-    def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        self.spark = spark
+    def __init__(self, spark: SparkSession, path: str | None = None, *, run: str | None = None) -> None:
+        self.spark, self.run = spark, run
         self.path = str(path) if path else new_work_path(spark, "output")
         self._tables: dict[str, StoredTable] = {}
 
-    def _folder(self, name: str) -> Folder:
+    def folder(self, name: str) -> Folder:
+        """The folder of that name."""
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @contextmanager
+    def all_or_nothing(self) -> Iterator[Output]:
+        """This output for one run, whose writes others see only when, and if, the ``with`` block completes."""
+        if self.run:
+            yield self
+            return
+        running = Output(self.spark, self.path, run=uuid.uuid4().hex[:8])
+        yield running
+        self.folder("runs").write_note(running.run, "")
+        self._tables.clear()
+
+    def counts_run(self, run: str | None) -> bool:
+        """Whether the writes of a run are to be seen."""
+        return run in (None, self.run) or self.folder("runs").holds(run)
+
     def subfolder(self, name: str) -> Output:
         """An output of its own inside this one."""
         return Output(self.spark, f"{self.path}/{name}")
@@ -175,16 +234,20 @@ class Output:
     def table(self, name: str) -> StoredTable:
         """The table of that name."""
         if name not in self._tables:
-            self._tables[name] = StoredTable(self._folder(name))
+            self._tables[name] = StoredTable(self, name)
         return self._tables[name]
 
+    def growing_table(self, name: str, keys: Sequence[str]) -> GrowingTable:
+        """The table of that name, for many small appends."""
+        return GrowingTable(self, name, keys)
+
     def keyed_table(self, name: str, keys: Sequence[str], newest: Sequence[str]) -> KeyedTable:
         """The table of that name, with one row per key."""
-        return KeyedTable(self._folder(name), keys, newest)
+        return KeyedTable(self, name, keys, newest)
 
     def text(self, name: str) -> TextFiles:
         """The text files of that name."""
-        return TextFiles(self._folder(name))
+        return TextFiles(self, name)
 
     def as_source(self) -> Source:
         """The stored tables, as the input of further jobs."""
@@ -197,13 +260,14 @@ class Output:
         return table.read()
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> dict[str, int]:
-        """Replace several tables side by side; gives the number of rows of each."""
-        writes = {name: partial(self.table(name).replace, df) for name, df in tables.items()}
-        return {name: written.rows for name, written in run_together(self.spark, writes).items()}
+        """Replace several tables side by side, all or none; gives the number of rows of each."""
+        with self.all_or_nothing() as running:
+            writes = {name: partial(running.table(name).replace, df) for name, df in tables.items()}
+            return {name: written.rows for name, written in run_together(self.spark, writes).items()}
 
     def report(self, **figures: Any) -> dict[str, Any]:
         """Log a run's figures and keep them as a JSON file under ``reports``, outside the data."""
         text = json.dumps(figures, default=str, ensure_ascii=False)
         log.log(logging.ERROR if "error" in figures else logging.INFO, "%s: %s", self.path, text)
-        self._folder("reports").write_note(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json", text)
+        self.folder("reports").write_note(f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json", text)
         return figures

@@ -5,16 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billferry.operators.ledger import unseen_entries
-from billferry.sinks.output import Output, StoredTable, Written
+from billferry.operators.id_ranges import within
+from billferry.operators.joins import insert_missing
+from billferry.sinks.output import GrowingTable, Output, StoredTable, Written
 
 # Marks a payment in the target as migrated; the source's id follows it.
 EXT_ID_PREFIX = "migrate: "
 
 
-def payments_table(output: Output) -> StoredTable:
+def payments_table(output: Output) -> GrowingTable:
     """The table that the bulk load and the stream share."""
-    return output.table("payments")
+    return output.growing_table("payments", keys=["ext_id"])
 
 
 def unmatched_count() -> Column:
@@ -23,11 +24,17 @@ def unmatched_count() -> Column:
 
 
 def append_payments(
-    table: StoredTable, payments: DataFrame, from_id: Column | None = None, **measures: Column
+    table: StoredTable, payments: DataFrame, pay_ids: list[tuple[int, int]] | None = None, **measures: Column
 ) -> Written:
-    """Store the payments whose ``ext_id`` isn't in the table yet, each once.
+    """Store the payments whose ``ext_id``, made from their ``pay_id``, isn't in the table yet, each once.
 
-    The table keeps the id inside ``ext_id`` as the number ``pay_id`` too, which is cheaper to compare.
+    If the ranges that hold all their ``pay_ids`` are given, the rest of the table is skipped unread.
     """
-    rows = unseen_entries(payments, table.read_if_exists(), from_id)
-    return table.append(rows.select(F.concat(F.lit(EXT_ID_PREFIX), "pay_id").alias("ext_id"), "*"), **measures)
+    ext_id = F.concat(F.lit(EXT_ID_PREFIX), "pay_id").alias("ext_id")
+    rows = payments.select(ext_id, *payments.drop("pay_id").columns).dropDuplicates(["ext_id"])
+    if (stored := table.read_if_exists()) is not None:
+        if pay_ids is not None:
+            ext_ids = [(f"{EXT_ID_PREFIX}{lowest}", f"{EXT_ID_PREFIX}{highest}") for lowest, highest in pay_ids]
+            stored = stored.where(within("ext_id", ext_ids))
+        rows = insert_missing(rows, stored, ["ext_id"])
+    return table.append(rows, **measures)

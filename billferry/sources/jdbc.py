@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Database:
@@ -34,6 +37,7 @@ class Database:
     def _ranges(self, spark: SparkSession, table: str) -> dict[str, str | int]:
         column = self.split_by.get(table)
         if column is None:
+            log.warning("Table %s is read by one task; name it in split_by unless it is small.", table)
             return {}
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).load(query=bounds).first()

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import PurePosixPath
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,22 +16,43 @@ FILE_ORDER = ("file_name", "line_no")
 # Split at LF only: by default, Spark would end a line at a lone CR too.
 TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
+# Hidden files that hold no input: checksums, and the marks that writers leave when they start or finish.
+_MARKER = re.compile(r"\..*\.crc|_SUCCESS|_(?:started|committed)_\w+")
+
+
+class HiddenInputError(ValueError):
+    """Spark would skip input files because of their names."""
+
+
+def require_visible(spark: SparkSession, path: str) -> None:
+    """Raise, naming them, if any input files or folders under a path start with ``_`` or ``.``."""
+    folder, depth = Folder(spark, path), ""
+    found = [folder.path] if folder.is_file() and PurePosixPath(path).name[0] in "_." else []
+    while folder.has_match(f"{depth}*"):
+        found, depth = found + folder.matching(f"{depth}[_.]*"), f"{depth}*/"
+    if hidden := [entry for entry in found if not _MARKER.fullmatch(PurePosixPath(entry).name)]:
+        raise HiddenInputError(f"Spark can't read names that start with '_' or '.'; rename these in {path}: {hidden}")
+
 
 def with_position(text: DataFrame) -> DataFrame:
     """Add to a batch or streaming text scan the file and the block of it that each line came from."""
     return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS block", "value AS raw_line")
 
 
-def number_lines(positioned: DataFrame, folder: str) -> DataFrame:
-    """Turn the unshuffled rows of :func:`with_position` into (file_name, line_no, raw_line).
+def with_place(positioned: DataFrame) -> DataFrame:
+    """Record the order of the unshuffled rows of :func:`with_position`. The result has to be stored before use."""
+    return positioned.withColumn("place", F.monotonically_increasing_id())
+
+
+def number_lines(lines: DataFrame, folder: str) -> DataFrame:
+    """Turn the stored rows of :func:`with_place` into (file_name, line_no, raw_line).
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus the
     sizes of the file's earlier blocks. Names are relative to ``folder``.
     """
-    lines = materialize(positioned.withColumn("place", F.monotonically_increasing_id()))
     size = F.count("*")
     earlier_lines = F.sum(size).over(Window.partitionBy("path").orderBy("block")) - size
-    root = Folder(positioned.sparkSession, folder).uri_path()
+    root = Folder(lines.sparkSession, folder).uri_path()
     relative = F.regexp_replace("path", rf"\A(?:.*?\Q{root}/\E|.*/)", "")
     blocks = lines.groupBy("path", "block").agg(
         (earlier_lines + 1 - F.min("place")).alias("shift"),
@@ -39,8 +63,9 @@ def number_lines(positioned: DataFrame, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str, *, cp1251: bool = False) -> DataFrame:
     """Read a UTF-8 or CP1251 text file, or all under a folder, as (file_name, line_no, raw_line)."""
-    lines = with_position(spark.read.options(**TEXT_OPTIONS).text(str(folder)))
-    return number_lines(lines.withColumn("raw_line", from_cp1251("raw_line")) if cp1251 else lines, folder)
+    require_visible(spark, folder)
+    lines = with_place(with_position(spark.read.options(**TEXT_OPTIONS).text(str(folder))))
+    return number_lines(materialize(lines.withColumn("raw_line", from_cp1251("raw_line")) if cp1251 else lines), folder)
 
 
 def without_carriage_return(lines: DataFrame) -> DataFrame:

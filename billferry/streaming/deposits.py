@@ -2,20 +2,21 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from billferry.operators.balances import deposits_by_account, unusable_balance_lines
+from billferry.operators.balances import unusable_balance_lines
+from billferry.operators.id_ranges import near_ids
 from billferry.operators.picking import last_per_key
+from billferry.operators.skew import salted_join
 from billferry.sinks import Output
-from billferry.sinks.output import KeyedTable
+from billferry.sinks.output import KeyedTable, Written
 from billferry.sources import Source
 from billferry.sources.delimited import balance_lines
-from billferry.sources.text import FILE_ORDER, number_lines, without_carriage_return
+from billferry.sources.text import FILE_ORDER, number_lines, require_visible, with_place, without_carriage_return
 from billferry.streaming.inbox import arriving_text, start
-from billferry.workspace import run_together
+from billferry.workspace import materialize, materialized, run_together
 
 
 def deposits_table(output: Output) -> KeyedTable:
@@ -28,30 +29,50 @@ def quarantine_table(output: Output) -> KeyedTable:
     return output.keyed_table("quarantine", keys=FILE_ORDER, newest=["reason"])
 
 
-def _apply_lines(source: Source, output: Output, raw_lines: DataFrame) -> None:
-    lines, subscribers = balance_lines(without_carriage_return(raw_lines)), source["subscribers"]
-    newest = last_per_key(lines.where("deposit IS NOT NULL"), "login", *FILE_ORDER)
-    deposits = source["bills"].select("bill_id", "uid").join(deposits_by_account(newest, subscribers), "uid")
-    upserts = {
-        "deposits": partial(deposits_table(output).upsert, deposits.select("bill_id", "uid", "deposit", *FILE_ORDER)),
-        "quarantined": partial(quarantine_table(output).upsert, unusable_balance_lines(lines, subscribers)),
-    }
-    output.report(**{name: written.rows for name, written in run_together(output.spark, upserts).items()})
+def _bills_by_login(source: Source) -> DataFrame:
+    """(uid, login, bill_id, login_hash), stored in order of the hash. An account without a bill has a null one."""
+    bills = source["subscribers"].select("uid", "login").join(source["bills"].select("uid", "bill_id"), "uid", "left")
+    return materialize(bills.withColumn("login_hash", F.xxhash64("login")).orderBy("login_hash", "uid", "bill_id"))
+
+
+def _apply_lines(bills: DataFrame, output: Output, raw_lines: DataFrame) -> None:
+    parsed = balance_lines(without_carriage_return(raw_lines)).withColumn("login_hash", F.xxhash64("login"))
+    with materialized(parsed) as lines:
+        named = near_ids(bills, lines, "login_hash").join(lines, "login", "left_semi")
+
+        def upsert_deposits() -> Written:
+            newest = last_per_key(lines.where("deposit IS NOT NULL"), "login", *FILE_ORDER)
+            deposits = salted_join(named.dropna(), newest, "login", spread_by="bill_id", how="inner")
+            return deposits_table(output).upsert(deposits.select("bill_id", "uid", "deposit", *FILE_ORDER))
+
+        def quarantine() -> Written:
+            return quarantine_table(output).upsert(unusable_balance_lines(lines, named))
+
+        upserts = run_together(output.spark, {"deposits": upsert_deposits, "quarantined": quarantine})
+    output.report(**{name: written.rows for name, written in upserts.items()})
 
 
 def follow_balance_lines(lines: DataFrame, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
-    """Apply a stream of (file_name, line_no, raw_line) to the bills of ``source``.
+    """Apply a stream of (file_name, line_no, raw_line) to the bills that ``source`` has when the query starts.
 
     A bill takes the sum of its last readable line in file order, not in order of arrival, so a late
-    old file never undoes a newer one.
+    old file never undoes a newer one. A batch reads only the bills near its own logins.
     """
-    return start(lines, lambda batch, _: _apply_lines(source, output, batch), output, "deposits", every)
+    bills = _bills_by_login(source)
+    return start(lines, lambda batch, _: _apply_lines(bills, output, batch), output, "deposits", every)
 
 
 def follow_balance_files(folder: str, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
-    """:func:`follow_balance_lines` for text files that arrive under a folder."""
+    """:func:`follow_balance_lines` for text files that arrive under a folder.
+
+    The query refuses to start, or to take its next batch, while the folder holds a file that Spark would skip.
+    """
+    require_visible(source.spark, folder)
+    bills = _bills_by_login(source)
 
     def apply_files(batch: DataFrame, _batch_id: int) -> None:
-        _apply_lines(source, output, number_lines(batch, folder))
+        require_visible(source.spark, folder)
+        with materialized(with_place(batch)) as placed:
+            _apply_lines(bills, output, number_lines(placed, folder))
 
     return start(arriving_text(source.spark, folder), apply_files, output, "deposits", every)

@@ -31,7 +31,7 @@ def arriving_rows(spark: SparkSession, folder: str, table: str, files_per_batch:
 
 
 def arriving_text(spark: SparkSession, folder: str, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
-    """The stream of text files under a folder, ready for :func:`billferry.sources.text.number_lines`."""
+    """The stream of text files under a folder, ready for :func:`billferry.sources.text.with_place`."""
     return with_position(spark.readStream.options(maxFilesPerTrigger=files_per_batch, **TEXT_OPTIONS).text(str(folder)))
 
 

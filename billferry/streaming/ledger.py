@@ -2,25 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billferry.functions.dates import day_label
 from billferry.functions.numbers import MONEY_TOTAL, total
-from billferry.operators.joins import lookup
-from billferry.operators.ledger import account_totals, payment_rows, resolve_target_keys, unseen_entries
+from billferry.operators.id_ranges import id_ranges, near_ids
+from billferry.operators.joins import insert_missing, lookup
+from billferry.operators.ledger import account_totals, payment_rows, resolve_target_keys
 from billferry.sinks import Output
 from billferry.sinks.output import KeyedTable
 from billferry.sinks.payments import append_payments, payments_table, unmatched_count
 from billferry.sources import Source
 from billferry.streaming.inbox import start
-from billferry.workspace import materialize
-
-
-def _lowest_id(batch: DataFrame) -> Column:
-    """Ids rise as rows are entered, so from this one on, only the newest stored files need comparing."""
-    return batch.agg(F.min("pay_id")).scalar()
+from billferry.workspace import materialize, materialized
 
 
 def follow_payments(ledger: DataFrame, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
@@ -34,7 +30,7 @@ def follow_payments(ledger: DataFrame, source: Source, output: Output, every: st
 
     def load(batch: DataFrame, _batch_id: int) -> None:
         payments = payment_rows(batch, payers, pay_types)
-        written = append_payments(table, payments, _lowest_id(batch), unmatched=unmatched_count())
+        written = append_payments(table, payments, id_ranges(batch, "pay_id"), unmatched=unmatched_count())
         output.report(added=written.rows, unmatched=written.figures["unmatched"])
 
     return start(ledger.drop("category", "reason"), load, output, "payments", every)
@@ -76,17 +72,19 @@ def follow_balances(ledger: DataFrame, output: Output, every: str | None = None)
     """Keep each account's balance and credit current, so that the final export needs no recount.
 
     Copies of a row may arrive at any distance, so every entry is kept, in the columnar table ``entries``
-    rather than as query state. A batch adds its new entries to the accounts that they touch. Rows of
-    both tables carry their batch's id, so a batch that failed between the two writes can be replayed.
+    rather than as query state. A batch reads only the stored entries near its own ids, and the balances of
+    the accounts that it touches. Those are written first and carry the batch's id, so a batch that failed
+    between the two writes can be replayed.
     """
-    entries, balances = output.table("entries"), _balances_table(output)
+    entries, balances = output.growing_table("entries", keys=["pay_id"]), _balances_table(output)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
-        rows = batch.where("uid IS NOT NULL").withColumn("batch_id", this_batch)
-        entries.append(unseen_entries(rows, entries.read_if_exists(), _lowest_id(batch)))
-        new_entries = entries.read().where(F.col("batch_id") == this_batch)
-        totals = account_totals(new_entries).withColumn("batch_id", this_batch)
-        balances.upsert(_added_to(totals, balances.read()) if balances.exists() else totals)
+        rows = batch.where("uid IS NOT NULL").dropDuplicates(["pay_id"])
+        if entries.exists():
+            rows = insert_missing(rows, near_ids(entries.read(), batch, "pay_id"), ["pay_id"])
+        with materialized(rows) as unseen:
+            totals = account_totals(unseen).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            balances.upsert(_added_to(totals, balances.read_for(unseen)) if balances.exists() else totals)
+            entries.append(unseen)
 
     return start(ledger.drop("reason"), apply, output, "balances", every)

@@ -8,7 +8,8 @@ from pathlib import Path
 
 import pytest
 
-from billferry import build_session
+from billferry import Source, build_session
+from billferry.sources.schema import SNAPSHOT_TABLES
 from tests import odd_snapshot
 from tests.support import make_frame
 
@@ -54,14 +55,26 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture(scope="session")
+def snapshot(spark):
+    """Build a source from a few rows per table. Columns that a row lacks are null, and other tables are empty."""
+    return lambda **tables: Source(spark, lambda name: make_frame(spark, SNAPSHOT_TABLES[name], *tables.get(name, ())))
+
+
+def _sample_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR is not set.")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _sample_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_data("sf0.01")
 
 
 @pytest.fixture(scope="session")

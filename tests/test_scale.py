@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from billferry import Source
 from billferry.operators.graph import chain_ends, connected_components
-from billferry.operators.ledger import payment_rows, resolve_target_keys
+from billferry.operators.id_ranges import id_ranges
+from billferry.operators.ledger import fee_history, payment_rows, resolve_target_keys
 from billferry.operators.matching import near_logins
 from billferry.operators.ordered import Latest, Sum, look_back, number_rows
 from billferry.operators.picking import last_per_key
@@ -94,6 +95,21 @@ def test_one_row_per_key_is_chosen_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan.split("Exchange hashpartitioning")[1]
 
 
+def test_running_balances_shuffle_and_sort_the_ledger_once(spark, small_data):
+    plan = final_plan(fee_history(Source.of(spark, small_data)["ledger"]))
+    assert plan.count("Exchange") == plan.count("Sort [") == 1
+
+
+def test_id_ranges_cover_all_ids_as_numbers_and_as_texts(frame):
+    random = Random(0)
+    ids = [-(2**63), -10, -9, 0, 9, 10, 2**63 - 1, *(random.randrange(-(10**n), 10**n) for n in [*range(1, 18)] * 30)]
+    ranges = id_ranges(frame("id bigint", *zip(ids), (None,)), "id")
+    assert len(ranges) < 80
+    for spell in (int, str):
+        bounds = [sorted(map(spell, ends)) for ends in ranges]
+        assert all(any(low <= spell(value) <= high for low, high in bounds) for value in ids)
+
+
 def test_the_payment_join_is_split_for_a_dominant_account(spark, small_data, configure):
     configure(
         {

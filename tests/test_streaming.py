@@ -15,10 +15,11 @@ from pyspark.errors import StreamingQueryException
 from billferry import Output, Source
 from billferry.plans.payments import load_payments
 from billferry.sinks import StoredTable
-from billferry.sinks.output import KeyedTable
+from billferry.sinks import output as output_module
+from billferry.sources.schema import SNAPSHOT_TABLES
 from billferry.streaming import attributes, deposits, ledger
 from billferry.streaming.inbox import arriving_rows
-from tests.support import assert_matches_sql, last_report, rows_of, write_files
+from tests.support import arrow_table, assert_matches_sql, last_report, rows_of, write_files
 
 # For each stream: the table that arrives, how the query is started, and how its result is read.
 STREAMS = {
@@ -49,12 +50,10 @@ def shuffled_thirds(data, name):
     return [table.take(order[start::3]) for start in range(3)]
 
 
-@pytest.mark.parametrize(
-    ("name", "failing"), [*((name, StoredTable) for name in STREAMS), ("stream_ledger_balances", KeyedTable)]
-)
-def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monkeypatch, name, failing):
+@pytest.mark.parametrize(("name", "writes"), [*((name, 1) for name in STREAMS), ("stream_ledger_balances", 2)])
+def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monkeypatch, name, writes):
     table, follow, result = STREAMS[name]
-    inbox, append = tmp_path / "inbox", StoredTable.append
+    inbox, append, done = tmp_path / "inbox", StoredTable.append, []
     inbox.mkdir()
 
     def run(number, rows):
@@ -63,18 +62,55 @@ def test_final_state_after_a_crash_and_a_restart(spark, odd_data, tmp_path, monk
         follow(stream, Source.of(spark, odd_data), Output(spark, tmp_path)).awaitTermination()
 
     def crash_after_writing(self, *arguments, **measures):
-        append(self, *arguments, **measures)
-        raise ConnectionError("made-up failure between the write and the saving of progress")
+        done.append(append(self, *arguments, **measures))
+        if len(done) >= writes:
+            raise ConnectionError("made-up failure between a write and the saving of progress")
+        return done[-1]
 
     first, second, third = shuffled_thirds(odd_data, table)
     run(1, first)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up failure"):
-        patch.setattr(failing, "append", crash_after_writing)
+        patch.setattr(StoredTable, "append", crash_after_writing)
         run(2, second)
     run(3, third)
     assert_matches_sql(result(Output(spark, tmp_path)), odd_data, "billferry.streaming", name)
 
 
+def rows_read(spark):
+    """The rows that all tasks so far have read from files, by stage."""
+    context = spark._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(100)
+    return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
+
+
+@pytest.mark.parametrize(
+    ("name", "stored"), [("stream_payment_load", "payments"), ("stream_ledger_balances", "entries")]
+)
+def test_a_small_batch_reads_a_small_part_of_a_long_history(
+    spark, snapshot, configure, tmp_path, monkeypatch, name, stored
+):
+    monkeypatch.setattr(output_module, "_MOST_VERSIONS_TO_MERGE", 3)
+    configure({"spark.sql.files.maxRecordsPerFile": "1000"})
+    source = snapshot(subscribers=[{"uid": 1}], dictionaries=[{"kind": "pay_type", "code": 3}])
+    inbox, output = tmp_path / "inbox", Output(spark, tmp_path)
+    inbox.mkdir()
+
+    def deliver(*batches):
+        for ids in batches:
+            entries = [{"pay_id": n, "uid": 1 if stored == "payments" else n, "type_code": 3, "amount": 1} for n in ids]
+            pq.write_table(arrow_table(SNAPSHOT_TABLES["ledger"], entries), inbox / f"{ids[0]}.parquet")
+        STREAMS[name][1](arriving_rows(spark, inbox, "ledger", files_per_batch=1), source, output).awaitTermination()
+
+    deliver(*(range(start, start + 5_000) for start in range(10_000, 45_000, 5_000)))
+    last_stage = max(rows_read(spark))
+    deliver([12_345, 45_000])
+    assert 0 < sum(rows for stage, rows in rows_read(spark).items() if stage > last_stage) < 3_000
+    assert len(output.table(stored).current_paths()) <= 3
+    assert output.table(stored).read().count() == 35_001
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, small_data, tmp_path):
     settings = dict(spark.conf.getAll)
     (tmp_path / "inbox").mkdir()

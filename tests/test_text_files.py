@@ -8,7 +8,7 @@ import pytest
 
 from billferry import Options, Output, Source, migrate
 from billferry.plans import files, loads, migrations
-from billferry.sources.text import read_lines
+from billferry.sources.text import HiddenInputError, read_lines
 from tests.support import last_report, rows_of, text_of, write_files
 
 BRANCH_FILE = """\
@@ -34,6 +34,14 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path, confi
     assert sorted(rows_of(read_lines(spark, write_files(tmp_path / "in put", contents)))) == sorted(expected)
 
 
+@pytest.mark.parametrize("name", ["_north.txt", "deep/er/.north, old.txt", "_north/1.txt"])
+def test_files_that_spark_would_skip_are_named(spark, tmp_path, name):
+    folder = write_files(tmp_path, {"south.txt": "a\n", "_SUCCESS": "", ".gone.txt.crc": ""})
+    assert rows_of(read_lines(spark, folder)) == [("south.txt", 1, "a")]
+    with pytest.raises(HiddenInputError, match=name.removesuffix("/1.txt")):
+        read_lines(spark, write_files(tmp_path, {name: "b\n"}))
+
+
 def test_a_single_cp1251_file(spark, tmp_path):
     write_files(tmp_path, {"old.txt": "Иван\n".encode("cp1251")})
     assert rows_of(read_lines(spark, tmp_path / "old.txt", cp1251=True)) == [("old.txt", 1, "Иван")]
