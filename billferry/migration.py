@@ -17,7 +17,7 @@ from billferry.profiles import Profile, find_profile
 from billferry.records import Records
 from billferry.sinks import Output
 from billferry.sinks.html_table import html_document, html_rows
-from billferry.sinks.import_file import import_line, printable_rows, unprintable_records
+from billferry.sinks.import_file import import_line, is_printable, unprintable_records
 from billferry.sources import Source
 from billferry.sources.delimited import tariff_map
 from billferry.workspace import run_together
@@ -52,7 +52,7 @@ class Migration:
 
 def remap_tariffs(records: Records, mapping: DataFrame) -> Records:
     """Translate ``4.TP_ID`` once through (old, new) pairs; the rows gain ``new_tariff``, null if unmapped."""
-    old = unless_blank(records.texts()[TARIFF_FIELD])
+    old = unless_blank(records.text_of(TARIFF_FIELD))
     rows = lookup(records.rows, mapping, old, "old", new_tariff="new")
     return replace(records, rows=rows).with_fields({TARIFF_FIELD: F.coalesce("new_tariff", old)})
 
@@ -69,10 +69,10 @@ def build_records(profile: str | Profile, source: Source, options: Options = DEF
         records = records.map_free_text(from_cp1251)
     records = records.with_fields({key: F.lit(value) for key, value in options.overrides.items()})
     if options.key_as_uid:
-        own_uid = records.texts().get(UID_FIELD, F.lit(""))
-        records = records.with_fields({UID_FIELD: or_default(own_uid, F.col(records.key))})
+        own_uid, key = records.text_of(UID_FIELD), F.col(records.key)
+        records = records.with_fields({UID_FIELD: key if own_uid is None else or_default(own_uid, key)})
     records = records.without_fields(options.skip_fields)
-    if options.remap_tariffs and TARIFF_FIELD in records.fields:
+    if options.remap_tariffs and records.text_of(TARIFF_FIELD) is not None:
         records = remap_tariffs(records, tariff_map(source.feed("tariff_map")))
     return records.checked()
 
@@ -83,12 +83,12 @@ def _write_html(records: Records, output: Output, options: Options) -> tuple[Dat
 
 
 def _write_import_file(records: Records, output: Output, options: Options) -> tuple[DataFrame, dict[str, Any]]:
-    rows, files = printable_rows(records), output.text("import")
+    rows, files = records.rows.where(is_printable(options)), output.text("import")
     split = [records.split_by] if records.split_by else []
     lines = rows.orderBy(*records.order).select(*split, import_line(records, options))
     actions = {
         "path": lambda: files.replace(lines, records.split_by).path,
-        "rejected": lambda: output.table("rejected").replace(unprintable_records(records)).rows,
+        "rejected": lambda: output.table("rejected").replace(unprintable_records(records, options)).rows,
     }
     if split:
         actions["records_per_file"] = lambda: dict(rows.groupBy(*split).count().collect())
@@ -100,16 +100,17 @@ def export(records: Records, output: Output, options: Options = DEFAULTS) -> Mig
     """Write the records, their findings and the import file, replacing those of an earlier run.
 
     The records are stored first, so the profile's joins run once, and the file and its rejects agree
-    with them even if the source is live.
+    with them even if the source is live. All of it takes effect together, so a failed run changes nothing.
     """
-    figures: dict[str, Any] = output.replace_all({"records": records.rows, **records.findings})
-    if not figures["records"]:
-        figures["error"] = "no input records"
-        if options.fail_on_empty:
-            raise EmptyExportError(output.report(**figures)["error"])
-
-    stored = replace(records, rows=output.table("records").read())
-    printed, file_figures = (_write_html if options.html else _write_import_file)(stored, output, options)
+    with output.all_or_nothing() as running:
+        figures: dict[str, Any] = running.replace_all({"records": records.rows, **records.findings})
+        if not figures["records"]:
+            figures["error"] = "no input records"
+            if options.fail_on_empty:
+                raise EmptyExportError(output.report(**figures)["error"])
+
+        stored = replace(records, rows=running.table("records").read())
+        printed, file_figures = (_write_html if options.html else _write_import_file)(stored, running, options)
     figures["records"] -= file_figures.get("rejected", 0)
     return Migration(stored, printed, output.report(**figures, **file_figures))
 

@@ -64,7 +64,7 @@ class Options:
         key_as_uid: Copy the record key into a blank ``1.UID``.
         remap_tariffs: Translate ``4.TP_ID`` through the source's 'tariff_map' feed.
         legacy_charset: The source's columns hold CP1251 bytes. Login and password are left alone.
-        iso_dates: Rewrite fields named ``*DATE*`` or ``*REGISTRATION*`` as yyyy-mm-dd.
+        keep_carriage_returns: Print a lone CR as it is, for input in which only LF ends a line.
         address_delimiters: Two patterns that split ``3.ADDRESS_FULL`` into street, building, flat.
         skip_errors: Append the switches that make the importer skip errors and fees.
         extra_items: Items to append to every line as they are, such as ``5.STATUS=5``.
@@ -96,7 +96,7 @@ class Options:
     key_as_uid: bool = False
     remap_tariffs: bool = False
     legacy_charset: bool = False
-    iso_dates: bool = True
+    keep_carriage_returns: bool = False
     address_delimiters: tuple[str, str] | None = None
     skip_errors: bool = False
     extra_items: Sequence[str] = ()

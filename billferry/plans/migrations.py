@@ -20,12 +20,12 @@ from billferry.profiles import Profile
 from billferry.profiles.snapshot.files import BRANCH_FILE_FIELDS
 from billferry.records import Records
 from billferry.sinks import Output
-from billferry.sinks.import_file import NO_PASSWORD, import_line, printable_rows
+from billferry.sinks.import_file import NO_PASSWORD, import_line, is_printable
 from billferry.sources import Data, Source
 from billferry.workspace import run_together
 
 IMPORT_LINES = Options(extra_items=("5.STATUS=5",), fail_on_empty=True)
-BRANCH_FILES = Options(file_fields=BRANCH_FILE_FIELDS, iso_dates=False)
+BRANCH_FILES = Options(file_fields=BRANCH_FILE_FIELDS, keep_carriage_returns=True)
 SPLITTING_ADDRESSES = Options(address_delimiters=(" ", "/"), key_as_uid=True)
 SKIPPING_ERRORS = Options(skip_errors=True)
 WITH_OVERRIDES = Options(
@@ -110,6 +110,13 @@ def migrate_versioned_attributes(
     return migrate("versioned_attributes", Source.of(spark, data), out_dir, options).rows
 
 
+def migrate_with_scheduled_changes(
+    spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """(login, line): the versioned-attribute layout in full, with site-specific fields and planned tariff changes."""
+    return migrate("versioned_attributes_all_fields", Source.of(spark, data), out_dir, options).printed
+
+
 def migrate_credit_accounts(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -173,6 +180,13 @@ def migrate_child_logins(
     return migrate("child_logins", Source.of(spark, data), out_dir, options).rows
 
 
+def migrate_with_standalone_services(
+    spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
+) -> DataFrame:
+    """(login, line): the child-login layout in full, with address, passport and the first stand-alone service."""
+    return migrate("child_logins_all_fields", Source.of(spark, data), out_dir, options).printed
+
+
 def migrate_legacy_charset(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
@@ -216,7 +230,8 @@ def migrate_service_records_all_fields(
     Returns (login_id, uid, record_key, login, line), which traces each line of the file back to its service.
     """
     records = migrate("service_records_all_fields", Source.of(spark, data), out_dir, options).records
-    return printable_rows(records).select("login_id", "uid", "record_key", "login", import_line(records, options))
+    printed = records.rows.where(is_printable(options))
+    return printed.select("login_id", "uid", "record_key", "login", import_line(records, options))
 
 
 def migrate_with_tariff_map(
@@ -236,10 +251,15 @@ def migrate_with_tariff_map(
 def migrate_id_keyed(
     spark: SparkSession, data: Data, out_dir: str | None = None, options: Options = DEFAULTS
 ) -> DataFrame:
-    """Records keyed by id, each with its ``position`` in the export, where '10' precedes '9'."""
+    """Records keyed by id, with their ``position`` among all, where '10' precedes '9', and their line in the file.
+
+    A rejected record keeps its position, by which ``rejected`` lists it too, and has no ``line_no``.
+    """
     rows = migrate("id_keyed", Source.of(spark, data), out_dir, options).rows
-    numbered = number_rows(rows.withColumn("password", or_default("password", NO_PASSWORD)), ["record_key"], "position")
-    return numbered.select("record_key", "position", *rows.drop("record_key").columns)
+    lined = number_rows(rows.withColumn("rejected", ~is_printable(options)), ["rejected", "position"], "line_no")
+    shown = {"line_no": F.when(~F.col("rejected"), F.col("line_no")), "password": or_default("password", NO_PASSWORD)}
+    first = ("record_key", "position", "line_no")
+    return lined.withColumns(shown).select(*first, *rows.drop(*first).columns)
 
 
 def migrate_with_overrides(

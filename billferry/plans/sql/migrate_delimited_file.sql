@@ -12,6 +12,10 @@ WITH lines AS (
     FROM split WHERE c[5] IS NOT NULL GROUP BY name
 ), named AS (
     SELECT place, c, c[1] AS login, c[2] AS passwd,
+        regexp_extract(c[3], '^(\d\d?)\.(\d\d?)\.(\d{4})', ['d', 'm', 'y']) AS dotted,
+        CASE WHEN regexp_matches(c[3], '^\d{4}-\d\d-\d\d') THEN left(c[3], 10)
+            WHEN dotted.y != '' THEN dotted.y || '-' || lpad(dotted.m, 2, '0') || '-' || lpad(dotted.d, 2, '0')
+            ELSE c[3] END AS contract_date,
         TRY_CAST(regexp_extract(c[4], '\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?:/(\d+))?', 1) AS INT) AS bits,
         CASE WHEN bits <= 32 THEN 4294967296 - (1::BIGINT << (32 - bits)) END AS mask
     FROM split
@@ -20,7 +24,8 @@ WITH lines AS (
     WHERE login NOT IN ('', '0')
     QUALIFY row_number() OVER (PARTITION BY login ORDER BY place DESC) = 1
 ), fields AS (
-    SELECT login, c[3] AS "3.CONTRACT_DATE", regexp_extract(c[4], '\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}') AS "4.IP",
+    SELECT login, contract_date AS "3.CONTRACT_DATE",
+        regexp_extract(c[4], '\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}') AS "4.IP",
         ((mask >> 24) & 255) || '.' || ((mask >> 16) & 255) || '.' || ((mask >> 8) & 255) || '.' || (mask & 255)
             AS "4.NETMASK",
         c[5] AS "4.TP", c[5] AS "4.TP_NAME", number::VARCHAR AS "4.TP_NUM",
@@ -28,7 +33,7 @@ WITH lines AS (
     FROM kept LEFT JOIN tariffs ON name = c[5]
 ), cleaned AS (
     SELECT login, field, array_to_string(list_filter(
-        regexp_extract_all(regexp_replace(text, '[\t\r\n]', ' ', 'g'), '[\pL0-9_]+|[^\pL0-9_]+'),
+        regexp_extract_all(text, '[\pL0-9_]+|[^\pL0-9_]+'),
         lambda word: word != 'NULL'
     ), '') AS text
     FROM (UNPIVOT fields ON COLUMNS(* EXCLUDE (login)) INTO NAME field VALUE text)
@@ -38,4 +43,3 @@ WITH lines AS (
 )
 SELECT login, concat(login, chr(9), if(passwd NOT IN ('', '0'), passwd, '-'), chr(9), cells) AS line
 FROM kept LEFT JOIN printed USING (login)
-WHERE NOT regexp_matches(coalesce(passwd, ''), '[\t\r\n]')

@@ -21,6 +21,7 @@ PROFILES = (
     ledgers.credit_accounts,
     ledgers.ledger_balances,
     ledgers.versioned_attributes,
+    ledgers.versioned_attributes_all_fields,
     linked.address_chain,
     linked.all_accounts,
     linked.allowed_ips,
@@ -29,6 +30,7 @@ PROFILES = (
     linked.status_tables,
     linked.tariff_history,
     screened.child_logins,
+    screened.child_logins_all_fields,
     screened.legacy_charset,
     services.service_records,
     services.service_records_all_fields,

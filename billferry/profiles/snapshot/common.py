@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from billferry.operators.accounts import select_wave
 from billferry.operators.addresses import Gazetteer
+from billferry.operators.tariffs import unbundled_subscriptions
 from billferry.options import Options
 from billferry.sources import Source
 
@@ -20,6 +22,12 @@ def gazetteer(source: Source) -> Gazetteer:
     return Gazetteer(source["houses"], source.codes("street"), source.codes("city"))
 
 
+def standalone_services(source: Source) -> DataFrame:
+    """The live add-on subscriptions of the snapshot that no tariff includes."""
+    offers = source.codes("service").withColumn("tariff_code", F.explode_outer("bundled_in"))
+    return unbundled_subscriptions(source["tariff_links"], offers, source.codes("tariff"))
+
+
 def login_rows(rows: DataFrame, *columns: str) -> DataFrame:
     """login, uid and password, followed by a profile's own columns."""
     return rows.selectExpr("login", "uid", "password", *columns)

@@ -8,6 +8,7 @@ from billferry.functions.dates import epoch_date
 from billferry.functions.text import join_filled
 from billferry.operators.layouts import MAILBOX_FIELDS, PACKED_FIELDS, unpack_account, with_mailbox
 from billferry.operators.logins import keyed_by_id, one_per_login
+from billferry.operators.ordered import number_rows
 from billferry.operators.tariffs import with_code_by_name
 from billferry.options import Options
 from billferry.profiles.snapshot.common import accounts, login_rows
@@ -88,7 +89,7 @@ def named_tariffs(source: Source, options: Options) -> Records:
 def id_keyed(source: Source, options: Options) -> Records:
     """A layout keyed by id, in which equal and empty logins all survive."""
     columns = ("created AS registered", "blocked AS disabled", "framed_ip AS ip", "tariff_code", "balance")
-    rows = keyed_by_id(accounts(source, options, *columns)).drop("uid")
+    rows = number_rows(keyed_by_id(accounts(source, options, *columns)).drop("uid"), ["record_key"], "position")
     return Records(
         rows.withColumn("registered", epoch_date("registered", options.zone)),
         {
@@ -99,6 +100,7 @@ def id_keyed(source: Source, options: Options) -> Records:
             "5.SUM": "balance",
         },
         key="record_key",
+        traced_by=["position"],
     )
 
 

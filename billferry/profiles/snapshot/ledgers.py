@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from billferry.operators.attributes import with_latest_attributes
 from billferry.operators.joins import lookup, with_title
 from billferry.operators.ledger import CREDIT_FIELDS, distinct_entries, is_credit, split_credit, with_ledger_balance
 from billferry.operators.logins import one_per_login
+from billferry.operators.tariffs import scheduled_changes
 from billferry.options import Options, require_key_phrase
 from billferry.profiles.snapshot.common import accounts, gazetteer, login_rows
 from billferry.records import Records
@@ -36,6 +39,31 @@ _ATTRIBUTE_COLUMNS = {
     "3.ADDRESS_STREET": "street",
 }
 
+# The further fields of the complete export, by the attribute that fills each by default.
+SITE_ATTRIBUTE_FIELDS = {
+    2: "3.SPEED_OUT",
+    10: "3._COMMENTS",
+    20: "3._PON",
+    21: "3.ADDRESS_BLOCK",
+    22: "3._SKIP_SMS",
+    23: "3._PHONE2",
+    24: "3._IPTV_MAC",
+    25: "3.SWITCH_PASSWORD",
+    27: "3._PASPORT_INFO",
+    28: "3._ADS_POINT",
+    29: "3._NEXT_IPTV_TP",
+    30: "3._MEDIA_PLAYER",
+    31: "3._ROUTER",
+    32: "3._NEXT_INTERNET_TP",
+    33: "3._CONNECT_PRICE",
+    34: "3._BUILD_TYPE",
+    35: "3._USER_TYPE",
+    36: "3._REFERRER",
+    37: "3._IPTV_TP",
+    38: "3._SPEED_CONNECT",
+    39: "3._CPE_UNITS",
+}
+
 
 def ledger_balances(source: Source, options: Options) -> Records:
     """Customers whose id is their login and whose balance is the sum of their whole ledger."""
@@ -63,20 +91,52 @@ def _credited_accounts(source: Source, options: Options, *columns: str, any_type
     return split_credit(rows, credits).withColumn("password", decrypt_text("passwd_aes", key))
 
 
-def versioned_attributes(source: Source, options: Options) -> Records:
-    """Encrypted passwords, versioned attributes, credit rows in the ledger and a bitmask of add-ons."""
-    mapping = ATTRIBUTE_FIELDS if options.attribute_fields is None else options.attribute_fields
+def _with_attributes(source: Source, options: Options, default: Mapping[int, str], *columns: str) -> Records:
+    mapping = default if options.attribute_fields is None else options.attribute_fields
     attributes = {key: _ATTRIBUTE_COLUMNS.get(key, f"attribute_{code}") for code, key in mapping.items()}
 
-    rows = _credited_accounts(source, options, "tariff_code", "service_mask", any_type=False)
+    rows = _credited_accounts(source, options, "tariff_code", "service_mask", *columns, any_type=False)
     codes = {attributes[key]: code for code, key in mapping.items()}
     rows = with_latest_attributes(rows, source["attribute_values"], codes)
     if "street" in codes:
-        rows = lookup(rows, source.codes("street"), "street", F.col("code").cast("string"), street="title")
+        coded = rows.withColumn("street_code", F.col("street"))
+        rows = lookup(coded, source.codes("street"), "street_code", F.col("code").cast("string"), street="title")
     rows = with_title(rows, source.codes("tariff"), "tariff_code", "tariff_name")
     rows = rows.fillna("", list(codes)).withColumn("services", comma_list(set_bits("service_mask")))
-    fields = {**CREDIT_FIELDS, "4.TP_NAME": "tariff_name", **attributes, "9.TP_NAMES": "services"}
-    return Records(login_rows(rows, *fields.values()), fields)
+    return Records(rows, {**CREDIT_FIELDS, "4.TP_NAME": "tariff_name", **attributes, "9.TP_NAMES": "services"})
+
+
+def versioned_attributes(source: Source, options: Options) -> Records:
+    """Encrypted passwords, versioned attributes, credit rows in the ledger and a bitmask of add-ons."""
+    records = _with_attributes(source, options, ATTRIBUTE_FIELDS)
+    return Records(login_rows(records.rows, *records.fields.values()), records.fields)
+
+
+def versioned_attributes_all_fields(source: Source, options: Options) -> Records:
+    """The layout of ``versioned_attributes`` with its site-specific fields and the planned tariff change."""
+    columns = ("group_code", "note", "created", "contract", "fio", "next_tariff_code", "framed_ip")
+    records = _with_attributes(source, options, {**SITE_ATTRIBUTE_FIELDS, **ATTRIBUTE_FIELDS}, *columns)
+    changes = scheduled_changes(source["subscribers"], source["ledger"], source.codes("tariff"), options.as_of)
+    fields = {
+        **records.fields,
+        "1.GID": "group_code",
+        "1.UID": "uid",
+        "13.DATE": "change_on",
+        "13.TP_NAME": "change_name",
+        "3.COMMENTS": "note",
+        "3.CONTRACT_DATE": epoch_date("created", options.zone),
+        "3.CONTRACT_ID": "contract",
+        "3.FIO": "fio",
+        "3._NEXT_PAKET": "next_tariff_code",
+        "3._SUM1": "balance",
+        "3._SUM2": "credit",
+        "4.IP": "framed_ip",
+    }
+    if "3.ADDRESS_STREET" in fields:
+        titled = split_city("street")
+        fields |= {"3.ADDRESS_STREET": titled["street"], "3.CITY": titled["city"], "3._FIELD_5": "street_code"}
+    rows = lookup(records.rows, changes, "uid", change_on="change_on", change_name="tariff_name")
+    return Records(rows, fields).narrowed()
 
 
 def credit_accounts(source: Source, options: Options) -> Records:

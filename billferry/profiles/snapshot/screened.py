@@ -2,20 +2,24 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from billferry.functions.codecs import from_cp1251
-from billferry.functions.dates import normalize_date
+from billferry.functions.dates import epoch_date, normalize_date
 from billferry.functions.numbers import fixed_point_balance
 from billferry.functions.people import password_or_default
 from billferry.functions.text import unless_junk
 from billferry.operators.accounts import first_children
 from billferry.operators.attributes import identity_attributes, repeated_attributes, with_latest_attributes
-from billferry.operators.joins import lookup
+from billferry.operators.joins import lookup, with_title
 from billferry.operators.logins import STRICT, screen_logins
+from billferry.operators.picking import first_per_key
 from billferry.operators.tariffs import with_period_start
 from billferry.options import Options
-from billferry.profiles.snapshot.common import accounts, gazetteer, login_rows
+from billferry.profiles.snapshot.common import accounts, gazetteer, login_rows, standalone_services
 from billferry.records import Records
 from billferry.sources import Source
 
@@ -54,14 +58,13 @@ def legacy_charset(source: Source, options: Options) -> Records:
     )
 
 
-def child_logins(source: Source, options: Options) -> Records:
-    """Contracts exported under their Internet child login, with fixed-point money."""
-    contracts = accounts(source, options, "bill_id").select("uid", "bill_id")
-    rows, dropped = screen_logins(contracts.join(first_children(source["service_logins"]), "uid", "left"), STRICT)
+def _under_child_logins(source: Source, options: Options, columns: Sequence[str], attributes: Sequence[str]) -> Records:
+    contracts = accounts(source, options, "bill_id", *columns).drop("login", "password")
+    children = first_children(source["service_logins"]).withColumn("child", F.struct("login", "password"))
+    rows, dropped = screen_logins(contracts.join(children, "uid", "left"), STRICT)
     rows = with_period_start(rows, source["tariff_links"], options.as_of)
-    rows = with_latest_attributes(
-        rows, source["attribute_values"], identity_attributes("passport_series", "passport_no")
-    )
+    codes = identity_attributes("passport_series", "passport_no", *attributes)
+    rows = with_latest_attributes(rows, source["attribute_values"], codes)
     rows = lookup(rows, source["bills"], "bill_id", balance=fixed_point_balance("rest_e10", "debit_e10", "credit_e10"))
     rows = rows.withColumns(
         {
@@ -77,4 +80,42 @@ def child_logins(source: Source, options: Options) -> Records:
         "1.ACTIVATE": "activate",
         "3.PASPORT_NUM": "passport",
     }
-    return Records(login_rows(rows, *fields.values()), fields, findings={"dropped": dropped})
+    return Records(rows, fields, findings={"dropped": dropped})
+
+
+def child_logins(source: Source, options: Options) -> Records:
+    """Contracts exported under their Internet child login, with fixed-point money."""
+    records = _under_child_logins(source, options, (), ())
+    return replace(records, rows=login_rows(records.rows, *records.fields.values()))
+
+
+def child_logins_all_fields(source: Source, options: Options) -> Records:
+    """The layout of ``child_logins`` with address, passport and the first stand-alone service, free of junk."""
+    columns = ("contract", "created", "email", "fio", "mobile", "tariff_code", "house_id")
+    records = _under_child_logins(source, options, columns, ("passport_issuer", "passport_date"))
+    rows = gazetteer(source).describe(records.rows, "building", "street", "city", "district_code")
+    rows = with_title(rows, source.codes("district"), "district_code", "district")
+    rows = lookup(rows, source.codes("tariff"), "tariff_code", "code", tariff_code="code")
+    service = F.struct("service_code", "service_name", "price")
+    rows = lookup(rows, first_per_key(standalone_services(source), "uid", "link_id"), "uid", service=service)
+    fields = {
+        "12.TP_ID": "service.service_code",
+        "12.TP_NAME": "service.service_name",
+        "12.TP_SUM": "service.price",
+        "3.ADDRESS_BUILD": "building",
+        "3.ADDRESS_STREET": "street",
+        "3.CITY": "city",
+        "3.CONTRACT_DATE": epoch_date("created", options.zone),
+        "3.CONTRACT_ID": "contract",
+        "3.EMAIL": "email",
+        "3.FIO": "fio",
+        "3.PASPORT_DATE": normalize_date("passport_date", "passport"),
+        "3.PASPORT_GRANT": "passport_issuer",
+        "3.PHONE": "mobile",
+        "3._REGION": "district",
+        "4.LOGIN": "child.login",
+        "4.PASSWORD": "child.password",
+        "4.TP_NUM": "tariff_code",
+    }
+    complete = replace(records, rows=rows).with_fields(fields)
+    return complete.map_free_text(lambda text: unless_junk(text, wiped=True)).narrowed()

@@ -7,7 +7,7 @@ A field key is ``<section>.<NAME>`` in the target's spelling, and case matters.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
@@ -17,9 +17,6 @@ from pyspark.sql.types import BinaryType, BooleanType, DataType, DecimalType, Fr
 from billferry.functions.numbers import money_text
 from billferry.functions.text import ColumnOrName, as_column, is_present
 
-# Field keys become columns of a plan, so data that has more of them is refused.
-_MOST_FIELDS = 2_000
-
 
 def _as_text(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StringType):
@@ -47,6 +44,8 @@ class Records:
         key: The text column that identifies a record and orders the export.
         split_by: A column each of whose values gets an import file of its own.
         findings: Tables that the profile wants stored next to the export, such as dropped accounts.
+        loose_fields: A map of field key to text, for fields that differ from row to row. ``fields`` win over it.
+        traced_by: Further columns by which a rejected record is listed.
     """
 
     rows: DataFrame
@@ -54,14 +53,15 @@ class Records:
     key: str = "login"
     split_by: str | None = None
     findings: Mapping[str, DataFrame] = field(default_factory=dict)
+    loose_fields: Column | None = None
+    traced_by: Sequence[str] = ()
 
     @classmethod
     def from_map(cls, rows: DataFrame, column: str, key: str = "login") -> Records:
-        """Records whose fields differ from row to row and are held in a map column."""
-        keys = rows.select(F.explode(F.map_keys(column))).distinct().take(_MOST_FIELDS + 1)
-        if len(keys) > _MOST_FIELDS:
-            raise ValueError(f"{column} holds more than {_MOST_FIELDS} distinct field keys.")
-        return cls(rows, {name: F.col(column)[name] for (name,) in keys}, key)
+        """Records whose fields, of any number, differ from row to row and are held in a map column."""
+        value_type = rows.schema[column].dataType.valueType
+        texts = F.transform_values(column, lambda _, value: _as_text(value, value_type))
+        return cls(rows, {}, key, loose_fields=F.coalesce(texts, F.create_map()))
 
     @property
     def order(self) -> list[str]:
@@ -75,7 +75,11 @@ class Records:
     def without_fields(self, keys: Iterable[str]) -> Records:
         """Leave fields out. Login and password aren't fields, so they always stay."""
         dropped = set(keys)
-        return replace(self, fields={key: value for key, value in self.fields.items() if key not in dropped})
+        kept = {key: value for key, value in self.fields.items() if key not in dropped}
+        return replace(self, fields=kept, loose_fields=self._loose_except(dropped))
+
+    def _loose_except(self, keys: Iterable[str]) -> Column | None:
+        return None if self.loose_fields is None else F.map_filter(self.loose_fields, lambda key, _: ~key.isin(*keys))
 
     def field_types(self) -> dict[str, DataType]:
         """The type of each field."""
@@ -90,20 +94,39 @@ class Records:
     def map_free_text(self, rule: Callable[[Column], Column]) -> Records:
         """Pass each string or binary field through ``rule``."""
         keys = [key for key, data_type in self.field_types().items() if isinstance(data_type, StringType | BinaryType)]
-        return self.with_fields({key: rule(as_column(self.fields[key])) for key in keys})
+        mapped = self.with_fields({key: rule(as_column(self.fields[key])) for key in keys})
+        if self.loose_fields is None:
+            return mapped
+        return replace(mapped, loose_fields=F.transform_values(self.loose_fields, lambda _, text: rule(text)))
 
     def texts(self) -> dict[str, Column]:
-        """Each field as text, in byte order of the keys. Fractional numbers print as money."""
+        """Each of ``fields`` as text, in byte order of the keys. Fractional numbers print as money."""
         types = self.field_types()
         return {key: _as_text(as_column(self.fields[key]), types[key]) for key in sorted(self.fields)}
 
+    def text_of(self, key: str) -> Column | None:
+        """One field as text, loose or not; None if no record can have it."""
+        if key in self.fields:
+            return self.texts()[key]
+        return None if self.loose_fields is None else self.loose_fields[key]
+
+    def text_map(self) -> Column:
+        """All of a record's fields, loose or not, as a map of key to text."""
+        fixed = F.create_map(*(part for key, text in self.texts().items() for part in (F.lit(key), text)))
+        loose = [] if self.loose_fields is None else [self._loose_except(self.fields)]
+        return F.map_concat(fixed.cast("map<string,string>"), *loose)
+
     def narrowed(self, *keep: str) -> Records:
         """Evaluate the fields, and drop the columns that the export doesn't need, except ``keep``."""
         names = {key: f"field_{number}" for number, key in enumerate(self.fields)}
         kept = dict.fromkeys([*keep, *self.order, "login", "password"])
-        rows = self.rows.select(*kept, *(as_column(self.fields[key]).alias(name) for key, name in names.items()))
-        return replace(self, rows=rows, fields=names)
+        values = [as_column(self.fields[key]).alias(name) for key, name in names.items()]
+        if self.loose_fields is None:
+            return replace(self, rows=self.rows.select(*kept, *values), fields=names)
+        rows = self.rows.select(*kept, *values, self.loose_fields.alias("loose_fields"))
+        return replace(self, rows=rows, fields=names, loose_fields=F.col("loose_fields"))
 
     def cells(self) -> DataFrame:
         """(<key>, field, field_value) for every field whose text isn't null, '' or '0'."""
-        return field_rows(self.rows, [self.key], self.texts()).where(is_present("field_value"))
+        entries = F.explode(self.text_map()).alias("field", "field_value")
+        return self.rows.select(self.key, entries).where(is_present("field_value"))

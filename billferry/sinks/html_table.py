@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import html
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,18 +27,28 @@ def _fixed_row(spark: SparkSession, row_no: int, markup: str) -> DataFrame:
     return spark.range(row_no, row_no + 1, numPartitions=1).toDF("row_no").withColumn("html", F.lit(markup))
 
 
+def _markup(tag: str, values: Column) -> Column:
+    cells = F.array_join(F.transform(values, _escaped), f"</{tag}><{tag}>", "")
+    return F.concat(F.lit(f"<tr><{tag}>"), cells, F.lit(f"</{tag}></tr>")).alias("html")
+
+
+def _shown(key: Column, text: Column) -> Column:
+    return F.when(is_date_field(key), normalize_date(unless_blank(text), "export")).otherwise(text)
+
+
 def html_rows(records: Records, options: Options = DEFAULTS) -> DataFrame:
-    """(row_no, html): the header as row 0, then one row per record in key order, with every field."""
-    texts = records.texts()
-    values = [
-        normalize_date(unless_blank(text), "export") if is_date_field(key) else text for key, text in texts.items()
-    ]
+    """(row_no, html): the header as row 0, then one row per record in key order, with every field of any."""
+    keys = F.lit(sorted(records.fields)).cast("array<string>")
+    if records.loose_fields is not None:
+        used = records.rows.select(F.explode(F.map_keys(records.loose_fields)).alias("key"))
+        keys = used.agg(F.sort_array(F.array_union(F.collect_set("key"), keys))).scalar()
+    numbered = number_rows(records.rows, records.order, "row_no").withColumn("_keys", keys)
+    every_field = F.map_zip_with(F.map_from_arrays("_keys", "_keys"), records.text_map(), lambda k, _, v: _shown(k, v))
     credentials = F.array("login", or_default("password", options.default_password))
-    cells = F.transform(F.concat(credentials, F.transform(F.array(*values), drop_null_word)), _escaped)
-    markup = F.concat(F.lit("<tr><td>"), F.array_join(cells, "</td><td>", ""), F.lit("</td></tr>"))
-    numbered = number_rows(records.rows, records.order, "row_no")
-    titles = "".join(f"<th>{html.escape(title)}</th>" for title in ["LOGIN", "PASSWORD", *texts])
-    return _fixed_row(numbered.sparkSession, 0, f"<tr>{titles}</tr>").union(numbered.select("row_no", markup))
+    cells = F.concat(credentials, F.transform(F.map_values(every_field), drop_null_word))
+    header = _fixed_row(numbered.sparkSession, 0, "").withColumn("_keys", keys)
+    titles = F.concat(F.lit(["LOGIN", "PASSWORD"]), "_keys")
+    return header.select("row_no", _markup("th", titles)).union(numbered.select("row_no", _markup("td", cells)))
 
 
 def html_document(rows: DataFrame, preamble: str = "") -> DataFrame:

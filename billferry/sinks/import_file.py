@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import re
+from collections.abc import Callable
 from functools import reduce
 from operator import or_
 
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from billferry.functions.dates import normalize_date
 from billferry.functions.people import split_address
 from billferry.functions.text import (
+    LINE_BREAKERS,
     breaks_line,
     drop_null_word,
     is_present,
@@ -28,40 +30,73 @@ NO_PASSWORD = "-"
 # The items that make the importer carry on after errors and charge no fees for the import.
 SKIP_ERROR_ITEMS = ("SKIP_ERRORS=1", "4.INTERNET_SKIP_FEE=1", "9.SKIP_FEE")
 
-# Fields that the importer reads as numbers, and the shape that their whole text must have to be printed.
-_HAS_DIGIT, _ALL_DIGITS = r"(?s)\A\D*\d.*", r"\A\d+\z"
-_REQUIRED_PATTERNS = {"1.CREDIT": _HAS_DIGIT, "1.DISABLE": _ALL_DIGITS, "5.SUM": _HAS_DIGIT}
+_DATE_KEY = "DATE|REGISTRATION"
+
+# Patterns of field keys, each with the rule for their values; the first that fits applies.
+# A field that the importer reads as a number is printed only if its whole text has the right shape.
+_RULES: dict[str, Callable[[Column], Column]] = {
+    r"^(?:1\.CREDIT|5\.SUM)$": lambda text: F.regexp_extract(text, r"(?s)\A\D*\d.*", 0),
+    r"^1\.DISABLE$": lambda text: F.regexp_extract(text, r"\A\d+\z", 0),
+    _DATE_KEY: lambda text: normalize_date(text, "export"),
+    "COMMENTS": single_line_comment,
+}
 
 _FULL_ADDRESS = "3.ADDRESS_FULL"
 _ADDRESS_PIECES = {"3.ADDRESS_STREET": "street", "3.ADDRESS_BUILD": "building", "3.ADDRESS_FLAT": "flat"}
 
 
-def is_date_field(key: str) -> bool:
+def is_date_field(key: Column) -> Column:
     """Whether the importer expects yyyy-mm-dd in this field."""
-    return "DATE" in key or "REGISTRATION" in key
+    return key.rlike(_DATE_KEY)
+
+
+def _breakers(options: Options) -> str:
+    return LINE_BREAKERS.replace("\r", "") if options.keep_carriage_returns else LINE_BREAKERS
 
 
-def _printable(text: Column) -> Column:
+def _printable(text: Column, options: Options) -> Column:
     # Nearly all values are clean, and looking for four literals is far cheaper than two rewrites.
-    is_dirty = reduce(or_, (text.contains(mark) for mark in ("\t", "\r", "\n", "NULL")))
-    return F.when(is_dirty, drop_null_word(single_line(text))).otherwise(text)
+    is_dirty = reduce(or_, (text.contains(mark) for mark in (*_breakers(options), "NULL")))
+    return F.when(is_dirty, drop_null_word(single_line(text, _breakers(options)))).otherwise(text)
 
 
 def _cell(key: Column, value: Column) -> Column:
     return F.when(is_present(value), F.concat(key, F.lit('="'), value, F.lit('"')))
 
 
-def _values(records: Records, options: Options) -> Iterator[tuple[str, Column]]:
+def _address_cells(text: Column, options: Options) -> list[tuple[str, Column]]:
+    pieces = split_address(_printable(text, options), *options.address_delimiters)
+    return [(key, pieces[piece]) for key, piece in _ADDRESS_PIECES.items()]
+
+
+def _fixed_values(records: Records, options: Options) -> tuple[Column, Column]:
+    """Arrays of keys and values where all keys are known in advance, so that each field's rule is too."""
+    cells = []
     for key, text in records.texts().items():
         if key == _FULL_ADDRESS and options.address_delimiters:
-            pieces = split_address(_printable(text), *options.address_delimiters)
-            yield from ((piece_key, pieces[piece]) for piece_key, piece in _ADDRESS_PIECES.items())
-        elif key in _REQUIRED_PATTERNS:
-            yield key, F.regexp_extract(text, _REQUIRED_PATTERNS[key], 0)
-        elif options.iso_dates and is_date_field(key):
-            yield key, normalize_date(text, "export")
+            cells += _address_cells(text, options)
         else:
-            yield key, single_line_comment(text) if "COMMENTS" in key else text
+            cells.append((key, next((rule(text) for keys, rule in _RULES.items() if re.search(keys, key)), text)))
+    return F.lit([key for key, _ in cells]), F.array(*(value for _, value in cells))
+
+
+def _loose_values(records: Records, options: Options) -> tuple[Column, Column]:
+    """Arrays of keys and values where each record has its own keys, which choose their rules row by row."""
+
+    def entry(key: Column | str, value: Column) -> Column:
+        return F.struct(F.lit(key).alias("key"), value.alias("value"))
+
+    def cells_of(field: Column) -> Column:
+        value = field.value
+        for keys, rule in reversed(_RULES.items()):
+            value = F.when(field.key.rlike(keys), rule(field.value)).otherwise(value)
+        if not options.address_delimiters:
+            return F.array(entry(field.key, value))
+        pieces = F.array(*(entry(*cell) for cell in _address_cells(field.value, options)))
+        return F.when(field.key == _FULL_ADDRESS, pieces).otherwise(F.array(entry(field.key, value)))
+
+    cells = F.flatten(F.transform(F.sort_array(F.map_entries(records.text_map())), cells_of))
+    return cells["key"], cells["value"]
 
 
 def import_line(records: Records, options: Options = DEFAULTS) -> Column:
@@ -70,22 +105,18 @@ def import_line(records: Records, options: Options = DEFAULTS) -> Column:
     The values pass through the shared rules as one array. Repeating the rules per field would give
     wide layouts generated code that is too long for the JVM to compile.
     """
-    fields = list(_values(records, options))
-    keys, values = F.lit([key for key, _ in fields]), F.array(*(value for _, value in fields))
-    cells = F.zip_with(keys, F.transform(values, _printable), _cell)
+    keys, values = (_fixed_values if records.loose_fields is None else _loose_values)(records, options)
+    cells = F.zip_with(keys, F.transform(values, lambda value: _printable(value, options)), _cell)
     items = F.lit("\t".join([*(SKIP_ERROR_ITEMS if options.skip_errors else ()), *options.extra_items, ""]))
     return F.concat_ws("\t", or_empty("login"), or_default("password", NO_PASSWORD), cells, items).alias("line")
 
 
-def printable_rows(records: Records) -> DataFrame:
-    """The rows that get a line: all but :func:`unprintable_records`."""
-    return records.rows.where(~breaks_line("password"))
-
+def is_printable(options: Options = DEFAULTS) -> Column:
+    """Whether a record gets a line. Other values are flattened to fit, but an altered password locks its owner out."""
+    return ~breaks_line("password", _breakers(options))
 
-def unprintable_records(records: Records) -> DataFrame:
-    """(record_key, login, reason) of the records whose password would break the line.
 
-    Other values are flattened to fit, but an altered password would lock the subscriber out.
-    """
-    unsafe = records.rows.where(breaks_line("password"))
-    return unsafe.selectExpr(f"{records.key} AS record_key", "login", "'password_unsafe' AS reason")
+def unprintable_records(records: Records, options: Options = DEFAULTS) -> DataFrame:
+    """(record_key, login, *traced_by, reason) of the records whose password would break the line."""
+    unsafe = records.rows.where(~is_printable(options))
+    return unsafe.selectExpr(f"{records.key} AS record_key", "login", *records.traced_by, "'password_unsafe' AS reason")

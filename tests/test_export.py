@@ -54,6 +54,12 @@ def test_cells_are_sorted_cleaned_and_sparse(export):
     )
 
 
+def test_records_may_have_any_number_of_fields(export):
+    keys = sorted(f"3._FIELD_{number}" for number in range(2_001))
+    migration = export(("ann", "pw", dict.fromkeys(keys[::-1], "x")), ("bob", "pw", None))
+    assert written(migration) == "ann\tpw\t" + "".join(f'{key}="x"\t' for key in keys) + "\nbob\tpw\t\n"
+
+
 def test_records_without_any_field(export):
     assert written(export(("ann", "pw", {}))) == "ann\tpw\t\n"
 
@@ -114,6 +120,14 @@ def test_a_rerun_replaces_the_earlier_output(spark, export, tmp_path):
     assert output.table("rejected").read().isEmpty()
 
 
+def test_a_failed_rerun_leaves_the_records_and_the_file(spark, export, tmp_path):
+    export(("ann", "pw", {}))
+    with pytest.raises(EmptyExportError):
+        export(fail_on_empty=True)
+    output = Output(spark, tmp_path)
+    assert output.table("records").read().count() == output.text("import").read().count() == 1
+
+
 def test_empty_input_is_an_error(spark, empty_data, tmp_path):
     with pytest.raises(EmptyExportError):
         migrations.export_import_lines(spark, empty_data, tmp_path)
