@@ -7,6 +7,7 @@ import inspect
 import logging
 import tomllib
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 from decimal import Decimal
 from pathlib import Path
@@ -16,7 +17,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from billferry.migration import migrate
-from billferry.options import Options, Wave
+from billferry.options import DEFAULTS, Options, Wave
 from billferry.plans import all_jobs
 from billferry.profiles import PROFILES
 from billferry.session import build_session
@@ -48,17 +49,20 @@ def _now() -> datetime:
     return datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
 
-def _options(settings: Settings) -> Options:
-    defaults = {"as_of": _now(), "fail_on_empty": True}
-    return Options(**{**defaults, **settings, "wave": Wave(**settings.get("wave", {}))})
+def _options(defaults: Options, settings: Settings) -> Options:
+    """A job's own options, as of the present, overlaid with those of the file."""
+    wave = {"wave": Wave(**settings["wave"])} if "wave" in settings else {}
+    return replace(defaults, **{"as_of": _now(), "fail_on_empty": True, **settings, **wave})
 
 
 def _run_job(job: Callable[..., DataFrame], source: Source, output: Output, settings: Settings) -> None:
     accepted = inspect.signature(job).parameters
     defaults = {name: value for name, value in {"out_dir": output.path, "as_of": _now()}.items() if name in accepted}
     arguments = {**defaults, **settings.get("arguments", {})}
-    if "options" in settings:
-        arguments["options"] = _options(settings["options"])
+    if "options" in accepted:
+        arguments["options"] = _options(accepted["options"].default, settings.get("options", {}))
+    elif settings.get("options"):
+        raise ValueError(f"{job.__name__} takes [arguments], not [options].")
     if "publish" in settings and job.__name__ not in JOB_TABLES:
         raise ValueError(f"Only these jobs can publish: {', '.join(JOB_TABLES)}.")
 
@@ -66,9 +70,10 @@ def _run_job(job: Callable[..., DataFrame], source: Source, output: Output, sett
     if arguments.get("dry_run"):
         print(f"Dry run: {result.count()} rows, nothing written.")
         return
-    output.report(**output.replace_all({"result": result}))
+    figures: dict[str, Any] = output.replace_all({"result": result})
     if "publish" in settings:
-        publish(output, Database(**settings["publish"]), JOB_TABLES[job.__name__])
+        figures["statements_to_run"] = publish(output, Database(**settings["publish"]), JOB_TABLES[job.__name__])
+    output.report(**figures)
 
 
 def run(spark: SparkSession, command: str, name: str, settings: Settings) -> None:
@@ -76,7 +81,7 @@ def run(spark: SparkSession, command: str, name: str, settings: Settings) -> Non
     source, output = _source(spark, settings["source"]), Output(spark, settings["out_dir"])
     if command == "export":
         profile = resolve_name(name) if ":" in name else name
-        migrate(profile, source, output.path, _options(settings.get("options", {})))
+        migrate(profile, source, output.path, _options(DEFAULTS, settings.get("options", {})))
     else:
         _run_job(all_jobs()[name], source, output, settings)
 

@@ -27,6 +27,10 @@ from billferry.workspace import materialize
 DEVICE_SETTINGS = {"nas_ip": "IP", "nas_mac": "Agent-Remote-Id", "nas_password": "Community"}
 DEFAULT_VLAN = 1
 
+# The target's names for the columns of a device. Inventory files may also call the address IP.
+TARGET_DEVICE_FIELDS = {"device_name": "NAS_NAME", "ip": "NAS_IP", "mac": "MAC", "identifier": "NAS_IDENTIFIER"}
+_OWN_DEVICE_FIELDS = {"IP": "ip", **{field: column for column, field in TARGET_DEVICE_FIELDS.items()}}
+
 
 def _greatest_setting(name: str) -> Column:
     return F.array_max(F.filter("settings", lambda entry: entry["setting"] == name)["val"])
@@ -55,6 +59,11 @@ def with_device_settings(services: DataFrame, settings: DataFrame) -> DataFrame:
     )
 
 
+def own_device_fields(fields: Sequence[str]) -> list[str]:
+    """Field names with those of :data:`TARGET_DEVICE_FIELDS` translated back. Others stay as they are."""
+    return [_OWN_DEVICE_FIELDS.get(field, field) for field in fields]
+
+
 def _comparable(devices: DataFrame, fields: Sequence[str]) -> DataFrame:
     texts = devices.withColumns({name: or_empty(F.col(name).cast("string")) for name in fields})
     return texts.withColumn("ip", or_default("ip", NO_IP) if "ip" in devices.columns else F.lit(NO_IP))
@@ -64,8 +73,11 @@ def new_devices(listed: DataFrame, known: DataFrame, fields: Sequence[str], orde
     """The listed devices that differ in ``fields`` from all known and earlier ones.
 
     MACs are brought into colon form first. A device whose address n others hold already gets the
-    ``identifier`` NAS_<n+1>, by which the target tells them apart.
+    ``identifier`` NAS_<n+1>, by which the target tells them apart; any other keeps the one listed, if any.
+    Identifiers and fields named '' aren't compared.
     """
+    given = "identifier" if "identifier" in fields else "NULL"
+    fields = [name for name in fields if name not in ("", "identifier")]
     listed, known = _comparable(listed, fields), _comparable(known, fields)
     if "mac" in fields:
         listed = listed.withColumn("mac", colon_mac("mac"))
@@ -73,44 +85,54 @@ def new_devices(listed: DataFrame, known: DataFrame, fields: Sequence[str], orde
     # One row per address stands for all its known holders. Its null order puts it first.
     holders = stack([added.withColumn("_holders", F.lit(1)), known.groupBy("ip").agg(F.count("*").alias("_holders"))])
     counted = look_back(holders, ["ip"], order, "_earlier", Sum("_holders"), sized_by=listed)
-    identifier = F.expr("IF(_earlier > 0, concat('NAS_', _earlier + 1), NULL) AS identifier")
-    return counted.dropna(subset=list(order)).select(*listed.columns, identifier)
+    identifier = F.expr(f"IF(_earlier > 0, concat('NAS_', _earlier + 1), {given}) AS identifier")
+    return counted.dropna(subset=list(order)).select(*listed.drop("identifier").columns, identifier)
 
 
 def address_pools(devices: DataFrame) -> DataFrame:
-    """One row per valid (prefix_length, network): its number of ``pools``, and the ``pool`` with the lowest id."""
+    """One stored row per valid (prefix_length, network): its number of ``pools``, and the ``pool`` with the lowest id.
+
+    A pool's ``reserved`` addresses are its first, its last and its gateway.
+    """
     sectors = devices.where("sector IS NOT NULL")
     networks = sectors.withColumns({name: ip_from_text(name) for name in ("subnet", "netmask")}).withColumns(
         {"prefix_length": prefix_length_of("netmask"), "network": F.col("subnet").bitwiseAND(F.col("netmask"))}
     )
     # Filtering on the count keeps the optimizer from copying the parsing into a filter of its own.
     pools = networks.groupBy("prefix_length", "network").agg(
-        F.expr("min(struct(device_id AS pool_id, sector AS pool_name, prefix_length)) AS pool"),
+        F.expr("min(struct(device_id AS pool_id, sector AS pool_name, prefix_length, gateway)) AS pool"),
         F.expr("count(prefix_length, network) AS pools"),
     )
-    return pools.where("pools > 0")
+    gateway = F.filter(F.array(ip_from_text("pool.gateway")), lambda address: dotted(address) == F.col("pool.gateway"))
+    last = F.col("network") + low_32_bits(F.bitwise_not(netmask_of("prefix_length")))
+    reserved = F.concat(F.array("network", last), gateway)
+    return materialize(pools.where("pools > 0").withColumn("pool", F.col("pool").withField("reserved", reserved)))
 
 
-def place_in_pools(services: DataFrame, devices: DataFrame) -> DataFrame:
-    """Find the most specific pool of each service's address, and count the pools that contain it.
+def locate_addresses(rows: DataFrame, pools: DataFrame) -> DataFrame:
+    """Add to distinct rows the most specific ``pool`` of their ``address``, and the number of ``pools`` around it.
 
     An address lies in one network per prefix length, so containment becomes an equi-join with one
     probe for each of the at most 33 lengths in use.
     """
-    pools = materialize(address_pools(devices))
-    lengths = pools.agg(F.collect_set("prefix_length")).scalar()
     probes = (
-        services.where("ip IS NOT NULL")
-        .select("login_id", low_32_bits("ip").alias("address"), lengths.alias("lengths"))
-        .select("login_id", "address", F.posexplode_outer("lengths").alias("probe", "prefix_length"))
+        rows.withColumn("lengths", pools.agg(F.collect_set("prefix_length")).scalar())
+        .select(*rows.columns, F.posexplode_outer("lengths").alias("probe", "prefix_length"))
         .withColumn("network", F.col("address").bitwiseAND(netmask_of("prefix_length")))
     )
     # The first probe stays even if it misses, so that an address outside all pools keeps its row.
     hits = probes.join(pools, ["prefix_length", "network"], "left").where("pool IS NOT NULL OR nvl(probe, 0) = 0")
-    placed = hits.groupBy("login_id", "address").agg(
+    return hits.groupBy(*rows.columns).agg(
         F.max_by("pool", "pool.prefix_length").alias("pool"), F.expr("nvl(sum(pools), 0) AS pools")
     )
-    return placed.select("login_id", dotted("address").alias("ip"), "pool.*", "pools")
+
+
+def place_in_pools(services: DataFrame, devices: DataFrame) -> DataFrame:
+    """Find the most specific pool of each service's address, and count the pools that contain it."""
+    addresses = services.where("ip IS NOT NULL").select("login_id", low_32_bits("ip").alias("address"))
+    return locate_addresses(addresses, address_pools(devices)).select(
+        "login_id", dotted("address").alias("ip"), "pool.pool_id", "pool.pool_name", "pool.prefix_length", "pools"
+    )
 
 
 def shared_resources(services: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from billferry.functions.numbers import fixed_point_amount
 from billferry.functions.text import captured
 from billferry.operators.joins import lookup, only_listed, with_title
 from billferry.operators.ledger import TARIFF_CHANGE_CATEGORY
+from billferry.operators.ordered import Latest, Sum, look_back
 from billferry.operators.picking import first_per_key, last_per_key
 
 # The tariff that accounts are parked on before their first real one.
@@ -56,6 +57,29 @@ def with_tariff_timeline(accounts: DataFrame, links: DataFrame, tariffs: DataFra
     return with_title(rows, tariffs, "_next", "change_name").drop("_next")
 
 
+def tariff_periods(links: DataFrame, tariffs: DataFrame, as_of: datetime) -> DataFrame:
+    """Each account's unbroken runs of one listed tariff, numbered in time, each valid until the next begins.
+
+    Of links at the same time the highest ``link_id`` counts. A period's ``state`` is 'planned' if it begins
+    at ``as_of`` or later, 'past' if it ended before, and otherwise 'current'.
+    """
+    dated = only_listed(links, tariffs, "tariff_code").select("uid", "assigned_at", "link_id", "tariff_code").dropna()
+    counted = last_per_key(dated, ["uid", "assigned_at"], "link_id")
+    rows = look_back(counted, ["uid"], ["assigned_at"], "previous", Latest("tariff_code"), sized_by=links)
+    rows = rows.withColumn("opens", F.expr("int(previous IS DISTINCT FROM tariff_code)"))
+    rows = look_back(rows, ["uid"], ["assigned_at"], "opened", Sum("opens"), sized_by=links)
+    periods = rows.groupBy("uid", F.expr("int(opened + opens) AS period_no"), "tariff_code").agg(
+        F.min("assigned_at").alias("valid_from"), F.count("*").alias("links")
+    )
+    latest_first = periods.withColumn("age", -F.col("period_no"))
+    periods = look_back(latest_first, ["uid"], ["age"], "valid_to", Latest("valid_from"), sized_by=links)
+    now = moment(as_of)
+    state = F.when(F.col("valid_from") >= now, "planned").when(F.col("valid_to") < now, "past").otherwise("current")
+    return with_title(periods, tariffs, "tariff_code", "tariff_name").select(
+        "uid", "period_no", "tariff_code", "tariff_name", "valid_from", "valid_to", "links", state.alias("state")
+    )
+
+
 def with_period_start(accounts: DataFrame, links: DataFrame, as_of: datetime) -> DataFrame:
     """Add ``activate``: the start of the billing period that ends with the account's next charge."""
     upcoming = links.where(F.col("next_charge") > moment(as_of))

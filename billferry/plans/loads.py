@@ -14,9 +14,9 @@ from billferry.functions.network import dotted, ip_from_text
 from billferry.functions.text import join_all, single_line
 from billferry.operators.balances import deposits_by_account, unusable_balance_lines
 from billferry.operators.joins import lookup, stack, update_from
-from billferry.operators.network import new_devices
+from billferry.operators.network import new_devices, own_device_fields
 from billferry.operators.picking import last_per_key
-from billferry.operators.tariffs import current_as_of
+from billferry.operators.tariffs import current_as_of, tariff_periods
 from billferry.options import CUTOVER, TRIAL
 from billferry.sinks import Output
 from billferry.sources import Data, Source
@@ -85,6 +85,15 @@ def delta_tariff_export(
     return changes
 
 
+def build_tariff_periods(
+    spark: SparkSession, data: Data, out_dir: str | None = None, as_of: datetime = CUTOVER
+) -> DataFrame:
+    """Replace the table of when each subscriber was on which tariff: history that the import file can't carry."""
+    source = Source.of(spark, data)
+    periods = tariff_periods(source["tariff_links"], source.codes("tariff"), as_of)
+    return Output(spark, out_dir).store("tariff_periods", periods.join(source["subscribers"], "uid", "left_semi"))
+
+
 def load_prepaid_cards(
     spark: SparkSession,
     data: Data,
@@ -128,15 +137,17 @@ def load_devices(
 
     The first run copies the source's devices to the output's ``devices`` table; later runs compare
     with that table, so they add nothing twice. A dry run returns the same rows and writes nothing.
+    ``fields`` may use the target's names, such as NAS_NAME, NAS_IP and MAC.
     """
     source, output = Source.of(spark, data).with_feed("devices", feed_dir), Output(spark, out_dir)
+    fields = own_device_fields(fields)
     listed = plain_cells(source.feed("devices"), fields, "\t")
     table = output.table("devices")
     is_first_run = not table.exists()
     # The stored table has the columns of both the source's devices and the files.
     new_columns = listed.withColumn("identifier", F.lit("")).limit(0)
     known = stack([source["devices"], new_columns]) if is_first_run else table.read()
-    added = new_devices(listed, known, [name for name in fields if name], FILE_ORDER)
+    added = new_devices(listed, known, fields, FILE_ORDER)
     if dry_run:
         return added
     if is_first_run:

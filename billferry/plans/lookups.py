@@ -13,10 +13,11 @@ from billferry.operators.addresses import with_address_roles
 from billferry.operators.attributes import IDENTITY_ATTRIBUTES, with_single_attributes
 from billferry.operators.joins import lookup, stack
 from billferry.operators.network import nested_settings, place_in_pools, with_device_settings
-from billferry.operators.tariffs import scheduled_changes, unbundled_subscriptions
+from billferry.operators.renumbering import resolve_address_clashes
+from billferry.operators.tariffs import scheduled_changes
 from billferry.options import CUTOVER, DEFAULTS, Wave
 from billferry.profiles.per_service import SERVICE_ORDER
-from billferry.profiles.snapshot.common import gazetteer
+from billferry.profiles.snapshot.common import gazetteer, standalone_services
 from billferry.profiles.snapshot.services import ACCOUNT_ADDRESS, SERVICE_ADDRESS
 from billferry.sources import Data, Source
 
@@ -52,9 +53,7 @@ def first_matching_services(
 
 def unbundled_services(spark: SparkSession, data: Data) -> DataFrame:
     """The add-on subscriptions that the target must bill on their own. The import file carries the first."""
-    source = Source.of(spark, data)
-    offers = source.codes("service").withColumn("tariff_code", F.explode_outer("bundled_in"))
-    rows = unbundled_subscriptions(source["tariff_links"], offers, source.codes("tariff"))
+    rows = standalone_services(Source.of(spark, data))
     firsts = rows.groupBy("uid").agg(F.min("link_id").alias("link_id"))
     return lookup(rows, firsts, "link_id", is_first=F.lit(True)).fillna({"is_first": False})
 
@@ -90,6 +89,12 @@ def assign_ip_pools(spark: SparkSession, data: Data) -> DataFrame:
     return place_in_pools(source["service_logins"], source["devices"])
 
 
+def reassign_duplicate_ips(spark: SparkSession, data: Data) -> DataFrame:
+    """Give each live service whose address is taken a free one of the same pool, so that none clash in the target."""
+    source = Source.of(spark, data)
+    return resolve_address_clashes(source["service_logins"].where("archived = 0"), source["devices"])
+
+
 def lookup_attributes_strict(spark: SparkSession, data: Data, fail_on_conflict: bool = False) -> DataFrame:
     """Phone and passport attributes as columns, exposing the subscribers for whom one has several rows."""
     source = Source.of(spark, data)

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
+from billferry.operators.network import TARGET_DEVICE_FIELDS
 from billferry.sinks.output import Output
 from billferry.sources import Database
 from billferry.workspace import materialize
@@ -20,14 +21,27 @@ class TargetTable:
         columns: The target's columns, as SQL over the stored ones.
         match: The target's columns by which a row is known to be there already; only other rows are
             inserted. Without any, the target's table is emptied and reloaded.
+        where: Which of the stored rows go, as SQL.
+        finish: A statement that the target's database has to run afterwards.
     """
 
     stored: str
     name: str
     columns: Sequence[str] = ("*",)
     match: Sequence[str] = ()
+    where: str = "true"
+    finish: str | None = None
 
 
+# Standard SQL, which touches only the staged bills and may be run again.
+FINISH_DEPOSITS = (
+    "UPDATE bills SET deposit = (SELECT staged.deposit FROM staged_deposits staged WHERE staged.id = bills.id) "
+    "WHERE id IN (SELECT id FROM staged_deposits)"
+)
+
+_DEPOSITS = TargetTable("staged_deposits", "staged_deposits", ("bill_id AS id", "deposit"), finish=FINISH_DEPOSITS)
+_DEVICE_MATCH = ("NAS_NAME", "NAS_IP", "MAC")
+
 _REMODELLED = (
     "abon_tariffs",
     "bills",
@@ -88,18 +102,35 @@ JOB_TABLES = {
             ),
         )
     ],
-    "sync_balances": [TargetTable("bills", "staged_deposits", ("bill_id AS id", "deposit", "changed"))],
+    "load_devices": [
+        TargetTable(
+            "devices",
+            "nas",
+            [f"{column} AS {field}" for column, field in TARGET_DEVICE_FIELDS.items()],
+            _DEVICE_MATCH,
+            where="file_name IS NOT NULL",
+        )
+    ],
+    "sync_balances": [replace(_DEPOSITS, stored="bills", where="changed")],
+    "publish_target_changes": [
+        _DEPOSITS,
+        TargetTable("staged_devices", "nas", ["* EXCEPT (file_name, line_no)"], _DEVICE_MATCH),
+    ],
     "remodel_database": [TargetTable(name, name) for name in _REMODELLED],
 }
 
 
-def publish(output: Output, database: Database, tables: Iterable[TargetTable]) -> None:
-    """Write the tables. Publishing again, also after a failure halfway, duplicates nothing."""
+def publish(output: Output, database: Database, tables: Sequence[TargetTable]) -> list[str]:
+    """Write the tables, and return the statements that are left for the database to run.
+
+    Publishing again, also after a failure halfway, duplicates nothing.
+    """
     for table in tables:
-        rows = output.table(table.stored).read().selectExpr(*table.columns)
+        rows = output.table(table.stored).read().where(table.where).selectExpr(*table.columns)
         if table.match:
             present = database.read(output.spark, table.name)
             rows = rows.join(present, [rows[name].eqNullSafe(present[name]) for name in table.match], "left_anti")
             # Stored first, so that no task reads the target's table while another is filling it.
             rows = materialize(rows)
         database.write(rows, table.name, replace=not table.match)
+    return [table.finish for table in tables if table.finish]

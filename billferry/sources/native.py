@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from billferry.functions.numbers import MONEY
 from billferry.operators.joins import stack
 from billferry.operators.ledger import FEE_TYPES
+from billferry.operators.network import own_device_fields
 from billferry.sources.source import Source
 from billferry.workspace import materialize
 
@@ -70,6 +71,11 @@ def target_accounts(target: Source) -> Source:
     )
 
 
+def target_devices(target: Source) -> Source:
+    """The target's own ``nas``, for the device load."""
+    return Source.frames(target.spark, devices=target["nas"].toDF(*own_device_fields(target["nas"].columns)))
+
+
 def _subscribers_of(abon: DataFrame) -> DataFrame:
     derived = {
         "house_id": F.col("id"),

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import datetime
 from functools import partial
 from importlib.resources import files
 
@@ -9,7 +10,7 @@ import pytest
 
 from billferry import plans
 from billferry.operators.skew import HEAVY_ROWS_SETTING
-from billferry.workspace import run_together
+from billferry.workspace import materialize, run_together
 from tests.support import assert_matches_sql
 
 JOBS = plans.all_jobs()
@@ -17,6 +18,7 @@ STATED = sorted(entry.name.removesuffix(".sql") for entry in files(plans).joinpa
 
 # The jobs that treat a key differently once it is heavy.
 SKEW_AWARE = (
+    "build_tariff_periods",
     "cluster_duplicate_subscribers",
     "fees_by_tariff_in_force",
     "fees_with_prior_balance",
@@ -42,19 +44,40 @@ SENSITIVE_TO_EMPTY_INPUT = (
     "resolve_parent_chains",
 )
 
+# Arguments that a statement assumes.
+ARGUMENTS = {"resume_payment_load": {"runs_until": (datetime(2024, 1, 15, 12), None)}}
+
 
 def check(spark, name, data):
-    result = JOBS[name](spark, data)
+    result = JOBS[name](spark, data, **ARGUMENTS.get(name, {}))
     assert_matches_sql(result, data, plans.__name__, name)
     return result
 
 
+@pytest.fixture
+def written_frames(spark, monkeypatch):
+    """Every frame that is written during the test."""
+    frames, frame_type = [], type(spark.range(0))
+    writer_of = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda df: frames.append(df) or writer_of(df)))
+    return frames
+
+
+def slow_steps(frames):
+    physical = "".join(df._jdf.queryExecution().sparkPlan().toString() for df in frames)
+    return [node for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if node in physical]
+
+
+def test_slow_steps_are_seen_behind_a_stored_table(spark, written_frames):
+    stored = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+    assert slow_steps(written_frames) and not slow_steps([stored])
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_ordinary_and_awkward_data(spark, small_data, odd_data, name):
+def test_ordinary_and_awkward_data(spark, small_data, odd_data, written_frames, name):
     results = run_together(spark, {data: partial(check, spark, name, data) for data in (small_data, odd_data)})
     assert not results[odd_data].isEmpty()
-    plan = results[odd_data]._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("EvalPython", "CartesianProduct", "NestedLoopJoin") if node in plan]
+    assert not slow_steps([results[odd_data], *written_frames])
 
 
 @pytest.mark.parametrize("name", SKEW_AWARE)

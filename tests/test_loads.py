@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from billferry import Output, Source
 from billferry.operators.tariffs import current_as_of
-from billferry.options import CUTOVER
+from billferry.options import CUTOVER, TRIAL
 from billferry.plans import audits, cleansing, loads, lookups, payments, remodel, staging
 from billferry.sinks import output as output_module
-from billferry.sources.schema import SchemaMismatchError
+from billferry.sources.schema import SNAPSHOT_TABLES, SchemaMismatchError
 from tests.support import assert_matches_sql, last_report, rows_of, write_files
 
 
@@ -30,6 +30,24 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert sorted(rows_of(Output(spark, tmp_path).table("numbers").read())) == [(0,), (1,), (5,)]
 
 
+def test_versions_go_on_beyond_six_digits(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "numbers" / "999999-full"))
+    table = Output(spark, tmp_path).table("numbers")
+    assert table.replace(spark.range(1, 2)).path.endswith("/1000000-full")
+    table.append(spark.range(2, 3))
+    assert sorted(rows_of(Output(spark, tmp_path).table("numbers").read())) == [(1,), (2,)]
+
+
+def test_a_failed_remodelling_leaves_every_table_as_it_was(spark, small_data, odd_data, tmp_path):
+    before = dict(rows_of(remodel.remodel_database(spark, small_data, tmp_path).select("table_name", "row_count")))
+    tables = {name: Source.of(spark, odd_data)[name] for name in SNAPSHOT_TABLES}
+    tables["ledger"] = tables["ledger"].where(F.assert_true(F.isnull("pay_id")).isNull())
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        remodel.remodel_database(spark, Source.frames(spark, **tables), tmp_path)
+    assert len(list(tmp_path.glob("users/*/_SUCCESS"))) == 2
+    assert {name: Output(spark, tmp_path).table(name).read().count() for name in before} == before
+
+
 def test_upserts_in_any_order_survive_compaction(spark, frame, tmp_path, monkeypatch):
     monkeypatch.setattr(output_module, "_MOST_VERSIONS_TO_MERGE", 2)
     table = Output(spark, tmp_path).keyed_table("state", keys=["uid"], newest=["version"])
@@ -40,21 +58,34 @@ def test_upserts_in_any_order_survive_compaction(spark, frame, tmp_path, monkeyp
 
 
 def test_payments_are_loaded_once(spark, small_data, tmp_path):
-    loaded = payments.load_payments(spark, small_data, tmp_path)
+    loaded = payments.load_payments(spark, small_data, tmp_path, passes=2)
     assert last_report(tmp_path) == {"added": [loaded.count(), 0], "unmatched": loaded.where("NOT matched").count()}
     assert_matches_sql(
         payments.load_payments(spark, small_data, tmp_path), small_data, "billferry.plans", "load_payments"
     )
-    assert last_report(tmp_path)["added"] == [0, 0]
+    assert last_report(tmp_path)["added"] == [0]
+
+
+def test_payments_are_recognised_by_their_external_id_alone(spark, frame, snapshot, tmp_path):
+    columns = "ext_id string, target_uid bigint, target_bill_id bigint, matched boolean, amount decimal(20,6)"
+    Output(spark, tmp_path).store("payments", frame(f"{columns}, paid_at timestamp_ntz", {"ext_id": "migrate: 1"}))
+    source = snapshot(
+        subscribers=[{"uid": 1}],
+        ledger=[{"pay_id": pay_id, "uid": 1, "type_code": 3, "amount": 5} for pay_id in (1, 2)],
+        dictionaries=[{"kind": "pay_type", "code": 3}],
+    )
+    loaded = payments.load_payments(spark, source, tmp_path)
+    assert sorted(rows_of(loaded.select("ext_id", "amount"))) == [("migrate: 1", None), ("migrate: 2", 5)]
 
 
 def test_files_of_an_unfinished_write_never_count_as_loaded(spark, small_data, tmp_path):
-    payments.resume_payment_load(spark, small_data, tmp_path / "complete")
+    runs_until = (datetime(2024, 1, 15, 12), None, None)
+    payments.resume_payment_load(spark, small_data, tmp_path / "complete", runs_until)
     unfinished = tmp_path / "crashed" / "payment_runs" / "000001-more"
     unfinished.mkdir(parents=True)
     every_payment = Output(spark, tmp_path / "complete").table("payment_runs").read()
     pq.write_table(every_payment.toArrow(), unfinished / "part-0.parquet")
-    resumed = payments.resume_payment_load(spark, small_data, tmp_path / "crashed")
+    resumed = payments.resume_payment_load(spark, small_data, tmp_path / "crashed", runs_until)
     assert_matches_sql(resumed, small_data, "billferry.plans", "resume_payment_load")
     assert last_report(tmp_path / "crashed") == last_report(tmp_path / "complete")
     assert [bool(added) for added in last_report(tmp_path / "crashed")["added"]] == [True, True, False]
@@ -94,8 +125,21 @@ def test_devices_are_added_once_and_numbered(spark, frame, tmp_path):
         load(fields=())
 
 
-def test_staged_tables_equal_their_sources(spark, odd_data, tmp_path):
-    staging.snapshot_source_tables(spark, odd_data, tmp_path)
+def test_device_files_may_use_the_field_names_of_the_target(spark, snapshot, tmp_path):
+    folder = write_files(tmp_path, {"1.txt": "0011.22aa.bbcc\t10.0.0.1\tcore\n\t10.0.0.2\n\t10.0.0.1\tedge\n"})
+    fields = ("MAC", "NAS_IP", "NAS_IDENTIFIER")
+    added = loads.load_devices(spark, snapshot(), fields=fields, feed_dir=folder, dry_run=True)
+    assert sorted(rows_of(added.select("line_no", "mac", "ip", "identifier"))) == [
+        (1, "00:11:22:aa:bb:cc", "10.0.0.1", "core"),
+        (2, "", "10.0.0.2", None),
+        (3, "", "10.0.0.1", "NAS_2"),
+    ]
+
+
+@pytest.mark.parametrize("trial", [None, TRIAL])
+def test_staged_tables_equal_their_sources(spark, odd_data, tmp_path, trial):
+    staging.snapshot_source_tables(spark, odd_data, tmp_path, trial=trial)
+    assert len(list((tmp_path / "bills").iterdir())) == (2 if trial else 1)
     for name in staging.STAGED_TABLES:
         staged, original = Output(spark, tmp_path).table(name).read(), Source.of(spark, odd_data)[name]
         assert staged.dtypes == original.dtypes

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from datetime import datetime
 from unittest.mock import MagicMock
 
 import pytest
 
-from billferry import Database, Output, Source, cli
+from billferry import Database, Options, Output, Source, cli
+from billferry.plans import migrations
+from billferry.plans.loads import load_devices
+from billferry.sinks.target import FINISH_DEPOSITS
 from billferry.workspace import materialize, new_work_path
-from tests.support import last_report, text_of, write_files
+from tests.support import last_report, rows_of, text_of, write_files
 
 DATABASE = Database("jdbc:postgresql://db.invalid/old", {"password": "made-up"}, split_by={"pays": "id"}, connections=4)
 
@@ -47,19 +52,52 @@ def test_export_command(command, tmp_path):
     assert text_of(report["path"]) == 'ann\t-\t1.GID="9"\t3.FIO="Іва"\t5.SUM="0.25"\t\n'
 
 
-def test_a_job_publishes_only_what_the_target_lacks(spark, frame, command, small_data, tmp_path, monkeypatch):
-    target = {"payments": frame("uid bigint, bill_id bigint, sum decimal(20,6), date timestamp_ntz, ext_id string")}
+@pytest.mark.parametrize(("options", "limit"), [("", None), ("[options]", None), ("[options]\nlimit = 5", 5)])
+def test_a_job_keeps_its_own_options_and_runs_as_of_the_present(command, small_data, monkeypatch, options, limit):
+    exporter = MagicMock(wraps=migrations.migrate)
+    monkeypatch.setattr(migrations, "migrate", exporter)
+    monkeypatch.setattr(cli, "_now", lambda: datetime(2030, 1, 2))
+    command("job", "migrate_passwordless", f'source.folder = "{small_data}"\n{options}')
+    expected = Options(skip_errors=True, as_of=datetime(2030, 1, 2), fail_on_empty=True, limit=limit)
+    assert exporter.call_args.args[-1] == expected
+
+
+@pytest.fixture
+def target(monkeypatch):
+    """The tables of a stand-in for the target's database."""
+    tables = {}
 
     def write(_, rows, table, replace):
-        assert not replace
-        target[table] = target[table].unionByName(rows)
+        tables[table] = rows if replace else tables[table].unionByName(rows)
 
-    monkeypatch.setattr(Database, "read", lambda _, __, table: target[table])
+    monkeypatch.setattr(Database, "read", lambda _, __, table: tables[table])
     monkeypatch.setattr(Database, "write", write)
+    return tables
+
+
+def test_only_changed_deposits_are_published(spark, command, small_data, target, tmp_path):
+    report = command("job", "sync_balances", f'source.folder = "{small_data}"\npublish.url = "{DATABASE.url}"')
+    changed = Output(spark, tmp_path / "out").table("result").read().where("changed").select("bill_id", "deposit")
+    assert sorted(rows_of(target["staged_deposits"])) == sorted(rows_of(changed))
+    assert 0 < changed.count() < report["result"]
+    assert report["statements_to_run"] == [FINISH_DEPOSITS]
+
+
+@pytest.mark.parametrize("job", ["load_devices", "publish_target_changes"])
+def test_new_devices_are_published_once(spark, frame, command, small_data, target, job):
+    target["nas"] = frame("NAS_NAME string, NAS_IP string, MAC string, NAS_IDENTIFIER string")
+    added = load_devices(spark, small_data, dry_run=True).drop("file_name", "line_no")
+    for _ in range(2):
+        command("job", job, f'source.folder = "{small_data}"\npublish.url = "{DATABASE.url}"')
+    assert Counter(rows_of(target["nas"])) == Counter(rows_of(added)) != Counter()
+
+
+def test_a_job_publishes_only_what_the_target_lacks(spark, frame, command, small_data, tmp_path, target):
+    target["payments"] = frame("uid bigint, bill_id bigint, sum decimal(20,6), date timestamp_ntz, ext_id string", {})
     settings = f'source.folder = "{small_data}"\narguments.passes = 1\npublish.url = "{DATABASE.url}"'
     for _ in range(2):
         report = command("job", "load_payments", settings)
-        assert target["payments"].count() == report["result"] > 0
+        assert target["payments"].count() - 1 == report["result"] > 0
     assert Output(spark, tmp_path / "out").table("result").read().count() == report["result"]
 
 
