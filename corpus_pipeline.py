@@ -17,6 +17,9 @@ from billferry.llm.toxicity import drop_toxic
 from billferry.sources import Source
 from billferry.workspace import materialize
 
+# Short enough for any passage of over fifty words of ordinary length.
+PASSAGE_BYTES = 250
+
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a model trained on the folder's labelled documents finds toxic."""
@@ -36,8 +39,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that still occurs twice, and drop what has no text left."""
-    return remove_repeats(docs).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut out every long passage that still occurs twice or more, and drop what has no text left."""
+    return remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
