@@ -93,7 +93,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data, texts, tok
     civil, sound, distinct, cut, pieces = run_stages(spark, docs, small_data)
     assert texts.items() > civil.items() > sound.items() > distinct.items()
     assert list(distinct) == [list(sound)[place] for place in sorted(set(classes_by_all_pairs(list(sound.values()))))]
-    remainders = (rest.decode(errors="ignore") for _, rest in spans_and_rest(distinct.values(), 400))
+    counted = spans_and_rest(distinct.values(), corpus_pipeline.PASSAGE_BYTES)
+    remainders = (rest.decode(errors="ignore") for _, rest in counted)
     assert cut == {key: rest for key, rest in zip(distinct, remainders, strict=True) if rest}
     assert {piece.doc_id for piece in pieces} == set(cut)
 
