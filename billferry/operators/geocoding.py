@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billferry.functions.people import split_city
 from billferry.functions.text import ColumnOrName, captured
-from billferry.operators.joins import with_title
+from billferry.operators.joins import lookup, with_title
 from billferry.workspace import materialize
 
 # Words that only announce a city, street, building or flat, in Ukrainian, Russian and English.
@@ -19,6 +19,9 @@ _FLAT = r"(?:\s*(?:/|,? ?(?:кв|apt)\.?) ?(\d+))?"
 # 12/5 is building 12, flat 5, or else the corner building 12/5. Only the latter fits 12/5/33.
 _READINGS = (rf"\A\D*(?>({_BUILDING}))(?!/\d+/){_FLAT}", rf"\A\D*({_BUILDING}/\d+){_FLAT}")
 
+# A word may have one slip from the first of these lengths and two from the second; longer ones aren't names.
+_ONE_SLIP_FROM, _TWO_SLIPS_FROM, _LONGEST_NAME = 5, 8, 30
+
 
 def _folded(text: ColumnOrName) -> Column:
     return F.replace(F.lower(text), F.lit("ё"), F.lit("е"))
@@ -71,6 +74,41 @@ def _readings(folded: ColumnOrName) -> Column:
     return F.filter(F.array(*readings), lambda reading, index: (index == 0) | reading["building"].isNotNull())
 
 
+def _with_deletions(words: DataFrame) -> DataFrame:
+    """(word, stem) for each way to leave up to two letters out. Words within two slips share a stem."""
+    leave_one_out = "explode(transform(sequence(0, length(stem)), at -> concat(left(stem, at), substr(stem, at + 2))))"
+    stems = words.selectExpr("word", "word AS stem")
+    return stems.withColumn("stem", F.expr(leave_one_out)).withColumn("stem", F.expr(leave_one_out)).distinct()
+
+
+def repair_street_names(addresses: DataFrame, streets: DataFrame, cities: DataFrame) -> DataFrame:
+    """Respell each unknown word of (uid, address) rows as the one word of a street name that is nearest to it.
+
+    Adds ``slips``, the edits that this took. A word that is equally near to two others stays as it is.
+    Each distinct word is looked up once, by an equi-join, however many addresses have it.
+    """
+    names = _street_index(streets, cities).select(F.explode(_words("name")).alias("word")).distinct()
+    known = names.union(cities.select(F.explode(_words(_folded("title")))))
+    typed = addresses.select("uid", F.explode(F.array_distinct(_words(_folded("address")))).alias("word"))
+    unknown = typed.select("word").where(F.length("word").between(_ONE_SLIP_FROM, _LONGEST_NAME)).subtract(known)
+    repairs = (
+        _with_deletions(unknown)
+        .join(_with_deletions(names).withColumnRenamed("word", "name"), "stem")
+        .withColumn("slips", F.levenshtein("word", "name"))
+        .where(F.col("slips") <= F.when(F.length("word") < _TWO_SLIPS_FROM, 1).otherwise(2))
+        .groupBy("word")
+        .agg(F.expr("min(struct(slips, name)) AS first"), F.expr("max(struct(-slips, name)) AS last"))
+        .where("first.name = last.name")
+        .select("word", "first.*")
+    )
+    spellings = F.map_from_entries(F.collect_list(F.struct("word", "name"))).alias("spellings")
+    by_address = typed.join(materialize(repairs), "word").groupBy("uid").agg(spellings, F.sum("slips").alias("slips"))
+    rows = lookup(addresses, by_address, "uid", spellings="spellings", slips="slips").fillna({"slips": 0})
+    parts = F.regexp_extract_all(_folded("address"), F.lit(r"\p{L}+|\P{L}+"), 0)
+    respelt = F.array_join(F.transform(parts, lambda part: F.coalesce(F.col("spellings")[part], part)), "")
+    return rows.withColumn("address", respelt).drop("spellings")
+
+
 def link_addresses(addresses: DataFrame, houses: DataFrame, streets: DataFrame, cities: DataFrame) -> DataFrame:
     """Link (uid, address) rows; gives (uid, street_code, house_id, building, flat, candidates).
 

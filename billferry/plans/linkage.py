@@ -6,12 +6,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.text import unless_junk
-from billferry.operators.geocoding import link_addresses
+from billferry.operators.geocoding import link_addresses, repair_street_names
 from billferry.operators.graph import chain_ends, cluster_by_marks, with_group_size
 from billferry.operators.joins import lookup, with_title
 from billferry.operators.logins import clean_logins
 from billferry.operators.matching import near_logins
 from billferry.sources import Data, Source
+from billferry.workspace import materialize
 
 # What clerks type when a subscriber has no e-mail address.
 PLACEHOLDER_EMAIL = "none@example.org"
@@ -52,14 +53,7 @@ def suggest_login_matches(spark: SparkSession, data: Data) -> DataFrame:
     return near_logins(logins.join(users, "login", "left_anti"), users.join(logins, "login", "left_anti"))
 
 
-def link_free_text_addresses(spark: SparkSession, data: Data) -> DataFrame:
-    """Link each subscriber's typed address to a street and, if it names a known building, to a house.
-
-    ``status`` says how far that got: 'house', 'street', 'ambiguous' (several streets fit equally well;
-    the first is shown), 'unmatched' or 'missing'. The stored ``house_id`` plays no part.
-    """
-    source = Source.of(spark, data)
-    addresses = source["subscribers"].select("uid", "address")
+def _address_links(source: Source, addresses: DataFrame) -> DataFrame:
     streets, cities = source.codes("street"), source.codes("city")
     rows = addresses.join(link_addresses(addresses, source["houses"], streets, cities), "uid", "left")
     rows = lookup(rows, streets, "street_code", "code", street="title", city_code="ref_code")
@@ -72,4 +66,27 @@ def link_free_text_addresses(spark: SparkSession, data: Data) -> DataFrame:
         .otherwise("missing")
     )
     link = ("city", "street", "street_code", "building", "flat", "house_id", "candidates")
-    return rows.select("uid", "address", status.alias("status"), *link)
+    return rows.select(*addresses.columns, status.alias("status"), *link)
+
+
+def link_free_text_addresses(spark: SparkSession, data: Data) -> DataFrame:
+    """Link each subscriber's typed address to a street and, if it names a known building, to a house.
+
+    ``status`` says how far that got: 'house', 'street', 'ambiguous' (several streets fit equally well;
+    the first is shown), 'unmatched' or 'missing'. The stored ``house_id`` plays no part.
+    """
+    source = Source.of(spark, data)
+    return _address_links(source, source["subscribers"].select("uid", "address"))
+
+
+def link_request_addresses(spark: SparkSession, data: Data) -> DataFrame:
+    """Link the addresses on connection requests and repair tickets to houses, despite slips in street names.
+
+    Reads ``typed_addresses`` (address_id, address). The result is that of :func:`link_free_text_addresses`,
+    with the number of ``slips`` that were repaired first, so that such links can be looked over.
+    """
+    source = Source.of(spark, data)
+    typed = source["typed_addresses"].selectExpr("address_id AS uid", "address AS typed", "address")
+    repaired = materialize(repair_street_names(typed, source.codes("street"), source.codes("city")))
+    links = _address_links(source, repaired).drop("address")
+    return links.withColumnsRenamed({"uid": "address_id", "typed": "address"})

@@ -128,6 +128,28 @@ def test_typed_addresses_are_linked(spark, frame):
     assert ({row[0]: row[1:] for row in found}, len(found)) == (expected, len(expected))
 
 
+def test_slips_in_street_names_are_repaired_unless_they_are_ambiguous(spark, frame):
+    streets = enumerate(["Садова", "Київ вул. Привокзальна", "Липова", "Лісова"], 10)
+    expected = {
+        "Садова 12": (0, "house", 1),
+        "вул. Сдова, 12/4": (1, "house", 1),
+        "ПРИВОЗКАЛЬНА 3, Київ": (2, "street", None),
+        "Сдва 12": (0, "unmatched", None),
+        "Лисова 12": (0, "unmatched", None),
+        None: (0, "missing", None),
+    }
+    source = Source.frames(
+        spark,
+        dictionaries=frame(
+            "kind string, code bigint, title string, ref_code bigint", *(("street", *row, None) for row in streets)
+        ),
+        houses=frame("house_id bigint, street_code bigint, building string", (1, 10, "12")),
+        typed_addresses=frame("address_id bigint, address string", *enumerate(expected)),
+    )
+    found = rows_of(linkage.link_request_addresses(spark, source).select("address", "slips", "status", "house_id"))
+    assert ({row[0]: row[1:] for row in found}, len(found)) == (expected, len(expected))
+
+
 @pytest.mark.parametrize(
     "spelling",
     [

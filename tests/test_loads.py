@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
+from contextlib import suppress
 from datetime import datetime
 from decimal import Decimal
+from ipaddress import IPv4Address, IPv4Network
 
 import pyarrow.parquet as pq
 import pytest
@@ -13,6 +16,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from billferry import Output, Source
+from billferry.operators.skew import HEAVY_ROWS_SETTING
 from billferry.operators.tariffs import current_as_of
 from billferry.options import CUTOVER, TRIAL
 from billferry.plans import audits, cleansing, loads, lookups, payments, remodel, staging
@@ -154,6 +158,38 @@ def test_staging_checks_all_schemas_first(spark, small_data, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+@pytest.mark.parametrize(("data", "heavy_rows"), [("medium_data", "500000"), ("odd_data", "4")])
+def test_reassigned_addresses_equal_a_search_one_by_one(spark, request, configure, data, heavy_rows):
+    configure({HEAVY_ROWS_SETTING: heavy_rows})
+    source, pools = Source.of(spark, request.getfixturevalue(data)), []
+    for device in source["devices"].dropna(subset=["sector", "subnet", "netmask"]).collect():
+        with suppress(ValueError):
+            subnet, mask = (re.sub(r"\b0(?:0(?=\d\b)|(?=\d\d?\b))", "", device[name]) for name in ("subnet", "netmask"))
+            if str((network := IPv4Network((subnet, mask), strict=False)).netmask) == mask:
+                pools.append((-network.prefixlen, device.device_id, network, device.gateway))
+
+    def pool_of(address):
+        return min((pool for pool in pools if address in pool[2]), default=(0, None, (), None))[1:]
+
+    def first_free(pool_id, network, gateway):
+        number, last = (int(network[0]) + 1, int(network[-1])) if network else (0, 0)
+        while number < last:
+            owner_id, owner, _ = pool_of(address := IPv4Address(number))
+            if owner_id == pool_id and address not in used and str(address) != gateway:
+                return address
+            number = 1 + (number if owner_id == pool_id else int(owner[-1]))
+        return None
+
+    live = source["service_logins"].where("archived = 0 AND ip % 4294967296 != 0").orderBy("login_id")
+    services = [(row.login_id, IPv4Address(row.ip % 2**32)) for row in live.collect()]
+    used, keepers, expected = {old for _, old in services}, {}, []
+    for login_id, old in services:
+        new = old if keepers.setdefault(old, login_id) == login_id else first_free(*pool_of(old))
+        used.add(new)
+        expected.append((login_id, str(old), pool_of(old)[0], new and str(new)))
+    assert sorted(rows_of(lookups.reassign_duplicate_ips(spark, source).drop("state"))) == expected
+
+
 def test_merging_the_tariff_changes_gives_the_later_state(spark, odd_data, tmp_path):
     source = Source.of(spark, odd_data)
     loads.delta_tariff_export(spark, source, tmp_path)
