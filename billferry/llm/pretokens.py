@@ -8,10 +8,11 @@ from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-from billferry.llm.batches import raw_bytes
+from billferry.llm.batches import offsets_of, raw_bytes
 
 # The split patterns of the two supported kinds of tokenizer file: byte-level, and lower-cased words.
 _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -40,6 +41,10 @@ _WORD_STEPS = (
 
 # Whether the UTF-8 form of some white space character begins with a byte.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_ASCII_LETTER = np.array([bytes([value]).isalpha() for value in range(256)])
+
+# A chunk that is one pre-token and is in normal form: ASCII letters, and small Latin-1 and Cyrillic ones.
+_BARE_WORD = r"^ ?[A-Za-zß-öø-ÿа-џ]+$"
 
 
 def expand(codes: pa.ListArray, table: pa.ListArray) -> pa.ListArray:
@@ -48,16 +53,18 @@ def expand(codes: pa.ListArray, table: pa.ListArray) -> pa.ListArray:
     return pa.ListArray.from_arrays(items.offsets.take(codes.offsets), items.values)
 
 
-def _distinct_chunks(texts: pa.Array) -> tuple[pa.ListArray, list[str]]:
-    """Cut texts before each space that precedes a visible character, where no pre-token can go on."""
+def _distinct_chunks(texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+    """Cut texts where no pre-token can go on: at a space before a visible character, and at a stop after a letter."""
     data, offsets = raw_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero(data[:-1] == ord(" "))
     is_cut[spaces[~_MAY_BEGIN_SPACE[data[spaces + 1]]]] = True
+    before_stops = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord(".")))
+    is_cut[before_stops[_IS_ASCII_LETTER[data[before_stops]]] + 1] = True
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), chunks.indices), chunks.dictionary.to_pylist()
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, offsets), chunks.indices), chunks.dictionary.cast(pa.string())
 
 
 class PreTokenizer:
@@ -69,8 +76,8 @@ class PreTokenizer:
             raise ValueError("Only byte-level tokenizers and lower-casing word tokenizers are supported.")
         added = definition["added_tokens"]
         options = ("single_word", "lstrip", "rstrip", "normalized")
-        if any(" " in token["content"] or any(map(token.get, options)) for token in added):
-            raise ValueError("Added tokens must be literal strings without spaces.")
+        if any(re.search("[ ,.]", token["content"]) or any(map(token.get, options)) for token in added):
+            raise ValueError("Added tokens must be literal strings without spaces, commas and full stops.")
         self._folds_case = steps == _WORD_STEPS
         pattern = _WORD_PATTERN if self._folds_case else _BYTE_LEVEL_PATTERN
         self._pattern = regex.compile(pattern)
@@ -82,12 +89,18 @@ class PreTokenizer:
     def split(self, texts: pa.Array) -> tuple[pa.ListArray, pa.Array]:
         """The pre-tokens of each text as a list of codes, and the distinct pre-tokens by code."""
         chunk_codes, chunks = _distinct_chunks(texts)
-        found, offsets = [], [0]
-        for chunk in chunks:
-            found += self._split_chunk(chunk)
-            offsets.append(len(found))
-        coded = pa.array(found, pa.string()).dictionary_encode()
-        return expand(chunk_codes, pa.ListArray.from_arrays(offsets, coded.indices)), coded.dictionary
+        is_bare = pc.match_substring_regex(chunks, _BARE_WORD).to_numpy(zero_copy_only=False)
+        bare = chunks.filter(is_bare)
+        found, counts = [], np.ones(len(chunks), np.int32)
+        for place, chunk in enumerate(chunks.filter(~is_bare).to_pylist(), len(bare)):
+            parts = self._split_chunk(chunk)
+            found += parts
+            counts[place] = len(parts)
+        words = pc.ascii_lower(pc.ascii_ltrim(bare, " ")) if self._folds_case else bare
+        coded = pa.concat_arrays([words, pa.array(found, pa.string())]).dictionary_encode()
+        places = np.where(is_bare, np.cumsum(is_bare), len(bare) + np.cumsum(~is_bare)) - 1
+        by_chunk = pa.ListArray.from_arrays(offsets_of(counts), coded.indices).take(places)
+        return expand(chunk_codes, by_chunk), coded.dictionary
 
     def _split_chunk(self, chunk: str) -> list[str]:
         if self._added.search(chunk):
