@@ -14,7 +14,7 @@ WITH lines AS (
     SELECT place, c, c[1] AS login, c[2] AS passwd,
         regexp_extract(c[3], '^(\d\d?)\.(\d\d?)\.(\d{4})', ['d', 'm', 'y']) AS dotted,
         CASE WHEN regexp_matches(c[3], '^\d{4}-\d\d-\d\d') THEN left(c[3], 10)
-            WHEN dotted.y != '' THEN dotted.y || '-' || lpad(dotted.m, 2, '0') || '-' || lpad(dotted.d, 2, '0')
+            WHEN dotted['y'] != '' THEN dotted['y'] || '-' || lpad(dotted['m'], 2, '0') || '-' || lpad(dotted['d'], 2, '0')
             ELSE c[3] END AS contract_date,
         TRY_CAST(regexp_extract(c[4], '\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?:/(\d+))?', 1) AS INT) AS bits,
         CASE WHEN bits <= 32 THEN 4294967296 - (1::BIGINT << (32 - bits)) END AS mask
