@@ -7,7 +7,7 @@ lowest hashes of the phrases, from which the Jaccard similarity of two dictionar
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
 
 import numpy as np
@@ -23,9 +23,9 @@ SIGNATURE_SIZE = 128
 _TEXTS_PER_BATCH = 1_024
 
 
-def phrases(text: str) -> list[str]:
-    """The dictionary of a text's LZ78 parse, in order of appearance."""
-    seen: dict[str, None] = {}
+def phrases(text: str, known: Iterable[str] = ()) -> list[str]:
+    """The dictionary of a text's LZ78 parse, in order of appearance, starting from the ``known`` phrases."""
+    seen = dict.fromkeys(known)
     phrase = ""
     for character in text:
         phrase += character
@@ -35,19 +35,32 @@ def phrases(text: str) -> list[str]:
     return list(seen)
 
 
-def _signature(text: str, size: int) -> np.ndarray:
-    lengths = np.fromiter(map(len, phrases(text)), np.int64)
+def _hash_phrases(characters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Phrases lie end to end in their text, so all are hashed at once from their characters and places."""
     offsets = offsets_of(lengths)
-    # The phrases lie end to end in the text, so all are hashed at once from their characters and places.
-    characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)[: offsets[-1]]
-    placed = ranges(np.ones_like(lengths), lengths).astype(np.uint64) << 32 | characters
-    hashes = np.sort((scramble(np.add.reduceat(scramble(placed), offsets[:-1])) >> 33).astype(np.int32))
-    return hashes[run_starts(hashes)[:size]]
+    placed = ranges(np.ones_like(lengths), lengths).astype(np.uint64) << 32 | characters[: offsets[-1]]
+    return (scramble(np.add.reduceat(scramble(placed), offsets[:-1])) >> 33).astype(np.int32)
+
+
+def _lowest_hashes(texts: Iterable[str], size: int) -> Iterator[np.ndarray]:
+    """Each text's signature. Its parse resumes where it departs from the text before, such as an earlier version."""
+    earlier, dictionary, offsets, hashes = np.empty(0, np.uint32), [], np.zeros(1, np.int64), np.empty(0, np.int32)
+    for text in texts:
+        characters = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        shared = np.append(characters[: len(earlier)] == earlier[: len(characters)], False).argmin()
+        kept = np.searchsorted(offsets, shared, "right") - 1
+        earlier, start = characters, offsets[kept]
+        dictionary = phrases(text[start:], dictionary[:kept])
+        lengths = np.fromiter(map(len, dictionary[kept:]), np.int64, len(dictionary) - kept)
+        offsets = np.append(offsets[:kept], start + offsets_of(lengths))
+        hashes = np.append(hashes[:kept], _hash_phrases(characters[start:], lengths))
+        ordered = np.sort(hashes)
+        yield ordered[run_starts(ordered)[:size]]
 
 
 def _signatures(size: int, rows: pa.ListArray) -> pa.ListArray:
     texts = rows.flatten().dictionary_encode()
-    distinct = pa.array([_signature(text.as_py(), size) for text in texts.dictionary], pa.list_(pa.int32()))
+    distinct = pa.array(_lowest_hashes((text.as_py() for text in texts.dictionary), size), pa.list_(pa.int32()))
     return pa.ListArray.from_arrays(offsets_of(rows.value_lengths().to_numpy()), distinct.take(texts.indices))
 
 
