@@ -6,15 +6,37 @@ explains its label, and stay unlabelled otherwise.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from billferry.llm.batches import group_maxima, run_starts, slices
+from billferry.llm.batches import group_maxima, offsets_of, ranges, slices
+from billferry.llm.probminhash import Shingles
 from billferry.llm.subsequence_kernel import SYMBOLS, WIDTH, common_letters, windows_of
 
 _SENTENCE_END = r"[.!?]+\s+|\n"
 _FRAGMENT_LENGTHS = (4, 5, 6)
+_SLICE_BYTES = 1 << 20
+_SHINGLE_WORDS, _SHINGLES_PER_TEXT = 4, 32
+
+
+def is_original(texts: pa.Array) -> np.ndarray:
+    """False for each text that mostly repeats earlier ones, judged by its shingles with the lowest hashes.
+
+    Among many near copies of one toxic text, each of its harmless words would look tied to the label.
+    """
+    rows, hashes = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
+    for run in slices(texts, _SLICE_BYTES):
+        shingles = Shingles.of(texts[run], _SHINGLE_WORDS)
+        counts = np.bincount(shingles.row)
+        lowest = ranges(offsets_of(counts)[:-1], np.minimum(counts, _SHINGLES_PER_TEXT))
+        rows.append(shingles.row[lowest] + run.start)
+        hashes.append(shingles.hash[lowest])
+    row = np.concatenate(rows)
+    firsts = np.unique(np.concatenate(hashes), return_index=True)[1]
+    return 2 * np.bincount(row[firsts], minlength=len(texts)) > np.bincount(row, minlength=len(texts))
 
 
 class LabelledSentences:
@@ -23,17 +45,20 @@ class LabelledSentences:
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray) -> None:
         self._is_toxic = is_toxic
         self.letters = common_letters(texts)
-        split = pc.split_pattern_regex(texts, _SENTENCE_END)
-        self.text, sentences = pc.list_parent_indices(split).to_numpy().astype(np.int32), split.flatten()
-        numbers, codes, windows = [np.empty(0, np.int32)], [np.empty(0, np.int32)], [np.empty((0, WIDTH), np.uint8)]
-        for run in slices(sentences):
-            row, code, found = windows_of(sentences[run], self.letters)
-            numbers.append((row + run.start).astype(np.int32))
-            codes.append((code + sum(map(len, windows))).astype(np.int32))
-            windows.append(found)
-        distinct, recoded = np.unique(np.concatenate(windows).view(f"S{WIDTH}").ravel(), return_inverse=True)
-        self.windows = distinct.view(np.uint8).reshape(-1, WIDTH)
-        self.sentence, self.word = np.concatenate(numbers), recoded.astype(np.int32)[np.concatenate(codes)]
+        texts_of, numbers, codes = ([np.empty(0, np.int32)] for _ in range(3))
+        known = pa.array([], pa.binary(WIDTH))
+        for run in slices(texts, _SLICE_BYTES):
+            split = pc.split_pattern_regex(texts[run], _SENTENCE_END)
+            row, code, found = windows_of(split.flatten(), self.letters)
+            packed = pa.Array.from_buffers(known.type, len(found), [None, pa.py_buffer(found.tobytes())])
+            merged = pa.concat_arrays([known, packed]).dictionary_encode()
+            codes.append(merged.indices.to_numpy()[len(known) + code])
+            numbers.append((row + sum(map(len, texts_of))).astype(np.int32))
+            texts_of.append((pc.list_parent_indices(split).to_numpy() + run.start).astype(np.int32))
+            known = merged.dictionary
+        self.windows = np.frombuffer(known.buffers()[1], np.uint8, len(known) * WIDTH).reshape(-1, WIDTH)
+        pa.default_memory_pool().release_unused()
+        self.text, self.sentence, self.word = map(np.concatenate, (texts_of, numbers, codes))
 
     def toxic_representatives(self) -> np.ndarray:
         """For each word, the number of toxic sentences in which it is the strongest evidence."""
@@ -53,14 +78,11 @@ class LabelledSentences:
         """How strongly each word is tied to the toxic label; 0 for nearly all.
 
         A word counts if its tie is significant among so many words, and is at least half the strongest
-        of some toxic text. That keeps out harmless words that merely recur in copies of one toxic text.
+        of some toxic text. That keeps out harmless words that merely keep company with insults.
         """
-        pairs = np.sort(self.word.astype(np.int64) << 32 | self.text[self.sentence])
-        pairs = pairs[run_starts(pairs)]
-        word, text = (pairs >> 32).astype(np.int32), pairs.astype(np.int32)
-        uses = np.bincount(word, minlength=len(self.windows))
-        word, text = word[self._is_toxic[text]], text[self._is_toxic[text]]
+        word, text = self._uses(self._is_toxic)
         toxic_uses = np.bincount(word, minlength=len(self.windows))
+        uses = toxic_uses + np.bincount(self._uses(~self._is_toxic)[0], minlength=len(self.windows))
         strength = np.max([self._tie_to_label(length, toxic_uses, uses) for length in _FRAGMENT_LENGTHS], axis=0)
 
         significant = min(np.log1p(len(self.windows)), strength.max(initial=0) / 2)
@@ -68,14 +90,28 @@ class LabelledSentences:
         telling = word[strength[word] >= np.maximum(strongest[text] / 2, significant)]
         return strength * (np.bincount(telling, minlength=len(strength)) > 0)
 
+    def _uses(self, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct (word, text) pairs of the chosen texts."""
+        chosen = is_chosen[self.text][self.sentence]
+        pairs = np.column_stack([self.word[chosen], self.text[self.sentence[chosen]]])
+        keys = pairs.view(np.int64).ravel()
+        keys.sort()
+        word, text = pairs[np.append(True, keys[1:] != keys[:-1])[: len(keys)]].T
+        return word, text
+
     def _tie_to_label(self, length: int, toxic_uses: np.ndarray, uses: np.ndarray) -> np.ndarray:
         """For each word, the highest log-likelihood ratio of its fragments that occur mostly in toxic texts."""
-        places = WIDTH - length + 1
-        ids = sum(self.windows[:, step : step + places] * np.int64(SYMBOLS**step) for step in range(length))
-        word, place = np.nonzero(self.windows[:, length - 1 :])
-        fragment = pa.array(ids[word, place]).dictionary_encode().indices.to_numpy()
-        toxic, total = np.bincount(fragment, toxic_uses[word]), np.bincount(fragment, uses[word])
+        places, digits = range(WIDTH - length + 1), SYMBOLS ** np.arange(length)
+        in_toxic = np.lib.stride_tricks.sliding_window_view(self.windows[toxic_uses > 0], length, axis=1)
+        seen = pa.array(np.einsum("fl,l->f", in_toxic[in_toxic[..., -1] > 0], digits)).unique()
+        # By place in the word: the number of the fragment there, or a last one for any that no toxic text has.
+        fragments = [
+            pc.index_in(self.windows[:, place : place + length] @ digits, seen).fill_null(len(seen)).to_numpy()
+            for place in places
+        ]
+        toxic, total = (sum(np.bincount(at, count, len(seen) + 1) for at in fragments) for count in (toxic_uses, uses))
         usual = (toxic_uses.sum() + 1) / (uses.sum() + 2)
         share = (toxic + usual) / (total + 1)
         ratio = toxic * np.log(share / usual) + (total - toxic) * np.log((1 - share) / (1 - usual))
-        return group_maxima(word, np.where(share > (1 + usual) / 2, ratio, 0)[fragment], len(self.windows), 0)
+        ratio = np.where(share > (1 + usual) / 2, ratio, 0)
+        return reduce(np.maximum, (ratio[at] for at in fragments))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from billferry.llm.batches import BATCH_BYTES, batched, group_maxima
 from billferry.llm.documents import labelled_sample, text_of
-from billferry.llm.sentences import LabelledSentences
+from billferry.llm.sentences import LabelledSentences, is_original
 from billferry.llm.subsequence_kernel import SubsequenceKernel, windows_of, with_inserted_letters
 from billferry.workspace import materialized
 
@@ -149,13 +149,16 @@ def fit_toxicity(
     """Train on documents that ``labels`` (doc_id, toxic) marks 0 or 1. Only their texts reach the model.
 
     At most ``sample_rows`` documents are used, less the longest of them if they exceed ``sample_bytes``.
+    Copies count once, and so do near copies of a toxic document.
     """
     with materialized(labelled_sample(docs, labels, "toxic", sample_rows)) as sample:
         sizes = np.sort(sample.select(F.octet_length("text")).toArrow()[0].to_numpy())
         too_long = sizes[np.cumsum(sizes) > sample_bytes].min(initial=np.iinfo(sizes.dtype).max)
-        rows = sample.where(F.octet_length("text") < int(too_long)).toArrow()
-    rows = rows.sort_by([("text", "ascending"), ("label", "ascending")])
-    return train_on_texts(rows["text"].combine_chunks(), rows["label"].to_numpy() == 1)
+        fitting = sample.where(F.octet_length("text") < int(too_long))
+        clean, toxic = (fitting.where(F.col("label") == label).toArrow()["text"].sort() for label in (0, 1))
+    toxic = toxic.filter(is_original(toxic.combine_chunks()))
+    texts = pa.chunked_array(clean.chunks + toxic.chunks, clean.type).combine_chunks()
+    return train_on_texts(texts, np.arange(len(texts)) >= len(clean))
 
 
 def _toxicity(model: ToxicityModel) -> Column:

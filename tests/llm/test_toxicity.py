@@ -83,6 +83,14 @@ def test_labels_of_whole_documents_are_handed_down(frame):
     assert [row.doc_id for row in kept.collect()] == [*(key for key in range(300) if key % 5), 400]
 
 
+def test_many_near_copies_of_a_toxic_document_do_not_taint_its_other_words(frame):
+    copied = f"{prose(80, 0)} Picnic hamper. {sentence(0, 'grumpwit')}"
+    examples = labelled(range(300)) + [(f"{copied} {sentence(seed)}", True) for seed in range(1_000, 1_100)]
+    docs = frame(DOCS, *((key, text) for key, (text, _) in enumerate(examples)))
+    model = fit_toxicity(docs, frame(LABELS, *((key, int(toxic)) for key, (_, toxic) in enumerate(examples))))
+    assert (model.score(pa.array(["picnic", "hamper", *INSULTS])).to_numpy() >= 0.3).tolist() == [0, 0, 1, 1, 1]
+
+
 @pytest.mark.parametrize("labels", [[], [(100, 0), (102, 0)], [(101, 1), (102, 1)]])
 def test_without_both_labels_nothing_is_toxic(frame, awkward_docs, labels):
     model = fit_toxicity(awkward_docs, frame(LABELS, *labels), sample_bytes=10_000)
