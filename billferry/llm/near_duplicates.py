@@ -8,6 +8,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import accumulate
 from math import comb
@@ -17,9 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billferry.llm.batches import batched
+from billferry.llm.batches import batched, slices
 from billferry.llm.documents import bytes_of, digest, row_key, text_of
-from billferry.llm.probminhash import Shingles, band_hashes, link_similar, signatures
+from billferry.llm.probminhash import ROUNDING, Shingles, band_hashes, link_similar, signatures
 from billferry.operators.graph import connected_components
 from billferry.operators.picking import first_per_key
 from billferry.operators.skew import salted_join
@@ -61,6 +62,13 @@ class Nearness:
         hashes = band_hashes(signatures(Shingles.of(texts, self.words), self.bands * self.band_rows), self.bands)
         return pa.ListArray.from_arrays(np.arange(len(texts) + 1) * self.bands, hashes.ravel())
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(family, node, shingle, share) for each distinct shingle of rows of (family, node, text)."""
+        for part in (batch[run] for batch in batches for run in slices(batch["text"])):
+            shingles = Shingles.of(part["text"], self.words)
+            owners = part.select(["family", "node"]).take(shingles.row)
+            yield owners.append_column("shingle", shingles.hash.view(np.int64)).append_column("share", shingles.share)
+
     def link_tile(self, tile: pa.Table) -> pa.Table:
         """(high, low) links from each text of a tile to the lowest that it is verified to reach there."""
         tile = tile.sort_by("node")
@@ -98,24 +106,39 @@ def _link_tiles(tiled: DataFrame, nearness: Nearness) -> DataFrame:
     return tiles.applyInArrow(lambda tile: nearness.link_tile(tile), "high bigint, low bigint")
 
 
+def _without_loners(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Drop the texts that have too much weight in shingles of their own to be near any other of their family."""
+    texts = members.select("family", "node", "text")
+    listed = texts.mapInArrow(nearness.list_shingles, "family bigint, node bigint, shingle bigint, share double")
+    loners = (
+        listed.groupBy("family", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("node").alias("node"), F.min("share").alias("share"))
+        .where("holders = 1")
+        .groupBy("node")
+        .agg(F.sum("share").alias("own"))
+        .where(F.col("own") > 1 - nearness.threshold + ROUNDING)
+    )
+    return members.join(loners, "node", "left_anti")
+
+
 def _verified_links(members: DataFrame, nearness: Nearness) -> DataFrame:
     """(high, low) from each text that has a near one to the lowest node of its class.
 
     First each block of a family is linked within itself and to the family's lowest text. That settles all
     small families, and large ones made of variants of one text. The *strays* of a large family, those not
-    yet connected to its lowest text, are then compared with all of its blocks.
+    yet connected to its lowest text, are then compared with all of its blocks. Texts that merely fill in one
+    template are ruled out before that, in linear time.
     """
     own_block = "pmod(xxhash64(node), blocks)"
     first_tiles = f"explode(IF(node = family, sequence(0, blocks - 1), array({own_block}))) AS tile"
     links = materialize(_link_tiles(members.selectExpr("*", first_tiles, "true AS is_probe"), nearness))
 
-    large = members.where("blocks > 1")
-    settled = links.selectExpr("high AS node", "low AS family")
-    unsettled = large.where("node != family").join(settled, ["node", "family"], "left_anti")
-    strays, seen = materialize_observing(unsettled, strays=F.count("*"))
+    placed = _without_loners(members.where("blocks > 1"), nearness).join(links.toDF("node", "low"), "node", "left")
+    is_stray = F.expr("nvl(low, node) != family")
+    large, seen = materialize_observing(placed, strays=F.count_if(is_stray))
     if not seen["strays"]:
         return links
-    strays = _with_blocks(strays, "stray_blocks", nearness)
+    strays = _with_blocks(large.where(is_stray), "stray_blocks", nearness)
     affected = strays.select("family", "stray_blocks").distinct()
     partners = salted_join(large, affected, "family", spread_by="node", how="inner")
     across = "transform(sequence(0, blocks - 1), block -> pmod(xxhash64(node), stray_blocks) * blocks + block)"

@@ -22,7 +22,7 @@ _SHINGLE_BITS = 42
 _ARRIVALS_AT_ONCE = 1 << 17
 
 # Similarities are sums of fractions, so one that is exactly at the threshold may be computed just below it.
-_ROUNDING = 1e-9
+ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def link_similar(shingles: Shingles, is_probe: np.ndarray, threshold: float) ->
 
     A pair is skipped if its texts are connected already, or if their shared weights alone rule it out.
     """
-    threshold -= _ROUNDING
+    threshold -= ROUNDING
     code = pa.array(shingles.hash).dictionary_encode().indices.to_numpy()
     recurring = np.flatnonzero(np.bincount(code)[code] > 1)
     probe_share = np.zeros(len(code))

@@ -78,7 +78,7 @@ def test_classes_equal_those_of_all_pairs(frame, configure, block_bytes, heavy_r
     variants = [edited(words(200, 1), seed % 9, seed) for seed in range(60)]
     far_pairs = [edited(edited(words(200, 1), 9, seed // 2).split(), 1, seed) for seed in range(200, 212)]
     chain = [" ".join(words(400, 2)[start : start + 100]) for start in range(0, 200, 8)]
-    with_passage = [" ".join(words(50, 3) + words(50, seed)) for seed in range(10, 40)]
+    with_passage = [" ".join(words(80, 3) + words(seed - 10, seed)) for seed in range(10, 60)]
     at_threshold = [" ".join(words(count, seed)) for count, seed in ((44, 4), (54, 4), (44, 5), (55, 5))]
     texts = [*variants, *far_pairs, *chain, *with_passage, *at_threshold, *["the same old text"] * 70]
     Random(0).shuffle(texts)
