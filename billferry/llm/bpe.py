@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from billferry.llm.batches import BATCH_BYTES, batched, offsets_of, raw_bytes, run_starts
-from billferry.llm.documents import text_of
+from billferry.llm.documents import text_of, with_fields
 from billferry.llm.pretokens import PreTokenizer, expand
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
@@ -162,3 +162,13 @@ def decode_ids(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     Null and unknown ids are skipped, a null list gives '', and bytes that aren't UTF-8 become U+FFFD.
     """
     return encoded.withColumn("decoded", batched(tokenizer.decode, F.col("ids"), "string", BATCH_BYTES // 4))
+
+
+def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids` in one pass, which shows whether a tokenizer loses anything."""
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = tokenizer.encode(texts)
+        return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, batched(there_and_back, text_of(), "ids array<int>, decoded string"))

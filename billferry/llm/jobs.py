@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billferry.llm.bpe import BpeTokenizer, decode_ids, encode_texts
+from billferry.llm.bpe import BpeTokenizer, round_trip
 from billferry.llm.documents import bytes_of
 from billferry.llm.near_duplicates import near_duplicate_classes
 from billferry.llm.packing import pack_documents
@@ -80,7 +80,7 @@ def plan_shards(spark: SparkSession, data: Source | str) -> DataFrame:
 def encode_and_decode(spark: SparkSession, data: Source | str, *, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of byte-level ids, a digest of them, and one of the text that they decode to."""
     tokenizer = BpeTokenizer.named(BYTE_TOKENIZER, tokenizer_dir)
-    return decode_ids(encode_texts(Source.of(spark, data)["documents"], tokenizer), tokenizer).select(
+    return round_trip(Source.of(spark, data)["documents"], tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
