@@ -40,16 +40,17 @@ def sync_balances(
     The bills are written whole as a new table version; unknown logins and unreadable sums go to
     ``quarantine``. Returns (bill_id, uid, deposit, changed).
     """
-    source, output = Source.of(spark, data).with_feed("balances", feed_dir), Output(spark, out_dir)
-    lines = output.store("last_lines", last_per_key(balance_lines(source.feed("balances")), "login", *FILE_ORDER))
-    updated = update_from(source["bills"], deposits_by_account(lines, source["subscribers"]), "uid", ["deposit"])
-    unusable = unusable_balance_lines(lines, source["subscribers"])
-    bills = output.table("bills")
-    writes = {
-        "bills": partial(bills.replace, updated, changed=F.count_if("changed")),
-        "quarantine": partial(output.table("quarantine").replace, unusable),
-    }
-    written = run_together(spark, writes)
+    source = Source.of(spark, data).with_feed("balances", feed_dir)
+    with Output(spark, out_dir).all_or_nothing() as output:
+        lines = output.store("last_lines", last_per_key(balance_lines(source.feed("balances")), "login", *FILE_ORDER))
+        updated = update_from(source["bills"], deposits_by_account(lines, source["subscribers"]), "uid", ["deposit"])
+        unusable = unusable_balance_lines(lines, source["subscribers"])
+        bills = output.table("bills")
+        writes = {
+            "bills": partial(bills.replace, updated, changed=F.count_if("changed")),
+            "quarantine": partial(output.table("quarantine").replace, unusable),
+        }
+        written = run_together(spark, writes)
     output.report(changed=written["bills"].figures["changed"], quarantined=written["quarantine"].rows)
     return bills.read().select("bill_id", "uid", "deposit", "changed")
 
@@ -61,26 +62,27 @@ def delta_tariff_export(
 
     The state at the trial is stored as table ``tariffs``, and only the changes are merged into it.
     """
-    source, output = Source.of(spark, data), Output(spark, out_dir)
+    source = Source.of(spark, data)
 
     def state_at(time: datetime) -> DataFrame:
         links = current_as_of(source["tariff_links"], source.codes("tariff"), time)
         return links.select("uid", "tariff_code", "assigned_at").join(source["subscribers"], "uid", "left_semi")
 
-    tariffs = output.keyed_table("tariffs", keys=["uid"], newest=["assigned_at"])
-    tariffs.replace(state_at(trial))
-    compared = lookup(state_at(as_of), tariffs.read(), "uid", old_code="tariff_code")
-    changes = output.store(
-        "changes",
-        compared.where("tariff_code IS DISTINCT FROM old_code").selectExpr(
-            "uid",
-            "IF(old_code IS NULL, 'insert', 'update') AS action",
-            "old_code",
-            "tariff_code AS new_code",
-            "assigned_at AS changed_at",
-        ),
-    )
-    merged = tariffs.upsert(changes.selectExpr("uid", "new_code AS tariff_code", "changed_at AS assigned_at"))
+    with Output(spark, out_dir).all_or_nothing() as output:
+        tariffs = output.keyed_table("tariffs", keys=["uid"], newest=["assigned_at"])
+        tariffs.replace(state_at(trial))
+        compared = lookup(state_at(as_of), tariffs.read(), "uid", old_code="tariff_code")
+        changes = output.store(
+            "changes",
+            compared.where("tariff_code IS DISTINCT FROM old_code").selectExpr(
+                "uid",
+                "IF(old_code IS NULL, 'insert', 'update') AS action",
+                "old_code",
+                "tariff_code AS new_code",
+                "assigned_at AS changed_at",
+            ),
+        )
+        merged = tariffs.upsert(changes.selectExpr("uid", "new_code AS tariff_code", "changed_at AS assigned_at"))
     output.report(changes=merged.rows)
     return changes
 

@@ -21,10 +21,10 @@ NAS_FILE_FIELDS = ("NAS_NAME", "NAS_IP", "MAC")
 
 
 def _changed_deposits(source: Source, bills: DataFrame) -> DataFrame:
-    """(bill_id, old_deposit, deposit) of the bills that the last line of their owner's login changes."""
+    """(id, old_deposit, deposit) of the bills that the last line of their owner's login changes."""
     lines = last_per_key(balance_lines(source.feed("balances")), "login", *FILE_ORDER)
     sums = deposits_by_account(lines, source["subscribers"]).select("uid", "deposit")
-    compared = bills.selectExpr("bill_id", "uid", "deposit AS old_deposit").join(sums, "uid")
+    compared = bills.selectExpr("bill_id AS id", "uid", "deposit AS old_deposit").join(sums, "uid")
     return compared.where("deposit IS DISTINCT FROM old_deposit").drop("uid")
 
 
@@ -38,7 +38,7 @@ def _added_devices(source: Source, nas: DataFrame, fields: Sequence[str]) -> Dat
 def _journal(deposits: DataFrame, devices: DataFrame) -> DataFrame:
     updates = deposits.selectExpr(
         "'bills' AS table_name",
-        "string(bill_id) AS row_key",
+        "string(id) AS row_key",
         "'deposit' AS field",
         "'update' AS action",
         "string(old_deposit) AS old_value",
@@ -55,7 +55,8 @@ def _apply(output: Output, bills: DataFrame, nas: DataFrame) -> None:
     if not output.table("nas").exists():
         output.table("nas").replace(nas)
     if not (output.table("bills").exists() and deposits.isEmpty()):
-        output.table("bills").replace(update_from(bills, deposits, "bill_id", ["deposit"]).drop("changed"))
+        updated = update_from(bills, deposits.withColumnRenamed("id", "bill_id"), "bill_id", ["deposit"])
+        output.table("bills").replace(updated.drop("changed"))
     output.table("nas").append(stack([nas.limit(0), devices.drop(*FILE_ORDER)]))
     output.table("journal").append(_journal(deposits, devices))
 

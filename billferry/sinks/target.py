@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from billferry.operators.network import TARGET_DEVICE_FIELDS
 from billferry.sinks.output import Output
@@ -39,9 +39,6 @@ FINISH_DEPOSITS = (
     "WHERE id IN (SELECT id FROM staged_deposits)"
 )
 
-_DEPOSITS = TargetTable("staged_deposits", "staged_deposits", ("bill_id AS id", "deposit"), finish=FINISH_DEPOSITS)
-_DEVICE_MATCH = ("NAS_NAME", "NAS_IP", "MAC")
-
 _REMODELLED = (
     "abon_tariffs",
     "bills",
@@ -107,14 +104,12 @@ JOB_TABLES = {
             "devices",
             "nas",
             [f"{column} AS {field}" for column, field in TARGET_DEVICE_FIELDS.items()],
-            _DEVICE_MATCH,
+            match=("NAS_NAME", "NAS_IP", "MAC"),
             where="file_name IS NOT NULL",
         )
     ],
-    "sync_balances": [replace(_DEPOSITS, stored="bills", where="changed")],
-    "publish_target_changes": [
-        _DEPOSITS,
-        TargetTable("staged_devices", "nas", ["* EXCEPT (file_name, line_no)"], _DEVICE_MATCH),
+    "sync_balances": [
+        TargetTable("bills", "staged_deposits", ("bill_id AS id", "deposit"), where="changed", finish=FINISH_DEPOSITS)
     ],
     "remodel_database": [TargetTable(name, name) for name in _REMODELLED],
 }

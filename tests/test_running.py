@@ -83,12 +83,11 @@ def test_only_changed_deposits_are_published(spark, command, small_data, target,
     assert report["statements_to_run"] == [FINISH_DEPOSITS]
 
 
-@pytest.mark.parametrize("job", ["load_devices", "publish_target_changes"])
-def test_new_devices_are_published_once(spark, frame, command, small_data, target, job):
+def test_new_devices_are_published_once(spark, frame, command, small_data, target):
     target["nas"] = frame("NAS_NAME string, NAS_IP string, MAC string, NAS_IDENTIFIER string")
     added = load_devices(spark, small_data, dry_run=True).drop("file_name", "line_no")
     for _ in range(2):
-        command("job", job, f'source.folder = "{small_data}"\npublish.url = "{DATABASE.url}"')
+        command("job", "load_devices", f'source.folder = "{small_data}"\npublish.url = "{DATABASE.url}"')
     assert Counter(rows_of(target["nas"])) == Counter(rows_of(added)) != Counter()
 
 
