@@ -61,20 +61,26 @@ def chain_ends(nodes: DataFrame) -> DataFrame:
     )
 
 
-def _link_to_lowest(links: DataFrame) -> DataFrame:
-    """Repoint each link at the lowest neighbour of its lower end (the "large star" step)."""
-    lowest = links.groupBy("high").agg(F.min("low").alias("lowest")).withColumnRenamed("high", "low")
-    return salted_join(links, lowest, "low", spread_by="high").selectExpr(
-        "high", "nvl(lowest, low) AS low", "lowest IS NOT NULL AS moved"
-    )
+def _neighbourhoods(links: DataFrame) -> DataFrame:
+    """For each ``node``, the number of its ``links`` and its ``lowest`` neighbour, if any is below it."""
+    ends = links.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)")
+    return ends.groupBy("node").agg(F.count("*").alias("links"), F.min("lower").alias("lowest"))
+
+
+def _link_to_lowest(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Repoint each link at the lowest neighbour of its lower end (the "large star" step).
+
+    Both sides are stored tables, so adaptive execution splits a node that has many links.
+    """
+    looked_up = lookup(links, nodes.dropna(), "low", "node", lowest="lowest")
+    return looked_up.selectExpr("high", "nvl(lowest, low) AS low")
 
 
 def _merge_lower_ends(links: DataFrame, sized_by: DataFrame) -> DataFrame:
     """Keep a node's lowest link and tie its other lower ends to that one (the "small star" step)."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    return salted_join(links, lowest, "high", spread_by="low", sized_by=sized_by).selectExpr(
-        "IF(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
-    )
+    joined = salted_join(links, lowest, "high", spread_by="low", sized_by=sized_by)
+    return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -83,14 +89,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     The lowest node itself gets no row. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014); the number of links never grows.
     """
-    passes = Passes()
-    links, seen = passes.store(links.distinct(), moved=F.count("*"))
-    while seen["moved"]:
-        merged = _merge_lower_ends(_link_to_lowest(links), sized_by=links)
-        distinct = merged.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
-        links, seen = passes.store(distinct, moved=F.count_if("moved"))
-        links = links.drop("moved")
-    return links
+    link_passes, node_passes = Passes(), Passes()
+    # In a finished star, a node that has a lower neighbour has no other link.
+    unsettled = F.expr("count_if(lowest IS NOT NULL AND links > 1)")
+    while True:
+        links, _ = link_passes.store(links.distinct(), rows=F.count("*"))
+        nodes, seen = node_passes.store(_neighbourhoods(links), unsettled=unsettled)
+        if not seen["unsettled"]:
+            return links
+        links = _merge_lower_ends(_link_to_lowest(links, nodes), sized_by=links)
 
 
 def with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:

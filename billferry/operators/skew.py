@@ -34,7 +34,8 @@ def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
     sightings = df.select(F.xxhash64(*keys).alias("_heavy_hash")).sample(fraction=share, seed=0)
     frequent = sightings.groupBy("_heavy_hash").count().where(F.col("count") > threshold * share)
-    heavy, seen = materialize_observing(frequent.drop("count"), keys=F.count("*"))
+    # There is a row per heavy key at most, and usually none, which isn't worth a writer in every task.
+    heavy, seen = materialize_observing(frequent.drop("count").repartition(1), keys=F.count("*"))
     if not seen["keys"]:
         return None
     return F.broadcast(heavy) if seen["keys"] <= _BROADCAST_KEYS else heavy
