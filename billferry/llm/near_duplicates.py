@@ -4,6 +4,7 @@
 2. Texts that meet in a band's bucket form a *family*. A bucket links its members to its lowest one only.
 3. The texts of a family meet in tiles of bounded size, where their similarities are computed exactly.
    A tile gives out one link per text, so pairs are never listed, and no partner is ever capped.
+   In a large family a text visits only the tiles where it has a bucket in common with another.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from billferry.llm.batches import batched, slices
 from billferry.llm.documents import bytes_of, digest, row_key, text_of
 from billferry.llm.probminhash import ROUNDING, Shingles, band_hashes, link_similar, signatures
 from billferry.operators.graph import connected_components
+from billferry.operators.ordered import Sum, look_back
 from billferry.operators.picking import first_per_key
 from billferry.operators.skew import salted_join
 from billferry.workspace import materialize, materialize_observing, materialized
@@ -77,8 +79,8 @@ class Nearness:
         return pa.table({"high": nodes, "low": lowest}).filter(nodes != lowest)
 
 
-def _families(distinct: DataFrame, nearness: Nearness) -> DataFrame:
-    """(node, family) for the texts that may have a near one; ``family`` is the family's lowest node.
+def _buckets(distinct: DataFrame, nearness: Nearness) -> DataFrame:
+    """(node, bands) for the texts that may have a near one: the buckets in which to look for it, ascending.
 
     Near texts agree in ``shared_bands`` bands, so they still meet if each stays away from one less than that
     many of its most crowded buckets. Buckets that exist only because of a common passage thus empty out.
@@ -87,18 +89,24 @@ def _families(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     crowds = listed.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "band")))["band"].alias("bands")
     shared = salted_join(listed, crowds, "band", spread_by="node", how="inner").groupBy("node").agg(by_crowd)
-    rarest = F.slice("bands", 1, F.greatest(F.size("bands") - nearness.shared_bands + 1, F.lit(0)))
-    with materialized(shared.select("node", F.explode(rarest).alias("band"))) as entries:
-        lowest = entries.groupBy("band").agg(F.min("node").alias("low"))
-        links = salted_join(entries, lowest, "band", spread_by="node").selectExpr("node AS high", "low")
-        stars = connected_components(links.where("high > low"))
+    rarest = F.slice("bands", 1, F.size("bands") - nearness.shared_bands + 1)
+    return shared.where(F.size("bands") >= nearness.shared_bands).select("node", F.sort_array(rarest).alias("bands"))
+
+
+def _families(buckets: DataFrame) -> DataFrame:
+    """(node, family) for the texts that share a bucket; ``family`` is the lowest node that chains of them reach."""
+    entries = buckets.select("node", F.explode("bands").alias("band"))
+    lowest = entries.groupBy("band").agg(F.min("node").alias("low"))
+    links = salted_join(entries, lowest, "band", spread_by="node").selectExpr("node AS high", "low")
+    stars = connected_components(links.where("high > low"))
     return stars.selectExpr("high AS node", "low AS family").union(stars.select("low", "low").distinct())
 
 
-def _with_blocks(members: DataFrame, name: str, nearness: Nearness) -> DataFrame:
-    """Add column ``name``: the number of blocks that these members of each family fill."""
-    blocks = F.ceil(F.sum(F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES))) / nearness.block_bytes)
-    return salted_join(members, members.groupBy("family").agg(blocks.alias(name)), "family", spread_by="node")
+def _with_families(distinct: DataFrame, families: DataFrame, nearness: Nearness) -> DataFrame:
+    """The texts that have a ``family``, with the ``room`` that each takes and the ``blocks`` that the family fills."""
+    members = distinct.join(families, "node").withColumn("room", F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)))
+    blocks = members.groupBy("family").agg(F.ceil(F.sum("room") / nearness.block_bytes).alias("blocks"))
+    return salted_join(members, blocks, "family", spread_by="node", sized_by=families)
 
 
 def _link_tiles(tiled: DataFrame, nearness: Nearness) -> DataFrame:
@@ -121,32 +129,48 @@ def _without_loners(members: DataFrame, nearness: Nearness) -> DataFrame:
     return members.join(loners, "node", "left_anti")
 
 
-def _verified_links(members: DataFrame, nearness: Nearness) -> DataFrame:
+def _stray_tiles(large: DataFrame, buckets: DataFrame, nearness: Nearness) -> DataFrame:
+    """A row for each visit of a text to a ``tile``, which pairs a block of strays with a block of their family.
+
+    A text visits a block only if they share a bucket whose texts aren't all of one ``class`` yet. So the work
+    follows the size of the buckets, however large a family their chains make. Blocks are filled in order of
+    the texts' buckets, which puts most neighbours of a text into a few of them.
+    """
+    sides = large.drop("text").withColumn("is_probe", F.expr("explode(array_distinct(array(false, is_stray)))"))
+    lined_up = look_back(
+        sides.join(buckets, "node"), ["family", "is_probe"], ["bands", "node"], "before", Sum("room"), sized_by=sides
+    )
+    blocked = lined_up.selectExpr("node", "class", "is_probe", "bands", f"before DIV {nearness.block_bytes} AS block")
+    seats = materialize(blocked).withColumn("band", F.explode("bands"))
+    by_bucket = seats.groupBy("band").agg(
+        F.expr("collect_set(block) FILTER (WHERE is_probe)").alias("probing"),
+        F.expr("collect_set(block) FILTER (WHERE NOT is_probe)").alias("probed"),
+        F.expr("min(class) < max(class)").alias("is_open"),
+    )
+    met = salted_join(seats, by_bucket.where("is_open"), "band", spread_by="node", how="inner")
+    others = F.expr("array_distinct(flatten(collect_list(IF(is_probe, probed, probing))))").alias("others")
+    visits = met.groupBy("node", "is_probe", "block").agg(others).join(large, "node")
+    tile = F.expr("IF(is_probe, array(block, other), array(other, block))")
+    return visits.withColumn("other", F.explode("others")).withColumn("tile", tile)
+
+
+def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness) -> DataFrame:
     """(high, low) from each text that has a near one to the lowest node of its class.
 
     First each block of a family is linked within itself and to the family's lowest text. That settles all
     small families, and large ones made of variants of one text. The *strays* of a large family, those not
-    yet connected to its lowest text, are then compared with all of its blocks. Texts that merely fill in one
-    template are ruled out before that, in linear time.
+    yet connected to its lowest text, are then compared with the texts of their buckets. Texts that merely
+    fill in one template are ruled out before that, in linear time.
     """
-    own_block = "pmod(xxhash64(node), blocks)"
-    first_tiles = f"explode(IF(node = family, sequence(0, blocks - 1), array({own_block}))) AS tile"
+    first_tiles = "explode(IF(node = family, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))) AS tile"
     links = materialize(_link_tiles(members.selectExpr("*", first_tiles, "true AS is_probe"), nearness))
 
     placed = _without_loners(members.where("blocks > 1"), nearness).join(links.toDF("node", "low"), "node", "left")
-    is_stray = F.expr("nvl(low, node) != family")
-    large, seen = materialize_observing(placed, strays=F.count_if(is_stray))
+    classed = placed.withColumn("class", F.nvl("low", "node")).withColumn("is_stray", F.expr("class != family"))
+    large, seen = materialize_observing(classed, strays=F.count_if("is_stray"))
     if not seen["strays"]:
         return links
-    strays = _with_blocks(large.where(is_stray), "stray_blocks", nearness)
-    affected = strays.select("family", "stray_blocks").distinct()
-    partners = salted_join(large, affected, "family", spread_by="node", how="inner")
-    across = "transform(sequence(0, blocks - 1), block -> pmod(xxhash64(node), stray_blocks) * blocks + block)"
-    down = f"transform(sequence(0, stray_blocks - 1), block -> block * blocks + {own_block})"
-    tiled = strays.selectExpr("*", f"explode({across}) AS tile", "true AS is_probe").unionByName(
-        partners.selectExpr("*", f"explode({down}) AS tile", "false AS is_probe")
-    )
-    return connected_components(links.union(_link_tiles(tiled, nearness)))
+    return connected_components(links.union(_link_tiles(_stray_tiles(large, buckets, nearness), nearness)))
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
@@ -162,10 +186,11 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
         )
     )
     distinct = materialize(first_per_key(signed, "digest", "doc_id", "node"))
-    related = _with_blocks(distinct.join(_families(distinct, nearness), "node"), "blocks", nearness)
+    buckets = materialize(_buckets(distinct, nearness))
+    related = _with_families(distinct, _families(buckets), nearness)
     texts = first_per_key(docs.select(row_key().alias("key"), text_of().alias("text")), "key", "key")
-    with materialized(related.join(texts, "key").select("family", "blocks", "node", "n_bytes", "text")) as members:
-        links = _verified_links(members, nearness)
+    with materialized(related.join(texts, "key").select("family", "blocks", "node", "room", "text")) as members:
+        links = _verified_links(members, buckets, nearness)
 
     classed = distinct.join(links.withColumnRenamed("high", "node"), "node", "left").selectExpr(
         "digest", "nvl(low, node) AS class", "struct(doc_id IS NULL AS unnamed, doc_id, key) AS first"

@@ -86,6 +86,23 @@ def test_classes_equal_those_of_all_pairs(frame, configure, block_bytes, heavy_r
     assert sorted(rows_of(found)) == [(key, low, key == low) for key, low in enumerate(classes_by_all_pairs(texts))]
 
 
+def test_a_long_chain_of_versions_costs_a_few_visits_per_text(spark, frame):
+    visits = spark.sparkContext.accumulator(0)
+
+    class Counting(Nearness):
+        def link_tile(self, tile):
+            visits.add(len(tile))
+            return super().link_tile(tile)
+
+    tokens = words(4_900, 0)
+    chain = [" ".join(tokens[start : start + 100]) for start in range(0, 4_800, 8)]
+    Random(0).shuffle(chain)
+    found = near_duplicate_classes(frame(DOCS, *enumerate(chain)), Counting(block_bytes=20_000))
+    assert rows_of(found.groupBy("class_id").count()) == [(0, len(chain))]
+    # The chain fills 62 blocks, so meeting all of them from both sides would take 124 visits.
+    assert visits.value < 20 * len(chain)
+
+
 def test_one_of_each_awkward_row_stays(awkward_docs):
     kept = drop_near_duplicates(awkward_docs)
     blank_copies = {(1, ""), (2, " \n\t ")}
