@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding, by merge rounds over the symbols of many words in one flat array.
 
 Each round merges the lowest-ranked pair of every unfinished word at once. The rank of a pair is found
-by binary search over the sorted pair keys, and is looked up again only next to a merge.
+by binary search over the sorted pair keys, and is looked up again only next to a merge. In a very long
+word, pairs too far apart to affect each other are merged in the same round, whatever their ranks.
 """
 
 from __future__ import annotations
@@ -52,6 +53,7 @@ class BpeTokenizer:
         self._byte_ids = np.array([ids[letter] for letter in _byte_letters()], np.int32)
         self._last_byte_ids = np.array([ids[letter + word_end] for letter in _byte_letters()], np.int32)
         self._spellings = self._spell(ids, added, word_end)
+        self._longest_piece = max(map(len, ids))
 
         left, right, merged = np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]], np.int64).T
         made_at = np.full(len(self._spellings), -1)
@@ -112,12 +114,16 @@ class BpeTokenizer:
         done_words, done_symbols = [np.flatnonzero(added >= 0)], [self._added_ids[added[added >= 0]]]
         while len(word):
             starts = run_starts(word)
-            lowest = np.repeat(np.minimum.reduceat(ranks, starts), np.diff(starts, append=len(word)))
+            lengths = np.diff(starts, append=len(word))
+            lowest = np.repeat(np.minimum.reduceat(ranks, starts), lengths)
             stays = lowest != _NO_MERGE
             done_words.append(word[~stays])
             done_symbols.append(symbols[~stays])
 
-            merges = _without_overlaps(np.flatnonzero(stays & (ranks == lowest)))
+            is_due = stays & (ranks == lowest)
+            if lengths.max() > self._longest_piece:
+                is_due[_lowest_within(self._longest_piece, ranks)] = True
+            merges = _without_overlaps(np.flatnonzero(is_due))
             symbols[merges] = self._merged[ranks[merges]]
             stays[merges + 1], ranks[merges] = False, -1
             left_over = np.flatnonzero(stays)
@@ -141,6 +147,16 @@ class BpeTokenizer:
         return np.where(is_pair, ranks[distinct.indices.to_numpy()], _NO_MERGE)
 
 
+def _lowest_within(reach: int, ranks: np.ndarray) -> np.ndarray:
+    """Places whose pair has no lower rank within ``reach`` symbols, nor an equal one just before it.
+
+    If no piece is longer than that, no earlier merge can take away either symbol, so the pair is bound to merge.
+    """
+    by_stretch = np.pad(np.minimum.reduceat(ranks, np.arange(0, len(ranks), reach)), 1, "edge")
+    nearby = np.lib.stride_tricks.sliding_window_view(by_stretch, 3).min(1).repeat(reach)[: len(ranks)]
+    return np.flatnonzero((ranks == nearby) & (ranks != _NO_MERGE) & (ranks != np.roll(ranks, 1)))
+
+
 def _without_overlaps(places: np.ndarray) -> np.ndarray:
     """Of adjacent places, as in a run of one letter, keep the first, the third and so on."""
     first_of_run = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))

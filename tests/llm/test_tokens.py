@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections import Counter
+from random import Random
+from string import ascii_lowercase
 
 import pyarrow as pa
 import pytest
@@ -40,6 +42,19 @@ def test_any_text_is_encoded_as_the_library_does(pairs, name, texts):
     assert own.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
+@pytest.mark.parametrize("letters", [ascii_lowercase, "acgt", "-=_*", "ÃÂ", "日本語のテキスト"])
+@pytest.mark.parametrize("run_lengths", [(1,), (1, 1, 2, 3), (1, 2, 7, 64, 301, 600)])
+def test_very_long_words_are_merged_as_the_library_does(pairs, name, letters, run_lengths):
+    own, library = pairs[name]
+    random = Random(0)
+    texts = [
+        "".join(letter * random.choice(run_lengths) for letter in random.choices(letters, k=runs))
+        for runs in (3, 150, 1, 1_500)
+    ]
+    assert own.encode(pa.array(texts)).to_pylist() == [ids_of(library, text) for text in texts]
+
+
 @settings(max_examples=100, deadline=None)
 @given(ids=st.lists(st.integers(0, 255) | st.integers(50_200, 50_300)))
 def test_any_ids_are_decoded_as_the_library_does(pairs, ids):
