@@ -78,8 +78,12 @@ def build_records(profile: str | Profile, source: Source, options: Options = DEF
 
 
 def _write_html(records: Records, output: Output, options: Options) -> tuple[DataFrame, dict[str, Any]]:
-    rows = html_rows(records, options)
-    return rows, {"path": output.text("html").replace(html_document(rows, options.html_preamble)).path}
+    actions = {
+        "rows": lambda: html_rows(records, options),
+        "path": lambda: output.text("html").replace(html_document(records, options)).path,
+    }
+    results = run_together(output.spark, actions)
+    return results.pop("rows"), results
 
 
 def _write_import_file(records: Records, output: Output, options: Options) -> tuple[DataFrame, dict[str, Any]]:

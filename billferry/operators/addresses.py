@@ -85,11 +85,12 @@ def address_dimensions(accounts: DataFrame, houses: DataFrame) -> AddressDimensi
     ``houses`` has (house_id, street, building). Streets with equal titles become one.
     """
     inhabited = houses.join(accounts.select("house_id").distinct(), "house_id", "left_semi")
-    places = inhabited.select("street", "building").dropna(subset=["street"]).distinct()
-    # Places without a building are numbered last, which leaves the others' numbers without gaps.
-    numbered = number_rows(places.withColumn("bare", F.isnull("building")), ["bare", "street", "building"], "id")
-    streets = number_rows(numbered.select("street").distinct(), ["street"], "street_id")
-    builds = numbered.where("NOT bare").selectExpr("street", "building", "id AS location_id")
+    # A place without a building stands for its street. One numbering serves both: streets first, then buildings.
+    places = inhabited.dropna(subset=["street"]).selectExpr("street", "explode(array(NULL, building)) AS building")
+    order = ["is_building", "street", "building"]
+    numbered = number_rows(places.distinct().withColumn("is_building", F.isnotnull("building")), order, "id")
+    streets = numbered.where("NOT is_building").selectExpr("street", "id AS street_id")
+    builds = numbered.where("is_building").selectExpr("street", "building", f"id - {streets.count()} AS location_id")
     return AddressDimensions(
         streets=streets.selectExpr("street_id AS id", "street AS name", f"{MAIN_DISTRICT} AS district_id"),
         builds=builds.join(streets, "street").selectExpr("location_id AS id", "street_id", "building AS number"),

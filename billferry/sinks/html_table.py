@@ -14,7 +14,6 @@ from billferry.sinks.import_file import is_date_field
 
 # The ampersand comes first, as the other entities contain one.
 _ENTITIES = {"&": "&amp;", "<": "&lt;", ">": "&gt;", '"': "&quot;"}
-_BEFORE_ALL, _AFTER_ALL = -1, 2**62
 
 
 def _escaped(text: Column) -> Column:
@@ -23,8 +22,8 @@ def _escaped(text: Column) -> Column:
     return text
 
 
-def _fixed_row(spark: SparkSession, row_no: int, markup: str) -> DataFrame:
-    return spark.range(row_no, row_no + 1, numPartitions=1).toDF("row_no").withColumn("html", F.lit(markup))
+def _fixed_row(spark: SparkSession, markup: str) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(F.lit(markup).alias("html"))
 
 
 def _markup(tag: str, values: Column) -> Column:
@@ -36,23 +35,42 @@ def _shown(key: Column, text: Column) -> Column:
     return F.when(is_date_field(key), normalize_date(unless_blank(text), "export")).otherwise(text)
 
 
-def html_rows(records: Records, options: Options = DEFAULTS) -> DataFrame:
-    """(row_no, html): the header as row 0, then one row per record in key order, with every field of any."""
+def _field_keys(records: Records) -> Column:
+    """The sorted keys of every field that any record has."""
     keys = F.lit(sorted(records.fields)).cast("array<string>")
-    if records.loose_fields is not None:
-        used = records.rows.select(F.explode(F.map_keys(records.loose_fields)).alias("key"))
-        keys = used.agg(F.sort_array(F.array_union(F.collect_set("key"), keys))).scalar()
-    numbered = number_rows(records.rows, records.order, "row_no").withColumn("_keys", keys)
+    if records.loose_fields is None:
+        return keys
+    used = records.rows.select(F.explode(F.map_keys(records.loose_fields)).alias("key"))
+    return used.agg(F.sort_array(F.array_union(F.collect_set("key"), keys))).scalar()
+
+
+def _header(records: Records) -> DataFrame:
+    keyed = _fixed_row(records.rows.sparkSession, "").withColumn("_keys", _field_keys(records))
+    return keyed.select(_markup("th", F.concat(F.lit(["LOGIN", "PASSWORD"]), "_keys")))
+
+
+def _body(rows: DataFrame, records: Records, options: Options, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the ``html`` of ``rows``, which are the records' own, sorted or numbered."""
     every_field = F.map_zip_with(F.map_from_arrays("_keys", "_keys"), records.text_map(), lambda k, _, v: _shown(k, v))
     credentials = F.array("login", or_default("password", options.default_password))
     cells = F.concat(credentials, F.transform(F.map_values(every_field), drop_null_word))
-    header = _fixed_row(numbered.sparkSession, 0, "").withColumn("_keys", keys)
-    titles = F.concat(F.lit(["LOGIN", "PASSWORD"]), "_keys")
-    return header.select("row_no", _markup("th", titles)).union(numbered.select("row_no", _markup("td", cells)))
+    return rows.withColumn("_keys", _field_keys(records)).select(*kept, _markup("td", cells))
 
 
-def html_document(rows: DataFrame, preamble: str = "") -> DataFrame:
-    """The lines of one table element, in order, from :func:`html_rows`."""
-    opening = _fixed_row(rows.sparkSession, _BEFORE_ALL, f'{preamble}<table border="1">')
-    closing = _fixed_row(rows.sparkSession, _AFTER_ALL, "</table>")
-    return opening.union(rows).union(closing).orderBy("row_no").select("html")
+def html_rows(records: Records, options: Options = DEFAULTS) -> DataFrame:
+    """(row_no, html): the header as row 0, then one row per record in key order, with every field of any.
+
+    Only the keys are sorted and stored for the numbering; the fields aren't read until the result is used.
+    """
+    keyed = records.rows.withColumn("_order", F.struct(*records.order))
+    numbered = keyed.join(number_rows(keyed.select("_order"), ["_order"], "_row_no"), "_order")
+    header = _header(records).selectExpr("0L AS row_no", "html")
+    return header.union(_body(numbered, records, options, "_row_no"))
+
+
+def html_document(records: Records, options: Options = DEFAULTS) -> DataFrame:
+    """The lines of one table element, in order. A union keeps its parts in turn, so the records are sorted once."""
+    spark = records.rows.sparkSession
+    opening = _fixed_row(spark, f'{options.html_preamble}<table border="1">')
+    body = _body(records.rows.orderBy(*records.order), records, options)
+    return opening.union(_header(records)).union(body).union(_fixed_row(spark, "</table>"))

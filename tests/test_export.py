@@ -148,6 +148,18 @@ def test_html_files_form_one_table(export, configure):
     assert migration.report["records"] == 2
 
 
+@pytest.mark.parametrize("partitions", ["1", "12"])
+def test_html_files_and_row_numbers_follow_the_keys(export, configure, partitions):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": partitions})
+    logins = [f"u{number * 37 % 101}" for number in range(101)]
+    records = [(login, "pw", {"3.COMMENTS": "line\n" * (place % 17)}) for place, login in enumerate(logins)]
+    migration = export(*records, html=True)
+    assert [row[0].text for row in ElementTree.fromstring(written(migration))] == ["LOGIN", *sorted(logins)]
+    numbers, rows = zip(*sorted(rows_of(migration.printed)), strict=True)
+    assert numbers == tuple(range(102))
+    assert written(migration) == "\n".join(['<table border="1">', *rows, "</table>\n"])
+
+
 def test_wave_and_limit_choose_the_accounts(spark, small_data):
     whole = migrations.migrate_id_keyed(spark, small_data, options=Options(wave=Wave(uids=(8, 11), groups=(404,))))
     assert sorted(rows_of(whole.select("position", "record_key"))) == [(1, "10"), (2, "11"), (3, "8"), (4, "9")]

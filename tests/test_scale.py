@@ -8,7 +8,8 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from billferry import Source
+from billferry import Records, Source
+from billferry.operators.addresses import address_dimensions
 from billferry.operators.graph import chain_ends, connected_components
 from billferry.operators.id_ranges import id_ranges
 from billferry.operators.ledger import fee_history, payment_rows, resolve_target_keys
@@ -17,6 +18,7 @@ from billferry.operators.ordered import Latest, Sum, look_back, number_rows
 from billferry.operators.picking import last_per_key
 from billferry.operators.skew import HEAVY_ROWS_SETTING, heavy_keys, mark_heavy, salted_join
 from billferry.plans import lookups
+from billferry.sinks.html_table import html_document
 from tests.support import final_plan, rows_of
 
 
@@ -170,3 +172,19 @@ def test_near_logins_counts_each_candidate_once(frame):
         expected += [(word, uid, login, edits, len(near)) for edits, uid, login in near[:1]]
     found = near_logins(frame("login string", *zip(words)), frame("target_uid bigint, login string", *users))
     assert sorted(rows_of(found)) == sorted(expected)
+
+
+def test_an_html_document_takes_one_shuffle(frame, like_a_cluster):
+    rows = frame("login string, password string, fio string", ("bob", "b", "Bob"), ("ann", "a", "Ann"))
+    assert final_plan(html_document(Records(rows, {"3.FIO": "fio"}))).count("Exchange") == 1
+
+
+def test_streets_and_buildings_are_each_numbered_from_one(frame, like_a_cluster):
+    places = [("Oak", "2"), ("Oak", "2"), ("Oak", ""), ("Elm", None), ("", "7"), (None, "9"), ("Unused", "1")]
+    houses = frame("house_id bigint, street string, building string", *((n, *place) for n, place in enumerate(places)))
+    accounts = frame("house_id bigint", *((number,) for number in range(6)))
+    addresses = address_dimensions(accounts, houses)
+    assert sorted(rows_of(addresses.streets)) == [(1, "", 1), (2, "Elm", 1), (3, "Oak", 1)]
+    assert sorted(rows_of(addresses.builds)) == [(1, 1, "7"), (2, 3, ""), (3, 3, "2")]
+    located = addresses.locate(accounts).orderBy("house_id").select("street_id", "location_id")
+    assert rows_of(located) == [(3, 3), (3, 3), (3, 2), (2, 0), (1, 1), (None, 0)]
