@@ -2,24 +2,66 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-log = logging.getLogger(__name__)
+# Hashes are reduced by a prime, which keeps their sum small and makes use of their upper bits too.
+_PRIME = 1_000_003
+
+
+@dataclass(frozen=True)
+class Dialect:
+    """How a database spells a whole-number hash of a value, a remainder and a quoted name."""
+
+    value_hash: str | None = None
+    remainder: str = "MOD({}, {})"
+    quote: str = '"'
+
+    def quoted(self, name: str) -> str:
+        """A column name that may be a reserved word or of mixed case."""
+        return f"{self.quote}{name.replace(self.quote, 2 * self.quote)}{self.quote}"
+
+    def predicates(self, columns: Sequence[str], parts: int) -> list[str]:
+        """Conditions of which every row meets exactly one, whatever nulls it has and whatever its hashes' signs."""
+        reduced = (self.remainder.format(self.value_hash.format(column), _PRIME) for column in columns)
+        mixed = " + ".join(f"{weight} * COALESCE(ABS({value}), 0)" for weight, value in enumerate(reduced, 1))
+        part = self.remainder.format(self.remainder.format(mixed, _PRIME), parts)
+        return [f"{part} = {number}" for number in range(parts)]
+
+
+_MYSQL, _FIREBIRD = Dialect("CRC32({})", quote="`"), Dialect("HASH({})")
+
+# By the word that follows 'jdbc:' in a URL.
+DIALECTS = {
+    "firebird": _FIREBIRD,
+    "firebirdsql": _FIREBIRD,
+    "mariadb": _MYSQL,
+    "mysql": _MYSQL,
+    "postgresql": Dialect("HASHTEXT(CAST({} AS TEXT))"),
+    "sqlserver": Dialect("CHECKSUM(HASHBYTES('MD5', CONCAT('', {})))", remainder="(({}) % {})"),
+}
 
 
 @dataclass(frozen=True)
 class Database:
     """A JDBC connection. Its connector must be on Spark's class path.
 
+    Every table is read by several tasks, unless it is listed under ``one_task``. A table that is listed nowhere
+    is split by a hash of its first column. Each task has a transaction of its own, so split a table that is
+    still being written by columns that never change. The job ``advise_table_splits`` suggests these settings.
+
     Attributes:
         url: The JDBC URL.
         properties: Further options of Spark's JDBC source, such as ``user`` and ``password``.
-        split_by: Table name to the numeric or date column by whose ranges it is read in parallel.
-            Name every table that is more than a dictionary: the others are read by one task.
+        split_by: Table name to a numeric or date column whose span is cut into equal ranges. That suits
+            evenly spread ids, and lets the database use an index. A text column is split by its hash.
+        hash_by: Table name to the columns by whose hash it is split. That suits text keys and ids that come
+            in clumps; where one value has a large share of the rows, add a column that tells them apart.
+            The database goes through the whole table for each task.
+        one_task: The tables that are small enough to be read by a single task.
+        value_hash: SQL for a whole-number hash of the value ``{}``, for a database that isn't in :data:`DIALECTS`.
         connections: The most connections that one read or write opens.
         batch_rows: The rows fetched or inserted per exchange with the database.
     """
@@ -29,30 +71,47 @@ class Database:
     split_by: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
     batch_rows: int = 10_000
+    hash_by: Mapping[str, str | Sequence[str]] = field(default_factory=dict)
+    one_task: Collection[str] = ()
+    value_hash: str | None = None
+
+    def __post_init__(self) -> None:
+        listed = [*self.split_by, *self.hash_by, *set(self.one_task)]
+        if twice := sorted({table for table in listed if listed.count(table) > 1}):
+            raise ValueError(f"List each of {twice} under only one of split_by, hash_by and one_task.")
+        if self.connections < 1:
+            raise ValueError("A read or write needs one connection at least.")
 
     def _reader(self, spark: SparkSession) -> DataFrameReader:
         options = {"url": self.url, "fetchsize": self.batch_rows, "preferTimestampNTZ": True, **self.properties}
         return spark.read.format("jdbc").options(**options)
 
-    def _ranges(self, spark: SparkSession, table: str) -> dict[str, str | int]:
-        column = self.split_by.get(table)
-        if column is None:
-            log.warning("Table %s is read by one task; name it in split_by unless it is small.", table)
-            return {}
+    def _read_by_hash(self, spark: SparkSession, table: str, columns: str | Sequence[str] = ()) -> DataFrame:
+        dialect = DIALECTS.get(self.url.removeprefix("jdbc:").partition(":")[0].lower(), Dialect())
+        dialect = replace(dialect, value_hash=self.value_hash or dialect.value_hash)
+        if dialect.value_hash is None:
+            raise ValueError(f"Can't split {table}: give value_hash, a numeric split_by, or list it under one_task.")
+        columns = columns or dialect.quoted(self._reader(spark).load(dbtable=table).columns[0])
+        predicates = dialect.predicates([columns] if isinstance(columns, str) else columns, self.connections)
+        return self._reader(spark).jdbc(self.url, table, predicates=predicates)
+
+    def _read_by_ranges(self, spark: SparkSession, table: str, column: str) -> DataFrame:
         bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
         lowest, highest = self._reader(spark).load(query=bounds).first()
-        if lowest is None:
-            return {}
-        return {
-            "partitionColumn": column,
-            "lowerBound": str(lowest),
-            "upperBound": str(highest),
-            "numPartitions": self.connections,
-        }
+        if lowest == highest:
+            return self._read_by_hash(spark, table)
+        if isinstance(lowest, str):
+            return self._read_by_hash(spark, table, column)
+        ranges = {"lowerBound": str(lowest), "upperBound": str(highest), "numPartitions": self.connections}
+        return self._reader(spark).load(dbtable=table, partitionColumn=column, **ranges)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """Scan a table. Spark sends filters and the choice of columns to the database."""
-        return self._reader(spark).load(dbtable=table, **self._ranges(spark, table))
+        if table in self.one_task:
+            return self._reader(spark).load(dbtable=table)
+        if table in self.split_by:
+            return self._read_by_ranges(spark, table, self.split_by[table])
+        return self._read_by_hash(spark, table, self.hash_by.get(table, ()))
 
     def write(self, df: DataFrame, table: str, *, replace: bool = False) -> None:
         """Append rows in batches or, with ``replace``, empty the table first and keep its definition."""

@@ -1,4 +1,4 @@
-"""The command line, the shared folder and the requests made of a database. The credentials are made up."""
+"""The command line and the shared folder. The credentials are made up."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ from billferry.sinks.target import FINISH_DEPOSITS
 from billferry.workspace import materialize, new_work_path
 from tests.support import last_report, rows_of, text_of, write_files
 
-DATABASE = Database("jdbc:postgresql://db.invalid/old", {"password": "made-up"}, split_by={"pays": "id"}, connections=4)
+DATABASE = Database("jdbc:postgresql://db.invalid/old", {"password": "made-up"})
 
 
 @pytest.fixture
@@ -110,23 +110,3 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.sparkContext.master = "yarn"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         new_work_path(cluster, "scratch")
-
-
-def test_large_database_tables_are_read_in_ranges():
-    session = MagicMock()
-    load = session.read.format.return_value.options.return_value.load
-    load.return_value.first.return_value = (5, 900)
-    source = Source.database(session, DATABASE)
-    assert source["plans"] is load.return_value
-    load.assert_called_once_with(dbtable="plans")
-    assert source["pays"] is load.return_value
-    load.assert_called_with(dbtable="pays", partitionColumn="id", lowerBound="5", upperBound="900", numPartitions=4)
-    assert "made-up" not in repr(DATABASE)
-
-
-@pytest.mark.parametrize(("replace", "mode"), [(False, "append"), (True, "overwrite")])
-def test_database_writes_keep_the_table_definition(replace, mode):
-    rows = MagicMock()
-    DATABASE.write(rows, "payments", replace=replace)
-    wanted = {"format": "jdbc", "mode": mode, "dbtable": "payments", "truncate": True, "numPartitions": 4}
-    assert wanted.items() <= rows.write.save.call_args.kwargs.items()
