@@ -19,8 +19,8 @@ _FLAT = r"(?:\s*(?:/|,? ?(?:кв|apt)\.?) ?(\d+))?"
 # 12/5 is building 12, flat 5, or else the corner building 12/5. Only the latter fits 12/5/33.
 _READINGS = (rf"\A\D*(?>({_BUILDING}))(?!/\d+/){_FLAT}", rf"\A\D*({_BUILDING}/\d+){_FLAT}")
 
-# A word may have one slip from the first of these lengths and two from the second; longer ones aren't names.
-_ONE_SLIP_FROM, _TWO_SLIPS_FROM, _LONGEST_NAME = 5, 8, 30
+# A word may have one slip from the first of these lengths and two from the second.
+_ONE_SLIP_FROM, _TWO_SLIPS_FROM = 5, 8
 
 
 def _folded(text: ColumnOrName) -> Column:
@@ -90,7 +90,9 @@ def repair_street_names(addresses: DataFrame, streets: DataFrame, cities: DataFr
     names = _street_index(streets, cities).select(F.explode(_words("name")).alias("word")).distinct()
     known = names.union(cities.select(F.explode(_words(_folded("title")))))
     typed = addresses.select("uid", F.explode(F.array_distinct(_words(_folded("address")))).alias("word"))
-    unknown = typed.select("word").where(F.length("word").between(_ONE_SLIP_FROM, _LONGEST_NAME)).subtract(known)
+    # Any longer word is more than two slips away from every name.
+    longest = names.agg(F.max(F.length("word")) + 2).scalar()
+    unknown = typed.select("word").where(F.length("word").between(_ONE_SLIP_FROM, longest)).subtract(known)
     repairs = (
         _with_deletions(unknown)
         .join(_with_deletions(names).withColumnRenamed("word", "name"), "stem")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from billferry import Source
 from billferry.operators import classify
+from billferry.operators.geocoding import repair_street_names
 from billferry.plans import audits, learning, ledger, linkage
 from billferry.profiles.snapshot.common import gazetteer
 from tests.support import final_plan, last_report, query, rows_of
@@ -150,6 +151,14 @@ def test_slips_in_street_names_are_repaired_unless_they_are_ambiguous(spark, fra
     assert ({row[0]: row[1:] for row in found}, len(found)) == (expected, len(expected))
 
 
+def test_a_name_of_any_length_is_repaired(frame):
+    name = "північнозахіднозалізничнотранспортна"
+    dictionary = "code bigint, title string, ref_code bigint"
+    typed = frame("uid bigint, address string", (1, name.replace("х", "ххх")), (2, name + "ааа"))
+    repaired = repair_street_names(typed, frame(dictionary, (1, name, None)), frame(dictionary))
+    assert sorted(rows_of(repaired.select("uid", "address", "slips"))) == [(1, name, 2), (2, name + "ааа", 0)]
+
+
 @pytest.mark.parametrize(
     "spelling",
     [
