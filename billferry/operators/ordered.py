@@ -14,12 +14,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from billferry.operators.joins import stack
-from billferry.operators.skew import heavy_keys, mark_heavy
+from billferry.operators.skew import ROW_BITS, KeySizes, mark_heavy
 from billferry.workspace import materialize
 
-# An increasing id is the partition number in its upper bits and the row number in its lower 33.
-_ROW_BITS = 33
-
 
 def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows 1, 2, 3, ... in ``order``, which must have no ties, as bigint column ``name``.
@@ -27,10 +24,10 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     Only the size of each partition is collected.
     """
     placed = materialize(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
-    partition = F.shiftright("_place", _ROW_BITS).cast("int")
+    partition = F.shiftright("_place", ROW_BITS).cast("int")
     sizes = dict(placed.groupBy(partition).count().collect())
     starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=1)
-    within = F.col("_place").bitwiseAND((1 << _ROW_BITS) - 1)
+    within = F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
     return placed.withColumn(name, F.get(F.lit(list(starts)), partition) + within).drop("_place")
 
 
@@ -78,6 +75,28 @@ class Latest:
         return F.coalesce(within, before)
 
 
+@dataclass(frozen=True)
+class Highest:
+    """The highest value of a column among the earlier rows; null if there is none."""
+
+    column: str
+
+    def over(self, earlier: WindowSpec) -> Column:
+        """The value over a window of earlier rows or slices."""
+        return F.max(self.column).over(earlier)
+
+    def of_slice(self, order: Sequence[str]) -> Column:
+        """The aggregate that stands in for all rows of a slice."""
+        return F.max(self.column)
+
+    def merge(self, before: Column, within: Column) -> Column:
+        """Combine the value over earlier slices with that over earlier rows of the same slice."""
+        return F.greatest(before, within)
+
+
+Measure = Sum | Latest | Highest
+
+
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
@@ -89,7 +108,7 @@ def _without_copies(df: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _look_back_in_slices(
-    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, measure: Sum | Latest
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], name: str, measure: Measure
 ) -> DataFrame:
     # Range bounds differ from one evaluation to the next, so the slices are stored before use.
     sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
@@ -112,23 +131,23 @@ def look_back(
     keys: Sequence[str],
     order: Sequence[str],
     name: str,
-    measure: Sum | Latest,
+    measure: Measure,
     *,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | KeySizes | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
     """Add column ``name``: a measure over the rows of the same key that come earlier in ``order``.
 
     ``keys`` must hold no nulls, and only copies of a row may tie in ``order``; ``drop_copies`` keeps one of
     them, at no further shuffle. Ordinary keys take one window; heavy keys are cut into slices.
-    ``sized_by`` is a frame with about the same key sizes that is cheaper to scan.
+    ``sized_by`` is a frame with about the same key sizes that is cheaper to scan, or a measurement.
     """
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         rows = _without_copies(rows, keys, order) if drop_copies else rows
         return rows.withColumn(name, measure.over(_earlier(keys, order)))
 
-    heavy = heavy_keys(df if sized_by is None else sized_by, keys)
+    heavy = KeySizes.of(df, keys, sized_by).heavy
     if heavy is None:
         return in_one_task(df)
     marked = mark_heavy(df, keys, heavy)
@@ -152,7 +171,7 @@ def as_of_join(
     tie_break: str,
     value: str,
     *,
-    sized_by: DataFrame | None = None,
+    sized_by: DataFrame | KeySizes | None = None,
 ) -> DataFrame:
     """Give each event the ``value`` of its key's latest history row strictly before its time.
 

@@ -3,20 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billferry.workspace import materialize_observing
+from billferry.workspace import materialize
 
 HEAVY_ROWS_SETTING = "spark.billferry.heavyKeyRows"
 _DEFAULT_HEAVY_ROWS = 500_000
 
-# A key at the threshold is seen about this often while keys are measured.
-_SIGHTINGS_AT_THRESHOLD = 200
+# A smaller key is heavy too if it would fill so many average tasks, unless it is too small to be worth splitting.
+_HEAVY_TASKS, _LEAST_HEAVY_ROWS = 2, 500
 
-# So many key hashes take 8 MB. More of them are joined by a shuffle, which adaptive execution splits.
-_BROADCAST_KEYS = 1_000_000
+# A wide row counts as one more row for each so many bytes.
+_ROW_BYTES = 256
+
+# While keys are measured, one at the set threshold is seen about this often, and each partition shows this many rows.
+_SIGHTINGS_AT_THRESHOLD, _SIGHTINGS_PER_PARTITION = 200, 2_000
+
+# A key at the threshold is split into so many parts, and a larger one into proportionally more.
+_SALTS_AT_THRESHOLD = 4
+
+# So many heavy keys take about a megabyte. More of them are stored, and joined like any other table.
+_BROADCAST_KEYS = 100_000
+
+# An increasing id is the partition number in its upper bits and the row number in its lower 33.
+ROW_BITS = 33
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -24,47 +38,89 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _estimated_sizes(df: DataFrame, keys: Sequence[str], row_bytes: Column | None, least_share: float) -> DataFrame:
+    """(_heavy_hash, rows) for the keys seen in a sample, and a row with a null hash for all keys together.
+
+    The sample thins out along each partition, so it suits a table of any size without a count beforehand.
+    """
+    row_number = F.monotonically_increasing_id().bitwiseAND((1 << ROW_BITS) - 1) + 1
+    share = F.least(F.lit(1.0), F.greatest(F.lit(least_share), _SIGHTINGS_PER_PARTITION / row_number))
+    weight = F.lit(1) if row_bytes is None else 1 + row_bytes / _ROW_BYTES
+    rows = df.select(F.xxhash64(*keys).alias("_heavy_hash"), weight.alias("weight"), share.alias("share"))
+    return rows.where(F.rand(0) < F.col("share")).rollup("_heavy_hash").agg(F.expr("sum(weight / share) AS rows"))
+
+
+def heavy_keys(df: DataFrame, keys: Sequence[str], row_bytes: Column | None = None) -> DataFrame | None:
     """The hashes of all keys that are too big for one task, for :func:`mark_heavy`; None if there is no such key.
 
-    Key sizes are estimated, by one scan of the key columns. The estimate only chooses between two
-    exact ways of computing, so it never affects a result.
+    A key is too big if it has more rows than the session's setting allows, or than two average tasks. Give
+    the ``row_bytes`` of wide rows to have them weigh more. Sizes are estimated, by one scan of the key
+    columns. The estimate only chooses between two exact ways of computing, so it never affects a result.
     """
-    threshold = int(df.sparkSession.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
-    share = min(1.0, _SIGHTINGS_AT_THRESHOLD / threshold)
-    sightings = df.select(F.xxhash64(*keys).alias("_heavy_hash")).sample(fraction=share, seed=0)
-    frequent = sightings.groupBy("_heavy_hash").count().where(F.col("count") > threshold * share)
-    # There is a row per heavy key at most, and usually none, which isn't worth a writer in every task.
-    heavy, seen = materialize_observing(frequent.drop("count").repartition(1), keys=F.count("*"))
-    if not seen["keys"]:
+    spark, tasks = df.sparkSession, shuffle_partitions(df)
+    most_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
+    sizes = _estimated_sizes(df, keys, row_bytes, _SIGHTINGS_AT_THRESHOLD / most_rows)
+    large = sizes.where(F.col("rows") > min(most_rows, _LEAST_HEAVY_ROWS))
+    largest = dict(large.orderBy(F.desc("rows"), "_heavy_hash").limit(_BROADCAST_KEYS + 1).collect())
+    threshold = min(most_rows, _HEAVY_TASKS * largest.pop(None, 0) / tasks)
+    found = {key: rows for key, rows in largest.items() if rows > threshold}
+    if not found:
         return None
-    return F.broadcast(heavy) if seen["keys"] <= _BROADCAST_KEYS else heavy
+    salts = F.least(F.lit(tasks), F.ceil(F.col("rows") * _SALTS_AT_THRESHOLD / threshold)).cast("int").alias("_salts")
+    if len(found) == _BROADCAST_KEYS:
+        return materialize(large.where(F.col("rows") > threshold).dropna().select("_heavy_hash", salts))
+    listed = spark.createDataFrame(pa.table({"_heavy_hash": list(found), "rows": list(found.values())}))
+    return F.broadcast(listed.select("_heavy_hash", salts))
+
+
+class KeySizes:
+    """One measurement of :func:`heavy_keys`, for several steps on the same keys to share as their ``sized_by``."""
+
+    def __init__(self, df: DataFrame, keys: Sequence[str], row_bytes: Column | None = None) -> None:
+        self._measured = df, keys, row_bytes
+
+    @classmethod
+    def of(cls, df: DataFrame, keys: Sequence[str], sized_by: DataFrame | KeySizes | None) -> KeySizes:
+        """The measurement that was passed on, or a new one of the frame or of its stand-in."""
+        return sized_by if isinstance(sized_by, cls) else cls(df if sized_by is None else sized_by, keys)
+
+    @cached_property
+    def heavy(self) -> DataFrame | None:
+        """The heavy keys, measured when they are first needed."""
+        return heavy_keys(*self._measured)
+
+
+def _with_salts(df: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
+    return df.join(heavy, F.xxhash64(*keys) == F.col("_heavy_hash"), "left").drop("_heavy_hash")
 
 
 def mark_heavy(df: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFrame:
     """Add ``_is_heavy``: whether a row's key is among those that :func:`heavy_keys` found."""
-    marked = df.join(heavy, F.xxhash64(*keys) == F.col("_heavy_hash"), "left")
-    return marked.withColumn("_is_heavy", F.col("_heavy_hash").isNotNull()).drop("_heavy_hash")
+    return _with_salts(df, keys, heavy).withColumn("_is_heavy", F.col("_salts").isNotNull()).drop("_salts")
 
 
 def salted_join(
-    many: DataFrame, one: DataFrame, key: str, *, spread_by: str, how: str = "left", sized_by: DataFrame | None = None
+    many: DataFrame,
+    one: DataFrame,
+    key: str,
+    *,
+    spread_by: str,
+    how: str = "left",
+    sized_by: DataFrame | KeySizes | None = None,
 ) -> DataFrame:
-    """Left, inner or anti join of ``many`` to ``one``, spreading heavy keys of ``many`` over all tasks.
+    """Left, inner or anti join of ``many`` to ``one``, spreading each heavy key of ``many`` over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Use
     this where ``one`` is an aggregate or a choice of rows by the same key, which rules that out.
     ``spread_by`` names a column of ``many`` with many distinct values, usually its id. Only the
-    rows of ``one`` for heavy keys are repeated. ``sized_by`` is a frame with about the same key
-    sizes as ``many`` that is cheaper to scan.
+    rows of ``one`` for heavy keys are repeated, each in proportion to its key's size. ``sized_by``
+    is a frame with about the same key sizes as ``many`` that is cheaper to scan, or a measurement.
     """
-    heavy = heavy_keys(many if sized_by is None else sized_by, [key])
+    heavy = KeySizes.of(many, [key], sized_by).heavy
     if heavy is None:
         return many.join(one, key, how)
-    salts = shuffle_partitions(many)
-    salt = F.when(F.col("_is_heavy"), F.pmod(F.hash(spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(F.col("_is_heavy"), salts - 1).otherwise(0))
+    salts = F.coalesce("_salts", F.lit(1))
     one = one.withColumn(key, F.col(key).cast(many.schema[key].dataType))
-    spread = mark_heavy(many, [key], heavy).withColumn("_salt", salt).drop("_is_heavy")
-    repeated = mark_heavy(one, [key], heavy).withColumn("_salt", F.explode(every_salt)).drop("_is_heavy")
-    return spread.join(repeated, [key, "_salt"], how).drop("_salt")
+    spread = _with_salts(many, [key], heavy).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = _with_salts(one, [key], heavy).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")

@@ -14,6 +14,7 @@ from billferry.operators.joins import lookup, only_listed, with_title
 from billferry.operators.ledger import TARIFF_CHANGE_CATEGORY
 from billferry.operators.ordered import Latest, Sum, look_back
 from billferry.operators.picking import first_per_key, last_per_key
+from billferry.operators.skew import KeySizes
 
 # The tariff that accounts are parked on before their first real one.
 PLACEHOLDER_TARIFF = 28
@@ -64,15 +65,15 @@ def tariff_periods(links: DataFrame, tariffs: DataFrame, as_of: datetime) -> Dat
     at ``as_of`` or later, 'past' if it ended before, and otherwise 'current'.
     """
     dated = only_listed(links, tariffs, "tariff_code").select("uid", "assigned_at", "link_id", "tariff_code").dropna()
-    counted = last_per_key(dated, ["uid", "assigned_at"], "link_id")
-    rows = look_back(counted, ["uid"], ["assigned_at"], "previous", Latest("tariff_code"), sized_by=links)
+    counted, sizes = last_per_key(dated, ["uid", "assigned_at"], "link_id"), KeySizes(links, ["uid"])
+    rows = look_back(counted, ["uid"], ["assigned_at"], "previous", Latest("tariff_code"), sized_by=sizes)
     rows = rows.withColumn("opens", F.expr("int(previous IS DISTINCT FROM tariff_code)"))
-    rows = look_back(rows, ["uid"], ["assigned_at"], "opened", Sum("opens"), sized_by=links)
+    rows = look_back(rows, ["uid"], ["assigned_at"], "opened", Sum("opens"), sized_by=sizes)
     periods = rows.groupBy("uid", F.expr("int(opened + opens) AS period_no"), "tariff_code").agg(
         F.min("assigned_at").alias("valid_from"), F.count("*").alias("links")
     )
     latest_first = periods.withColumn("age", -F.col("period_no"))
-    periods = look_back(latest_first, ["uid"], ["age"], "valid_to", Latest("valid_from"), sized_by=links)
+    periods = look_back(latest_first, ["uid"], ["age"], "valid_to", Latest("valid_from"), sized_by=sizes)
     now = moment(as_of)
     state = F.when(F.col("valid_from") >= now, "planned").when(F.col("valid_to") < now, "past").otherwise("current")
     return with_title(periods, tariffs, "tariff_code", "tariff_name").select(
