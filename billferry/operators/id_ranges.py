@@ -1,39 +1,70 @@
-"""Tell a scan of a large stored table where a small batch's ids lie, so that it skips everything else."""
+"""Tell a scan of a large stored table where a small batch's ids lie, so that it skips everything else.
+
+The table has to be sorted by id within its files. Parquet then skips each page of rows whose extremes lie
+outside all of the batch's ranges, so a lone id costs one page in each file that spans it.
+"""
 
 from __future__ import annotations
 
 from heapq import nlargest
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_WIDEST_GAPS = 31
+from billferry.operators.skew import shuffle_partitions
+
+_PAGE_BITS = 8
+PAGE_ROWS = 1 << _PAGE_BITS
+
+# Options for writing a table that is to be read by id. By default, a page has 20,000 rows.
+SMALL_PAGES = {"parquet.page.row.count.limit": str(PAGE_ROWS)}
+
+# Each range becomes generated code, and Spark can compile only so much of it into one step.
+_MOST_GAPS = 128
+
+
+def _pieces(df: DataFrame, column: str, most_gaps: int) -> list[tuple[int, int, int]]:
+    """Sorted (lowest, highest, shape) that cover all ids and are cut at their widest gaps, and at a few more places.
+
+    The ids are sorted in slices, each of which measures its own gaps. Only the widest are collected.
+    """
+    ids = df.select(F.col(column).cast("bigint").alias("id")).dropna()
+    shape = F.expr("IF(id < 0, -1, 1) * length(string(id)) AS shape")
+    cells = ids.groupBy(shape, F.shiftright("id", _PAGE_BITS)).agg(F.min("id").alias("low"), F.max("id").alias("high"))
+    in_slice = Window.partitionBy("slice", "shape")
+    sliced = cells.repartitionByRange("low").withColumn("slice", F.spark_partition_id())
+    before, last = F.lag("high").over(in_slice.orderBy("low")), F.max("high").over(in_slice)
+    starts = sliced.select("low", before.alias("before"), last.alias("last"), "shape")
+    # The first cell of each slice, and of each of the 38 shapes, has no gap to measure and always starts a piece.
+    wanted = most_gaps + shuffle_partitions(df) + 38
+    chosen = sorted(starts.orderBy(F.expr("low - before").desc_nulls_first(), "low").limit(wanted).collect())
+    ends = [*(start.before for start in chosen[1:]), None]
+    return [(row.low, row.last if end is None else end, row.shape) for row, end in zip(chosen, ends, strict=False)]
 
 
-def id_ranges(df: DataFrame, column: str) -> list[tuple[int, int]]:
-    """A few dozen (lowest, highest) ranges that cover all whole-number ids of a column and omit its widest gaps.
+def id_ranges(df: DataFrame, column: str, most_gaps: int = _MOST_GAPS) -> list[tuple[int, int]]:
+    """(lowest, highest) ranges that cover all whole-number ids of a column, less the widest gaps between them.
 
-    The ids of one range have the same sign and number of digits, so they form a range as texts too.
-    Ids are first grouped by their length and leading digits, which gives under 20,000 groups for any input.
+    A gap too narrow for a page of rows isn't worth a cut. If more than ``most_gaps`` are left, the narrowest
+    stay inside the ranges. The ids of one range have the same sign and number of digits, so they form a
+    range as texts too.
     """
-    text = F.col(column).cast("string")
-    groups = df.dropna(subset=[column]).groupBy(F.length(text), F.left(text, F.lit(3)))
-    cells = sorted(row[-2:] for row in groups.agg(F.min(column), F.max(column)).collect())
-    shapes = [(lowest < 0, len(str(lowest))) for lowest, _ in cells]
-    places = range(1, len(cells))
-    cuts = {0, len(cells), *(place for place in places if shapes[place] != shapes[place - 1])}
-    cuts.update(nlargest(_WIDEST_GAPS, places, key=lambda place: cells[place][0] - cells[place - 1][1]))
-    return [(cells[start][0], cells[stop - 1][1]) for start, stop in pairwise(sorted(cuts))]
+    pieces = _pieces(df, column, most_gaps)
+    gaps = {place: upper[0] - lower[1] for place, (lower, upper) in enumerate(pairwise(pieces), 1)}
+    cuts = {0, len(pieces), *(place for place in gaps if pieces[place][2] != pieces[place - 1][2])}
+    worthwhile = (place for place, gap in gaps.items() if gap > PAGE_ROWS and place not in cuts)
+    cuts.update(nlargest(most_gaps, worthwhile, key=gaps.get))
+    return [(pieces[start][0], pieces[stop - 1][1]) for start, stop in pairwise(sorted(cuts))]
 
 
 def within(column: str, ranges: list[tuple]) -> Column:
-    """Whether a column lies in any of the ranges. Parquet checks this against the extremes of each block of rows."""
+    """Whether a column lies in any of the ranges. Parquet checks this against the extremes of each page of rows."""
     if len(ranges) > 1:
         return within(column, ranges[::2]) | within(column, ranges[1::2])
     return F.col(column).between(*sorted(ranges[0])) if ranges else F.lit(False)
 
 
 def near_ids(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
-    """The stored rows in the :func:`id_ranges` of a batch: all that share an id with it, and few others."""
+    """The stored rows in the :func:`id_ranges` of a batch, which include all that share an id with it."""
     return stored.where(within(column, id_ranges(batch, column)))

@@ -44,6 +44,11 @@ def is_payment_type() -> Column:
     return ~F.col("type_code").isin(*NON_PAYMENT_TYPES)
 
 
+def is_payment() -> Column:
+    """True for a non-zero amount of a payment type."""
+    return is_payment_type() & (F.col("amount") != 0)
+
+
 def with_ledger_balance(accounts: DataFrame, entries: DataFrame) -> DataFrame:
     """Set ``balance`` to the sum of each account's entries, 0 without any."""
     sums = entries.groupBy("uid").agg(F.sum("amount").alias("amount"))
@@ -92,7 +97,7 @@ def payment_rows(ledger: DataFrame, payers: DataFrame, pay_types: DataFrame) ->
     These are the non-zero amounts of a listed payment type whose ``uid`` is in ``payers``. Gives
     ``pay_id``, the other columns of ``payers``, ``amount`` and ``paid_at``.
     """
-    payments = only_listed(ledger.where(is_payment_type()).where("amount != 0"), pay_types, "type_code")
+    payments = only_listed(ledger.where(is_payment()), pay_types, "type_code")
     return payments.join(payers, "uid").select("pay_id", *payers.drop("uid").columns, "amount", "paid_at")
 
 

@@ -1,4 +1,4 @@
-"""Choose one whole row per key."""
+"""Choose one whole row per key, or a few."""
 
 from __future__ import annotations
 
@@ -13,11 +13,11 @@ def key_list(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _top_row(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
-    # Spark applies "row number 1" inside each input partition before the shuffle, so a key sends
-    # at most one row per partition to its reducer, however many it has.
+def _top_rows(df: DataFrame, keys: list[str], order: list[Column], count: int = 1) -> DataFrame:
+    # Spark applies a small limit on the row number inside each input partition before the shuffle, so a
+    # key sends at most so many rows per partition to its reducer, however many it has.
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return df.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+    return df.withColumn("_rank", rank).where(F.col("_rank") <= count).drop("_rank")
 
 
 def first_per_key(df: DataFrame, keys: str | Sequence[str], *order: str) -> DataFrame:
@@ -26,9 +26,14 @@ def first_per_key(df: DataFrame, keys: str | Sequence[str], *order: str) -> Data
     ``order`` must tell apart any two different rows of a key. For a table without an id, leave it
     out: all columns are then compared, from the left.
     """
-    return _top_row(df, key_list(keys), [F.asc_nulls_last(name) for name in order or df.columns])
+    return _top_rows(df, key_list(keys), [F.asc_nulls_last(name) for name in order or df.columns])
 
 
 def last_per_key(df: DataFrame, keys: str | Sequence[str], *order: str) -> DataFrame:
     """Like :func:`first_per_key`, keeping the highest row."""
-    return _top_row(df, key_list(keys), [F.desc_nulls_last(name) for name in order or df.columns])
+    return _top_rows(df, key_list(keys), [F.desc_nulls_last(name) for name in order or df.columns])
+
+
+def lowest_per_key(df: DataFrame, keys: str | Sequence[str], count: int) -> DataFrame:
+    """Keep up to ``count`` rows of each key: the lowest, when all columns are compared from the left."""
+    return _top_rows(df, key_list(keys), [F.asc_nulls_last(name) for name in df.columns], count)

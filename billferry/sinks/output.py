@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from billferry.operators.id_ranges import near_ids
+from billferry.operators.id_ranges import SMALL_PAGES
 from billferry.operators.picking import last_per_key
 from billferry.sources import Source
 from billferry.sources.text import TEXT_OPTIONS
@@ -110,6 +110,8 @@ class TextFiles(Versions):
 class StoredTable(Versions):
     """A Parquet table. Keyword arguments of a write are aggregates to measure on the rows as they pass."""
 
+    _FORMAT: Mapping[str, str] = {"format": "parquet"}
+
     def __init__(self, output: Output, name: str) -> None:
         super().__init__(output, name)
         self._written_schema: StructType | None = None
@@ -136,12 +138,12 @@ class StoredTable(Versions):
     def replace(self, df: DataFrame, **measures: Column) -> Written:
         """Make these rows the whole content."""
         self._written_schema = df.schema
-        return self._write(df, "full", measures, format="parquet")
+        return self._write(df, "full", measures, **self._FORMAT)
 
     def append(self, df: DataFrame, **measures: Column) -> Written:
         """Add rows that have the table's columns."""
         self._written_schema = df.schema
-        return self._write(df, "more", measures, format="parquet")
+        return self._write(df, "more", measures, **self._FORMAT)
 
 
 class GrowingTable(StoredTable):
@@ -151,6 +153,8 @@ class GrowingTable(StoredTable):
     together. A row is therefore rewritten only a logarithmic number of times.
     """
 
+    _FORMAT = {"format": "parquet", **SMALL_PAGES}
+
     def __init__(self, output: Output, name: str, keys: Sequence[str]) -> None:
         super().__init__(output, name)
         self._keys = keys
@@ -164,19 +168,13 @@ class GrowingTable(StoredTable):
             sizes = [Folder(self._folder.spark, path).size() for path in paths]
             first = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(paths) - 2)
             merged = self._in_force(self._scan(paths[first:]).repartitionByRange(*self._keys))
-            self._write(merged.sortWithinPartitions(*self._keys), f"from{current[paths[first]]}", {}, format="parquet")
+            self._write(merged.sortWithinPartitions(*self._keys), f"from{current[paths[first]]}", {}, **self._FORMAT)
         return written
 
     def read(self) -> DataFrame:
         """The present content."""
         return self._in_force(super().read())
 
-    def read_for(self, batch: DataFrame) -> DataFrame:
-        """The present rows whose first key, a whole number, occurs in a stored batch."""
-        key = self._keys[0]
-        stored = near_ids(super().read(), batch, key)
-        return self._in_force(stored.join(batch, key, "left_semi").select(*stored.columns))
-
     def _in_force(self, stored: DataFrame) -> DataFrame:
         return stored
 

@@ -30,11 +30,13 @@ def append_payments(
 
     If the ranges that hold all their ``pay_ids`` are given, the rest of the table is skipped unread.
     """
-    ext_id = F.concat(F.lit(EXT_ID_PREFIX), "pay_id").alias("ext_id")
-    rows = payments.select(ext_id, *payments.drop("pay_id").columns).dropDuplicates(["ext_id"])
+    ext_id = F.concat(F.lit(EXT_ID_PREFIX), "pay_id")
+    rows = payments.dropDuplicates(["pay_id"])
     if (stored := table.read_if_exists()) is not None:
         if pay_ids is not None:
             ext_ids = [(f"{EXT_ID_PREFIX}{lowest}", f"{EXT_ID_PREFIX}{highest}") for lowest, highest in pay_ids]
             stored = stored.where(within("ext_id", ext_ids))
-        rows = insert_missing(rows, stored, ["ext_id"])
-    return table.append(rows, **measures)
+        # Compared by the bare id, the stored payments meet the new ones in the shuffle that drops the copies.
+        pay_id = F.substr("ext_id", F.lit(len(EXT_ID_PREFIX) + 1)).try_cast(payments.schema["pay_id"].dataType)
+        rows = insert_missing(rows, stored.withColumn("pay_id", pay_id).where(F.col("ext_id") == ext_id), ["pay_id"])
+    return table.append(rows.select(ext_id.alias("ext_id"), *payments.drop("pay_id").columns), **measures)

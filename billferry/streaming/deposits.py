@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from billferry.operators.balances import unusable_balance_lines
-from billferry.operators.id_ranges import near_ids
 from billferry.operators.picking import last_per_key
 from billferry.operators.skew import salted_join
 from billferry.sinks import Output
@@ -16,7 +15,8 @@ from billferry.sources import Source
 from billferry.sources.delimited import balance_lines
 from billferry.sources.text import FILE_ORDER, number_lines, require_visible, with_place, without_carriage_return
 from billferry.streaming.inbox import arriving_text, start
-from billferry.workspace import materialize, materialized, run_together
+from billferry.streaming.lookup import KeyedLookup
+from billferry.workspace import run_together
 
 
 def deposits_table(output: Output) -> KeyedTable:
@@ -29,37 +29,43 @@ def quarantine_table(output: Output) -> KeyedTable:
     return output.keyed_table("quarantine", keys=FILE_ORDER, newest=["reason"])
 
 
-def _bills_by_login(source: Source) -> DataFrame:
-    """(uid, login, bill_id, login_hash), stored in order of the hash. An account without a bill has a null one."""
+def _bills_by_login(source: Source, output: Output) -> KeyedLookup:
+    """Each login's (uid, bill_id). An account without a bill has a null one, so that its login counts as known."""
     bills = source["subscribers"].select("uid", "login").join(source["bills"].select("uid", "bill_id"), "uid", "left")
-    return materialize(bills.withColumn("login_hash", F.xxhash64("login")).orderBy("login_hash", "uid", "bill_id"))
+    return KeyedLookup(output, "deposits", bills, "login")
 
 
-def _apply_lines(bills: DataFrame, output: Output, raw_lines: DataFrame) -> None:
-    parsed = balance_lines(without_carriage_return(raw_lines)).withColumn("login_hash", F.xxhash64("login"))
-    with materialized(parsed) as lines:
-        named = near_ids(bills, lines, "login_hash").join(lines, "login", "left_semi")
+def _parsed(raw_lines: DataFrame) -> DataFrame:
+    return balance_lines(without_carriage_return(raw_lines))
 
-        def upsert_deposits() -> Written:
-            newest = last_per_key(lines.where("deposit IS NOT NULL"), "login", *FILE_ORDER)
-            deposits = salted_join(named.dropna(), newest, "login", spread_by="bill_id", how="inner")
-            return deposits_table(output).upsert(deposits.select("bill_id", "uid", "deposit", *FILE_ORDER))
 
-        def quarantine() -> Written:
-            return quarantine_table(output).upsert(unusable_balance_lines(lines, named))
+def _apply_lines(lines: DataFrame, bills: DataFrame, output: Output) -> None:
+    def upsert_deposits() -> Written:
+        newest = last_per_key(lines.where("deposit IS NOT NULL"), "login", *FILE_ORDER)
+        deposits = salted_join(bills.dropna(), newest, "login", spread_by="bill_id", how="inner")
+        return deposits_table(output).upsert(deposits.select("bill_id", "uid", "deposit", *FILE_ORDER))
 
-        upserts = run_together(output.spark, {"deposits": upsert_deposits, "quarantined": quarantine})
+    def quarantine() -> Written:
+        return quarantine_table(output).upsert(unusable_balance_lines(lines, bills))
+
+    upserts = run_together(output.spark, {"deposits": upsert_deposits, "quarantined": quarantine})
     output.report(**{name: written.rows for name, written in upserts.items()})
 
 
 def follow_balance_lines(lines: DataFrame, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
     """Apply a stream of (file_name, line_no, raw_line) to the bills that ``source`` has when the query starts.
 
-    A bill takes the sum of its last readable line in file order, not in order of arrival, so a late
-    old file never undoes a newer one. A batch reads only the bills near its own logins.
+    A bill takes the sum of its last readable line in file order, not in order of arrival, so a late old
+    file never undoes a newer one. A batch fetches the bills of its own logins from a :class:`KeyedLookup`,
+    and reads none of the stored deposits.
     """
-    bills = _bills_by_login(source)
-    return start(lines, lambda batch, _: _apply_lines(bills, output, batch), output, "deposits", every)
+    bills = _bills_by_login(source, output)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with bills.opened(batch) as (arrived, named):
+            _apply_lines(_parsed(arrived), named, output)
+
+    return start(bills.attach(lines, _parsed(lines)), apply, output, "deposits", every)
 
 
 def follow_balance_files(folder: str, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
@@ -68,11 +74,13 @@ def follow_balance_files(folder: str, source: Source, output: Output, every: str
     The query refuses to start, or to take its next batch, while the folder holds a file that Spark would skip.
     """
     require_visible(source.spark, folder)
-    bills = _bills_by_login(source)
+    bills, text = _bills_by_login(source, output), arriving_text(source.spark, folder)
 
-    def apply_files(batch: DataFrame, _batch_id: int) -> None:
+    def apply(batch: DataFrame, _batch_id: int) -> None:
         require_visible(source.spark, folder)
-        with materialized(with_place(batch)) as placed:
-            _apply_lines(bills, output, number_lines(placed, folder))
+        with bills.opened(with_place(batch)) as (placed, named):
+            _apply_lines(_parsed(number_lines(placed, folder)), named, output)
 
-    return start(arriving_text(source.spark, folder), apply_files, output, "deposits", every)
+    # Lines can be numbered only within a batch, but their logins don't depend on that.
+    unnumbered = text.withColumns(dict.fromkeys(FILE_ORDER, F.lit(None)))
+    return start(bills.attach(text, _parsed(unnumbered)), apply, output, "deposits", every)

@@ -9,31 +9,34 @@ from pyspark.sql.streaming import StreamingQuery
 from billferry.functions.dates import day_label
 from billferry.functions.numbers import MONEY_TOTAL, total
 from billferry.operators.id_ranges import id_ranges, near_ids
-from billferry.operators.joins import insert_missing, lookup
-from billferry.operators.ledger import account_totals, payment_rows, resolve_target_keys
+from billferry.operators.joins import insert_missing
+from billferry.operators.ledger import account_totals, is_payment, payment_rows, resolve_target_keys
 from billferry.sinks import Output
-from billferry.sinks.output import KeyedTable
+from billferry.sinks.output import GrowingTable
 from billferry.sinks.payments import append_payments, payments_table, unmatched_count
 from billferry.sources import Source
 from billferry.streaming.inbox import start
-from billferry.workspace import materialize, materialized
+from billferry.streaming.lookup import KeyedLookup
+from billferry.workspace import materialized
 
 
 def follow_payments(ledger: DataFrame, source: Source, output: Output, every: str | None = None) -> StreamingQuery:
     """Append arriving payments to the output's payments table, each exactly once.
 
     The table itself says what is loaded, so the stream can take over from the bulk load, and a batch
-    that is replayed adds nothing. The other tables are read from ``source`` when the query starts.
+    that is replayed adds nothing. A batch reads only the stored payments in its own :func:`id_ranges`, and
+    fetches its payers from a :class:`KeyedLookup` of the accounts that ``source`` has when the query starts.
     """
-    payers = materialize(resolve_target_keys(source["subscribers"], source["target_users"]))
+    payers = KeyedLookup(output, "payments", resolve_target_keys(source["subscribers"], source["target_users"]), "uid")
     pay_types, table = source.codes("pay_type"), payments_table(output)
 
     def load(batch: DataFrame, _batch_id: int) -> None:
-        payments = payment_rows(batch, payers, pay_types)
-        written = append_payments(table, payments, id_ranges(batch, "pay_id"), unmatched=unmatched_count())
+        with payers.opened(batch) as (entries, their_payers):
+            payments = payment_rows(entries, their_payers, pay_types)
+            written = append_payments(table, payments, id_ranges(entries, "pay_id"), unmatched=unmatched_count())
         output.report(added=written.rows, unmatched=written.figures["unmatched"])
 
-    return start(ledger.drop("category", "reason"), load, output, "payments", every)
+    return start(payers.attach(ledger.where(is_payment()).drop("category", "reason")), load, output, "payments", every)
 
 
 def payments_by_day(output: Output) -> DataFrame:
@@ -45,46 +48,38 @@ def payments_by_day(output: Output) -> DataFrame:
     return totals.withColumn("pay_day", day_label("pay_day"))
 
 
-def _balances_table(output: Output) -> KeyedTable:
-    return output.keyed_table("balances", keys=["uid"], newest=["batch_id"])
+class _Balances(GrowingTable):
+    """Totals by account. A batch appends what it adds to them, and the parts are summed when read or merged."""
+
+    def __init__(self, output: Output) -> None:
+        super().__init__(output, "balance_parts", keys=["uid"])
+
+    def _in_force(self, stored: DataFrame) -> DataFrame:
+        sums = (total(name).alias(name) for name in ("balance", "credit"))
+        return stored.groupBy("uid").agg(F.expr("sum(entries) AS entries"), *sums, F.expr("max(credit_at) AS credit_at"))
 
 
 def current_balances(output: Output) -> DataFrame:
     """(uid, entries, balance, credit, credit_at, opening), as :func:`follow_balances` keeps them."""
-    stored = _balances_table(output).read().drop("batch_id")
-    return stored.withColumn("opening", (F.col("balance") - F.col("credit")).cast(MONEY_TOTAL))
-
-
-def _added_to(totals: DataFrame, balances: DataFrame) -> DataFrame:
-    """A batch's totals on top of the stored ones, except for accounts that have had this batch already."""
-    joined = lookup(totals, balances, "uid", old=F.struct(*balances.columns))
-    return joined.where("old.batch_id IS DISTINCT FROM batch_id").selectExpr(
-        "uid",
-        "entries + nvl(old.entries, 0) AS entries",
-        f"CAST(balance + nvl(old.balance, 0) AS {MONEY_TOTAL}) AS balance",
-        f"CAST(credit + nvl(old.credit, 0) AS {MONEY_TOTAL}) AS credit",
-        "greatest(credit_at, old.credit_at) AS credit_at",
-        "batch_id",
-    )
+    return _Balances(output).read().withColumn("opening", (F.col("balance") - F.col("credit")).cast(MONEY_TOTAL))
 
 
 def follow_balances(ledger: DataFrame, output: Output, every: str | None = None) -> StreamingQuery:
     """Keep each account's balance and credit current, so that the final export needs no recount.
 
     Copies of a row may arrive at any distance, so every entry is kept, in the columnar table ``entries``
-    rather than as query state. A batch reads only the stored entries near its own ids, and the balances of
-    the accounts that it touches. Those are written first and carry the batch's id, so a batch that failed
-    between the two writes can be replayed.
+    rather than as query state. A batch reads only the stored entries in its own :func:`id_ranges`, and no
+    stored balance at all, however scattered its accounts are. Its entries and its totals come into force
+    together or not at all, so a batch that is replayed adds nothing twice.
     """
-    entries, balances = output.growing_table("entries", keys=["pay_id"]), _balances_table(output)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where("uid IS NOT NULL").dropDuplicates(["pay_id"])
-        if entries.exists():
-            rows = insert_missing(rows, near_ids(entries.read(), batch, "pay_id"), ["pay_id"])
-        with materialized(rows) as unseen:
-            totals = account_totals(unseen).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            balances.upsert(_added_to(totals, balances.read_for(unseen)) if balances.exists() else totals)
-            entries.append(unseen)
-
-    return start(ledger.drop("reason"), apply, output, "balances", every)
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        with output.all_or_nothing() as running:
+            entries, rows = running.growing_table("entries", keys=["pay_id"]), batch.dropDuplicates(["pay_id"])
+            if entries.exists():
+                rows = insert_missing(rows, near_ids(entries.read(), batch, "pay_id"), ["pay_id"])
+            with materialized(rows, output.spark) as unseen:
+                accounts, added = _Balances(running).append(account_totals(unseen)), entries.append(unseen)
+        output.report(added=added.rows, accounts=accounts.rows)
+
+    return start(ledger.where("uid IS NOT NULL").drop("reason"), apply, output, "balances", every)

@@ -101,21 +101,21 @@ def new_work_path(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/billferry-{purpose}-{uuid.uuid4().hex}"
 
 
-def _store(df: DataFrame) -> tuple[DataFrame, Folder]:
+def _store(df: DataFrame, session: SparkSession | None = None, **options: str) -> tuple[DataFrame, Folder]:
     folder = Folder(df.sparkSession, new_work_path(df.sparkSession, "scratch"))
-    df.write.parquet(folder.path)
+    df.write.options(**options).parquet(folder.path)
     # The write above fails if the path exists, so this can only be the folder that it has just made.
     folder.delete_on_exit()
-    return df.sparkSession.read.schema(df.schema).parquet(folder.path), folder
+    return (session or df.sparkSession).read.schema(df.schema).parquet(folder.path), folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute a frame once into the shared folder and read it back.
+def materialize(df: DataFrame, **options: str) -> DataFrame:
+    """Compute a frame once into the shared folder, with any options of the Parquet writer, and read it back.
 
     This cuts its lineage, fixes anything non-deterministic in it, survives the loss of executors
     and tells the optimizer its true size. The copy lasts until the application ends.
     """
-    return _store(df)[0]
+    return _store(df, **options)[0]
 
 
 class Passes:
@@ -127,10 +127,11 @@ class Passes:
     def store(self, df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
         """Like :func:`materialize`, also returning aggregates of the rows, computed while they are written."""
         observation, earlier = Observation(), self._folder
-        stored, self._folder = _store(df.observe(observation, *(value.alias(name) for name, value in figures.items())))
+        named = [value.alias(name) for name, value in figures.items()]
+        stored, self._folder = _store(df.observe(observation, *named) if figures else df)
         if earlier:
             earlier.delete()
-        return stored, observation.get
+        return stored, observation.get if figures else {}
 
 
 def materialize_observing(df: DataFrame, **figures: Column) -> tuple[DataFrame, dict]:
@@ -139,9 +140,12 @@ def materialize_observing(df: DataFrame, **figures: Column) -> tuple[DataFrame,
 
 
 @contextmanager
-def materialized(df: DataFrame) -> Iterator[DataFrame]:
-    """Like :func:`materialize`, for a copy that is needed only inside a ``with`` block and is removed after it."""
-    stored, folder = _store(df)
+def materialized(df: DataFrame, session: SparkSession | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for a copy that is needed only inside a ``with`` block and is removed after it.
+
+    The copy belongs to ``session``, if that is given.
+    """
+    stored, folder = _store(df, session)
     try:
         yield stored
     finally:

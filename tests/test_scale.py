@@ -4,19 +4,21 @@ from __future__ import annotations
 
 from itertools import accumulate, pairwise, product
 from random import Random
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from billferry import Records, Source
+from billferry.operators import skew
 from billferry.operators.addresses import address_dimensions
 from billferry.operators.graph import chain_ends, connected_components
-from billferry.operators.id_ranges import id_ranges
+from billferry.operators.id_ranges import PAGE_ROWS, id_ranges
 from billferry.operators.ledger import fee_history, payment_rows, resolve_target_keys
 from billferry.operators.matching import near_logins
-from billferry.operators.ordered import Latest, Sum, look_back, number_rows
+from billferry.operators.ordered import Highest, Latest, Sum, look_back, number_rows
 from billferry.operators.picking import last_per_key
-from billferry.operators.skew import HEAVY_ROWS_SETTING, heavy_keys, mark_heavy, salted_join
+from billferry.operators.skew import HEAVY_ROWS_SETTING, KeySizes, heavy_keys, mark_heavy, salted_join
 from billferry.plans import lookups
 from billferry.sinks.html_table import html_document
 from tests.support import final_plan, rows_of
@@ -54,8 +56,37 @@ def test_heavy_keys_are_found(skewed, like_a_cluster):
     assert heavy_keys(skewed, ["id"]) is None
 
 
-def test_any_number_of_keys_may_be_heavy(spark, configure):
+def test_a_key_is_heavy_once_it_outweighs_the_average_task(spark, configure):
+    rows = spark.range(0, 300_000, 1, 2).selectExpr("IF(id >= 280000, -1, id) AS key")
+    assert heavy_keys(rows, ["key"]) is None
+    configure({"spark.sql.shuffle.partitions": "100"})
+    heavy = heavy_keys(rows, ["key"])
+    assert rows_of(mark_heavy(rows, ["key"], heavy).where("_is_heavy").select("key").distinct()) == [(-1,)]
+    # It would fill seven of the hundred tasks, so its partner rows needn't be sent to all of them.
+    assert 7 <= heavy.first()["_salts"] <= 20
+
+
+def test_a_few_wide_rows_make_a_key_heavy(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "12"})
+    rows = spark.range(3_000).selectExpr("id % 300 AS key", "IF(id % 300 = 7, 100000, 10) AS bytes")
+    assert heavy_keys(rows, ["key"]) is None
+    marked = mark_heavy(rows, ["key"], heavy_keys(rows, ["key"], F.col("bytes")))
+    assert rows_of(marked.where("_is_heavy").select("key").distinct()) == [(7,)]
+
+
+def test_steps_on_the_same_keys_share_one_measurement(skewed, like_a_cluster, monkeypatch):
+    measure = MagicMock(wraps=heavy_keys)
+    monkeypatch.setattr(skew, "heavy_keys", measure)
+    sizes = KeySizes(skewed, ["key"])
+    summed = look_back(skewed, ["key"], ["id"], "before", Sum("id"), sized_by=sizes)
+    assert salted_join(summed, skewed.groupBy("key").count(), "key", spread_by="id", sized_by=sizes).count() == 3_000
+    measure.assert_called_once()
+
+
+@pytest.mark.parametrize("broadcast_keys", [100, 100_000])
+def test_any_number_of_keys_may_be_heavy(spark, configure, monkeypatch, broadcast_keys):
     configure({HEAVY_ROWS_SETTING: "2"})
+    monkeypatch.setattr(skew, "_BROADCAST_KEYS", broadcast_keys)
     assert heavy_keys(spark.range(4_500).selectExpr("id % 1500 AS key"), ["key"]).count() == 1_500
 
 
@@ -76,6 +107,9 @@ def test_running_values_cross_slices(skewed, like_a_cluster):
     expected = [(n, max((earlier for earlier in range(0, n, 2) if earlier % 700 < 3), default=None)) for n in ids]
     assert sorted(rows_of(carried.select("id", "before"))) == expected
 
+    highest = look_back(skewed, ["key"], ["id"], "before", Highest("rare")).where("key = 0")
+    assert sorted(rows_of(highest.select("id", "before"))) == expected
+
 
 def test_rows_are_numbered_across_partitions(spark, like_a_cluster):
     numbered = number_rows(spark.range(1000).selectExpr("string(id) AS text"), ["text"], "position")
@@ -105,13 +139,23 @@ def test_running_balances_shuffle_and_sort_the_ledger_once(spark, small_data):
 def test_id_ranges_cover_all_ids_as_numbers_and_as_texts(frame):
     random = Random(0)
     ids = [-(2**63), -10, -9, 0, 9, 10, 2**63 - 1, *(random.randrange(-(10**n), 10**n) for n in [*range(1, 18)] * 30)]
-    ranges = id_ranges(frame("id bigint", *zip(ids), (None,)), "id")
+    ranges = id_ranges(frame("id bigint", *zip(ids), (None,)), "id", most_gaps=31)
     assert len(ranges) < 80
     for spell in (int, str):
         bounds = [sorted(map(spell, ends)) for ends in ranges]
         assert all(any(low <= spell(value) <= high for low, high in bounds) for value in ids)
 
 
+@pytest.mark.parametrize("most_gaps", [0, 5, 128])
+def test_id_ranges_are_cut_at_the_widest_gaps(frame, like_a_cluster, most_gaps):
+    random = Random(most_gaps)
+    ids = list(accumulate(random.sample([*range(1, 200), *range(300, 30_000, 300)], 290), initial=10**12))
+    wide = sorted((high - low, low, high) for low, high in pairwise(ids) if high - low > PAGE_ROWS)[::-1][:most_gaps]
+    ends = sorted([ids[0], ids[-1], *(end for _, *both in wide for end in both)])
+    assert id_ranges(frame("id bigint", *zip(ids * 2)), "id", most_gaps) == list(zip(ends[::2], ends[1::2], strict=True))
+    assert id_ranges(frame("id bigint", (None,)), "id", most_gaps) == []
+
+
 def test_the_payment_join_is_split_for_a_dominant_account(spark, small_data, configure):
     configure(
         {

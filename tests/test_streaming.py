@@ -5,6 +5,8 @@ All logins and sums are made up.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+from itertools import count
 from random import Random
 
 import pyarrow.compute as pc
@@ -17,8 +19,9 @@ from billferry.plans.payments import load_payments
 from billferry.sinks import StoredTable
 from billferry.sinks import output as output_module
 from billferry.sources.schema import SNAPSHOT_TABLES
-from billferry.streaming import attributes, deposits, ledger
+from billferry.streaming import attributes, deposits, ledger, lookup
 from billferry.streaming.inbox import arriving_rows
+from billferry.workspace import materialize
 from tests.support import arrow_table, assert_matches_sql, last_report, rows_of, write_files
 
 # For each stream: the table that arrives, how the query is started, and how its result is read.
@@ -26,7 +29,7 @@ STREAMS = {
     "stream_payment_load": ("ledger", ledger.follow_payments, ledger.payments_by_day),
     "stream_ledger_balances": (
         "ledger",
-        lambda rows, _, output: ledger.follow_balances(rows, output),
+        lambda rows, _, *others: ledger.follow_balances(rows, *others),
         ledger.current_balances,
     ),
     "stream_latest_attributes": (
@@ -81,10 +84,18 @@ def rows_read(spark):
     context = spark._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(100)
+    stages = context.statusStore().stageList(None, False, False, no_quantiles, None).take(200)
     return {stage.stageId(): stage.inputRecords() for stage in map(stages.apply, range(stages.size()))}
 
 
+def rows_read_by(spark, action):
+    last_stage = max(rows_read(spark))
+    action()
+    stages = rows_read(spark)
+    assert min(stages) <= last_stage
+    return sum(rows for stage, rows in stages.items() if stage > last_stage)
+
+
 @pytest.mark.parametrize(
     ("name", "stored"), [("stream_payment_load", "payments"), ("stream_ledger_balances", "entries")]
 )
@@ -104,13 +115,100 @@ def test_a_small_batch_reads_a_small_part_of_a_long_history(
         STREAMS[name][1](arriving_rows(spark, inbox, "ledger", files_per_batch=1), source, output).awaitTermination()
 
     deliver(*(range(start, start + 5_000) for start in range(10_000, 45_000, 5_000)))
-    last_stage = max(rows_read(spark))
-    deliver([12_345, 45_000])
-    assert 0 < sum(rows for stage, rows in rows_read(spark).items() if stage > last_stage) < 3_000
+    assert 0 < rows_read_by(spark, lambda: deliver([12_345, 45_000])) < 3_000
     assert len(output.table(stored).current_paths()) <= 3
     assert output.table(stored).read().count() == 35_001
 
 
+@contextmanager
+def running(name, source, folder):
+    """Keep a stream going; gives a function that delivers rows and waits until they are worked off."""
+    (table, follow, _), numbers = STREAMS[name], count()
+    (folder / "inbox").mkdir()
+    query = follow(arriving_rows(source.spark, folder / "inbox", table), source, Output(source.spark, folder), "0 seconds")
+
+    def deliver(rows):
+        pq.write_table(arrow_table(SNAPSHOT_TABLES[table], rows), folder / "incoming")
+        (folder / "incoming").rename(folder / "inbox" / f"{next(numbers)}.parquet")
+        # The query may just have looked into the inbox, so it is asked twice.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    try:
+        yield deliver
+    finally:
+        query.stop()
+
+
+@pytest.fixture(scope="module")
+def many_accounts(spark, frame):
+    """200,000 stored accounts with a bill each. One in a hundred has the same login."""
+    accounts = spark.range(200_000).selectExpr("id AS uid", "IF(id % 100 = 0, 'test', concat('user', id)) AS login")
+    return Source.frames(
+        spark,
+        subscribers=materialize(accounts),
+        bills=materialize(accounts.selectExpr("-uid AS bill_id", "uid")),
+        target_users=materialize(accounts.selectExpr("uid + 1 AS target_uid", "login", "uid AS target_bill_id")),
+        dictionaries=frame(SNAPSHOT_TABLES["dictionaries"], {"kind": "pay_type", "code": 3}),
+    )
+
+
+def test_scattered_logins_are_looked_up_without_a_scan(spark, many_accounts, tmp_path):
+    uids = [uid for uid in Random(0).sample(range(200_000), 1_100) if uid % 100][:1_000]
+    lines = [("b.txt", number, "balances", f"user{uid}\t{uid}") for number, uid in enumerate(uids, 1)]
+    with running("stream_balance_sync", many_accounts, tmp_path) as deliver:
+        deliver([("a.txt", 1, "balances", "test\t7")])
+        assert 0 < rows_read_by(spark, lambda: deliver(lines)) < 20_000
+    expected = {**dict.fromkeys(range(0, 200_000, 100), 7), **dict(zip(uids, uids, strict=True))}
+    assert dict(rows_of(deposits.deposits_table(Output(spark, tmp_path)).read().select("uid", "deposit"))) == expected
+
+
+@pytest.mark.parametrize(
+    ("name", "counted"), [("stream_payment_load", "payments"), ("stream_ledger_balances", "entries")]
+)
+def test_long_ids_and_scattered_accounts_are_looked_up_without_a_scan(spark, many_accounts, tmp_path, name, counted):
+    def entries(numbers):
+        return [{"pay_id": 10**12 + 4_000 * n, "uid": n * 7_919 % 200_000, "type_code": 3, "amount": 1} for n in numbers]
+
+    with running(name, many_accounts, tmp_path) as deliver:
+        deliver(entries(range(200_000)))
+        assert 0 < rows_read_by(spark, lambda: deliver(entries([5, 200_000]))) < 2_000
+        old_and_new = [*range(0, 200_000, 20_000), *range(200_001, 201_001)]
+        assert 0 < rows_read_by(spark, lambda: deliver(entries(old_and_new))) < 20_000
+    assert rows_of(STREAMS[name][2](Output(spark, tmp_path)).groupBy().sum(counted)) == [(201_001,)]
+
+
+def test_a_restarted_query_sees_the_accounts_as_they_are_then(spark, frame, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "_ROWS_IN_STATE", 2)
+    output = Output(spark, tmp_path)
+
+    def apply(deposit, **bills):
+        source = Source.frames(
+            spark,
+            subscribers=frame("uid bigint, login string", *enumerate(bills), (99, None)),
+            bills=frame("bill_id bigint, uid bigint", *((n, uid) for uid, ids in enumerate(bills.values()) for n in ids)),
+        )
+        text = "".join(f"{login}\t{deposit}\n" for login in ("same", "gone", "grown", "shrunk", "new", "unbilled"))
+        inbox = write_files(tmp_path / "inbox", {f"{deposit}.txt": text})
+        deposits.follow_balance_files(inbox, source, output).awaitTermination()
+
+    apply(1, same=[1], gone=[2], grown=[3], shrunk=[4, 5, 6], unbilled=[])
+    apply(2, same=[1], new=[9], grown=[3, 7, 8], shrunk=[4], unbilled=[])
+    stored = dict(rows_of(deposits.deposits_table(output).read().select("bill_id", "deposit")))
+    assert stored == {1: 2, 2: 1, 3: 2, 4: 2, 5: 1, 6: 1, 7: 2, 8: 2, 9: 2}
+    unknown = deposits.quarantine_table(output).read().select("file_name", "login")
+    assert sorted(rows_of(unknown)) == [("1.txt", "new"), ("2.txt", "gone")]
+    fed_again = pq.read_table(tmp_path / "progress" / "deposits-lookup" / "000002")["login"].to_pylist()
+    assert sorted(fed_again) == ["gone", "grown", "new", "shrunk"]
+
+
+@pytest.mark.parametrize("name", ["stream_balance_sync", "stream_payment_load", "stream_ledger_balances"])
+def test_empty_tables_and_an_empty_file(spark, snapshot, tmp_path, name):
+    with running(name, snapshot(), tmp_path) as deliver:
+        deliver([])
+    assert STREAMS[name][2](Output(spark, tmp_path)).isEmpty()
+
+
 def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, small_data, tmp_path):
     settings = dict(spark.conf.getAll)
     (tmp_path / "inbox").mkdir()
