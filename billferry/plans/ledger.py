@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,9 @@ from billferry.functions.numbers import MONEY, MONEY_TOTAL, total, zero_if_null
 from billferry.operators.joins import lookup, only_listed, with_title
 from billferry.operators.ledger import SUBSCRIPTION_FEE_TYPES, distinct_entries, double_payments, fee_history
 from billferry.operators.ordered import as_of_join
+from billferry.operators.settlement import settle_oldest_first
+from billferry.options import CUTOVER
+from billferry.sinks import Output
 from billferry.sources import Data, Source
 
 NO_TARIFF = -1
@@ -45,6 +50,23 @@ def opening_balance_adjustments(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
+def allocate_payments_to_charges(
+    spark: SparkSession, data: Data, out_dir: str | None = None, as_of: datetime = CUTOVER
+) -> DataFrame:
+    """Settle each account's charges with its payments, oldest first, to find its debts and prepayments by date.
+
+    Returns the rows of :func:`settle_oldest_first`, which are kept as ``allocations``. What is left open or
+    prepaid on the day of the move is also written as ``open_items``, for the target to take in place of one sum.
+    """
+    output = Output(spark, out_dir)
+    with output.all_or_nothing() as running:
+        allocations = running.store("allocations", settle_oldest_first(Source.of(spark, data)["ledger"], as_of))
+        sums = {state: total(F.when(F.col("state") == state, F.col("amount"))) for state in ("open", "prepaid")}
+        items = running.table("open_items").replace(allocations.where("state != 'settled'"), **sums)
+    output.report(**items.figures)
+    return allocations
+
+
 def fees_with_prior_balance(spark: SparkSession, data: Data) -> DataFrame:
     """The target's fee history, with the balance that the account had just before each fee."""
     return fee_history(Source.of(spark, data)["ledger"])
