@@ -18,6 +18,9 @@ COMPANY = 1
 # The target's contact type for each source column.
 CONTACT_TYPES = {"mobile": 1, "phone": 2}
 
+# The condition on which a subscriber of the snapshot is still served.
+IS_LIVE = "status_code IN (1, 4) AND deleted_at IS NULL"
+
 
 def select_wave(accounts: DataFrame, wave: Wave) -> DataFrame:
     """Keep the accounts of a wave, judged by ``uid``, the uncleaned ``login`` or ``group_code``."""

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.functions.text import unless_junk
 from billferry.operators.geocoding import link_addresses, repair_street_names
-from billferry.operators.graph import chain_ends, cluster_by_marks, with_group_size
+from billferry.operators.graph import chain_ends, with_group_size
 from billferry.operators.joins import lookup, with_title
 from billferry.operators.logins import clean_logins
 from billferry.operators.matching import near_logins
+from billferry.operators.persons import with_person
 from billferry.sources import Data, Source
 from billferry.workspace import materialize
 
-# What clerks type when a subscriber has no e-mail address.
-PLACEHOLDER_EMAIL = "none@example.org"
-
 
 def resolve_parent_chains(spark: SparkSession, data: Data) -> DataFrame:
     """Each account's top folder, depth and tree size, exposing lost parents and loops."""
@@ -25,24 +23,9 @@ def resolve_parent_chains(spark: SparkSession, data: Data) -> DataFrame:
     )
 
 
-def _personal_marks() -> Column:
-    """The e-mail, mobile and passport that identify a person; null where one is unusable."""
-    email = F.lower(F.trim("email"))
-    digits = F.regexp_replace("mobile", r"\D", "")
-    series, number = F.col("passport_series"), F.col("passport_no")
-    return F.array(
-        F.when(email.contains("@") & (email != PLACEHOLDER_EMAIL), F.concat(F.lit("email:"), email)),
-        F.when(digits.rlike(r"\A(?=\d{7})0*[1-9]"), F.concat(F.lit("mobile:"), digits)),
-        # The length of the series keeps ('A1', '23') apart from ('A', '123').
-        F.when((series != "") & number.rlike("[1-9]"), F.concat(F.length(series), F.lit(":"), series, number)),
-    )
-
-
 def cluster_duplicate_subscribers(spark: SparkSession, data: Data) -> DataFrame:
     """Group the accounts of one person, through chains of a shared e-mail, mobile or passport."""
-    subscribers = Source.of(spark, data)["subscribers"]
-    marks = subscribers.select("uid", F.explode(_personal_marks()).alias("mark")).dropna()
-    clustered = cluster_by_marks(subscribers.select("uid"), marks)
+    clustered = with_person(Source.of(spark, data)["subscribers"])
     return with_group_size(clustered, "cluster_id", "cluster_size").select("uid", "cluster_id", "cluster_size")
 
 
