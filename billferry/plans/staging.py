@@ -24,6 +24,44 @@ STAGED_TABLES = ("ledger", "subscribers", "bills", "attribute_values", "devices"
 _APPEND_ONLY = {"ledger": "paid_at"}
 
 
+def _largest_parts(name: str, table: DataFrame, connections: int) -> DataFrame:
+    """The rows of a table in all, in the fullest of equal ranges of its first column, and under any one value of it."""
+    key, part = table.schema[0], F.lit(0)
+    keys = table.select(F.col(key.name).alias("key"))
+    if isinstance(key.dataType, IntegralType):
+        lowest, highest = (end or 0 for end in keys.agg(F.min("key"), F.max("key")).first())
+        part = F.expr(f"nvl((CAST(key AS decimal(20,0)) - ({lowest})) * {connections} DIV {highest - lowest + 1}, 0)")
+    by_key = keys.groupBy("key").count()
+    parts = by_key.groupBy(part.alias("part")).agg(F.sum("count").alias("rows"), F.max("count").alias("most"))
+    figures = parts.selectExpr("sum(rows) AS row_count", "max(rows) AS largest_range", "max(most) AS largest_key")
+    return figures.select(F.lit(name).alias("table_name"), F.lit(key.name).alias("key_column"), "*").dropna()
+
+
+def advise_table_splits(
+    spark: SparkSession,
+    data: Data,
+    names: Sequence[str] = tuple(SNAPSHOT_TABLES),
+    connections: int = 16,
+    small_rows: int = 10_000,
+) -> DataFrame:
+    """Say how to split each table among database connections, judged on a trial copy, so that none holds up the move.
+
+    The ``advice`` is about the table's first column and the settings of :class:`~billferry.sources.Database`:
+    'one_task' up to ``small_rows``; 'ranges' (``split_by``) if it is a whole number and no range gets over twice
+    its share; 'hash' (``hash_by``) if no single value has more than one connection's share; and otherwise
+    'hash_with_more_columns'. An empty table has no row.
+    """
+    source, rows = Source.of(spark, data), F.col("row_count")
+    sizes = run_together(spark, {name: partial(_largest_parts, name, source[name], connections) for name in names})
+    advice = (
+        F.when(rows <= small_rows, "one_task")
+        .when(F.col("largest_range") * connections <= 2 * rows, "ranges")
+        .when(F.col("largest_key") * connections <= rows, "hash")
+        .otherwise("hash_with_more_columns")
+    )
+    return stack(sizes.values()).withColumn("advice", advice)
+
+
 def _is_history(name: str, trial: datetime) -> Column:
     return (F.col(_APPEND_ONLY[name]) < moment(trial)).eqNullSafe(True)
 

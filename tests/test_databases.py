@@ -10,7 +10,9 @@ import duckdb
 import pytest
 
 from billferry import Database, Source
+from billferry.plans.staging import advise_table_splits
 from billferry.sources.jdbc import DIALECTS
+from tests.support import rows_of
 
 DATABASE = Database("jdbc:postgresql://db.invalid/old", {"password": "made-up"}, split_by={"pays": "id"}, connections=4)
 
@@ -97,6 +99,20 @@ def test_settings_that_cannot_hold_are_refused(settings):
         replace(DATABASE, **settings)
 
 
+def test_each_shape_of_key_gets_its_advice(spark):
+    keys = {
+        "even": ("id - 500", "ranges", 250, 1),
+        "clumped": ("CASE id WHEN 0 THEN ~9223372036854775807 WHEN 1 THEN 9223372036854775807 ELSE id END", "hash", 998, 1),
+        "named": ("concat('user', id)", "hash", 1_000, 1),
+        "dominated": ("IF(id < 600, NULL, id)", "hash_with_more_columns", 700, 600),
+    }
+    tables = {name: spark.range(1_000).selectExpr(f"{key} AS key") for name, (key, *_) in keys.items()}
+    source = Source.frames(spark, small=spark.range(8), **tables)
+    advised = advise_table_splits(spark, source, ["small", *keys], connections=4, small_rows=8)
+    expected = [("small", "one_task", 2, 1), *((name, *figures) for name, (_, *figures) in keys.items())]
+    assert sorted(rows_of(advised.select("table_name", "advice", "largest_range", "largest_key"))) == sorted(expected)
+
+
 @pytest.mark.parametrize(("replacing", "mode"), [(False, "append"), (True, "overwrite")])
 def test_writes_keep_the_table_definition(replacing, mode):
     rows = MagicMock()

@@ -18,12 +18,14 @@ STATED = sorted(entry.name.removesuffix(".sql") for entry in files(plans).joinpa
 
 # The jobs that treat a key differently once it is heavy.
 SKEW_AWARE = (
+    "allocate_payments_to_charges",
     "build_tariff_periods",
     "cluster_duplicate_subscribers",
     "fees_by_tariff_in_force",
     "fees_with_prior_balance",
     "find_double_payments",
     "load_devices",
+    "merge_duplicate_accounts",
     "migrate_service_records",
     "preflight_report",
     "reconcile_payment_load",
@@ -33,14 +35,18 @@ SKEW_AWARE = (
 
 # Jobs that loop, number rows or read back what they wrote, and so could trip over having no rows.
 SENSITIVE_TO_EMPTY_INPUT = (
+    "advise_table_splits",
+    "allocate_payments_to_charges",
     "assign_ip_pools",
     "audit_references",
     "cluster_duplicate_subscribers",
     "export_html_table",
     "load_payments",
+    "merge_duplicate_accounts",
     "migrate_delimited_file",
     "migrate_status_tables",
     "remodel_database",
+    "renumber_into_target",
     "resolve_parent_chains",
 )
 
