@@ -8,24 +8,41 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.operators.balances import deposits_by_account
-from billferry.operators.joins import stack, update_from
+from billferry.operators.joins import stack
 from billferry.operators.network import TARGET_DEVICE_FIELDS, new_devices, own_device_fields
 from billferry.operators.picking import last_per_key
 from billferry.sinks import Output
+from billferry.sinks.output import KeyedTable
 from billferry.sinks.target import FINISH_DEPOSITS
 from billferry.sources import Data, Source
 from billferry.sources.delimited import balance_lines, plain_cells
 from billferry.sources.text import FILE_ORDER
+from billferry.workspace import materialized
 
 NAS_FILE_FIELDS = ("NAS_NAME", "NAS_IP", "MAC")
 
 
-def _changed_deposits(source: Source, bills: DataFrame) -> DataFrame:
-    """(id, old_deposit, deposit) of the bills that the last line of their owner's login changes."""
+def _bills_table(target: Output) -> KeyedTable:
+    return target.keyed_table("bills", keys=["bill_id"], newest=["revision"])
+
+
+def published_bills(target: Output) -> DataFrame:
+    """The target's bills, as :func:`publish_target_changes` has left them."""
+    return _bills_table(target).read().drop("revision")
+
+
+def _changed_bills(source: Source, revisions: DataFrame) -> DataFrame:
+    """The next revision, with its ``old_deposit``, of each bill that the last line of its owner's login changes."""
     lines = last_per_key(balance_lines(source.feed("balances")), "login", *FILE_ORDER)
     sums = deposits_by_account(lines, source["subscribers"]).select("uid", "deposit")
-    compared = bills.selectExpr("bill_id AS id", "uid", "deposit AS old_deposit").join(sums, "uid")
-    return compared.where("deposit IS DISTINCT FROM old_deposit").drop("uid")
+    # No revision changes a bill's owner, so only the bills that the files name have to be brought up to date.
+    named = last_per_key(revisions.withColumnRenamed("deposit", "old_deposit").join(sums, "uid"), "bill_id", "revision")
+    changed = named.where("deposit IS DISTINCT FROM old_deposit").withColumn("revision", F.col("revision") + 1)
+    return changed.select(*revisions.columns, "old_deposit")
+
+
+def _staged_deposits(changed_bills: DataFrame) -> DataFrame:
+    return changed_bills.selectExpr("bill_id AS id", "old_deposit", "deposit")
 
 
 def _added_devices(source: Source, nas: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -49,14 +66,10 @@ def _journal(deposits: DataFrame, devices: DataFrame) -> DataFrame:
     return updates.union(values.selectExpr("'nas'", line, "field", "'insert'", "NULL", "new_value"))
 
 
-def _apply(output: Output, bills: DataFrame, nas: DataFrame) -> None:
-    """Write the staged rows into the target's tables and the journal. A table without changes isn't rewritten."""
-    deposits, devices = (output.table(name).read() for name in ("staged_deposits", "staged_devices"))
-    if not output.table("nas").exists():
-        output.table("nas").replace(nas)
-    if not (output.table("bills").exists() and deposits.isEmpty()):
-        updated = update_from(bills, deposits.withColumnRenamed("id", "bill_id"), "bill_id", ["deposit"])
-        output.table("bills").replace(updated.drop("changed"))
+def _apply(output: Output, changed_bills: DataFrame) -> None:
+    """Write the staged rows, and no others, into the target's tables and the journal."""
+    deposits, devices, nas = (output.table(name).read() for name in ("staged_deposits", "staged_devices", "nas"))
+    _bills_table(output).upsert(changed_bills.drop("old_deposit"))
     output.table("nas").append(stack([nas.limit(0), devices.drop(*FILE_ORDER)]))
     output.table("journal").append(_journal(deposits, devices))
 
@@ -67,29 +80,37 @@ def publish_target_changes(
     out_dir: str | None = None,
     fields: Sequence[str] = NAS_FILE_FIELDS,
     dry_run: bool = False,
+    balances_dir: str | None = None,
+    devices_dir: str | None = None,
 ) -> DataFrame:
     """Apply changed deposits and new devices to the target's tables ``bills`` and ``nas``, and nothing else.
 
     The tables are kept in ``out_dir`` and start as copies of the source's. Only what differs from them is
-    staged, as ``staged_deposits`` and ``staged_devices``, so a second run writes nothing. ``fields`` names the
-    cells of the device files as the target does. The report holds the statement that applies the staged
-    deposits where the target is a database.
+    staged, as ``staged_deposits`` and ``staged_devices``, so a second run writes nothing. A changed bill is
+    upserted as its next ``revision``; read the bills with :func:`published_bills`. The report holds the
+    statement that applies the staged deposits where the target is a database.
+
+    The files are read from ``balances_dir`` and ``devices_dir``, or else from the source's feeds. ``fields``
+    names the cells of the device files as the target does.
 
     Returns the journal of all runs: (table_name, row_key, field, action, old_value, new_value). A dry run
     returns what it would add to it, and writes nothing.
     """
-    source, target = Source.of(spark, data), Output(spark, out_dir)
+    source = Source.of(spark, data).with_feed("balances", balances_dir).with_feed("devices", devices_dir)
+    target = Output(spark, out_dir)
     if target.table("nas").exists():
         bills, nas = target.table("bills").read(), target.table("nas").read()
     else:
         lacking = sorted({"identifier", *own_device_fields(fields)} - {"", *source["devices"].columns})
         devices = source["devices"].withColumns(dict.fromkeys(lacking, F.lit(None).cast("string")))
-        bills, nas = source["bills"], devices.withColumnsRenamed(TARGET_DEVICE_FIELDS)
-    deposits, added = _changed_deposits(source, bills), _added_devices(source, nas, fields)
+        bills, nas = source["bills"].withColumn("revision", F.lit(0)), devices.withColumnsRenamed(TARGET_DEVICE_FIELDS)
+    changed, added = _changed_bills(source, bills), _added_devices(source, nas, fields)
     if dry_run:
-        return _journal(deposits, added)
-    with target.all_or_nothing() as running:
-        counts = running.replace_all({"staged_deposits": deposits, "staged_devices": added})
-        _apply(running, bills, nas)
+        return _journal(_staged_deposits(changed), added)
+    with target.all_or_nothing() as running, materialized(changed) as revised:
+        if not running.table("nas").exists():
+            running.replace_all({"bills": bills, "nas": nas})
+        counts = running.replace_all({"staged_deposits": _staged_deposits(revised), "staged_devices": added})
+        _apply(running, revised)
     target.report(**counts, statement=FINISH_DEPOSITS)
     return target.table("journal").read()

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from billferry import Options, Output
 from billferry.functions.codecs import fold_key
-from billferry.plans import audits, cleansing, ledger, loads, lookups, migrations, payments, publishing
-from tests.support import last_report, rows_of, text_of
+from billferry.plans import audits, cleansing, ledger, linkage, loads, lookups, migrations, payments, publishing
+from tests.support import last_report, rows_of, text_of, write_files
 
 NOON = datetime(2024, 3, 31, 12)
 MOVE = datetime(2025, 6, 1)
@@ -382,7 +382,7 @@ def test_only_changes_are_published_and_only_once(spark, snapshot, tmp_path):
         assert any(tmp_path.iterdir()) != dry_run
     target, report = Output(spark, tmp_path), last_report(tmp_path)
     assert (report["staged_deposits"], report["staged_devices"]) == (0, 0)
-    assert in_order(target.table("bills").read().select("bill_id", "deposit")) == [(10, 7), (11, 7), (20, 3)]
+    assert in_order(publishing.published_bills(target).select("bill_id", "deposit")) == [(10, 7), (11, 7), (20, 3)]
     assert in_order(target.table("nas").read().select("NAS_NAME", "device_id")) == [("sw1", 1), ("sw2", None)]
 
     database = duckdb.connect()
@@ -390,3 +390,54 @@ def test_only_changes_are_published_and_only_once(spark, snapshot, tmp_path):
     database.execute("CREATE TABLE staged_deposits (id, deposit) AS VALUES (2, 9), (3, 9)")
     database.execute(report["statement"])
     assert database.execute("FROM bills ORDER BY id").fetchall() == [(1, 5), (2, 9)]
+
+
+def test_publishing_from_folders_writes_only_the_changed_bills(spark, snapshot, tmp_path):
+    source = snapshot(
+        subscribers=rows("uid login", (1, "ann"), (2, "bob")),
+        bills=rows("bill_id uid deposit agreement", (10, 1, 5, "A"), (20, 2, 3, "B"), (30, None, 1, "C")),
+    )
+    target, devices = Output(spark, tmp_path / "target"), write_files(tmp_path / "devices", {"d.txt": "sw\t10.0.0.1"})
+    for day, text in enumerate(["ann\t6\r\nbob\t4\r\n", "ann\t5\nbob\t4\n"]):
+        balances = write_files(tmp_path / f"day{day}", {"b.txt": text})
+        journal = publishing.publish_target_changes(
+            spark, source, target.path, balances_dir=balances, devices_dir=devices
+        )
+    assert in_order(spark.read.parquet(target.table("bills").current_paths()[-1]).select("bill_id")) == [(10,)]
+    bills = publishing.published_bills(target)
+    assert bills.columns == source["bills"].columns
+    assert in_order(bills.select("bill_id", "deposit", "agreement")) == [(10, 5, "A"), (20, 4, "B"), (30, 1, "C")]
+    written = journal.where("field IN ('deposit', 'NAS_NAME')").select("row_key", "new_value")
+    assert in_order(written) == [("10", "5.000000"), ("10", "6.000000"), ("20", "4.000000"), ("d.txt:1", "sw")]
+
+
+def test_a_fee_overdraws_only_if_it_takes_the_balance_below_zero(spark, snapshot):
+    later = NOON + timedelta(days=1)
+    entries = rows(
+        "pay_id uid type_code amount paid_at",
+        *[(9, 1, 3, 10, NOON)] * 2,
+        (2, 1, 1, -10, later),
+        *[(3, 1, 2, -1, later)] * 2,
+        (4, 1, 9, -2, later),
+        (5, 1, 3, 100, None),
+        (6, 2, 1, -4, NOON),
+        (7, None, 1, -4, NOON),
+    )
+    fees = ledger.fees_with_prior_balance(spark, snapshot(ledger=entries))
+    expected = [(2, 10, 10, False), (3, 1, 0, True), (4, 2, -1, False), (6, 4, 0, True)]
+    assert in_order(fees.select("pay_id", "fee", "last_deposit", "overdrew")) == expected
+
+
+def test_clusters_follow_chains_of_marks_but_no_placeholders(spark, snapshot):
+    people = rows(
+        "uid email mobile passport_series passport_no",
+        (8, " Ann@example.org", None, None, None),
+        (5, "ann@example.org", "+1 (555) 010-01", None, None),
+        (7, None, "155501001", "A1", "23"),
+        (3, "none@example.org", "0000000", "A1", "23"),
+        (1, "none@example.org", "0000000", "A", "123"),
+        (2, "155501001", "555010", "B", "000"),
+        (4, None, "555010", "B", "000"),
+    )
+    clusters = linkage.cluster_duplicate_subscribers(spark, snapshot(subscribers=people))
+    assert in_order(clusters) == [(1, 1, 1), (2, 2, 1), (3, 3, 4), (4, 4, 1), (5, 3, 4), (7, 3, 4), (8, 3, 4)]
