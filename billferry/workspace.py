@@ -33,6 +33,14 @@ class Folder:
         """The absolute, URL-encoded path, as Spark reports it for the files inside."""
         return self._files.makeQualified(self._root).toUri().getRawPath()
 
+    def uri(self) -> str:
+        """The absolute path with its scheme and authority, not encoded."""
+        return self._files.makeQualified(self._root).toString()
+
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._files.mkdirs(self._root)
+
     def holds(self, name: str) -> bool:
         """Whether a file or folder of that relative name exists."""
         return self._files.exists(self._hadoop_path(self._root, name))

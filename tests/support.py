@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from billferry.sources.schema import SNAPSHOT_TABLES
-
 
 def arrow_table(ddl: str, rows: Iterable[tuple | Mapping]) -> pa.Table:
     """Rows are tuples, or mappings whose missing columns are null."""
@@ -33,10 +31,10 @@ def rows_of(df: DataFrame) -> list[tuple]:
 
 
 def query(data: str, sql: str) -> duckdb.DuckDBPyConnection:
-    """Run SQL over a snapshot folder."""
+    """Run SQL over the tables of a folder."""
     database = duckdb.connect()
-    for name in SNAPSHOT_TABLES:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data}/{name}.parquet'")
+    for path in Path(data).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
     return database.execute(sql)
 
 
