@@ -1,7 +1,8 @@
 """The corpus operators with their production settings, on a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text) and ``labels`` (doc_id, quality, toxic), which covers some of
-the documents. Each job reports on every document, with digests in place of long values.
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality, toxic), which covers
+some of the documents, and ``pages`` (page_id, url, html). Each job covers every row of its table, and mostly
+reports digests in place of long values. The ``sql`` folder states what some of them compute in DuckDB's SQL.
 """
 
 from __future__ import annotations
@@ -10,7 +11,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billferry.llm.bpe import BpeTokenizer, round_trip
+from billferry.llm.collocations import mine_collocations
 from billferry.llm.documents import bytes_of
+from billferry.llm.filter_audit import audit_filters
 from billferry.llm.near_duplicates import near_duplicate_classes
 from billferry.llm.packing import pack_documents
 from billferry.llm.quality import judge_quality, learn_quality_rules
@@ -18,7 +21,9 @@ from billferry.llm.repeats import bytes_outside, with_repeated_spans
 from billferry.llm.sharding import assign_shards
 from billferry.llm.token_counts import count_tokens
 from billferry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from billferry.llm.warc import PAGE_ID_FIELD, read_warc, with_originals, write_warc
 from billferry.sources import Source
+from billferry.workspace import materialize, new_work_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
@@ -26,6 +31,15 @@ SHARDS = 40
 TOKEN_LIMIT = 512
 TOXICITY_THRESHOLD = 0.3
 
+# A text fails if it is short, repetitive, shouted, strewn with symbols, or a copy.
+STANDARD_FILTERS = {
+    "A": "n_words < 200",
+    "B": "100 * n_distinct_words < 50 * n_words",
+    "C": "100 * n_capitals > 2 * n_code_points",
+    "D": "n_symbols > 0",
+    "E": "is_copy",
+}
+
 
 def _is_held_out() -> Column:
     """A quarter of the documents, whose labels are kept for measuring the toxicity model."""
@@ -111,3 +125,37 @@ def rate_toxicity(spark: SparkSession, data: Source | str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= TOXICITY_THRESHOLD).cast("int").alias("predicted"),
     )
+
+
+def archive_pages(spark: SparkSession, data: Source | str, out_dir: str | None = None) -> DataFrame:
+    """Write all pages as web archives in which equal payloads are stored once, and describe each page as read back.
+
+    The size and digest of a revisit's payload are those of the response that it ``refers_to``, by page id.
+    Without ``out_dir``, the archives go to a new folder under the cluster's shared one.
+    """
+    folder = out_dir or new_work_path(spark, "archives")
+    write_warc(Source.of(spark, data)["pages"], folder)
+    payload = ("payload_bytes", "payload_digest")
+    records = read_warc(spark, folder).where("record_type IN ('response', 'revisit')")
+    described = records.select(
+        F.col("fields")[PAGE_ID_FIELD.lower()].cast("bigint").alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        *("payload_digest", "record_type", "record_id", "refers_to"),
+    )
+    return with_originals(materialize(described), "page_id", *payload).selectExpr(
+        "page_id",
+        *(f"IF(record_type = 'revisit', original.{name}, {name}) AS {name}" for name in payload),
+        "record_type",
+        "original.page_id AS refers_to",
+    )
+
+
+def audit_standard_filters(spark: SparkSession, data: Source | str) -> DataFrame:
+    """What each of :data:`STANDARD_FILTERS` removes from each source, at each step of all 120 orders."""
+    source = Source.of(spark, data)
+    return audit_filters(source["documents"], source["labels"], STANDARD_FILTERS)
+
+
+def list_collocations(spark: SparkSession, data: Source | str) -> DataFrame:
+    """Each language's 2,000 best collocations, of two to four words, among those that occur thirty times or more."""
+    return mine_collocations(Source.of(spark, data)["documents"])
