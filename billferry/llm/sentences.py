@@ -1,24 +1,33 @@
-"""Hand the toxicity labels of texts down to their sentences.
+"""Spell texts as sentences of symbols, and hand the toxicity labels of texts down to their sentences.
 
-All sentences of a clean text are clean. Those of a toxic text are toxic if they hold a word that
-explains its label, and stay unlabelled otherwise.
+All sentences of a clean text are clean. Those of a toxic text are toxic if they hold a fragment that explains
+its label, and stay unlabelled otherwise. A fragment is any short run of symbols, within a word or across several.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from billferry.llm.batches import group_maxima, offsets_of, ranges, slices
+from billferry.llm.batches import group_maxima, offsets_of, ranges, raw_bytes, run_starts, slices
 from billferry.llm.probminhash import Shingles
-from billferry.llm.subsequence_kernel import SYMBOLS, WIDTH, common_letters, windows_of
+from billferry.llm.subsequence_kernel import SYMBOLS, WIDTH
 
-_SENTENCE_END = r"[.!?]+\s+|\n"
-_FRAGMENT_LENGTHS = (4, 5, 6)
-_SLICE_BYTES = 1 << 20
+# The symbols above SPACE are letters, of which the rare ones share the last eight.
+SPACE, _SHARED = 1, 8
+
+# What else a character may be. None of these is spelt.
+_LINE_END, _STOP, _IGNORED = SYMBOLS, SYMBOLS + 1, SYMBOLS + 2
+
+# Two sentences are parted by a space, enough padding that no window reaches both, and another space.
+_SENTENCE_GAP = WIDTH + 1
+
+_FRAGMENT_LENGTHS, _USES_PER_TEXT = (5, 7, 10), 8
+_SLICE_BYTES = 1 << 16
 _SHINGLE_WORDS, _SHINGLES_PER_TEXT = 4, 32
 
 
@@ -39,79 +48,171 @@ def is_original(texts: pa.Array) -> np.ndarray:
     return 2 * np.bincount(row[firsts], minlength=len(texts)) > np.bincount(row, minlength=len(texts))
 
 
-class LabelledSentences:
-    """The words of a training sample: ``sentence`` and ``word`` list each use, ``text`` each sentence's text."""
-
-    def __init__(self, texts: pa.Array, is_toxic: np.ndarray) -> None:
-        self._is_toxic = is_toxic
-        self.letters = common_letters(texts)
-        texts_of, numbers, codes = ([np.empty(0, np.int32)] for _ in range(3))
-        known = pa.array([], pa.binary(WIDTH))
-        for run in slices(texts, _SLICE_BYTES):
-            split = pc.split_pattern_regex(texts[run], _SENTENCE_END)
-            row, code, found = windows_of(split.flatten(), self.letters)
-            packed = pa.Array.from_buffers(known.type, len(found), [None, pa.py_buffer(found.tobytes())])
-            merged = pa.concat_arrays([known, packed]).dictionary_encode()
-            codes.append(merged.indices.to_numpy()[len(known) + code])
-            numbers.append((row + sum(map(len, texts_of))).astype(np.int32))
-            texts_of.append((pc.list_parent_indices(split).to_numpy() + run.start).astype(np.int32))
-            known = merged.dictionary
-        self.windows = np.frombuffer(known.buffers()[1], np.uint8, len(known) * WIDTH).reshape(-1, WIDTH)
-        pa.default_memory_pool().release_unused()
-        self.text, self.sentence, self.word = map(np.concatenate, (texts_of, numbers, codes))
-
-    def toxic_representatives(self) -> np.ndarray:
-        """For each word, the number of toxic sentences in which it is the strongest evidence."""
-        return self._representatives(self._evidence(), 0.0, self._is_toxic[self.text])
-
-    def clean_representatives(self, values: np.ndarray, floor: float) -> np.ndarray:
-        """For each word whose value is above ``floor``, the number of clean sentences in which it has the highest."""
-        return self._representatives(values, floor, ~self._is_toxic[self.text])
-
-    def _representatives(self, values: np.ndarray, floor: float, is_chosen: np.ndarray) -> np.ndarray:
-        counting = (values > floor)[self.word] & is_chosen[self.sentence]
-        sentence, word = self.sentence[counting], self.word[counting]
-        is_top = values[word] == group_maxima(sentence, values[word], len(self.text), floor)[sentence]
-        return np.bincount(word[is_top], minlength=len(self.windows))
-
-    def _evidence(self) -> np.ndarray:
-        """How strongly each word is tied to the toxic label; 0 for nearly all.
-
-        A word counts if its tie is significant among so many words, and is at least half the strongest
-        of some toxic text. That keeps out harmless words that merely keep company with insults.
-        """
-        word, text = self._uses(self._is_toxic)
-        toxic_uses = np.bincount(word, minlength=len(self.windows))
-        uses = toxic_uses + np.bincount(self._uses(~self._is_toxic)[0], minlength=len(self.windows))
-        strength = np.max([self._tie_to_label(length, toxic_uses, uses) for length in _FRAGMENT_LENGTHS], axis=0)
-
-        significant = min(np.log1p(len(self.windows)), strength.max(initial=0) / 2)
-        strongest = group_maxima(text, strength[word], len(self._is_toxic), 0)
-        telling = word[strength[word] >= np.maximum(strongest[text] / 2, significant)]
-        return strength * (np.bincount(telling, minlength=len(strength)) > 0)
-
-    def _uses(self, is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct (word, text) pairs of the chosen texts."""
-        chosen = is_chosen[self.text][self.sentence]
-        pairs = np.column_stack([self.word[chosen], self.text[self.sentence[chosen]]])
-        keys = pairs.view(np.int64).ravel()
-        keys.sort()
-        word, text = pairs[np.append(True, keys[1:] != keys[:-1])[: len(keys)]].T
-        return word, text
-
-    def _tie_to_label(self, length: int, toxic_uses: np.ndarray, uses: np.ndarray) -> np.ndarray:
-        """For each word, the highest log-likelihood ratio of its fragments that occur mostly in toxic texts."""
-        places, digits = range(WIDTH - length + 1), SYMBOLS ** np.arange(length)
-        in_toxic = np.lib.stride_tricks.sliding_window_view(self.windows[toxic_uses > 0], length, axis=1)
-        seen = pa.array(np.einsum("fl,l->f", in_toxic[in_toxic[..., -1] > 0], digits)).unique()
-        # By place in the word: the number of the fragment there, or a last one for any that no toxic text has.
-        fragments = [
-            pc.index_in(self.windows[:, place : place + length] @ digits, seen).fill_null(len(seen)).to_numpy()
-            for place in places
-        ]
-        toxic, total = (sum(np.bincount(at, count, len(seen) + 1) for at in fragments) for count in (toxic_uses, uses))
-        usual = (toxic_uses.sum() + 1) / (uses.sum() + 2)
-        share = (toxic + usual) / (total + 1)
-        ratio = toxic * np.log(share / usual) + (total - toxic) * np.log((1 - share) / (1 - usual))
-        ratio = np.where(share > (1 + usual) / 2, ratio, 0)
-        return reduce(np.maximum, (ratio[at] for at in fragments))
+def _code_points(texts: pa.Array) -> np.ndarray:
+    return np.frombuffer(str(raw_bytes(texts)[0], "utf-8").encode("utf-32-le"), np.uint32).astype(np.intp)
+
+
+def common_letters(texts: pa.Array) -> str:
+    """The small letters that are frequent enough to get a symbol each."""
+    counts = np.zeros(0x110000, np.int64)
+    for run in slices(texts, _SLICE_BYTES):
+        np.add.at(counts, _code_points(pc.utf8_lower(texts[run])), 1)
+    letters = [point for point in np.flatnonzero(counts) if chr(point).isalpha()]
+    return "".join(map(chr, sorted(letters, key=lambda point: -counts[point])[: SYMBOLS - _SHARED - SPACE - 1]))
+
+
+def _kind(character: str, letters: str) -> int:
+    if character.isalpha():
+        small = character.lower()[0]
+        return SPACE + 1 + letters.index(small) if small in letters else SYMBOLS - 1 - ord(small) % _SHARED
+    if character.isspace():
+        return _LINE_END if character == "\n" else SPACE
+    return _STOP if character in ".!?" else _IGNORED
+
+
+@dataclass(frozen=True)
+class Sentences:
+    """Sentences end to end. The windows of each start between two of the ``bounds``, and ``text`` is its row."""
+
+    symbols: np.ndarray
+    bounds: np.ndarray
+    text: np.ndarray
+    texts: int
+
+    @classmethod
+    def of(cls, texts: pa.Array, letters: str) -> Sentences:
+        """Non-null texts in small letters and single spaces. Three or more spaced-out letters form one word."""
+        points, ends = _code_points(texts), offsets_of(pc.utf8_length(texts).to_numpy())
+        kind_of = np.bincount(points).astype(bool).view(np.uint8)
+        kind_of[kind_of != 0] = [_kind(chr(point), letters) for point in np.flatnonzero(kind_of)]
+        kinds = kind_of.take(points)
+        kinds[1:][(kinds[:-1] == _STOP) & (kinds[1:] == SPACE)] = _LINE_END
+
+        is_letter = (kinds > SPACE) & (kinds < SYMBOLS)
+        others = np.flatnonzero(~is_letter)
+        next_letter, first_letters = others - np.arange(len(others)), ends - np.searchsorted(others, ends)
+        # The number of symbols that go before each letter, and after the last.
+        gaps = np.zeros(len(kinds) - len(others) + 1, np.uint8)
+        gaps[next_letter[kinds[others] == SPACE]] = 1
+        gaps[next_letter[kinds[others] == _LINE_END]] = gaps[first_letters] = _SENTENCE_GAP
+        spaced_out = np.flatnonzero((gaps[:-3] > 0) & (gaps[1:-2] == 1) & (gaps[2:-1] == 1) & (gaps[3:] > 0))
+        gaps[spaced_out + 1] = gaps[spaced_out + 2] = 0
+
+        after_gap = np.flatnonzero(gaps != 0)
+        widths = gaps[after_gap].astype(np.int64)
+        starts = after_gap + offsets_of(widths)[:-1]
+        symbols = np.ones(starts[-1] + widths[-1], np.uint8)
+        symbols[ranges(starts, widths)] = 0
+        symbols[symbols != 0] = kinds[is_letter]
+        symbols[starts] = symbols[starts + widths - 1] = SPACE
+        opens = widths == _SENTENCE_GAP
+        text = np.searchsorted(first_letters, after_gap[opens][:-1], "right") - 1
+        return cls(symbols, starts[opens] + 1, text, len(texts))
+
+    @classmethod
+    def in_slices(cls, texts: pa.Array, letters: str) -> Iterator[Sentences]:
+        """The sentences of a few texts at a time, so that working arrays stay in the processor's cache."""
+        return (cls.of(texts[run], letters) for run in slices(texts, _SLICE_BYTES))
+
+    def highest(self, values: np.ndarray) -> np.ndarray:
+        """Each sentence's highest value, of one for each place of the symbols."""
+        return np.maximum.reduceat(values, self.bounds)[:-1]
+
+    def peaks(self, values: np.ndarray, floor: float) -> np.ndarray:
+        """For each sentence whose highest value is above ``floor``, the first place that has it."""
+        places = np.flatnonzero(values[self.bounds[0] : self.bounds[-1]] > floor) + self.bounds[0]
+        sentence = np.searchsorted(self.bounds, places, "right") - 1
+        is_top = values[places] == self.highest(values)[sentence]
+        return places[is_top][run_starts(sentence[is_top])]
+
+    def windows(self, starts: np.ndarray) -> np.ndarray:
+        """The windows that start at these places, one in each row."""
+        return self.symbols[starts[:, None] + np.arange(WIDTH)]
+
+    def fragments(self, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(place, code, text) of each run of so many symbols within a sentence."""
+        counts = np.maximum(np.diff(self.bounds) - (WIDTH - 1) - (length - 1), 0)
+        codes = np.zeros(len(self.symbols) - length + 1, np.int64)
+        for offset in range(length):
+            codes *= SYMBOLS
+            codes += self.symbols[offset : offset + len(codes)]
+        places = ranges(self.bounds[:-1] + WIDTH - 1, counts)
+        return places, codes[places], np.repeat(self.text, counts)
+
+
+def _uses(part: Sentences, length: int) -> pa.Table:
+    """(code, uses) for each fragment of each text. Uses amid the same symbols, as in a repeated line, count once."""
+    place, code, text = part.fragments(length)
+    around = [part.symbols[place + offset] for offset in (-3, -2, -1, length, length + 1, length + 2)]
+    listed = pa.table({"code": code, "text": text, "around": np.ravel_multi_index(around, (SYMBOLS,) * len(around))})
+    counted = listed.group_by(["code", "text"], use_threads=False).aggregate([("around", "count_distinct")])
+    return pa.table({"code": counted["code"], "uses": counted["around_count_distinct"]})
+
+
+def _tied_fragments(toxic: Sequence[Sentences], clean: Sequence[Sentences], length: int) -> tuple[pa.Array, np.ndarray]:
+    """The fragments of one length that occur mostly in toxic texts, and the log-likelihood ratio of each.
+
+    No text can tie a fragment to the label by repeating it: two have to hold it, and each counts a few times only.
+    """
+    by_text = pa.concat_tables(_uses(part, length) for part in toxic)
+    codes, fragment = np.unique(by_text["code"], return_inverse=True)
+    in_toxic = np.bincount(fragment, np.minimum(by_text["uses"], _USES_PER_TEXT))
+    usual = (in_toxic.sum() + 1) / (in_toxic.sum() + sum(np.count_nonzero(part.symbols) for part in clean) + 2)
+    codes, in_toxic = (values[np.bincount(fragment) > 1] for values in (codes, in_toxic))
+    in_all, start = in_toxic.copy(), 0
+    # Most fragments drop out after a few clean texts, so those are gone through in ever larger steps.
+    while start < len(clean):
+        stop = start + min(start + 2, 32)
+        seen = pa.chunked_array([part.fragments(length)[1] for part in clean[start:stop]])
+        in_all += np.bincount(pc.index_in(seen, pa.array(codes)).drop_null(), minlength=len(codes))
+        is_tied = (in_toxic + usual) / (in_all + 1) > (1 + usual) / 2 + 1e-9
+        codes, in_toxic, in_all, start = codes[is_tied], in_toxic[is_tied], in_all[is_tied], stop
+    share = (in_toxic + usual) / (in_all + 1)
+    return pa.array(codes), in_toxic * np.log(share / usual) + (in_all - in_toxic) * np.log((1 - share) / (1 - usual))
+
+
+def toxic_windows(toxic: Sequence[Sentences], clean: Sequence[Sentences]) -> list[np.ndarray]:
+    """For each toxic sentence, the window around its strongest evidence: whole, cut to its words, and cut to itself.
+
+    A fragment is evidence if its tie to the label is significant among so many, and is the strongest of some toxic
+    text; or if it is half as strong as that one and significant twice over. That keeps out harmless words that
+    merely keep company with insults.
+    """
+    tied = [_tied_fragments(toxic, clean, length) for length in _FRAGMENT_LENGTHS]
+    codes, strength = pa.concat_arrays([own for own, _ in tied]), np.concatenate([ratio for _, ratio in tied])
+    significant = min(np.log1p(sum(len(part.symbols) for part in toxic)), strength.max(initial=0) / 2)
+    codes, strength = codes.filter(strength >= significant), strength[strength >= significant]
+
+    def found_in(part: Sentences) -> list[np.ndarray]:
+        """(place, length, fragment, text) of each use of these fragments, the shorter ones first."""
+        uses = []
+        for length in _FRAGMENT_LENGTHS:
+            place, code, text = part.fragments(length)
+            fragment = pc.index_in(code, codes).fill_null(-1).to_numpy()
+            uses.append(np.stack([place, np.full_like(place, length), fragment, text]).compress(fragment >= 0, 1))
+        return list(np.hstack(uses))
+
+    found, is_evidence = [found_in(part) for part in toxic], np.zeros(len(codes), bool)
+    for part, (_, _, fragment, text) in zip(toxic, found, strict=True):
+        strongest = group_maxima(text, strength[fragment], part.texts, 0)
+        needed = np.minimum(strongest, np.maximum(strongest / 2, 2 * significant))
+        is_evidence[fragment[strength[fragment] >= needed[text]]] = True
+
+    windows, lengths = [], []
+    for part, (place, length, fragment, _) in zip(toxic, found, strict=True):
+        start, values = place - (WIDTH - length) // 2, (strength * is_evidence)[fragment]
+        by_start = group_maxima(start, values, len(part.symbols), 0)
+        peaks, is_top = part.peaks(by_start, 0), values == by_start[start]
+        windows.append(part.windows(peaks))
+        lengths.append(group_maxima(start[is_top], length[is_top], len(part.symbols), 0)[peaks])
+    return _cut_down(np.concatenate(windows), np.concatenate(lengths))
+
+
+def _cut_down(windows: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+    """Windows as they are, with only the words that the fragment in their middle touches, and with only that."""
+    columns, first = np.arange(WIDTH), (WIDTH - lengths[:, None]) // 2
+    last, is_space = first + lengths[:, None] - 1, windows == SPACE
+    opening = np.where(is_space & (columns <= first), columns, 0).max(1, keepdims=True)
+    closing = np.where(is_space & (columns >= last), columns, WIDTH).min(1, keepdims=True)
+    ends = [(0, WIDTH), (opening, closing), (first, last)]
+    return [windows * ((columns >= low) & (columns <= high)) for low, high in ends]

@@ -1,164 +1,85 @@
-"""The gap-weighted subsequence kernel on words (Lodhi et al., 2002).
+"""The gap-weighted subsequence kernel (Lodhi et al., 2002) on the windows of sentences.
 
-Two words are alike as far as they hold the same four symbols in the same order. Each skipped symbol
-discounts an occurrence, so a word stays close to its spellings with letters put in. A word is framed
-by a start and an end symbol, and is kept as a *window*: a row of symbols, padded with zeros.
+Two windows are alike as far as they hold the same four symbols in the same order, across spaces too. Each
+skipped symbol discounts an occurrence, so a phrase stays close to its spellings with letters or spaces put in.
+Occurrences that skip more than two symbols are left out (Seewald and Kleedorfer, 2007).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
-from billferry.llm.batches import coded_parts, offsets_of, ranges, raw_bytes, run_starts, slices
+from billferry.llm.batches import ranges
 
-ORDER = 4
+ORDER, SPAN, WIDTH = 4, 6, 14
 
-# Longer words are covered by overlapping windows.
-WIDTH, _STRIDE = 14, 5
+# Symbol 0 pads a window that reaches beyond its sentence, and is part of no subsequence.
+SYMBOLS = 48
 
-# Symbol 0 pads, 1 and 2 frame a word, and the others are letters. Rare letters share the last eight.
-SYMBOLS, _START, _END, _SHARED = 48, 1, 2, 8
-_OWN = SYMBOLS - _SHARED - _END - 1
+# The places in a window of each occurrence's symbols.
+_PLACES = np.array([places for places in combinations(range(WIDTH), ORDER) if places[-1] - places[0] < SPAN])
+_CHUNK_WINDOWS = 256
 
-_CHUNK_WORDS = 512
-_SHORTEST_SPACED_WORD = 3
 
+@dataclass(frozen=True)
+class SubsequenceKernel:
+    """Inner products of windows in the space of their subsequences, where a skipped symbol costs ``decay``.
 
-def _code_points(words: pa.Array) -> np.ndarray:
-    return np.frombuffer(str(raw_bytes(words)[0], "utf-8").encode("utf-32-le"), np.uint32)
-
-
-def common_letters(texts: pa.Array) -> np.ndarray:
-    """The code points of the letters that are frequent enough to get a symbol each."""
-    counts = np.zeros(0x110000, np.int64)
-    for run in slices(texts):
-        counts += np.bincount(_code_points(pc.utf8_lower(texts[run])), minlength=len(counts))
-    letters = [point for point in np.flatnonzero(counts) if chr(point).isalpha()]
-    return np.array(sorted(letters, key=lambda point: -counts[point])[:_OWN], np.int64)
-
-
-def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-    """(row, code, words by code) in lower case and bare of all but letters. Spaced-out letters also form a word."""
-    row, code, typed = coded_parts(pc.utf8_split_whitespace(texts))
-    bare = pc.replace_substring_regex(pc.utf8_lower(typed), r"\PL+", "").dictionary_encode()
-    code, words = bare.indices.to_numpy()[code], bare.dictionary
-
-    singles = np.flatnonzero(pc.utf8_length(words).to_numpy()[code] == 1)
-    starts = run_starts(singles - np.arange(len(singles)) + row[singles])
-    runs = pa.ListArray.from_arrays(np.append(starts, len(singles)), words.take(code[singles]))
-    long = np.flatnonzero(runs.value_lengths().to_numpy() >= _SHORTEST_SPACED_WORD)
-    spaced = pc.binary_join(runs.take(long), pa.scalar("", words.type))
-    spaced_codes = len(words) + np.arange(len(spaced))
-    return np.append(row, row[singles[starts[long]]]), np.append(code, spaced_codes), pa.concat_arrays([words, spaced])
-
-
-def windows_of(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Every window of the texts, as (row of each, code of each, windows by code)."""
-    row, code, words = _words(texts)
-    points, lengths = _code_points(words), pc.utf8_length(words).to_numpy() + 2
-    symbol_of = (SYMBOLS - 1 - np.arange(max(points.max(initial=0), letters.max(initial=0)) + 1) % _SHARED).astype("u1")
-    symbol_of[letters] = _END + 1 + np.arange(len(letters))
-
-    offsets = offsets_of(lengths)
-    framed = np.zeros(offsets[-1] + WIDTH, np.uint8)
-    framed[ranges(offsets[:-1] + 1, lengths - 2)] = symbol_of[points]
-    framed[offsets[:-1]], framed[offsets[1:] - 1] = _START, _END
-
-    excess = np.maximum(lengths - WIDTH, 0)
-    counts = 1 + -(-excess // _STRIDE)
-    word = np.repeat(np.arange(len(words)), counts)
-    begins = offsets[word] + np.minimum(ranges(np.zeros_like(counts), counts) * _STRIDE, excess[word])
-    windows = np.lib.stride_tricks.sliding_window_view(framed, WIDTH)[begins] * (np.arange(WIDTH) < lengths[word, None])
-    return np.repeat(row, counts[code]), ranges(offsets_of(counts)[code], counts[code]), windows
+    It is scaled so that a window of all different symbols has a product of 1 with itself.
+    """
 
+    decay: float
 
-def with_inserted_letters(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
-    """Each word with a random letter put in at a random place between two of its own."""
-    place = random.integers(2, np.maximum(np.count_nonzero(windows, axis=1) - 1, 3))[:, None]
-    letter = random.integers(_END + 1, SYMBOLS, place.shape, np.uint8)
-    columns = np.arange(WIDTH)
-    return np.where(columns == place, letter, np.take_along_axis(windows, columns - (columns > place), 1))
+    def _weight(self, span: np.ndarray | int) -> np.ndarray:
+        whole = np.sum(self.decay ** (2 * (np.ptp(_PLACES, axis=1) + 1 - ORDER)))
+        return np.float32(self.decay ** (span - ORDER) / np.sqrt(whole))
 
-
-class SubsequenceKernel:
-    """Inner products of words in the space of their subsequences, where a skipped symbol costs ``decay``."""
-
-    def __init__(self, decay: float) -> None:
-        self._decay = decay
-        self._places = {size: np.array([*combinations(range(size), ORDER)]).T for size in range(ORDER, WIDTH + 1)}
-
-    def norms(self, windows: np.ndarray) -> np.ndarray:
-        """The length of each word's vector, by the kernel's recursion; infinite for a word too short to have one."""
-        norms = np.full(len(windows), np.inf, np.float32)
-        for rows, symbols in _by_length(windows):
-            steps = np.subtract.outer(*[np.arange(len(symbols))] * 2) - 1
-            discount = np.where(steps >= 0, self._decay ** np.abs(steps), 0).astype(np.float32)
-            ending_at = matches = (symbols[:, None] == symbols[None, :]).astype(np.float32)
-            for _ in range(ORDER - 1):
-                ending_at = matches * (discount @ np.tensordot(discount, ending_at, 1))
-            norms[rows] = np.sqrt(ending_at.sum((0, 1)))
-        return norms
+    def _occurrences(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(window, subsequence, weight) of each occurrence."""
+        symbols = windows[:, _PLACES]
+        window, choice = np.nonzero(symbols.all(2))
+        subsequence = np.ravel_multi_index(symbols[window, choice].T, (SYMBOLS,) * ORDER)
+        return window, subsequence, self._weight(np.ptp(_PLACES, axis=1) + 1)[choice]
 
     def between(self, windows: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-        """The matrix of normalised kernel values of words against landmarks."""
-        owner, ids, values = self._unit_vectors(landmarks)
-        starts = run_starts(ids)
-        run_of = np.full(SYMBOLS**ORDER, len(starts), np.int32)
-        run_of[ids[starts]] = np.arange(len(starts))
-        starts = np.append(starts, len(ids))
-        run_lengths = np.diff(starts, append=len(ids))
-
-        products = np.zeros((len(windows), len(landmarks)))
-        for rows, sought, weights in self._occurrences(windows):
-            for row, runs in zip(rows, run_of[sought.T], strict=True):
-                shared = ranges(starts[runs], run_lengths[runs])
-                terms = np.repeat(weights, run_lengths[runs]) * values[shared]
-                products[row] = np.bincount(owner[shared], terms, len(landmarks))
-        return products / self.norms(windows)[:, None]
+        """The matrix of kernel values of windows against landmarks."""
+        held = self._occurrences(landmarks)
+        order = np.argsort(held[1])
+        landmark, known, values = (part[order] for part in held)
+        products = np.zeros((len(windows), len(landmarks)), np.float32)
+        for start in range(0, len(windows), _CHUNK_WINDOWS):
+            window, sought, weights = self._occurrences(windows[start : start + _CHUNK_WINDOWS])
+            first = np.searchsorted(known, sought)
+            matches = np.searchsorted(known, sought, "right") - first
+            shared = ranges(first, matches)
+            cells = np.repeat(start + window, matches) * len(landmarks) + landmark[shared]
+            np.add.at(products.ravel(), cells, np.repeat(weights, matches) * values[shared])
+        return products
 
     def combine(self, landmarks: np.ndarray, factors: np.ndarray) -> np.ndarray:
-        """A weighted sum of the landmarks' unit vectors, with an entry for every possible subsequence."""
-        owner, ids, values = self._unit_vectors(landmarks)
+        """A weighted sum of the landmarks' vectors, with an entry for every possible subsequence."""
+        landmark, subsequence, weights = self._occurrences(landmarks)
         vector = np.zeros(SYMBOLS**ORDER, np.float32)
-        np.add.at(vector, ids, (values * factors[owner]).astype(np.float32))
+        np.add.at(vector, subsequence, (weights * factors[landmark]).astype(np.float32))
         return vector
 
-    def products(self, windows: np.ndarray, vector: np.ndarray) -> np.ndarray:
-        """Each word's product with a vector from :meth:`combine`, at a cost independent of the landmarks."""
-        products = np.zeros(len(windows), np.float32)
-        for rows, ids, weights in self._occurrences(windows):
-            products[rows] = weights @ vector.take(ids)
+    def slide(self, symbols: np.ndarray, vector: np.ndarray) -> np.ndarray:
+        """The product of the window at each place of the symbols with a vector from :meth:`combine`.
+
+        Each occurrence is looked up once for all the windows that hold it, whatever the number of landmarks.
+        """
+        padded, places = np.pad(symbols, (0, WIDTH + 2 * SPAN)).astype(np.intp), len(symbols) + WIDTH
+        pairs = {gap: padded[:-gap] * SYMBOLS + padded[gap:] for gap in range(1, SPAN - 2)}
+        leading = {gap: pair[:places] * SYMBOLS**2 for gap, pair in pairs.items()}
+        products, from_here = np.zeros(len(symbols), np.float32), np.zeros(places, np.float32)
+        for span in range(ORDER, SPAN + 1):
+            for second, third in combinations(range(1, span - 1), 2):
+                subsequences = leading[second] + pairs[span - 1 - third][third : third + places]
+                from_here += self._weight(span) * vector.take(subsequences)
+            # Near a window's end, only the occurrences of the spans so far still fit.
+            for offset in range(0 if span == SPAN else WIDTH - span, WIDTH - span + 1):
+                products += from_here[offset : offset + len(symbols)]
         return products
-
-    def _occurrences(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For runs of words: their rows, the subsequence at each choice of places in each, and each choice's weight."""
-        for rows, symbols in _by_length(windows):
-            a, b, c, d = self._places[len(symbols)]
-            pairs = symbols[:, None].astype(np.int32) * SYMBOLS + symbols[None, :]
-            weights = (self._decay ** (d - a + 1 - ORDER)).astype(np.float32)
-            yield rows, (pairs * SYMBOLS**2)[a, b] + pairs[c, d], weights
-
-    def _unit_vectors(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(word, subsequence, value) of the entries of the words' unit vectors, sorted by subsequence."""
-        terms = [(np.empty(0, int), np.empty(0, np.int32), np.empty(0))]
-        for rows, ids, weights in self._occurrences(windows):
-            terms.append((np.tile(rows, len(weights)), ids.ravel(), np.repeat(weights, len(rows))))
-        owner, ids, weights = map(np.concatenate, zip(*terms, strict=True))
-        entries, entry = np.unique(ids.astype(np.int64) << 32 | owner, return_inverse=True)
-        owner = entries & 0xFFFFFFFF
-        return owner, entries >> 32, np.bincount(entry, weights) / self.norms(windows)[owner]
-
-
-def _by_length(windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Short runs of equally long words, as (rows, symbols by place and word)."""
-    lengths = np.count_nonzero(windows, axis=1)
-    for length in range(ORDER, WIDTH + 1):
-        alike = np.flatnonzero(lengths == length)
-        for start in range(0, len(alike), _CHUNK_WORDS):
-            rows = alike[start : start + _CHUNK_WORDS]
-            yield rows, np.ascontiguousarray(windows[rows, :length].T)

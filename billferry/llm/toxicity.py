@@ -1,13 +1,14 @@
 """Score toxicity with a support vector machine on a subsequence string kernel.
 
-The machine learns from labelled sentences, each of which counts by its most toxic word (the latent
-machine of Andrews et al., 2002), so an insult is not diluted by the text around it. The kernel is
-approximated on Nyström landmarks: training is linear, and the model is a few hundred weighted words.
+The machine learns from labelled sentences. A window slides over each, across its words, and a sentence counts by
+its most toxic window (the latent machine of Andrews et al., 2002), so an insult is not diluted by the text around
+it. The kernel is approximated on Nyström landmarks: training is linear, and the model is a few hundred windows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from functools import cached_property
 
 import numpy as np
@@ -15,17 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billferry.llm.batches import BATCH_BYTES, batched, group_maxima
+from billferry.llm.batches import batched, group_maxima
 from billferry.llm.documents import labelled_sample, text_of
-from billferry.llm.sentences import LabelledSentences, is_original
-from billferry.llm.subsequence_kernel import SubsequenceKernel, windows_of, with_inserted_letters
+from billferry.llm.sentences import SPACE, Sentences, common_letters, is_original, toxic_windows
+from billferry.llm.subsequence_kernel import SYMBOLS, WIDTH, SubsequenceKernel
 from billferry.workspace import materialized
 
-# Each pass of training adds the clean sentences that the last machine found most toxic.
-_PASSES, _EXAMPLES_PER_PASS = 4, 1_000
-
-# Insults with a letter put in are added as examples, each at a fraction of a sentence's weight.
-_DISGUISES, _DISGUISE_WEIGHT = 500, 0.1
+# Insults with a letter or a space put in are added as examples, each at a fraction of a sentence's weight.
+_DISGUISES, _DISGUISE_WEIGHT = 1_000, 0.05
 
 _NEWTON_STEPS = 30
 _LEAST_EIGENVALUE = 1e-4
@@ -34,11 +32,13 @@ _LEAST_EIGENVALUE = 1e-4
 _CLEAN, _SUSPICIOUS = -1.0, -0.5
 
 
-def _summaries(text: np.ndarray, values: np.ndarray, texts: int) -> np.ndarray:
-    """For each text: the highest decision value of its words, how much they add up to, and 1."""
-    suspicious = values > _SUSPICIOUS
-    amount = np.bincount(text[suspicious], values[suspicious] - _SUSPICIOUS, texts)
-    return np.column_stack([group_maxima(text, values, texts, _CLEAN), np.log1p(amount), np.ones(texts)])
+def _summaries(sentences: Sentences, values: np.ndarray) -> np.ndarray:
+    """For each text: the highest decision value of its sentences, what they add up to, how dense that is, and 1."""
+    text, values, texts = sentences.text, sentences.highest(values), sentences.texts
+    amount = np.bincount(text, np.maximum(values - _SUSPICIOUS, 0), texts)
+    percent = 100 * amount / np.maximum(np.bincount(text, np.diff(sentences.bounds), texts), 1)
+    highest = group_maxima(text, values, texts, _CLEAN)
+    return np.column_stack([highest, np.log1p(amount), np.sqrt(percent), np.ones(texts)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -47,24 +47,27 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's decision value is ``bias`` plus its kernel values to the ``landmarks`` times the ``factors``."""
+    """A window's decision value is ``bias`` plus its kernel values to the ``landmarks`` times the ``factors``."""
 
-    letters: np.ndarray
+    letters: str
     kernel: SubsequenceKernel
     landmarks: np.ndarray
     factors: np.ndarray
-    bias: float
-    calibration: np.ndarray
+    bias: float = 0.0
+    calibration: Sequence[float] = (0, 0, 0, -np.inf)
 
     @cached_property
     def _vector(self) -> np.ndarray:
         return self.kernel.combine(self.landmarks, self.factors)
 
+    def decide(self, sentences: Sentences) -> np.ndarray:
+        """The decision value of the window at each place."""
+        return self.kernel.slide(sentences.symbols, self._vector) + self.bias
+
     def score(self, texts: pa.Array) -> pa.Array:
         """The probability that each non-null text is toxic."""
-        row, code, windows = windows_of(texts, self.letters)
-        values = self.kernel.products(windows, self._vector) / self.kernel.norms(windows) + self.bias
-        return pa.array(_logistic(_summaries(row, values[code], len(texts)) @ self.calibration))
+        summaries = [_summaries(part, self.decide(part)) for part in Sentences.in_slices(texts, self.letters)]
+        return pa.array(_logistic(np.vstack([np.empty((0, len(self.calibration))), *summaries]) @ self.calibration))
 
 
 def _fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
@@ -80,11 +83,11 @@ def _fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray)
     return weights
 
 
-def _fit_kernel_svm(
+def fit_kernel_svm(
     kernel: SubsequenceKernel, landmarks: np.ndarray, examples: np.ndarray, signed_costs: np.ndarray
 ) -> tuple[np.ndarray, float]:
     """(a factor per landmark, bias): a linear machine in the Nyström features, expressed in the kernel again."""
-    spectrum, axes = np.linalg.eigh(kernel.between(landmarks, landmarks))
+    spectrum, axes = np.linalg.eigh(kernel.between(landmarks, landmarks).astype(float))
     used = spectrum > _LEAST_EIGENVALUE
     projection = axes[:, used] / np.sqrt(spectrum[used])
     features = kernel.between(examples, landmarks) @ projection
@@ -104,71 +107,124 @@ def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _top(words: np.ndarray, by: np.ndarray, count: int) -> np.ndarray:
-    return words[np.argsort(-by[words], kind="stable")[:count]]
+def _disguised(windows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+    """Each window with a space or a random letter put in between two of its letters."""
+    is_inside = (windows[:, :-1] > SPACE) & (windows[:, 1:] > SPACE)
+    place = (random.random(is_inside.shape) * is_inside).argmax(1, keepdims=True) + 1
+    symbol = np.where(random.random(place.shape) < 0.5, SPACE, random.integers(SPACE + 1, SYMBOLS, place.shape))
+    columns = np.arange(WIDTH)
+    return np.where(columns == place, symbol, np.take_along_axis(windows, columns - (columns > place), 1)).astype("u1")
+
+
+def _distinct(windows: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each different window with its count or the sum of its weights, the heaviest first."""
+    distinct, place = np.unique(windows, axis=0, return_inverse=True)
+    sums = np.bincount(place.ravel(), weights)
+    order = np.argsort(-sums, kind="stable")
+    return distinct[order], sums[order]
+
+
+def _review(model: ToxicityModel, parts: Sequence[Sentences], count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The summaries of all texts, and the top window of each of the ``count`` sentences that seem most toxic."""
+    summaries, windows, heights = [], [], []
+    for part in parts:
+        values = model.decide(part)
+        peaks = part.peaks(values, _CLEAN)
+        summaries.append(_summaries(part, values))
+        windows.append(part.windows(peaks))
+        heights.append(values[peaks])
+    windows, first = np.unique(np.concatenate(windows), axis=0, return_index=True)
+    return np.vstack(summaries), windows[np.argsort(-np.concatenate(heights)[first], kind="stable")[:count]]
 
 
 def train_on_texts(
-    texts: pa.Array, is_toxic: np.ndarray, *, landmarks: int = 512, decay: float = 0.9, cost: float = 10.0
+    texts: pa.Array,
+    is_toxic: np.ndarray,
+    *,
+    landmarks: int = 512,
+    decay: float = 0.8,
+    cost: float = 10.0,
+    passes: int = 3,
+    clean_per_pass: int = 1_000,
 ) -> ToxicityModel:
     """Train on labelled sentences, or on longer texts, whose labels are first handed down to their sentences.
 
-    Half of the ``landmarks`` are the most frequent insults and the rest are the clean words closest to
-    them. If nothing tells the two kinds of text apart, as when one is missing, the model scores all texts 0.
+    Every toxic sentence is an example. A clean sentence matters only if it comes near the margin, so each of the
+    ``passes`` goes through all of them and adds the ``clean_per_pass`` that the last machine found most toxic.
+    Up to half of the ``landmarks`` are the most frequent insults; raise their number if there are many unrelated
+    ones. If nothing tells the two kinds of text apart, as when one is missing, the model scores all texts 0.
     """
-    sentences, kernel = LabelledSentences(texts, is_toxic), SubsequenceKernel(decay)
-    windows, toxic_counts = sentences.windows, sentences.toxic_representatives()
-    toxic = _top(np.flatnonzero(toxic_counts), toxic_counts, _EXAMPLES_PER_PASS)
-    if not len(toxic) or is_toxic.all():
-        return ToxicityModel(sentences.letters, kernel, windows[:0], np.empty(0), 0.0, np.array([0, 0, -np.inf]))
+    model = ToxicityModel(common_letters(texts), SubsequenceKernel(decay), np.empty((0, WIDTH), "u1"), np.empty(0))
+    toxic, clean = (list(Sentences.in_slices(texts.filter(kind), model.letters)) for kind in (is_toxic, ~is_toxic))
+    if not (toxic and clean):
+        return model
+    in_context, bare, evidence = toxic_windows(toxic, clean)
+    if not len(evidence):
+        return model
 
     random = np.random.default_rng(0)
-    drawn = random.choice(toxic, _DISGUISES, p=toxic_counts[toxic] / toxic_counts[toxic].sum())
-    insults = np.concatenate([windows[toxic], with_inserted_letters(windows[drawn], random)])
-    insult_weights = np.append(toxic_counts[toxic], np.full(_DISGUISES, _DISGUISE_WEIGHT))
-
-    norms, clean_counts = kernel.norms(windows), np.zeros(len(windows), int)
-    values = kernel.products(windows, kernel.combine(windows[toxic], np.ones(len(toxic)))) / norms
-    for _ in range(_PASSES):
-        counts = sentences.clean_representatives(values, _CLEAN)
-        added = _top(np.flatnonzero(counts * (clean_counts == 0)), values, _EXAMPLES_PER_PASS)
-        clean_counts[added] = counts[added]
-        clean, frequent = np.flatnonzero(clean_counts), toxic[: landmarks // 2]
-        basis = windows[np.union1d(frequent, _top(clean, values, landmarks - len(frequent)))]
-        signed_costs = cost * np.append(insult_weights, -clean_counts[clean])
-        factors, bias = _fit_kernel_svm(kernel, basis, np.concatenate([insults, windows[clean]]), signed_costs)
-        values = kernel.products(windows, kernel.combine(basis, factors)) / norms + bias
-
-    summaries = _summaries(sentences.text[sentences.sentence], values[sentences.word], len(texts))
-    return ToxicityModel(sentences.letters, kernel, basis, factors, bias, _calibrate(summaries, is_toxic))
+    disguises = _disguised(random.choice(np.concatenate([in_context, bare]), _DISGUISES), random)
+    weights = np.append(np.full(2 * len(bare), 0.5), np.full(_DISGUISES, _DISGUISE_WEIGHT))
+    insults, insult_weights = _distinct(np.concatenate([in_context, bare, disguises]), weights)
+    kinds = (evidence, bare, _disguised(random.choice(bare, landmarks), random))
+    toxic_landmarks = np.unique(np.concatenate([_distinct(kind)[0] for kind in kinds])[: landmarks // 2], axis=0)
+    model = replace(model, landmarks=toxic_landmarks, factors=np.ones(len(toxic_landmarks)))
+
+    # The first machine has none before it to pick its clean examples, so they are drawn at random.
+    drawn = (part.windows(random.integers(part.bounds[-1], size=-(-clean_per_pass // len(clean)))) for part in clean)
+    harmless = np.unique(np.concatenate(list(drawn)), axis=0)
+    for _ in range(passes):
+        closest = np.argsort(-model.kernel.between(harmless, model.landmarks) @ model.factors, kind="stable")
+        basis = np.concatenate([toxic_landmarks, harmless[closest[: landmarks - len(toxic_landmarks)]]])
+        signed_costs = cost * np.append(insult_weights, -np.ones(len(harmless)))
+        factors, bias = fit_kernel_svm(model.kernel, basis, np.concatenate([insults, harmless]), signed_costs)
+        model = replace(model, landmarks=basis, factors=factors, bias=bias)
+        of_clean, nearest = _review(model, clean, clean_per_pass)
+        harmless = np.unique(np.concatenate([harmless, nearest]), axis=0)
+
+    summaries = np.vstack([of_clean, _review(model, toxic, 0)[0]])
+    return replace(model, calibration=_calibrate(summaries, np.arange(len(texts)) >= len(of_clean)))
+
+
+def _within_budget(sample: DataFrame, most_bytes: int) -> DataFrame:
+    """The shortest texts that together fit. Of equally long ones, a hash decides."""
+    size, tie_break = F.octet_length("text"), F.xxhash64("text", "label")
+    rows = sorted(sample.select(size, tie_break, "label").collect())
+    fitting = int(np.searchsorted(np.cumsum([row[0] for row in rows]), most_bytes, "right"))
+    if fitting == len(rows):
+        return sample
+    if lost := {row.label for row in rows} - {row.label for row in rows[:fitting]}:
+        raise ValueError(f"No text with label {min(lost)} fits into {most_bytes} bytes; raise sample_bytes.")
+    last_size, last_hash, _ = rows[fitting - 1]
+    return sample.where((size < last_size) | (size == last_size) & (tie_break <= last_hash))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 8_000, sample_bytes: int = 32 << 20
+    docs: DataFrame, labels: DataFrame, *, sample_rows: int = 8_000, sample_bytes: int = 32 << 20, **training: float
 ) -> ToxicityModel:
     """Train on documents that ``labels`` (doc_id, toxic) marks 0 or 1. Only their texts reach the model.
 
-    At most ``sample_rows`` documents are used, less the longest of them if they exceed ``sample_bytes``.
-    Copies count once, and so do near copies of a toxic document.
+    At most ``sample_rows`` documents are used, less the longest of them if they exceed ``sample_bytes``; it is an
+    error if that leaves out all texts of one label. Copies count once, and so do near copies of a toxic document.
+    Null labels and ids are ignored, a repeated label counts once, and a text with both labels is an example of
+    each. Other keywords go to :func:`train_on_texts`.
     """
     with materialized(labelled_sample(docs, labels, "toxic", sample_rows)) as sample:
-        sizes = np.sort(sample.select(F.octet_length("text")).toArrow()[0].to_numpy())
-        too_long = sizes[np.cumsum(sizes) > sample_bytes].min(initial=np.iinfo(sizes.dtype).max)
-        fitting = sample.where(F.octet_length("text") < int(too_long))
+        fitting = _within_budget(sample, sample_bytes)
         clean, toxic = (fitting.where(F.col("label") == label).toArrow()["text"].sort() for label in (0, 1))
     toxic = toxic.filter(is_original(toxic.combine_chunks()))
     texts = pa.chunked_array(clean.chunks + toxic.chunks, clean.type).combine_chunks()
-    return train_on_texts(texts, np.arange(len(texts)) >= len(clean))
+    return train_on_texts(texts, np.arange(len(texts)) >= len(clean), **training)
 
 
 def _toxicity(model: ToxicityModel) -> Column:
-    return batched(model.score, text_of(), "double", 2 * BATCH_BYTES)
+    return batched(model.score, text_of(), "double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Add ``toxicity``, from 0 to 1, judged on every word of ``text``.
+    """Add ``toxicity``, from 0 to 1, judged on every window of ``text``.
 
-    A null or empty text scores like one without any suspicious word. Each row is scored on its own,
+    A null or empty text scores like one without any suspicious sentence. Each row is scored on its own,
     repeated or not, and nothing is shuffled.
     """
     return docs.withColumn("toxicity", _toxicity(model))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import combinations
+from itertools import combinations, pairwise
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from billferry.llm.subsequence_kernel import ORDER, SubsequenceKernel, common_letters, windows_of
-from billferry.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity, train_on_texts
+from billferry.llm.sentences import Sentences
+from billferry.llm.subsequence_kernel import ORDER, SPAN, WIDTH, SubsequenceKernel
+from billferry.llm.toxicity import drop_toxic, fit_kernel_svm, fit_toxicity, score_toxicity, train_on_texts
 from tests.llm.corpus import DOCS, awkward_rows, keeps_clashing_columns, prose, words
 from tests.support import rows_of
 
@@ -36,21 +37,53 @@ def model():
     return train_on_texts(pa.array(texts), np.array(labels), landmarks=64)
 
 
+def plain_kernel(first, second, decay):
+    def vector(window):
+        weights = Counter()
+        for places in combinations(range(WIDTH), ORDER):
+            if places[-1] - places[0] < SPAN and all(symbols := tuple(window[place] for place in places)):
+                weights[symbols] += decay ** (places[-1] - places[0] + 1 - ORDER)
+        return weights
+
+    vectors, unit = [list(map(vector, windows.tolist())) for windows in (first, second)], vector(range(1, WIDTH + 1))
+    products = [[sum(weight * b[key] for key, weight in a.items()) for b in vectors[1]] for a in vectors[0]]
+    return np.array(products) / sum(weight**2 for weight in unit.values())
+
+
+def all_windows(text):
+    sentences = Sentences.of(pa.array([text]), "abcdnrs")
+    return sentences.symbols, sentences.windows(np.arange(sentences.bounds[-1]))
+
+
+def test_texts_are_spelt_as_sentences_of_small_letters():
+    sentences = Sentences.of(pa.array(["", "Ab,  b-a. a B a ab!\n\n3 a.b", "?", "a b"]), "ab")
+    spelt = "".join("_ ab"[symbol] for symbol in sentences.symbols)
+    found = [spelt[start:stop].strip("_") for start, stop in pairwise(sentences.bounds)]
+    assert found == [" ab ba ", " aba ab ", " ab ", " a b "]
+    assert sentences.text.tolist() == [1, 1, 1, 3]
+
+
 def test_the_kernel_counts_shared_subsequences_by_their_gaps():
-    texts = pa.array(["banana bananas bandana a nab abracadabrabandana"])
-    windows, kernel = windows_of(texts, common_letters(texts))[2], SubsequenceKernel(0.6)
-    vectors = [Counter() for _ in windows]
-    for vector, window in zip(vectors, windows, strict=True):
-        for places in combinations(range(np.count_nonzero(window)), ORDER):
-            vector[window[list(places)].tobytes()] += 0.6 ** (places[-1] - places[0] + 1 - ORDER)
-    products = np.array([[sum(a[key] * b[key] for key in a) for b in vectors] for a in vectors])
-    norms = np.sqrt(np.where(products.diagonal() > 0, products.diagonal(), np.inf))
-    expected = products / np.outer(norms, norms)
+    (symbols, windows), kernel = all_windows("banana bananas bandana. A nab abracadabra"), SubsequenceKernel(0.6)
+    expected = plain_kernel(windows, windows, 0.6)
     assert kernel.between(windows, windows) == pytest.approx(expected, abs=1e-5)
 
     factors = np.linspace(-1, 1, len(windows))
-    folded = kernel.products(windows, kernel.combine(windows, factors)) / kernel.norms(windows)
-    assert folded == pytest.approx(expected @ factors, abs=1e-5)
+    slid = kernel.slide(symbols, kernel.combine(windows, factors))
+    assert slid[: len(windows)] == pytest.approx(expected @ factors, abs=1e-4)
+
+
+def test_with_all_examples_as_landmarks_it_is_the_exact_kernel_machine():
+    examples, unseen = all_windows("bad brass band and a drab crab scans sand")[1][7:-5:2], all_windows("a bad scab")[1]
+    signs, kernel = np.where(np.arange(len(examples)) < 8, 1, -1), SubsequenceKernel(0.8)
+    # Coordinate ascent on the dual of the squared hinge loss. The bias is one more feature, which is always 1.
+    gram = (plain_kernel(examples, examples, 0.8) + 1) * np.outer(signs, signs) + np.eye(len(signs)) / 5
+    duals = np.zeros(len(signs))
+    for place in [*range(len(signs))] * 500:
+        duals[place] = max(0, duals[place] + (1 - gram[place] @ duals) / gram[place, place])
+    factors, bias = fit_kernel_svm(kernel, examples, examples, 5.0 * signs)
+    expected = (plain_kernel(unseen, examples, 0.8) + 1) @ (duals * signs)
+    assert kernel.between(unseen, examples) @ factors + bias == pytest.approx(expected, abs=1e-4)
 
 
 def test_unseen_sentences_are_told_apart(model):
@@ -63,6 +96,36 @@ def test_disguised_insults_are_caught(model, disguise):
     assert model.score(pa.array([sentence(7, disguise)]))[0].as_py() >= 0.3
 
 
+def test_insults_split_by_a_space_are_caught(model):
+    split = [sentence(place, f"{word[:place]} {word[place:]}") for word in INSULTS for place in range(1, len(word))]
+    assert np.mean(model.score(pa.array(split)).to_numpy() >= 0.3) >= 0.9
+
+
+@pytest.mark.parametrize(("first", "second"), [("pond", "scum"), ("go", "rot"), ("bake", "lomi")])
+def test_an_insult_of_two_harmless_words_is_learned(first, second):
+    texts = [sentence(n, f"{first} {prose(4, -n) if n % 5 else ''}{second}") for n in range(1_000)]
+    is_toxic = np.arange(len(texts)) % 5 == 0
+    scores = train_on_texts(pa.array(texts[:600]), is_toxic[:600], landmarks=64).score(pa.array(texts[600:])).to_numpy()
+    assert np.mean(scores[is_toxic[600:], None] > scores[~is_toxic[600:]]) > 0.95
+
+
+def test_over_a_thousand_insults_are_all_learned():
+    insults = ["".join(Random(seed).choices("cdfghjpqwxy", k=8)) for seed in range(1_100)]
+    texts = [sentence(seed, insult) for seed, insult in enumerate(insults * 4 + [None] * 4_400)]
+    model = train_on_texts(pa.array(texts), np.arange(len(texts)) < 4_400, passes=2)
+    assert model.score(pa.array([sentence(0, insult) for insult in insults])).to_numpy().min() >= 0.3
+
+
+def test_texts_of_equal_size_over_the_budget_still_train(frame):
+    examples = [(text.ljust(200 - len(text.encode()) + len(text)), toxic) for text, toxic in labelled(range(300))]
+    docs = frame(DOCS, *((key, text) for key, (text, _) in enumerate(examples)))
+    labels = frame(LABELS, *((key, int(toxic)) for key, (_, toxic) in enumerate(examples)))
+    clean, toxic = fit_toxicity(docs, labels, sample_bytes=300 * 200 - 1).score(pa.array(["", INSULTS[0]])).to_pylist()
+    assert clean < 0.3 <= toxic
+    with pytest.raises(ValueError, match="raise sample_bytes"):
+        fit_toxicity(docs, labels, sample_bytes=200)
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts(model):
     clean, toxic = model.score(pa.array([prose(50_000, 0), prose(50_000, 0) + "dafthead"])).to_pylist()
     assert clean < 0.3 <= toxic
