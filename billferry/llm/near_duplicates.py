@@ -4,7 +4,7 @@
 2. Texts that meet in a band's bucket form a *family*. A bucket links its members to its lowest one only.
 3. The texts of a family meet in tiles of bounded size, where their similarities are computed exactly.
    A tile gives out one link per text, so pairs are never listed, and no partner is ever capped.
-   In a large family a text visits only the tiles where it has a bucket in common with another.
+   In a large family a text visits only the tiles where it shares a bucket with a text of another class.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from billferry.llm.batches import batched, slices
@@ -25,12 +25,15 @@ from billferry.llm.probminhash import ROUNDING, Shingles, band_hashes, link_simi
 from billferry.operators.graph import connected_components
 from billferry.operators.ordered import Sum, look_back
 from billferry.operators.picking import first_per_key
+from billferry.operators.rekeying import repoint
 from billferry.operators.skew import salted_join
 from billferry.workspace import materialize, materialize_observing, materialized
 
 # A text counts as this large at least, which bounds the number of texts in a block as well.
 _LEAST_TEXT_BYTES = 2_048
 
+_OWN_BLOCK = "pmod(xxhash64(node, blocks), blocks)"
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -102,10 +105,14 @@ def _families(buckets: DataFrame) -> DataFrame:
     return stars.selectExpr("high AS node", "low AS family").union(stars.select("low", "low").distinct())
 
 
+def _blocks(nearness: Nearness) -> Column:
+    return F.ceil(F.sum("room") / nearness.block_bytes).alias("blocks")
+
+
 def _with_families(distinct: DataFrame, families: DataFrame, nearness: Nearness) -> DataFrame:
     """The texts that have a ``family``, with the ``room`` that each takes and the ``blocks`` that the family fills."""
     members = distinct.join(families, "node").withColumn("room", F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)))
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("room") / nearness.block_bytes).alias("blocks"))
+    blocks = members.groupBy("family").agg(_blocks(nearness))
     return salted_join(members, blocks, "family", spread_by="node", sized_by=families)
 
 
@@ -129,48 +136,79 @@ def _without_loners(members: DataFrame, nearness: Nearness) -> DataFrame:
     return members.join(loners, "node", "left_anti")
 
 
-def _stray_tiles(large: DataFrame, buckets: DataFrame, nearness: Nearness) -> DataFrame:
-    """A row for each visit of a text to a ``tile``, which pairs a block of strays with a block of their family.
+def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness) -> DataFrame:
+    """Link the lowest texts of the classes that have just grown, in blocks, until none grows any more.
 
-    A text visits a block only if they share a bucket whose texts aren't all of one ``class`` yet. So the work
-    follows the size of the buckets, however large a family their chains make. Blocks are filled in order of
-    the texts' buckets, which puts most neighbours of a text into a few of them.
+    Each pass at least halves their number, so a cluster of any size becomes one class after a few.
     """
-    sides = large.drop("text").withColumn("is_probe", F.expr("explode(array_distinct(array(false, is_stray)))"))
-    lined_up = look_back(
-        sides.join(buckets, "node"), ["family", "is_probe"], ["bands", "node"], "before", Sum("room"), sized_by=sides
-    )
+    grown = links
+    while True:
+        leaders = large.drop("blocks").join(grown.selectExpr("low AS node").distinct(), "node")
+        sizes = leaders.groupBy("family").agg(_blocks(nearness), F.count("*").alias("leaders")).where("leaders > 1")
+        sizes, seen = materialize_observing(sizes, most=F.max("blocks"))
+        if not seen["most"]:
+            return links
+        dealt = salted_join(leaders, sizes, "family", spread_by="node", how="inner")
+        grown = materialize(_link_tiles(dealt.selectExpr("*", f"{_OWN_BLOCK} AS tile", "true AS is_probe"), nearness))
+        links = repoint(links, grown, "low").union(grown)
+        if seen["most"] == 1:
+            return links
+
+
+def _contested_sides(classed: DataFrame) -> DataFrame:
+    """The buckets (``bands``) in which each text may still meet another class, as the probed side and as a probe.
+
+    A text probes only the buckets that its class doesn't lead by number, since any pair of two classes has such a text.
+    """
+    entries = classed.withColumn("band", F.explode("bands")).drop("bands")
+    shares = entries.groupBy("band", "class").count().groupBy("band")
+    leaders = shares.agg(F.expr("max(struct(count, class)).class AS leader"), F.count("*").alias("classes"))
+    contested = salted_join(entries, leaders.where("classes > 1"), "band", spread_by="node", how="inner")
+    sides = contested.withColumn("is_probe", F.expr("explode(array_distinct(array(false, class != leader)))"))
+    bands = F.sort_array(F.collect_list("band")).alias("bands")
+    return sides.groupBy("family", "node", "room", "class", "is_probe").agg(bands)
+
+
+def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
+    """(node, is_probe, tile) for each visit of a text to a tile, which pairs a block of probes with a probed block.
+
+    A text visits a block only if that has a text of another class in one of its buckets. So the work follows
+    the size of the buckets, however large a family their chains make. Blocks are filled in order of the texts'
+    buckets, which puts most neighbours of a text into a few of them.
+    """
+    lined_up = look_back(sides, ["family", "is_probe"], ["bands", "node"], "before", Sum("room"))
     blocked = lined_up.selectExpr("node", "class", "is_probe", "bands", f"before DIV {nearness.block_bytes} AS block")
-    seats = materialize(blocked).withColumn("band", F.explode("bands"))
-    by_bucket = seats.groupBy("band").agg(
-        F.expr("collect_set(block) FILTER (WHERE is_probe)").alias("probing"),
-        F.expr("collect_set(block) FILTER (WHERE NOT is_probe)").alias("probed"),
-        F.expr("min(class) < max(class)").alias("is_open"),
+    seats = materialize(blocked).withColumn("band", F.explode("bands")).drop("bands")
+    hosts = seats.groupBy(F.expr("struct(band, NOT is_probe AS is_probe) AS seat"), F.expr("block AS other")).agg(
+        F.min("class").alias("lowest"), F.max("class").alias("highest")
     )
-    met = salted_join(seats, by_bucket.where("is_open"), "band", spread_by="node", how="inner")
-    others = F.expr("array_distinct(flatten(collect_list(IF(is_probe, probed, probing))))").alias("others")
-    visits = met.groupBy("node", "is_probe", "block").agg(others).join(large, "node")
-    tile = F.expr("IF(is_probe, array(block, other), array(other, block))")
-    return visits.withColumn("other", F.explode("others")).withColumn("tile", tile)
+    guests = seats.withColumn("seat", F.struct("band", "is_probe"))
+    met = salted_join(guests, hosts, "seat", spread_by="node", how="inner")
+    tile = "IF(is_probe, array(block, other), array(other, block)) AS tile"
+    return met.where("lowest != class OR highest != class").selectExpr("node", "is_probe", tile).distinct()
 
 
 def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness) -> DataFrame:
     """(high, low) from each text that has a near one to the lowest node of its class.
 
-    First each block of a family is linked within itself and to the family's lowest text. That settles all
-    small families, and large ones made of variants of one text. The *strays* of a large family, those not
-    yet connected to its lowest text, are then compared with the texts of their buckets. Texts that merely
-    fill in one template are ruled out before that, in linear time.
+    First each block of a family is linked within itself and to the family's lowest text, which settles all
+    small families. In a large one, texts that merely fill in one template are ruled out, and the classes found
+    so far are joined through one text each; both take linear time. Only where a bucket then still holds several
+    classes are its texts compared across blocks.
     """
-    first_tiles = "explode(IF(node = family, sequence(0, blocks - 1), array(pmod(xxhash64(node), blocks)))) AS tile"
+    first_tiles = f"explode(IF(node = family, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS tile"
     links = materialize(_link_tiles(members.selectExpr("*", first_tiles, "true AS is_probe"), nearness))
+    large, seen = materialize_observing(_without_loners(members.where("blocks > 1"), nearness), texts=F.count("*"))
+    if not seen["texts"]:
+        return links
 
-    placed = _without_loners(members.where("blocks > 1"), nearness).join(links.toDF("node", "low"), "node", "left")
-    classed = placed.withColumn("class", F.nvl("low", "node")).withColumn("is_stray", F.expr("class != family"))
-    large, seen = materialize_observing(classed, strays=F.count_if("is_stray"))
-    if not seen["strays"]:
+    links = _join_classes(large, links, nearness)
+    placed = large.join(links.toDF("node", "low"), "node", "left").join(buckets, "node")
+    with materialized(placed.selectExpr("family", "node", "room", "nvl(low, node) AS class", "bands")) as classed:
+        sides, seen = materialize_observing(_contested_sides(classed), texts=F.count("*"))
+    if not seen["texts"]:
         return links
-    return connected_components(links.union(_link_tiles(_stray_tiles(large, buckets, nearness), nearness)))
+    return connected_components(links.union(_link_tiles(_visits(sides, nearness).join(large, "node"), nearness)))
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:

@@ -86,21 +86,37 @@ def test_classes_equal_those_of_all_pairs(frame, configure, block_bytes, heavy_r
     assert sorted(rows_of(found)) == [(key, low, key == low) for key, low in enumerate(classes_by_all_pairs(texts))]
 
 
-def test_a_long_chain_of_versions_costs_a_few_visits_per_text(spark, frame):
-    visits = spark.sparkContext.accumulator(0)
+def classes_and_visits(docs, **settings):
+    """The size of each class, and the number of texts that were sent to tiles."""
+    visits = docs.sparkSession.sparkContext.accumulator(0)
 
     class Counting(Nearness):
         def link_tile(self, tile):
             visits.add(len(tile))
             return super().link_tile(tile)
 
+    return dict(rows_of(near_duplicate_classes(docs, Counting(**settings)).groupBy("class_id").count())), visits.value
+
+
+@pytest.mark.parametrize(("copies", "outsiders", "block_bytes"), [(8_000, 1, 1 << 20), (2_000, 6, 40_000)])
+def test_a_cluster_behind_outsiders_costs_a_few_visits_per_text(frame, copies, outsiders, block_bytes):
+    tokens = words(100, 0)
+    # Each outsider is three quarters like the cluster: enough to share its buckets, and too little to join it.
+    far = [[f"far{n}" if place % 30 == 10 + 3 * n else word for place, word in enumerate(tokens)] for n in range(6)]
+    texts = map(" ".join, far[:outsiders] + [[*tokens, f"copy{number}"] for number in range(copies)])
+    classes, visits = classes_and_visits(frame(DOCS, *enumerate(texts)), block_bytes=block_bytes)
+    assert classes == {**dict.fromkeys(range(outsiders), 1), outsiders: copies}
+    assert visits < 3 * copies
+
+
+def test_a_long_chain_of_versions_costs_a_few_visits_per_text(frame):
     tokens = words(4_900, 0)
     chain = [" ".join(tokens[start : start + 100]) for start in range(0, 4_800, 8)]
     Random(0).shuffle(chain)
-    found = near_duplicate_classes(frame(DOCS, *enumerate(chain)), Counting(block_bytes=20_000))
-    assert rows_of(found.groupBy("class_id").count()) == [(0, len(chain))]
+    classes, visits = classes_and_visits(frame(DOCS, *enumerate(chain)), block_bytes=20_000)
+    assert classes == {0: len(chain)}
     # The chain fills 62 blocks, so meeting all of them from both sides would take 124 visits.
-    assert visits.value < 20 * len(chain)
+    assert visits < 20 * len(chain)
 
 
 def test_one_of_each_awkward_row_stays(awkward_docs):
