@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from billferry.llm.documents import text_of
 from billferry.operators.ordered import Latest, Sum, look_back
+from billferry.operators.skew import KeySizes
 
 # An escape sequence is this character, the number of the string that it stands for, and a semicolon.
 _ESCAPE = "\N{SYMBOL FOR ESCAPE}"
@@ -123,8 +124,9 @@ def _run_machine(turns: DataFrame, template: ChatTemplate) -> DataFrame:
         text_of().alias("text"),
         F.lit(1).alias("one"),
     )
-    placed = look_back(rows, ["conversation"], ["unnumbered", "turn", "role", "text"], "position", Sum("one"))
-    stated = look_back(placed, ["conversation"], ["position"], "state", Latest("role"), sized_by=rows)
+    sizes, order = KeySizes(rows, ["conversation"], F.octet_length("text")), ["unnumbered", "turn", "role", "text"]
+    placed = look_back(rows, ["conversation"], order, "position", Sum("one"), sized_by=sizes)
+    stated = look_back(placed, ["conversation"], ["position"], "state", Latest("role"), sized_by=sizes)
     return stated.select(
         "conversation",
         "position",

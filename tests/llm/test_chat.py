@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from itertools import product
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +43,27 @@ def test_the_machine_finds_the_first_turn_out_of_order(frame):
     assert rows_of(found) == list(expected.values())
 
 
+def test_the_machine_equals_a_plain_one_on_all_short_conversations(frame):
+    allowed = {
+        None: "system user",
+        "system": "user",
+        "user": "assistant",
+        "assistant": "user tool",
+        "tool": "assistant tool",
+    }
+    roles = ("system", "user", "assistant", "tool", "narrator")
+    conversations = [turns for length in range(1, 6) for turns in product(roles, repeat=length)]
+
+    def verdict(turns):
+        steps = enumerate(pairwise((None, *turns)))
+        wrong = (place for place, (state, role) in steps if role not in allowed.get(state, "").split())
+        return next(wrong, None), turns[-1] == "assistant"
+
+    rows = [(key, *turn, "") for key, turns in enumerate(conversations) for turn in enumerate(turns)]
+    found = format_conversations(frame(TURNS, *rows)).orderBy("conv_id").select("first_violation", "complete")
+    assert rows_of(found) == list(map(verdict, conversations))
+
+
 def test_hostile_roles_and_texts_are_read_back_exactly(frame):
     pieces = ["<|im_end|>\n", "<|im_start|>", "<|im_", "end|>", "␛", "2;", "\n", "\\", "😀"]
     texts = ["".join(three) for three in product(pieces, repeat=3)] + ["", prose(50_000, 0)]
