@@ -17,7 +17,7 @@ from billferry.llm.filter_audit import audit_filters
 from billferry.llm.near_duplicates import near_duplicate_classes
 from billferry.llm.packing import pack_documents
 from billferry.llm.quality import judge_quality, learn_quality_rules
-from billferry.llm.repeats import bytes_outside, with_repeated_spans
+from billferry.llm.repeats import bytes_outside, text_outside, with_repeated_spans
 from billferry.llm.sharding import assign_shards
 from billferry.llm.token_counts import count_tokens
 from billferry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -64,13 +64,18 @@ def classify_near_duplicates(spark: SparkSession, data: Source | str) -> DataFra
 
 
 def measure_repeats(spark: SparkSession, data: Source | str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice or more, and a digest of the rest."""
+    """Each document without the 400-byte strings that occur twice or more: what went, and the ``text`` that is left.
+
+    ``kept_sha256`` digests the remaining bytes exactly, while ``text`` also lacks any character that was cut in two.
+    """
     return with_repeated_spans(Source.of(spark, data)["documents"]).select(
         "doc_id",
         F.length(bytes_of()).cast("bigint").alias("n_bytes"),
         F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside(bytes_of(), F.col("spans")), 256).alias("kept_sha256"),
+        text_outside(bytes_of(), F.col("spans")).alias("text"),
+        "spans",
     )
 
 

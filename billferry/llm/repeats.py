@@ -124,19 +124,23 @@ def _to_character_start(data: Column, place: Column, step: int) -> Column:
     return F.aggregate(F.array_repeat(F.lit(0), 3), place, move)
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
-    """Cut the spans of :func:`with_repeated_spans` out of ``text``, with any character that they cover in part.
-
-    A row whose text is cut away entirely is dropped. Rows without a span, null texts among them, are unchanged.
-    """
-    name, data = unused_name(docs, "spans"), bytes_of()
+def text_outside(data: Column, spans: Column) -> Column:
+    """:func:`bytes_outside` as valid text: a character that a span covers in part goes too."""
 
     def widen(span: Column) -> Column:
         start, stop = _to_character_start(data, span.start, -1), _to_character_start(data, span.stop, 1)
         return F.struct(start.alias("start"), stop.alias("stop"))
 
+    return bytes_outside(data, F.transform(spans, widen)).cast("string")
+
+
+def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+    """Cut the spans of :func:`with_repeated_spans` out of ``text``, with any character that they cover in part.
+
+    A row whose text is cut away entirely is dropped. Rows without a span, null texts among them, are unchanged.
+    """
+    name = unused_name(docs, "spans")
     is_untouched = F.size(name) == 0
-    remainder = bytes_outside(data, F.transform(name, widen)).cast("string")
     cut = with_repeated_spans(docs, length, name=name)
-    cut = cut.withColumn("text", F.when(is_untouched, F.col("text")).otherwise(remainder))
+    cut = cut.withColumn("text", F.when(is_untouched, F.col("text")).otherwise(text_outside(bytes_of(), F.col(name))))
     return cut.where(is_untouched | (F.col("text") != "")).drop(name)
