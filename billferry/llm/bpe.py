@@ -181,7 +181,11 @@ def decode_ids(encoded: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """:func:`encode_texts` and then :func:`decode_ids` in one pass, which shows whether a tokenizer loses anything."""
+    """:func:`encode_texts` and then :func:`decode_ids` in one pass, which shows whether a tokenizer loses anything.
+
+    A null or empty text has no ``ids`` and is ``decoded`` as ''. Each row is handled on its own and whole,
+    repeated or not, and its other columns are kept.
+    """
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         ids = tokenizer.encode(texts)

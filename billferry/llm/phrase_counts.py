@@ -146,7 +146,7 @@ class _Pass:
         return np.stack(levels).compress(levels[self.sizes[0]] != 0, 1)
 
     def _subtree_sums(self, keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From sorted keys, those of their prefixes that are to be counted, padded and sorted too, with their counts."""
+        """The prefixes of sorted keys that are to be counted, padded and sorted too, with their counts."""
         opens, found = np.arange(len(counts)) == 0, []
         for size, ids in enumerate(keys):
             opens[1:] |= ids[1:] != ids[:-1]

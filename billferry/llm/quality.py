@@ -33,7 +33,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, *, sample_rows: int
     """Rules that reject documents like those to which ``labels`` (doc_id, quality) gives 0 rather than 1.
 
     They are learned from the statistics of at most ``sample_rows`` labelled documents, less those that fail
-    the fixed rules anyway. Without examples of both kinds there are no rules.
+    the fixed rules anyway. Without examples of both kinds there are no rules. Null labels and ids are ignored,
+    repeated labels and copies count once, and a text with both labels is an example of each.
     """
     measured = with_statistics(labelled_sample(docs, labels, "quality", sample_rows)).where(f"NOT ({_BASE_FAILED})")
     examples = measured.withColumns(_features()).select(*_RATIOS, "label").toArrow()

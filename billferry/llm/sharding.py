@@ -50,6 +50,7 @@ def assign_shards(docs: DataFrame, shards: int, *, capacity: int | None = None)
     which makes the sizes near equal. With it, they go into as few shards of that many bytes as best fit
     finds, and it is an error if that is more than ``shards``. Equal texts always share a shard; a group
     of them that exceeds the capacity has one to itself. With very few groups some shards stay empty.
+    A group's size is rounded up by at most 0.2% for packing, so an exact fit needs that much room to spare.
 
     Slots follow ``doc_id``, nulls first. A null text is an empty one. Every row gets a slot, with a null
     or repeated id too.
@@ -69,7 +70,7 @@ def assign_shards(docs: DataFrame, shards: int, *, capacity: int | None = None)
         counts = dict(ranked.groupBy("rounded").count().collect())
         runs = fill_bins_evenly(counts, shards) if capacity is None else best_fit_decreasing(counts, capacity, shards)
         if runs is None:
-            raise ValueError(f"The documents don't fit into {shards} shards of {capacity} bytes.")
+            raise ValueError(f"Rounded up by up to 0.2%, the sizes don't fit into {shards} shards of {capacity} bytes.")
         placed = salted_join(rows, _shard_of_groups(ranked, runs), "group", spread_by="doc_id", how="inner")
         numbered = number_rows(placed, ["shard", "doc_id", "group"], "number")
     firsts = F.broadcast(numbered.groupBy("shard").agg(F.min("number").alias("first")))

@@ -96,7 +96,7 @@ class Split:
         return [(offset, end) for offset in own if (end := end_of(offset))]
 
     def records(self, offset: int, successor: int) -> Iterator[tuple[dict[str, str], bytes]]:
-        """(fields, block) of the record that a candidate stands for, or of each if it is a member that holds several."""
+        """(fields, block) of the record that a candidate stands for, or of each if it is a member with several."""
         data, start = self._read(offset, successor - offset), 0
         data = zlib.decompress(data, _GZIP_WINDOW) if self._is_compressed else data
         while start < len(data):

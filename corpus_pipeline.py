@@ -1,7 +1,11 @@
 """From raw documents to packed training sequences, by the operators of :mod:`billferry.llm`.
 
-Each stage takes the documents that the one before it kept. Its result is stored in the shared folder, so
-a lost executor costs part of one stage at most. ``sf_dir`` holds the tables ``documents`` and ``labels``.
+Each stage takes the documents that the one before it kept. Its result is stored in the shared folder until
+the next is complete, so a lost executor costs part of one stage at most.
+``sf_dir`` holds the tables ``documents`` and ``labels``.
+
+Every stage takes texts whole, however long, and gives no rows for none. All but the last keep any further
+columns as they are, whatever their names.
 """
 
 from __future__ import annotations
@@ -15,36 +19,54 @@ from billferry.llm.quality import drop_low_quality, learn_quality_rules
 from billferry.llm.repeats import remove_repeats
 from billferry.llm.toxicity import drop_toxic
 from billferry.sources import Source
-from billferry.workspace import materialize
+from billferry.workspace import Passes
 
 # Short enough for any passage of over fifty words of ordinary length.
 PASSAGE_BYTES = 250
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labelled documents finds toxic."""
+    """Drop the documents that a model trained on the folder's labelled documents finds toxic.
+
+    Each row is judged by its text alone, so repeated rows share one fate. Null and empty texts stay.
+    """
     source = Source.of(spark, sf_dir)
     return drop_toxic(docs, jobs.toxicity_model(source["documents"], source["labels"]), jobs.TOXICITY_THRESHOLD)
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the fixed rules, or those learned from the folder's labelled documents, reject."""
+    """Drop the documents that the fixed rules, or those learned from the folder's labelled documents, reject.
+
+    Each row is judged by its text alone, so repeated rows share one fate. Null and empty texts are too short, and go.
+    """
     source = Source.of(spark, sf_dir)
     return drop_low_quality(docs, learn_quality_rules(source["documents"], source["labels"]))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each class of copies and near copies."""
+    """Keep the document with the lowest id of each class of copies and near copies.
+
+    Null, empty and blank texts form one class. A null id ranks last, a digest of the text decides between
+    equal ids, and a repeated row stays once.
+    """
     return drop_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every long passage that still occurs twice or more, and drop what has no text left."""
-    return remove_repeats(docs, PASSAGE_BYTES).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Cut out every long passage that still occurs twice or more, and drop what has no text left.
+
+    Null, empty and short texts stay as they are, and repeated rows cut each other away. ``n_chars``, if
+    there is such a column, becomes the length of what is left.
+    """
+    cut = remove_repeats(docs, PASSAGE_BYTES)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else cut
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces, with their ids, in sequences of 2,048 tokens."""
+    """Tokenize the documents and place their pieces, with their ids, in sequences of 2,048 tokens.
+
+    A null or empty text is just its end mark. Every row is packed, a repeated one too, and other columns are dropped.
+    """
     return jobs.packed_pieces(docs)
 
 
@@ -59,7 +81,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents, and return the packed pieces."""
-    docs = Source.of(spark, sf_dir)["documents"]
+    docs, results = Source.of(spark, sf_dir)["documents"], Passes()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs, _ = results.store(stage(spark, docs, sf_dir))
     return docs

@@ -67,7 +67,8 @@ def audit_one_by_one(docs, labels):
     judged = []
     for key, text, source in docs:
         words, distinct, code_points, capitals, symbols = plain_counts(text or "")
-        is_copy = any(None not in (key, other) and other < key and (same or "") == (text or "") for other, same, _ in docs)
+        equal = [other for other, same, _ in docs if (same or "") == (text or "")]
+        is_copy = any(None not in (key, other) and other < key for other in equal)
         fails = (words < 200, 2 * distinct < words, 50 * capitals > code_points, symbols, is_copy)
         marks = [key is not None and any(row[0] == key and row[kind] == 1 for row in labels) for kind in (1, 2)]
         judged.append((source or "", {letter for letter, fail in zip("ABCDE", fails, strict=True) if fail}, *marks))
@@ -80,7 +81,8 @@ def audit_one_by_one(docs, labels):
                 removed, left = ([row for row in left if (letter in row[0]) == gone] for gone in (True, False))
                 failing, unique = sum(letter in row[0] for row in own), sum(row[0] == {letter} for row in own)
                 lost = (sum(row[kind] for row in removed) for kind in (1, 2))
-                steps.append((part, "".join(order), step, len(left), len(removed), failing - len(removed), unique, *lost))
+                counts = len(left), len(removed), failing - len(removed), unique, *lost
+                steps.append((part, "".join(order), step, *counts))
                 shapley[part, letter] += len(removed)
     return sorted((*row, shapley[row[0], row[1][row[2] - 1]]) for row in steps)
 

@@ -9,6 +9,25 @@ from tests.llm.corpus import awkward_rows, keeps_clashing_columns, prose
 from tests.support import rows_of
 
 
+def dictionary(text):
+    """The phrases by their definition: from each place, the shortest string that isn't one yet."""
+    found, start = set(), 0
+    while stop := next((stop for stop in range(start + 1, len(text) + 1) if text[start:stop] not in found), None):
+        found.add(text[start:stop])
+        start = stop
+    return found
+
+
+def signature(text):
+    def mixed(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value ^ value >> 31
+
+    sums = (sum(mixed(place << 32 | ord(one)) for place, one in enumerate(phrase, 1)) for phrase in dictionary(text))
+    return sorted({mixed(total % 2**64) >> 33 for total in sums})[:128]
+
+
 def test_each_phrase_is_the_shortest_new_string():
     assert phrases("abababaab") == ["a", "b", "ab", "aba"]
     assert phrases("") == []
@@ -19,7 +38,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_phrases(frame, size, toleranc
     text, other = prose(900, 1), prose(900, 2)
     pairs = [(text, text[:cut] + other[cut:]) for cut in (0, 2_000, 4_000)] + [(text, text), (text, "жук"), ("ab", "")]
     printed = with_fingerprints(frame("a string, b string", *pairs, (None, "")), {"a": "first", "b": "second"}, size)
-    dictionaries = [(set(phrases(a)), set(phrases(b))) for a, b in pairs]
+    dictionaries = [(dictionary(a), dictionary(b)) for a, b in pairs]
     expected = [*(len(a & b) / len(a | b) for a, b in dictionaries), 1]
     found = [value for (value,) in rows_of(printed.select(likeness("first", "second", size)))]
     assert found == pytest.approx(expected, abs=tolerance)
@@ -28,7 +47,7 @@ def test_likeness_is_the_jaccard_similarity_of_the_phrases(frame, size, toleranc
 def test_a_fingerprint_depends_on_the_text_alone(awkward_docs):
     printed = with_fingerprints(awkward_docs)
     found = rows_of(printed.select("text", "fingerprint"))
-    assert [len(hashes) for _, hashes in found] == [min(len(phrases(text or "")), 128) for _, text in awkward_rows()]
+    assert [hashes for _, hashes in found] == [signature(text or "") for _, text in awkward_rows()]
     assert dict(found) == dict(rows_of(with_fingerprints(awkward_docs.repartition(3)).select("text", "fingerprint")))
     assert keeps_clashing_columns(printed)
 

@@ -13,8 +13,10 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from billferry.llm import jobs
+from billferry.llm.bpe import BpeTokenizer, round_trip
+from billferry.llm.quality import judge_quality, learn_quality_rules
 from billferry.workspace import materialize
-from tests.llm.corpus import awkward_rows, with_clashing_columns
+from tests.llm.corpus import DOCS, awkward_rows, keeps_clashing_columns, with_clashing_columns
 from tests.llm.test_near_duplicates import classes_by_all_pairs
 from tests.llm.test_repeats import spans_and_rest
 from tests.support import rows_of
@@ -31,13 +33,22 @@ def texts(small_data):
 
 
 def test_repeats_are_measured_exactly(spark, small_data, texts):
-    expected = [
-        (key, len(text.encode()), len(text.encode()) - len(rest), len(spans), sha256(rest).hexdigest())
-        for (key, text), (spans, rest) in zip(texts.items(), spans_and_rest(texts.values(), 400), strict=True)
-    ]
+    expected = []
+    for (key, text), (spans, rest) in zip(texts.items(), spans_and_rest(texts.values(), 400), strict=True):
+        counts = len(text.encode()), len(text.encode()) - len(rest), len(spans)
+        listed = [{"start": start, "stop": stop} for start, stop in spans]
+        expected.append((key, *counts, sha256(rest).hexdigest(), rest.decode(errors="ignore"), listed))
     assert sorted(rows_of(jobs.measure_repeats(spark, small_data))) == expected
 
 
+def test_awkward_rows_make_the_round_trip(awkward_docs, no_docs, tokenizer_dir):
+    library = Tokenizer.from_file(str(tokenizer_dir / jobs.BYTE_TOKENIZER))
+    found = round_trip(awkward_docs.selectExpr("*", "'old' AS ids"), BpeTokenizer.named(jobs.BYTE_TOKENIZER))
+    texts = [text or "" for _, text in awkward_rows()]
+    assert rows_of(found.select("ids", "decoded")) == [(library.encode(text).ids, text) for text in texts]
+    assert keeps_clashing_columns(found) and round_trip(no_docs, tokenizer).isEmpty()
+
+
 def test_digests_and_counts_of_ids(spark, small_data, texts, tokenizer_dir):
     library = Tokenizer.from_file(str(tokenizer_dir / jobs.BYTE_TOKENIZER))
     encoded = [(key, text.encode(), library.encode(text).ids) for key, text in texts.items()]
@@ -60,9 +71,21 @@ def test_sequences_hold_the_right_ids_and_little_padding(spark, small_data, text
 
 
 def test_all_forty_shards_are_used(spark, medium_data):
-    loads = dict(rows_of(jobs.plan_shards(spark, medium_data).groupBy("shard").sum("size")))
+    placed = jobs.plan_shards(spark, medium_data)
+    loads = dict(rows_of(placed.groupBy("shard").sum("size")))
     assert sorted(loads) == list(range(40))
     assert max(loads.values()) < 1.02 * min(loads.values())
+    stored = {key: text.encode() for key, text in by_id(medium_data, "documents", "text").items()}
+    expected = [(key, len(data) + 16, crc32(data), "bytes", None) for key, data in stored.items()]
+    assert sorted(rows_of(placed.drop("shard", "slot"))) == expected
+
+
+def test_quality_rules_hold_for_unseen_labels(spark, medium_data):
+    docs, labels = (spark.read.parquet(f"{medium_data}/{name}.parquet") for name in ("documents", "labels"))
+    rules = learn_quality_rules(docs, labels.where("doc_id % 3 > 0"))
+    unseen = judge_quality(docs.join(labels.where("doc_id % 3 = 0"), "doc_id"), rules).where("NOT base_failed")
+    kept, quality = np.array(rows_of(unseen.select("kept", "quality"))).T
+    assert np.mean(kept == quality) > max(0.95, np.mean(quality))
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, medium_data):
@@ -99,12 +122,49 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, small_data, texts, tok
     assert {piece.doc_id for piece in pieces} == set(cut)
 
 
-def test_the_stages_take_awkward_rows(spark, frame, small_data, tokenizer_dir):
-    rows = ({"doc_id": key, "text": text} for key, text in awkward_rows())
-    docs = frame("doc_id bigint, text string, lang string, source string, n_chars bigint", *rows)
-    for _, stage in corpus_pipeline.STAGES:
-        found = {row.doc_id for row in stage(spark, with_clashing_columns(docs), small_data).collect()}
-        assert found and found <= {key for key, _ in awkward_rows()}
+@pytest.fixture
+def stage_input(frame, medium_data):
+    """Awkward rows, with a sound text under a null id and in a repeated row, and a toxic one."""
+    known = by_id(medium_data, "documents", "text")
+    toxic, quality = (by_id(medium_data, "labels", label) for label in ("toxic", "quality"))
+    sound = next(known[key] for key in quality if quality[key] and not toxic[key] and len(known[key]) > 2_000)
+    # Made up for the test.
+    insulting = f"{sound} {'You stupid idiot, worthless scum, pathetic loser. ' * 5}"
+    rows = [*awkward_rows(), (None, sound), (200, sound), (200, sound), (201, insulting)]
+    return rows, with_clashing_columns(frame(DOCS, *rows))
+
+
+def kept_by(stage, docs, data):
+    kept = materialize(stage(docs.sparkSession, docs, data))
+    assert kept.columns == docs.columns and keeps_clashing_columns(kept)
+    return Counter(rows_of(kept.select("doc_id", "text")))
+
+
+def test_the_filtering_stages_judge_each_awkward_row_on_its_own(stage_input, medium_data):
+    rows, docs = stage_input
+    assert kept_by(corpus_pipeline.filter_toxicity, docs, medium_data) == Counter(rows[:-1])
+    short_and_sound = docs.where((docs.doc_id < 100) | (docs.text == rows[-2][1]))
+    assert kept_by(corpus_pipeline.filter_quality, short_and_sound, medium_data) == Counter(rows[-4:-1])
+
+
+def test_the_later_stages_take_awkward_rows(spark, awkward_docs, small_data, tokenizer_dir):
+    rows, blank_copies = awkward_rows(), {(1, ""), (2, " \n\t ")}
+    distinct = kept_by(corpus_pipeline.keep_one_of_near_duplicates, awkward_docs, small_data)
+    assert distinct == Counter(set(rows) - blank_copies)
+
+    counted = spans_and_rest([text or "" for _, text in rows], corpus_pipeline.PASSAGE_BYTES)
+    cut = [
+        (key, rest.decode() if spans else text)
+        for (key, text), (spans, rest) in zip(rows, counted, strict=True)
+        if rest or not spans
+    ]
+    assert kept_by(corpus_pipeline.cut_repeated_passages, awkward_docs, small_data) == Counter(cut)
+
+    library, tokens = Tokenizer.from_file(str(tokenizer_dir / jobs.WORD_TOKENIZER)), Counter()
+    for key, text in rows:
+        tokens[key] += len(library.encode(text or "").ids) + 1
+    pieces = corpus_pipeline.pack_sequences(spark, awkward_docs, small_data)
+    assert dict(rows_of(pieces.groupBy("doc_id").sum("length"))) == tokens
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, small_data, tmp_path, tokenizer_dir):

@@ -26,7 +26,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(block, length=None, fields=b""):
-    return b"WARC/1.0\r\nWARC-Type: resource\r\n%bcontent-length: %d\r\n\r\n%b\r\n\r\n" % (fields, length or len(block), block)
+    head = b"WARC/1.0\r\nWARC-Type: resource\r\n%bcontent-length: %d" % (fields, length or len(block))
+    return b"%b\r\n\r\n%b\r\n\r\n" % (head, block)
 
 
 def read_in_one_go(path):
@@ -155,7 +156,7 @@ def test_a_task_that_fails_leaves_no_archive(spark, configure, tmp_path):
 def test_a_revisit_without_its_response_has_no_original(frame):
     records = [("response", "a", None, 1), ("revisit", "b", "a", 2), ("revisit", "c", "gone", 3), (None, "d", "a", 4)]
     found = with_originals(frame("record_type string, record_id string, refers_to string, row int", *records), "row")
-    assert sorted(rows_of(found.select("record_id", "original.row"))) == [("a", None), ("b", 1), ("c", None), ("d", None)]
+    assert dict(rows_of(found.select("record_id", "original.row"))) == {"a": None, "b": 1, "c": None, "d": None}
 
 
 def test_no_pages_give_no_records(spark, frame):
