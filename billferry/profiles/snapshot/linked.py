@@ -11,7 +11,7 @@ from billferry.functions.dates import period_bound
 from billferry.functions.network import dotted, low_32_bits
 from billferry.functions.numbers import megabits
 from billferry.functions.text import unless_empty
-from billferry.operators.accounts import inherit_from_company
+from billferry.operators.accounts import IS_LIVE, inherit_from_company
 from billferry.operators.joins import lookup, with_title
 from billferry.operators.layouts import STATUS_FIELDS, with_status
 from billferry.operators.logins import clean_logins, one_per_login
@@ -38,9 +38,7 @@ def company_billed(source: Source, options: Options) -> Records:
 def tariff_history(source: Source, options: Options) -> Records:
     """Live subscribers with the tariff in force at ``as_of`` and their next planned change."""
     links, tariffs = source["tariff_links"], source.codes("tariff")
-    live = accounts(source, options, "balance", "status_code", "deleted_at").where(
-        "status_code IN (1, 4) AND deleted_at IS NULL"
-    )
+    live = accounts(source, options, "balance", "status_code", "deleted_at").where(IS_LIVE)
     rows = one_per_login(having_history(live, links, tariffs, options.as_of))
     rows = lookup(rows, last_per_key(source["service_logins"], "uid", "login_id"), "uid", ip="ip_text")
     fields = {"5.SUM": "balance", **TIMELINE_FIELDS, "4.IP": "ip"}

@@ -55,8 +55,12 @@ class _Balances(GrowingTable):
         super().__init__(output, "balance_parts", keys=["uid"])
 
     def _in_force(self, stored: DataFrame) -> DataFrame:
-        sums = (total(name).alias(name) for name in ("balance", "credit"))
-        return stored.groupBy("uid").agg(F.expr("sum(entries) AS entries"), *sums, F.expr("max(credit_at) AS credit_at"))
+        return stored.groupBy("uid").agg(
+            F.sum("entries").alias("entries"),
+            total("balance").alias("balance"),
+            total("credit").alias("credit"),
+            F.max("credit_at").alias("credit_at"),
+        )
 
 
 def current_balances(output: Output) -> DataFrame:

@@ -43,7 +43,8 @@ def read(database, table="pays", bounds=(5, 900), first_column="id"):
     reader = session.read.format.return_value.options.return_value
     reader.load.return_value.first.return_value = bounds
     reader.load.return_value.columns = [first_column, "other"]
-    assert Source.database(session, database)[table] is (reader.jdbc if reader.jdbc.called else reader.load).return_value
+    opened = Source.database(session, database)[table]
+    assert opened is (reader.jdbc if reader.jdbc.called else reader.load).return_value
     return reader
 
 
@@ -100,9 +101,10 @@ def test_settings_that_cannot_hold_are_refused(settings):
 
 
 def test_each_shape_of_key_gets_its_advice(spark):
+    extremes = f"CASE id WHEN 0 THEN {-(2**63)} WHEN 1 THEN {2**63 - 1} ELSE id END"
     keys = {
         "even": ("id - 500", "ranges", 250, 1),
-        "clumped": ("CASE id WHEN 0 THEN ~9223372036854775807 WHEN 1 THEN 9223372036854775807 ELSE id END", "hash", 998, 1),
+        "clumped": (extremes, "hash", 998, 1),
         "named": ("concat('user', id)", "hash", 1_000, 1),
         "dominated": ("IF(id < 600, NULL, id)", "hash_with_more_columns", 700, 600),
     }

@@ -8,7 +8,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from billferry import Database, Options, Output, Source, cli
+from billferry import Database, Options, Output, cli
 from billferry.plans import migrations
 from billferry.plans.loads import load_devices
 from billferry.sinks.target import FINISH_DEPOSITS

@@ -152,7 +152,8 @@ def test_id_ranges_are_cut_at_the_widest_gaps(frame, like_a_cluster, most_gaps):
     ids = list(accumulate(random.sample([*range(1, 200), *range(300, 30_000, 300)], 290), initial=10**12))
     wide = sorted((high - low, low, high) for low, high in pairwise(ids) if high - low > PAGE_ROWS)[::-1][:most_gaps]
     ends = sorted([ids[0], ids[-1], *(end for _, *both in wide for end in both)])
-    assert id_ranges(frame("id bigint", *zip(ids * 2)), "id", most_gaps) == list(zip(ends[::2], ends[1::2], strict=True))
+    expected = list(zip(ends[::2], ends[1::2], strict=True))
+    assert id_ranges(frame("id bigint", *zip(ids * 2)), "id", most_gaps) == expected
     assert id_ranges(frame("id bigint", (None,)), "id", most_gaps) == []
 
 

@@ -125,7 +125,8 @@ def running(name, source, folder):
     """Keep a stream going; gives a function that delivers rows and waits until they are worked off."""
     (table, follow, _), numbers = STREAMS[name], count()
     (folder / "inbox").mkdir()
-    query = follow(arriving_rows(source.spark, folder / "inbox", table), source, Output(source.spark, folder), "0 seconds")
+    stream = arriving_rows(source.spark, folder / "inbox", table)
+    query = follow(stream, source, Output(source.spark, folder), "0 seconds")
 
     def deliver(rows):
         pq.write_table(arrow_table(SNAPSHOT_TABLES[table], rows), folder / "incoming")
@@ -168,7 +169,8 @@ def test_scattered_logins_are_looked_up_without_a_scan(spark, many_accounts, tmp
 )
 def test_long_ids_and_scattered_accounts_are_looked_up_without_a_scan(spark, many_accounts, tmp_path, name, counted):
     def entries(numbers):
-        return [{"pay_id": 10**12 + 4_000 * n, "uid": n * 7_919 % 200_000, "type_code": 3, "amount": 1} for n in numbers]
+        payment = {"type_code": 3, "amount": 1}
+        return [{"pay_id": 10**12 + 4_000 * n, "uid": n * 7_919 % 200_000, **payment} for n in numbers]
 
     with running(name, many_accounts, tmp_path) as deliver:
         deliver(entries(range(200_000)))
@@ -183,10 +185,11 @@ def test_a_restarted_query_sees_the_accounts_as_they_are_then(spark, frame, tmp_
     output = Output(spark, tmp_path)
 
     def apply(deposit, **bills):
+        owned = [(bill_id, uid) for uid, ids in enumerate(bills.values()) for bill_id in ids]
         source = Source.frames(
             spark,
             subscribers=frame("uid bigint, login string", *enumerate(bills), (99, None)),
-            bills=frame("bill_id bigint, uid bigint", *((n, uid) for uid, ids in enumerate(bills.values()) for n in ids)),
+            bills=frame("bill_id bigint, uid bigint", *owned),
         )
         text = "".join(f"{login}\t{deposit}\n" for login in ("same", "gone", "grown", "shrunk", "new", "unbilled"))
         inbox = write_files(tmp_path / "inbox", {f"{deposit}.txt": text})
