@@ -42,6 +42,9 @@ _PAIR, _PREFIX_SPREAD = 2, 64
 _RUNS, _COUNTS = "partition bigint, keys binary, counts array<bigint>", "key string, count bigint"
 _SIEVE_BITS_PER_PAIR = 32
 
+# The text that is split into words, and the keys that are spelt out, at one time.
+_SLICE_BYTES, _SPELT_KEYS = 1 << 20, 1 << 15
+
 
 @dataclass(frozen=True)
 class CountingLimits:
@@ -54,9 +57,9 @@ class CountingLimits:
         sieve_bytes: The most that is broadcast about frequent pairs. A fuller sieve lets more rare phrases through.
     """
 
-    trie_keys: int = 1_000_000
+    trie_keys: int = 500_000
     container_keys: int = 1 << 15
-    partition_bytes: int = 8 << 20
+    partition_bytes: int = 4 << 20
     sieve_bytes: int = 32 << 20
 
 
@@ -159,29 +162,33 @@ class _Pass:
         starts, sizes = np.divmod(places[order], len(keys))
         return keys.take(starts, 1) * (np.arange(len(keys))[:, None] <= sizes), sums[order]
 
+    def _partitions(self, keys: np.ndarray, word_hashes: np.ndarray) -> np.ndarray:
+        prefix, rest = (_key_hashes(word_hashes[ids] for ids in levels) for levels in np.split(keys, [1 + _PAIR]))
+        return ((prefix + rest % _PREFIX_SPREAD) % self.partitions).astype(np.min_scalar_type(self.partitions))
+
     def _spill(self, trie: HatTrie, vocabulary: _Vocabulary, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        """Subtrees of the trie as one run for each partition: their keys spelt out, in byte order, a line each."""
+        """Subtrees of the trie as runs by partition: their keys spelt out, in byte order, a line each."""
         if len(trie) <= keep:
             return
         keys, counts = map(np.hstack, zip(*trie.spill(keep), strict=True))
         words, hashes = vocabulary.by_id()
         order = _sorted_order(pc.rank(words).to_numpy().astype(ID)[keys], len(words) + 1)
-        keys, counts = self._subtree_sums(keys.take(order, 1), counts[order])
-
-        prefix, rest = (_key_hashes(hashes[ids] for ids in levels) for levels in np.split(keys, [1 + _PAIR]))
-        partition = ((prefix + rest % _PREFIX_SPREAD) % self.partitions).astype(np.min_scalar_type(self.partitions))
-        order = np.argsort(partition, kind="stable")
-        starts = run_starts(partition[order])
-        spelt = pc.binary_join_element_wise(*(words.take(ids[order]) for ids in keys), b"")
-        runs = (pa.ListArray.from_arrays(np.append(starts, len(order)), values) for values in (spelt, counts[order]))
-        numbers = partition[order[starts]].astype(np.int64)
-        yield pa.record_batch({"partition": numbers, "keys": pc.binary_join(next(runs), b"\n"), "counts": next(runs)})
+        keys, counts = keys.take(order, 1), counts[order]
+        keys, counts = self._subtree_sums(keys, counts)
+        partition = self._partitions(keys, hashes)
+        for chunk in np.array_split(np.argsort(partition, kind="stable"), len(counts) // _SPELT_KEYS + 1):
+            starts = run_starts(partition[chunk])
+            spelt = pc.binary_join_element_wise(*(words.take(ids[chunk]) for ids in keys), b"")
+            lines, sums = (pa.ListArray.from_arrays([*starts, len(chunk)], values) for values in (spelt, counts[chunk]))
+            numbers = partition[chunk[starts]].astype(np.int64)
+            yield pa.record_batch({"partition": numbers, "keys": pc.binary_join(lines, b"\n"), "counts": sums})
+        pa.default_memory_pool().release_unused()
 
     def spill_runs(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the phrases of one task's rows of (language, text) into sorted runs."""
         width, limits = 1 + self.sizes[-1], self.limits
         trie, vocabulary = HatTrie(width, limits.container_keys), _Vocabulary()
-        for rows in (batch[run] for batch in batches for run in slices(batch["text"])):
+        for rows in (batch[run] for batch in batches for run in slices(batch["text"], _SLICE_BYTES)):
             trie.add(self._longest_phrases(rows, vocabulary))
             if len(vocabulary) > limits.trie_keys // 2:
                 yield from self._spill(trie, vocabulary)
@@ -203,6 +210,7 @@ class _Pass:
                     if waiting > max(self.limits.trie_keys, len(runs[0])):
                         runs, waiting = [_merged(runs)], 0
             yield _merged(runs, least_count)
+            pa.default_memory_pool().release_unused()
 
         merged = texts.mapInArrow(self.spill_runs, _RUNS).groupBy("partition").applyInArrow(merge_runs, _COUNTS)
         return merged.withColumn("size", F.regexp_count("key", F.lit(" ")) - 1)
