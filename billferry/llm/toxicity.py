@@ -28,14 +28,14 @@ _DISGUISES, _DISGUISE_WEIGHT = 1_000, 0.05
 _NEWTON_STEPS = 30
 _LEAST_EIGENVALUE = 1e-4
 
-# Decision values up to the first are plainly clean; those above the second add up.
-_CLEAN, _SUSPICIOUS = -1.0, -0.5
+# Decision values up to this one lie beyond the margin, and are plainly clean.
+_CLEAN = -1.0
 
 
 def _summaries(sentences: Sentences, values: np.ndarray) -> np.ndarray:
-    """For each text: the highest decision value of its sentences, what they add up to, how dense that is, and 1."""
+    """For each text: the highest decision value of its sentences, the sum of the positive ones, its density, and 1."""
     text, values, texts = sentences.text, sentences.highest(values), sentences.texts
-    amount = np.bincount(text, np.maximum(values - _SUSPICIOUS, 0), texts)
+    amount = np.bincount(text, np.maximum(values, 0), texts)
     percent = 100 * amount / np.maximum(np.bincount(text, np.diff(sentences.bounds), texts), 1)
     highest = group_maxima(text, values, texts, _CLEAN)
     return np.column_stack([highest, np.log1p(amount), np.sqrt(percent), np.ones(texts)])

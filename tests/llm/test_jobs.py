@@ -43,7 +43,8 @@ def test_repeats_are_measured_exactly(spark, small_data, texts):
 
 def test_awkward_rows_make_the_round_trip(awkward_docs, no_docs, tokenizer_dir):
     library = Tokenizer.from_file(str(tokenizer_dir / jobs.BYTE_TOKENIZER))
-    found = round_trip(awkward_docs.selectExpr("*", "'old' AS ids"), BpeTokenizer.named(jobs.BYTE_TOKENIZER))
+    tokenizer = BpeTokenizer.named(jobs.BYTE_TOKENIZER)
+    found = round_trip(awkward_docs.selectExpr("*", "'old' AS ids"), tokenizer)
     texts = [text or "" for _, text in awkward_rows()]
     assert rows_of(found.select("ids", "decoded")) == [(library.encode(text).ids, text) for text in texts]
     assert keeps_clashing_columns(found) and round_trip(no_docs, tokenizer).isEmpty()
