@@ -140,13 +140,29 @@ class Sentences:
         return places, codes[places], np.repeat(self.text, counts)
 
 
-def _uses(part: Sentences, length: int) -> pa.Table:
+def _uses(part: Sentences, length: int) -> tuple[np.ndarray, np.ndarray]:
     """(code, uses) for each fragment of each text. Uses amid the same symbols, as in a repeated line, count once."""
     place, code, text = part.fragments(length)
     around = [part.symbols[place + offset] for offset in (-3, -2, -1, length, length + 1, length + 2)]
-    listed = pa.table({"code": code, "text": text, "around": np.ravel_multi_index(around, (SYMBOLS,) * len(around))})
-    counted = listed.group_by(["code", "text"], use_threads=False).aggregate([("around", "count_distinct")])
-    return pa.table({"code": counted["code"], "uses": counted["around_count_distinct"]})
+    keys = np.stack([np.ravel_multi_index(around, (SYMBOLS,) * len(around)), text, code])
+    keys = keys.take(np.lexsort(keys), 1)
+    is_new = np.diff(keys, prepend=-1) != 0
+    firsts = np.flatnonzero(is_new[1:].any(0))
+    return keys[-1, firsts], np.minimum(np.add.reduceat(is_new.any(0), firsts), _USES_PER_TEXT).astype(np.uint8)
+
+
+def _recurring_fragments(toxic: Sequence[Sentences], length: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """The fragments that two texts hold, their uses, and the uses of all fragments together."""
+    by_text = [_uses(part, length) for part in toxic]
+    listed = np.concatenate([code for code, _ in by_text])
+    listed.sort()
+    repeated = listed[1:][listed[1:] == listed[:-1]]
+    codes = repeated[run_starts(repeated)]
+    totals, ended = np.zeros(len(codes) + 1), np.append(codes, -1)
+    for code, uses in by_text:
+        place = np.searchsorted(codes, code)
+        np.add.at(totals, np.where(ended[place] == code, place, -1), uses.astype(float))
+    return codes, totals[:-1], int(totals.sum())
 
 
 def _tied_fragments(toxic: Sequence[Sentences], clean: Sequence[Sentences], length: int) -> tuple[pa.Array, np.ndarray]:
@@ -154,15 +170,12 @@ def _tied_fragments(toxic: Sequence[Sentences], clean: Sequence[Sentences], leng
 
     No text can tie a fragment to the label by repeating it: two have to hold it, and each counts a few times only.
     """
-    by_text = pa.concat_tables(_uses(part, length) for part in toxic)
-    codes, fragment = np.unique(by_text["code"], return_inverse=True)
-    in_toxic = np.bincount(fragment, np.minimum(by_text["uses"], _USES_PER_TEXT))
-    usual = (in_toxic.sum() + 1) / (in_toxic.sum() + sum(np.count_nonzero(part.symbols) for part in clean) + 2)
-    codes, in_toxic = (values[np.bincount(fragment) > 1] for values in (codes, in_toxic))
+    codes, in_toxic, all_uses = _recurring_fragments(toxic, length)
+    usual = (all_uses + 1) / (all_uses + sum(np.count_nonzero(part.symbols) for part in clean) + 2)
     in_all, start = in_toxic.copy(), 0
-    # Most fragments drop out after a few clean texts, so those are gone through in ever larger steps.
+    # Most fragments drop out after a few clean texts, so those are gone through a few at a time.
     while start < len(clean):
-        stop = start + min(start + 2, 32)
+        stop = start + min(start + 2, 8)
         seen = pa.chunked_array([part.fragments(length)[1] for part in clean[start:stop]])
         in_all += np.bincount(pc.index_in(seen, pa.array(codes)).drop_null(), minlength=len(codes))
         is_tied = (in_toxic + usual) / (in_all + 1) > (1 + usual) / 2 + 1e-9

@@ -70,29 +70,34 @@ class ToxicityModel:
         return pa.array(_logistic(np.vstack([np.empty((0, len(self.calibration))), *summaries]) @ self.calibration))
 
 
-def _fit_linear_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
-    """The weights, and last the bias, that minimise the squared hinge loss, by Newton's method (Chapelle, 2007)."""
-    signed = np.column_stack([features, np.ones(len(signs))]) * signs[:, None]
-    weights = np.zeros(signed.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        support = signed @ weights < 1
-        weighted = signed[support].T * costs[support]
-        weights = np.linalg.solve(weighted @ signed[support] + np.eye(len(weights)), weighted.sum(1))
-        if np.array_equal(support, signed @ weights < 1):
-            break
-    return weights
-
-
 def fit_kernel_svm(
     kernel: SubsequenceKernel, landmarks: np.ndarray, examples: np.ndarray, signed_costs: np.ndarray
 ) -> tuple[np.ndarray, float]:
-    """(a factor per landmark, bias): a linear machine in the Nyström features, expressed in the kernel again."""
+    """(a factor per landmark, bias): a linear machine in the Nyström features, expressed in the kernel again.
+
+    The squared hinge loss is minimised by Newton's method (Chapelle, 2007). The features are never stored: each
+    step sums over the kernel values of its support vectors, and projects the sums.
+    """
     spectrum, axes = np.linalg.eigh(kernel.between(landmarks, landmarks).astype(float))
     used = spectrum > _LEAST_EIGENVALUE
-    projection = axes[:, used] / np.sqrt(spectrum[used])
-    features = kernel.between(examples, landmarks) @ projection
-    weights = _fit_linear_svm(features, np.sign(signed_costs), np.abs(signed_costs))
-    return projection @ weights[:-1], float(weights[-1])
+    # The bias is one more feature, which is always 1.
+    projection = np.pad(axes[:, used] / np.sqrt(spectrum[used]), (0, 1))
+    projection[-1, -1] = 1
+    products, signs = kernel.between(examples, landmarks), np.sign(signed_costs)
+    support = np.arange(len(examples))
+    for _ in range(_NEWTON_STEPS):
+        curvature, pull = np.zeros((len(projection),) * 2), np.zeros(len(projection))
+        for rows in np.array_split(support, len(support) // len(projection) + 1):
+            values = np.column_stack([products[rows], np.ones(len(rows))])
+            curvature += (values.T * np.abs(signed_costs[rows])) @ values
+            pull += signed_costs[rows] @ values
+        system = projection.T @ curvature @ projection + np.eye(projection.shape[1])
+        factors = projection @ np.linalg.solve(system, pull @ projection)
+        margins = signs * (products @ factors[:-1].astype(products.dtype) + factors[-1])
+        earlier, support = support, np.flatnonzero(margins < 1)
+        if np.array_equal(earlier, support):
+            break
+    return factors[:-1], float(factors[-1])
 
 
 def _calibrate(summaries: np.ndarray, is_toxic: np.ndarray) -> np.ndarray:
@@ -156,6 +161,7 @@ def train_on_texts(
     """
     model = ToxicityModel(common_letters(texts), SubsequenceKernel(decay), np.empty((0, WIDTH), "u1"), np.empty(0))
     toxic, clean = (list(Sentences.in_slices(texts.filter(kind), model.letters)) for kind in (is_toxic, ~is_toxic))
+    pa.default_memory_pool().release_unused()
     if not (toxic and clean):
         return model
     in_context, bare, evidence = toxic_windows(toxic, clean)
@@ -199,6 +205,14 @@ def _within_budget(sample: DataFrame, most_bytes: int) -> DataFrame:
     return sample.where((size < last_size) | (size == last_size) & (tie_break <= last_hash))
 
 
+def _examples(sample: DataFrame) -> tuple[pa.Array, np.ndarray]:
+    """The sample's texts, in an order that is the same on every run, and whether each is toxic."""
+    clean, toxic = (sample.where(F.col("label") == label).toArrow()["text"].sort() for label in (0, 1))
+    toxic = toxic.filter(is_original(toxic.combine_chunks()))
+    texts = pa.chunked_array(clean.chunks + toxic.chunks, clean.type).combine_chunks()
+    return texts, np.arange(len(texts)) >= len(clean)
+
+
 def fit_toxicity(
     docs: DataFrame, labels: DataFrame, *, sample_rows: int = 8_000, sample_bytes: int = 32 << 20, **training: float
 ) -> ToxicityModel:
@@ -210,11 +224,9 @@ def fit_toxicity(
     each. Other keywords go to :func:`train_on_texts`.
     """
     with materialized(labelled_sample(docs, labels, "toxic", sample_rows)) as sample:
-        fitting = _within_budget(sample, sample_bytes)
-        clean, toxic = (fitting.where(F.col("label") == label).toArrow()["text"].sort() for label in (0, 1))
-    toxic = toxic.filter(is_original(toxic.combine_chunks()))
-    texts = pa.chunked_array(clean.chunks + toxic.chunks, clean.type).combine_chunks()
-    return train_on_texts(texts, np.arange(len(texts)) >= len(clean), **training)
+        model = train_on_texts(*_examples(_within_budget(sample, sample_bytes)), **training)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def _toxicity(model: ToxicityModel) -> Column:
