@@ -23,6 +23,9 @@ _ROW_BYTES = 256
 # While keys are measured, one at the set threshold is seen about this often, and each partition shows this many rows.
 _SIGHTINGS_AT_THRESHOLD, _SIGHTINGS_PER_PARTITION = 200, 2_000
 
+# The sample is about a hundredth of a large table, so it is counted by fewer tasks.
+_TASKS_PER_SAMPLE_TASK = 16
+
 # A key at the threshold is split into so many parts, and a larger one into proportionally more.
 _SALTS_AT_THRESHOLD = 4
 
@@ -60,7 +63,7 @@ def heavy_keys(df: DataFrame, keys: Sequence[str], row_bytes: Column | None = No
     spark, tasks = df.sparkSession, shuffle_partitions(df)
     most_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
     sizes = _estimated_sizes(df, keys, row_bytes, _SIGHTINGS_AT_THRESHOLD / most_rows)
-    large = sizes.where(F.col("rows") > min(most_rows, _LEAST_HEAVY_ROWS))
+    large = sizes.where(F.col("rows") > min(most_rows, _LEAST_HEAVY_ROWS)).coalesce(-(-tasks // _TASKS_PER_SAMPLE_TASK))
     largest = dict(large.orderBy(F.desc("rows"), "_heavy_hash").limit(_BROADCAST_KEYS + 1).collect())
     threshold = min(most_rows, _HEAVY_TASKS * largest.pop(None, 0) / tasks)
     found = {key: rows for key, rows in largest.items() if rows > threshold}
