@@ -26,7 +26,7 @@ from billferry.operators.graph import connected_components
 from billferry.operators.ordered import Sum, look_back
 from billferry.operators.picking import first_per_key
 from billferry.operators.rekeying import repoint
-from billferry.operators.skew import salted_join
+from billferry.operators.skew import KeySizes, salted_join
 from billferry.workspace import materialize, materialize_observing, materialized
 
 # A text counts as this large at least, which bounds the number of texts in a block as well.
@@ -141,14 +141,14 @@ def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness) -> Dat
 
     Each pass at least halves their number, so a cluster of any size becomes one class after a few.
     """
-    grown = links
+    grown, families = links, KeySizes(large, ["family"])
     while True:
         leaders = large.drop("blocks").join(grown.selectExpr("low AS node").distinct(), "node")
         sizes = leaders.groupBy("family").agg(_blocks(nearness), F.count("*").alias("leaders")).where("leaders > 1")
         sizes, seen = materialize_observing(sizes, most=F.max("blocks"))
         if not seen["most"]:
             return links
-        dealt = salted_join(leaders, sizes, "family", spread_by="node", how="inner")
+        dealt = salted_join(leaders, sizes, "family", spread_by="node", how="inner", sized_by=families)
         grown = materialize(_link_tiles(dealt.selectExpr("*", f"{_OWN_BLOCK} AS tile", "true AS is_probe"), nearness))
         links = repoint(links, grown, "low").union(grown)
         if seen["most"] == 1:
