@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from itertools import accumulate
+from itertools import accumulate, count
 
 import numpy as np
 import pytest
@@ -48,6 +48,46 @@ def placed_ids(pieces):
     )
 
 
+def plain_placement(lengths, capacity, classes, most_padding):
+    """(class, its (doc_id, place) in order) for each sequence: all documents are cut first, then dealt by class."""
+
+    def class_of(length):
+        return next(k for k in count(1) if capacity / (k + 1) < length <= capacity / k)
+
+    by_class, loose, sequences = defaultdict(list), [], []
+    for doc_id, size in enumerate(lengths):
+        rest = [(doc_id, place) for place in range(size)]
+        while rest:
+            length = min(len(rest), capacity)
+            if class_of(length) < classes and class_of(length) * length < (1 - most_padding) * capacity:
+                length = max(shorter for shorter in range(1, length) if class_of(shorter) > class_of(length))
+            piece, rest = rest[:length], rest[length:]
+            if class_of(length) < classes:
+                by_class[class_of(length)].append(piece)
+            else:
+                loose += piece
+    for k, pieces in sorted(by_class.items()):
+        dealt = len(pieces) - len(pieces) % k
+        sequences += [(k, sum(pieces[first : first + k], [])) for first in range(0, dealt, k)]
+        loose += sum(pieces[dealt:], [])
+    return sequences + [(0, loose[first : first + capacity]) for first in range(0, len(loose), capacity)]
+
+
+@settings(deadline=None)
+@given(
+    lengths=st.lists(st.integers(1, 150), max_size=60),
+    capacity=st.integers(1, 100),
+    classes=st.integers(1, 12),
+    most_padding=st.sampled_from([0, 0.02, 0.25, 1]),
+)
+def test_placement_equals_a_plain_version(lengths, capacity, classes, most_padding):
+    placed = [
+        (members[0]["size_class"], [(row["doc_id"], row["start"] + n) for row in members for n in range(row["length"])])
+        for members in sequences_of(pack(lengths, capacity, classes, most_padding))
+    ]
+    assert sorted(placed) == sorted(plain_placement(lengths, capacity, classes, most_padding))
+
+
 def test_uncut_documents_share_sequences_with_their_own_class():
     sequences = sequences_of(pack([7, 5, 4, 6, 4, 14, 4, 1], capacity=12, classes=4, most_padding=1))
     assert [[piece["length"] for piece in members] for members in sequences] == [[7], [5, 6], [12], [4, 4, 4], [2, 1]]

@@ -1,12 +1,16 @@
-"""Text statistics against plain Python, and rules against held-out documents. The junk is made up."""
+"""Statistics and the rule learner against plain Python, and rules against held-out documents. The junk is made up."""
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from itertools import pairwise, product
+from math import log2
 from random import Random
+from statistics import fmean, pstdev
 
 import numpy as np
+import pytest
 
 from billferry.llm.decision_list import Condition, Rule, learn_rules
 from billferry.llm.quality import drop_low_quality, judge_quality, learn_quality_rules
@@ -35,6 +39,45 @@ def statistics_of(text):
     }
 
 
+def covered_by(conditions, rows):
+    return [row for row in rows if all((row[each.feature] > each.threshold) == each.above for each in conditions)]
+
+
+def plain_best_condition(rows, features):
+    """Try both sides of the midpoint between any two neighbouring values of any feature."""
+    merits, prior = {}, fmean(row["positive"] for row in rows)
+    for name in features:
+        spread = pstdev(row[name] for row in rows)
+        for (low, high), above in product(pairwise(sorted({row[name] for row in rows})), (False, True)):
+            condition = Condition(name, above, (low + high) / 2)
+            labels = [row["positive"] for row in covered_by([condition], rows)]
+            if fmean(labels) > prior:
+                merits[condition] = (sum(labels) * log2(fmean(labels) / prior), (high - low) / spread)
+    return max(merits, key=merits.get, default=None)
+
+
+def plain_rules(rows, features, least_support):
+    """Sequential covering row by row. Only the draw of the held-back third is the learner's own."""
+    rules, random = [], np.random.default_rng(0)
+    while rows:
+        draws = random.random(len(rows))
+        order = sorted(range(len(rows)), key=lambda place: (rows[place]["positive"], draws[place]))
+        held_back = [rows[place] for place in order[2::3]]
+        growing = [rows[place] for place in order[0::3] + order[1::3]]
+        conditions, precisions = (), {}
+        while condition := plain_best_condition(covered_by(conditions, growing), features):
+            conditions += (condition,)
+            labels = [row["positive"] for row in covered_by(conditions, held_back)]
+            precisions[conditions] = (sum(labels) + 1) / (len(labels) + 2)
+        best = max(precisions, key=precisions.get, default=())
+        covered = covered_by(best, rows)
+        if not best or precisions[best] < 0.5 or sum(row["positive"] for row in covered) < least_support:
+            break
+        rules.append(Rule(best))
+        rows = [row for row in rows if row not in covered]
+    return rules
+
+
 def test_statistics_are_exact(frame):
     random = Random(0)
     pieces = ["a ", "a ", "B\n", "é#\n", "\n", " \r", "\x0b", "\xa0", "7"]
@@ -60,6 +103,20 @@ def test_conjunctions_are_recovered_from_noisy_labels():
     assert len(rules) <= 8
 
 
+@pytest.mark.parametrize("least_support", [3, 12])
+@pytest.mark.parametrize("seed", range(6))
+def test_rules_equal_those_of_an_exhaustive_search(seed, least_support):
+    random = np.random.default_rng(seed)
+    examples = {"a": random.random(150), "b": random.random(150), "tied": random.choice(random.random(6), 150)}
+    examples["constant"] = np.ones(150)
+    truth = (examples["a"] > 0.6) & (examples["b"] <= 0.5) | (examples["tied"] == examples["tied"].max())
+    positive = truth ^ (random.random(150) < 0.05)
+    columns = {**examples, "positive": positive}
+    rows = [{name: values[place].item() for name, values in columns.items()} for place in range(150)]
+    rules = learn_rules(examples, positive, least_support=least_support)
+    assert rules and rules == plain_rules(rows, list(examples), least_support)
+
+
 def test_one_kind_of_example_teaches_nothing():
     values = {"a": np.arange(30.0)}
     assert learn_rules(values, np.zeros(30, bool)) == learn_rules(values, np.ones(30, bool)) == []
