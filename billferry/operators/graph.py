@@ -92,12 +92,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     link_passes, node_passes = Passes(), Passes()
     # In a finished star, a node that has a lower neighbour has no other link.
     unsettled = F.expr("count_if(lowest IS NOT NULL AND links > 1)")
+    links = links.distinct()
     while True:
-        links, _ = link_passes.store(links.distinct(), rows=F.count("*"))
-        nodes, seen = node_passes.store(_neighbourhoods(links), unsettled=unsettled)
+        links, stored = link_passes.store(links, rows=F.count("*"))
+        nodes, seen = node_passes.store(_neighbourhoods(links), unsettled=unsettled, upper_ends=F.count("lowest"))
         if not seen["unsettled"]:
             return links
-        links = _merge_lower_ends(_link_to_lowest(links, nodes), sized_by=links)
+        # Once no node has two lower neighbours, nothing is left to merge, and a pass is a single join.
+        repointed, is_forest = _link_to_lowest(links, nodes), stored["rows"] == seen["upper_ends"]
+        links = repointed if is_forest else _merge_lower_ends(repointed, sized_by=links).distinct()
 
 
 def with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:

@@ -203,6 +203,12 @@ def test_components_of_shuffled_paths(frame):
     assert sorted(rows_of(connected_components(links))) == sorted(expected)
 
 
+def test_components_of_deep_trees_with_repeated_links(frame):
+    trees = [(node, node - 1) for node in range(1, 40)] + [(100 + node, 100 + node // 2) for node in range(1, 40)]
+    found = connected_components(frame("high bigint, low bigint", *trees, *trees[::3]))
+    assert sorted(rows_of(found)) == [(node, node // 100 * 100) for node, _ in trees]
+
+
 def test_near_logins_counts_each_candidate_once(frame):
     def distance(a, b):
         if not a or not b:
