@@ -75,11 +75,15 @@ class Nearness:
             yield owners.append_column("shingle", shingles.hash.view(np.int64)).append_column("share", shingles.share)
 
     def link_tile(self, tile: pa.Table) -> pa.Table:
-        """(high, low) links from each text of a tile to the lowest that it is verified to reach there."""
+        """(high, low) links from each node of a tile to the lowest that it is verified to reach there.
+
+        A node may stand for a whole class. Its texts are then not compared with each other, and share one link.
+        """
         tile = tile.sort_by("node")
         nodes, shingles = tile["node"].to_numpy(), Shingles.of(tile["text"].combine_chunks(), self.words)
-        lowest = nodes[link_similar(shingles, tile["is_probe"].to_numpy(), self.threshold)]
-        return pa.table({"high": nodes, "low": lowest}).filter(nodes != lowest)
+        firsts = np.searchsorted(nodes, nodes)
+        lowest = nodes[link_similar(shingles, tile["is_probe"].to_numpy(), self.threshold, firsts)]
+        return pa.table({"high": nodes, "low": lowest}).filter((nodes != lowest) & (firsts == np.arange(len(nodes))))
 
 
 def _buckets(distinct: DataFrame, nearness: Nearness) -> DataFrame:
@@ -170,7 +174,7 @@ def _contested_sides(classed: DataFrame) -> DataFrame:
 
 
 def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
-    """(node, is_probe, tile) for each visit of a text to a tile, which pairs a block of probes with a probed block.
+    """(node, class, is_probe, tile) for each visit of a text to a tile: a block of probes with a probed block.
 
     A text visits a block only if that has a text of another class in one of its buckets. So the work follows
     the size of the buckets, however large a family their chains make. Blocks are filled in order of the texts'
@@ -185,7 +189,7 @@ def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
     guests = seats.withColumn("seat", F.struct("band", "is_probe"))
     met = salted_join(guests, hosts, "seat", spread_by="node", how="inner")
     tile = "IF(is_probe, array(block, other), array(other, block)) AS tile"
-    return met.where("lowest != class OR highest != class").selectExpr("node", "is_probe", tile).distinct()
+    return met.where("lowest != class OR highest != class").selectExpr("node", "class", "is_probe", tile).distinct()
 
 
 def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness) -> DataFrame:
@@ -194,7 +198,7 @@ def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness)
     First each block of a family is linked within itself and to the family's lowest text, which settles all
     small families. In a large one, texts that merely fill in one template are ruled out, and the classes found
     so far are joined through one text each; both take linear time. Only where a bucket then still holds several
-    classes are its texts compared across blocks.
+    classes are its texts compared across blocks, and only the classes that they link are followed to their lowest.
     """
     first_tiles = f"explode(IF(node = family, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS tile"
     links = materialize(_link_tiles(members.selectExpr("*", first_tiles, "true AS is_probe"), nearness))
@@ -208,7 +212,9 @@ def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness)
         sides, seen = materialize_observing(_contested_sides(classed), texts=F.count("*"))
     if not seen["texts"]:
         return links
-    return connected_components(links.union(_link_tiles(_visits(sides, nearness).join(large, "node"), nearness)))
+    visitors = _visits(sides, nearness).join(large, "node").withColumn("node", F.col("class"))
+    grown = connected_components(_link_tiles(visitors, nearness))
+    return repoint(links, grown, "low").union(grown)
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:

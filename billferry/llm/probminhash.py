@@ -98,10 +98,13 @@ def probability_jaccard(first: np.ndarray, second: np.ndarray) -> float:
     return float(np.sum(1 / (first_part / first + second_part / second)))
 
 
-def link_similar(shingles: Shingles, is_probe: np.ndarray, threshold: float) -> np.ndarray:
+def link_similar(
+    shingles: Shingles, is_probe: np.ndarray, threshold: float, known: np.ndarray | None = None
+) -> np.ndarray:
     """For each text, the lowest row that it reaches by similar pairs of which at least one side is a probe.
 
     A pair is skipped if its texts are connected already, or if their shared weights alone rule it out.
+    ``known`` gives the lowest row that each text is connected to from the start.
     """
     threshold -= ROUNDING
     code = pa.array(shingles.hash).dictionary_encode().indices.to_numpy()
@@ -111,7 +114,7 @@ def link_similar(shingles: Shingles, is_probe: np.ndarray, threshold: float) ->
     lengths = np.bincount(row, minlength=shingles.texts)
     starts = offsets_of(lengths)
 
-    lowest = np.arange(shingles.texts)
+    lowest = np.arange(shingles.texts) if known is None else known.copy()
     is_open = np.bincount(row, share, shingles.texts) >= threshold
     for probe in np.flatnonzero(is_probe & is_open):
         is_open[probe] = False

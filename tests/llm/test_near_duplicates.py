@@ -72,6 +72,13 @@ def test_verification_loses_no_link(seed):
     assert found.tolist() == classes_by_all_pairs(texts, 1)
 
 
+def test_a_tile_links_whole_classes_through_any_of_their_texts():
+    first, second, third, fourth = (" ".join(words(30, seed)) for seed in range(4))
+    rows = [(9, third), (5, first), (9, second), (5, second), (9, second), (7, fourth), (2, first)]
+    tile = pa.Table.from_pylist([{"node": node, "text": text, "is_probe": True} for node, text in rows])
+    assert Nearness().link_tile(tile).to_pydict() == {"high": [5, 9], "low": [2, 2]}
+
+
 @pytest.mark.parametrize(("block_bytes", "heavy_rows"), [(1 << 20, "500000"), (20_000, "20")])
 def test_classes_equal_those_of_all_pairs(frame, configure, block_bytes, heavy_rows):
     configure({HEAVY_ROWS_SETTING: heavy_rows})
