@@ -5,12 +5,16 @@
 3. The texts of a family meet in tiles of bounded size, where their similarities are computed exactly.
    A tile gives out one link per text, so pairs are never listed, and no partner is ever capped.
    In a large family a text visits only the tiles where it shares a bucket with a text of another class.
+
+Every table here grows with the corpus, and those of near copies compress so well that Spark would take them for
+small. So all joins between them are shuffled, and the driver holds only counts and the heavy keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from math import comb
 
@@ -26,14 +30,16 @@ from billferry.operators.graph import connected_components
 from billferry.operators.ordered import Sum, look_back
 from billferry.operators.picking import first_per_key
 from billferry.operators.rekeying import repoint
-from billferry.operators.skew import KeySizes, salted_join
-from billferry.workspace import materialize, materialize_observing, materialized
+from billferry.operators.skew import KeySizes, salted_join, shuffled
+from billferry.workspace import Passes, materialize, materialize_observing, materialized
 
 # A text counts as this large at least, which bounds the number of texts in a block as well.
 _LEAST_TEXT_BYTES = 2_048
 
 _OWN_BLOCK = "pmod(xxhash64(node, blocks), blocks)"
 
+_spread_join = partial(salted_join, shuffle=True)
+
 
 @dataclass(frozen=True)
 class Nearness:
@@ -95,7 +101,7 @@ def _buckets(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     listed = distinct.select("node", F.explode("bands").alias("band"))
     crowds = listed.groupBy("band").agg(F.count("*").alias("crowd")).where("crowd > 1")
     by_crowd = F.sort_array(F.collect_list(F.struct("crowd", "band")))["band"].alias("bands")
-    shared = salted_join(listed, crowds, "band", spread_by="node", how="inner").groupBy("node").agg(by_crowd)
+    shared = _spread_join(listed, crowds, "band", spread_by="node", how="inner").groupBy("node").agg(by_crowd)
     rarest = F.slice("bands", 1, F.size("bands") - nearness.shared_bands + 1)
     return shared.where(F.size("bands") >= nearness.shared_bands).select("node", F.sort_array(rarest).alias("bands"))
 
@@ -104,8 +110,8 @@ def _families(buckets: DataFrame) -> DataFrame:
     """(node, family) for the texts that share a bucket; ``family`` is the lowest node that chains of them reach."""
     entries = buckets.select("node", F.explode("bands").alias("band"))
     lowest = entries.groupBy("band").agg(F.min("node").alias("low"))
-    links = salted_join(entries, lowest, "band", spread_by="node").selectExpr("node AS high", "low")
-    stars = connected_components(links.where("high > low"))
+    links = _spread_join(entries, lowest, "band", spread_by="node").selectExpr("node AS high", "low")
+    stars = connected_components(links.where("high > low"), shuffle=True)
     return stars.selectExpr("high AS node", "low AS family").union(stars.select("low", "low").distinct())
 
 
@@ -115,9 +121,10 @@ def _blocks(nearness: Nearness) -> Column:
 
 def _with_families(distinct: DataFrame, families: DataFrame, nearness: Nearness) -> DataFrame:
     """The texts that have a ``family``, with the ``room`` that each takes and the ``blocks`` that the family fills."""
-    members = distinct.join(families, "node").withColumn("room", F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)))
+    room = F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)).alias("room")
+    members = materialize(distinct.join(shuffled(families), "node").select("family", "node", "key", room))
     blocks = members.groupBy("family").agg(_blocks(nearness))
-    return salted_join(members, blocks, "family", spread_by="node", sized_by=families)
+    return _spread_join(members, blocks, "family", spread_by="node")
 
 
 def _link_tiles(tiled: DataFrame, nearness: Nearness) -> DataFrame:
@@ -137,7 +144,7 @@ def _without_loners(members: DataFrame, nearness: Nearness) -> DataFrame:
         .agg(F.sum("share").alias("own"))
         .where(F.col("own") > 1 - nearness.threshold + ROUNDING)
     )
-    return members.join(loners, "node", "left_anti")
+    return members.join(shuffled(loners), "node", "left_anti")
 
 
 def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness) -> DataFrame:
@@ -145,16 +152,16 @@ def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness) -> Dat
 
     Each pass at least halves their number, so a cluster of any size becomes one class after a few.
     """
-    grown, families = links, KeySizes(large, ["family"])
+    grown, families, passes = links, KeySizes(large, ["family"]), Passes()
     while True:
-        leaders = large.drop("blocks").join(grown.selectExpr("low AS node").distinct(), "node")
+        leaders = large.drop("blocks").join(shuffled(grown.selectExpr("low AS node").distinct()), "node")
         sizes = leaders.groupBy("family").agg(_blocks(nearness), F.count("*").alias("leaders")).where("leaders > 1")
         sizes, seen = materialize_observing(sizes, most=F.max("blocks"))
         if not seen["most"]:
             return links
-        dealt = salted_join(leaders, sizes, "family", spread_by="node", how="inner", sized_by=families)
+        dealt = _spread_join(leaders, sizes, "family", spread_by="node", how="inner", sized_by=families)
         grown = materialize(_link_tiles(dealt.selectExpr("*", f"{_OWN_BLOCK} AS tile", "true AS is_probe"), nearness))
-        links = repoint(links, grown, "low").union(grown)
+        links, _ = passes.store(repoint(links, shuffled(grown), "low").union(grown))
         if seen["most"] == 1:
             return links
 
@@ -167,7 +174,7 @@ def _contested_sides(classed: DataFrame) -> DataFrame:
     entries = classed.withColumn("band", F.explode("bands")).drop("bands")
     shares = entries.groupBy("band", "class").count().groupBy("band")
     leaders = shares.agg(F.expr("max(struct(count, class)).class AS leader"), F.count("*").alias("classes"))
-    contested = salted_join(entries, leaders.where("classes > 1"), "band", spread_by="node", how="inner")
+    contested = _spread_join(entries, leaders.where("classes > 1"), "band", spread_by="node", how="inner")
     sides = contested.withColumn("is_probe", F.expr("explode(array_distinct(array(false, class != leader)))"))
     bands = F.sort_array(F.collect_list("band")).alias("bands")
     return sides.groupBy("family", "node", "room", "class", "is_probe").agg(bands)
@@ -187,7 +194,7 @@ def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
         F.min("class").alias("lowest"), F.max("class").alias("highest")
     )
     guests = seats.withColumn("seat", F.struct("band", "is_probe"))
-    met = salted_join(guests, hosts, "seat", spread_by="node", how="inner")
+    met = _spread_join(guests, hosts, "seat", spread_by="node", how="inner")
     tile = "IF(is_probe, array(block, other), array(other, block)) AS tile"
     return met.where("lowest != class OR highest != class").selectExpr("node", "class", "is_probe", tile).distinct()
 
@@ -207,14 +214,14 @@ def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness)
         return links
 
     links = _join_classes(large, links, nearness)
-    placed = large.join(links.toDF("node", "low"), "node", "left").join(buckets, "node")
+    placed = large.join(shuffled(links.toDF("node", "low")), "node", "left").join(shuffled(buckets), "node")
     with materialized(placed.selectExpr("family", "node", "room", "nvl(low, node) AS class", "bands")) as classed:
         sides, seen = materialize_observing(_contested_sides(classed), texts=F.count("*"))
     if not seen["texts"]:
         return links
-    visitors = _visits(sides, nearness).join(large, "node").withColumn("node", F.col("class"))
-    grown = connected_components(_link_tiles(visitors, nearness))
-    return repoint(links, grown, "low").union(grown)
+    visitors = _visits(sides, nearness).join(shuffled(large), "node").withColumn("node", F.col("class"))
+    grown = connected_components(_link_tiles(visitors, nearness), shuffle=True)
+    return repoint(links, shuffled(grown), "low").union(grown)
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
@@ -233,15 +240,18 @@ def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     buckets = materialize(_buckets(distinct, nearness))
     related = _with_families(distinct, _families(buckets), nearness)
     texts = first_per_key(docs.select(row_key().alias("key"), text_of().alias("text")), "key", "key")
-    with materialized(related.join(texts, "key").select("family", "blocks", "node", "room", "text")) as members:
+    with_texts = related.join(shuffled(texts), "key").select("family", "blocks", "node", "room", "text")
+    with materialized(with_texts) as members:
         links = _verified_links(members, buckets, nearness)
 
-    classed = distinct.join(links.withColumnRenamed("high", "node"), "node", "left").selectExpr(
-        "digest", "nvl(low, node) AS class", "struct(doc_id IS NULL AS unnamed, doc_id, key) AS first"
+    classed = materialize(
+        distinct.join(shuffled(links.withColumnRenamed("high", "node")), "node", "left").selectExpr(
+            "digest", "nvl(low, node) AS class", "struct(doc_id IS NULL AS unnamed, doc_id, key) AS first"
+        )
     )
     firsts = classed.groupBy("class").agg(F.min("first").alias("first"))
-    by_text = salted_join(classed.drop("first"), firsts, "class", spread_by="digest", sized_by=links.toDF("_", "class"))
-    return salted_join(signed, by_text, "digest", spread_by="node").select("key", "doc_id", "first")
+    by_text = _spread_join(classed.drop("first"), firsts, "class", spread_by="digest")
+    return _spread_join(signed, by_text, "digest", spread_by="node").select("key", "doc_id", "first")
 
 
 def near_duplicate_classes(docs: DataFrame, nearness: Nearness = Nearness()) -> DataFrame:
@@ -260,4 +270,4 @@ def drop_near_duplicates(docs: DataFrame, nearness: Nearness = Nearness()) -> Da
     """Keep exactly one whole row of each class of :func:`near_duplicate_classes`: that with the lowest id."""
     firsts = _classes(docs, nearness).where("key = first.key").select("key").distinct()
     rows = first_per_key(docs.select(row_key().alias("key"), F.struct("*").alias("row")), "key", "key")
-    return rows.join(firsts, "key", "left_semi").select("row.*")
+    return rows.join(shuffled(firsts), "key", "left_semi").select("row.*")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billferry.operators.joins import lookup
-from billferry.operators.skew import salted_join
+from billferry.operators.skew import salted_join, shuffled
 from billferry.workspace import Passes
 
 
@@ -76,18 +76,19 @@ def _link_to_lowest(links: DataFrame, nodes: DataFrame) -> DataFrame:
     return looked_up.selectExpr("high", "nvl(lowest, low) AS low")
 
 
-def _merge_lower_ends(links: DataFrame, sized_by: DataFrame) -> DataFrame:
+def _merge_lower_ends(links: DataFrame, sized_by: DataFrame, shuffle: bool) -> DataFrame:
     """Keep a node's lowest link and tie its other lower ends to that one (the "small star" step)."""
     lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
-    joined = salted_join(links, lowest, "high", spread_by="low", sized_by=sized_by)
+    joined = salted_join(links, lowest, "high", spread_by="low", sized_by=sized_by, shuffle=shuffle)
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, *, shuffle: bool = False) -> DataFrame:
     """Reduce links of (high, low), with high > low, to one link from each node to its component's lowest.
 
     The lowest node itself gets no row. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014); the number of links never grows.
+    With ``shuffle``, no pass broadcasts its links or nodes, however small their files are.
     """
     link_passes, node_passes = Passes(), Passes()
     # In a finished star, a node that has a lower neighbour has no other link.
@@ -99,8 +100,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         if not seen["unsettled"]:
             return links
         # Once no node has two lower neighbours, nothing is left to merge, and a pass is a single join.
-        repointed, is_forest = _link_to_lowest(links, nodes), stored["rows"] == seen["upper_ends"]
-        links = repointed if is_forest else _merge_lower_ends(repointed, sized_by=links).distinct()
+        is_forest = stored["rows"] == seen["upper_ends"]
+        repointed = _link_to_lowest(links, shuffled(nodes) if shuffle else nodes)
+        links = repointed if is_forest else _merge_lower_ends(repointed, sized_by=links, shuffle=shuffle).distinct()
 
 
 def with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:

@@ -102,6 +102,15 @@ def mark_heavy(df: DataFrame, keys: Sequence[str], heavy: DataFrame) -> DataFram
     return _with_salts(df, keys, heavy).withColumn("_is_heavy", F.col("_salts").isNotNull()).drop("_salts")
 
 
+def shuffled(df: DataFrame) -> DataFrame:
+    """Mark one side of a join, so that neither side is broadcast.
+
+    Spark takes a stored table to be as large as its compressed files, even after its arrays are exploded.
+    Repetitive rows thus pass for a small fraction of what a broadcast would build up in the driver.
+    """
+    return df.hint("merge")
+
+
 def salted_join(
     many: DataFrame,
     one: DataFrame,
@@ -110,6 +119,7 @@ def salted_join(
     spread_by: str,
     how: str = "left",
     sized_by: DataFrame | KeySizes | None = None,
+    shuffle: bool = False,
 ) -> DataFrame:
     """Left, inner or anti join of ``many`` to ``one``, spreading each heavy key of ``many`` over many tasks.
 
@@ -118,12 +128,14 @@ def salted_join(
     ``spread_by`` names a column of ``many`` with many distinct values, usually its id. Only the
     rows of ``one`` for heavy keys are repeated, each in proportion to its key's size. ``sized_by``
     is a frame with about the same key sizes as ``many`` that is cheaper to scan, or a measurement.
+    With ``shuffle``, only the heavy keys are ever broadcast (see :func:`shuffled`).
     """
     heavy = KeySizes.of(many, [key], sized_by).heavy
     if heavy is None:
-        return many.join(one, key, how)
+        return many.join(shuffled(one) if shuffle else one, key, how)
     salts = F.coalesce("_salts", F.lit(1))
     one = one.withColumn(key, F.col(key).cast(many.schema[key].dataType))
     spread = _with_salts(many, [key], heavy).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
     repeated = _with_salts(one, [key], heavy).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    repeated = shuffled(repeated) if shuffle else repeated
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")

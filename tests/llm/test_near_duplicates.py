@@ -11,12 +11,13 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from billferry import workspace
 from billferry.llm.batches import scramble
 from billferry.llm.near_duplicates import Nearness, drop_near_duplicates, near_duplicate_classes
 from billferry.llm.probminhash import Shingles, link_similar, signatures
 from billferry.operators.skew import HEAVY_ROWS_SETTING
 from tests.llm.corpus import DOCS, awkward_rows, keeps_clashing_columns, words
-from tests.support import rows_of
+from tests.support import final_plan, rows_of
 
 
 def shingle_counts(text, size):
@@ -126,6 +127,27 @@ def test_a_long_chain_of_versions_costs_a_few_visits_per_text(frame):
     assert visits < 20 * len(chain)
 
 
+def test_only_heavy_keys_are_broadcast(frame, configure, monkeypatch):
+    configure({HEAVY_ROWS_SETTING: "20"})
+    plans, store = [], workspace._store
+
+    def store_and_note(df, *args, **options):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return store(df, *args, **options)
+
+    monkeypatch.setattr(workspace, "_store", store_and_note)
+    # Made up for the test: near copies behind one outsider, which takes them through every step.
+    tokens = words(100, 0)
+    outsider = ["far" if place % 30 == 10 else word for place, word in enumerate(tokens)]
+    texts = map(" ".join, [outsider, *([*tokens, f"copy{number}"] for number in range(60))])
+    kept = drop_near_duplicates(frame(DOCS, *enumerate(texts)), Nearness(block_bytes=40_000))
+    plans.append(final_plan(kept))
+    broadcast = [line for plan in plans for line in plan.splitlines() if "Broadcast" in line and "Join" in line]
+    # A heavy key is broadcast as its hash, and as one total for each slice that it is cut into.
+    assert broadcast and [line for line in broadcast if "_heavy_hash" not in line and "_slice" not in line] == []
+    assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
+
+
 def test_one_of_each_awkward_row_stays(awkward_docs):
     kept = drop_near_duplicates(awkward_docs)
     blank_copies = {(1, ""), (2, " \n\t ")}
