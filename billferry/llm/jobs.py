@@ -18,6 +18,7 @@ from billferry.llm.near_duplicates import near_duplicate_classes
 from billferry.llm.packing import pack_documents
 from billferry.llm.quality import judge_quality, learn_quality_rules
 from billferry.llm.repeats import bytes_outside, text_outside, with_repeated_spans
+from billferry.llm.segments import Words
 from billferry.llm.sharding import assign_shards
 from billferry.llm.token_counts import count_tokens
 from billferry.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
@@ -27,6 +28,7 @@ from billferry.workspace import materialize, new_work_path
 
 BYTE_TOKENIZER, WORD_TOKENIZER = "byte_bpe_50k.json", "word_bpe_49k.json"
 END_OF_DOCUMENT_ID = 1
+PASSAGE_WORDS = 51
 SHARDS = 40
 TOKEN_LIMIT = 512
 TOXICITY_THRESHOLD = 0.3
@@ -46,6 +48,10 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
+def _covered_bytes(spans: str) -> Column:
+    return F.expr(f"aggregate({spans}, 0L, (total, span) -> total + span.stop - span.start)")
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model that has seen no held-out label."""
     return fit_toxicity(docs, labels.where(~_is_held_out()))
@@ -67,15 +73,21 @@ def measure_repeats(spark: SparkSession, data: Source | str) -> DataFrame:
     """Each document without the 400-byte strings that occur twice or more: what went, and the ``text`` that is left.
 
     ``kept_sha256`` digests the remaining bytes exactly, while ``text`` also lacks any character that was cut in two.
+    A repeated passage of over fifty words may have under 400 bytes, and then stays in ``text``. ``passages`` has the
+    spans of all such passages in the input, whatever their size, and the two columns before it measure them.
     """
-    return with_repeated_spans(Source.of(spark, data)["documents"]).select(
+    docs = Source.of(spark, data)["documents"]
+    return with_repeated_spans(docs, also={"passages": Words(PASSAGE_WORDS)}).select(
         "doc_id",
         F.length(bytes_of()).cast("bigint").alias("n_bytes"),
-        F.expr("aggregate(spans, 0L, (total, span) -> total + span.stop - span.start)").alias("n_removed"),
+        _covered_bytes("spans").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2(bytes_outside(bytes_of(), F.col("spans")), 256).alias("kept_sha256"),
         text_outside(bytes_of(), F.col("spans")).alias("text"),
         "spans",
+        _covered_bytes("passages").alias("n_passage_bytes"),
+        F.size("passages").cast("bigint").alias("n_passages"),
+        "passages",
     )
 
 

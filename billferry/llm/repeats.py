@@ -11,7 +11,7 @@ blockwise. Three exact reductions come before any text is moved:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -19,56 +19,56 @@ from pyspark.sql import functions as F
 
 from billferry.llm import segments
 from billferry.llm.documents import bytes_of, row_key, unused_name
-from billferry.llm.suffix_array import WORD_BYTES
+from billferry.llm.segments import Bytes, Length
 from billferry.operators.picking import first_per_key
-from billferry.operators.skew import salted_join
+from billferry.operators.skew import salted_join, shuffled
 from billferry.workspace import materialize, materialize_observing, materialized
 
 
-def _shared_segments(texts: DataFrame, length: int, width: int) -> DataFrame:
+def _shared_segments(texts: DataFrame, lengths: Sequence[Length], level: int) -> DataFrame:
     """The segments whose anchor occurs more than once."""
-    with materialized(texts.mapInArrow(partial(segments.list_segments, length, width), segments.SEGMENTS)) as listed:
+    with materialized(texts.mapInArrow(partial(segments.list_segments, lengths, level), segments.SEGMENTS)) as listed:
         recurring = listed.groupBy("anchor").count().where("count > 1").select("anchor")
-        return materialize(salted_join(listed, recurring, "anchor", spread_by="key", how="inner"))
+        return materialize(salted_join(listed, recurring, "anchor", spread_by="key", how="inner", shuffle=True))
 
 
-def _segments_to_sort(texts: DataFrame, distinct: DataFrame, length: int) -> DataFrame:
+def _segments_to_sort(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     """One copy of the bytes of each segment that shares its anchor with a different one."""
     variants = distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1")
     wanted = (
-        salted_join(distinct, variants, "anchor", spread_by="digest", how="inner")
+        salted_join(distinct, variants, "anchor", spread_by="digest", how="inner", shuffle=True)
         .groupBy("key")
-        .agg(F.collect_list(F.struct("start", "windows", "anchor", "digest", "variants")).alias("wanted"))
+        .agg(F.collect_list(F.struct("kind", "start", "size", "anchor", "digest", "variants")).alias("wanted"))
     )
-    holders = first_per_key(texts, "key", "key").join(wanted, "key").select("data", "wanted")
-    return holders.mapInArrow(partial(segments.copy_segments, length), segments.SEGMENT_BYTES)
+    holders = first_per_key(texts, "key", "key").join(shuffled(wanted), "key").select("data", "wanted")
+    return holders.mapInArrow(segments.copy_segments, segments.SEGMENT_BYTES)
 
 
-def _repeated_windows(texts: DataFrame, length: int, widths: Sequence[int], task_segments: int) -> DataFrame:
-    """(key, start, windows): the runs of repeated windows in rows of (key, data)."""
-    shared = _shared_segments(texts, length, widths[0])
-    folded = shared.groupBy("anchor", "digest", "windows").agg(
+def _repeated_windows(texts: DataFrame, lengths: Sequence[Length], task_segments: int, level: int = 0) -> DataFrame:
+    """(key, kind, start, size): the bytes under each run of repeated windows in rows of (key, data, kind)."""
+    shared = _shared_segments(texts, lengths, level)
+    folded = shared.groupBy("kind", "anchor", "digest", "size").agg(
         F.count("*").alias("copies"), F.min(F.struct("key", "start")).alias("place")
     )
-    distinct = materialize(folded.select("anchor", "digest", "windows", "copies", "place.*"))
+    distinct = materialize(folded.select("kind", "anchor", "digest", "size", "copies", "place.*"))
 
-    # At the last width an anchor is a whole window, and its segments differ in length only.
-    is_crowded = F.col("variants") > task_segments if widths[1:] else F.lit(False)
-    copied, seen = materialize_observing(_segments_to_sort(texts, distinct, length), crowded=F.count_if(is_crowded))
-    by_anchor = copied.where(~is_crowded).repartition("anchor").sortWithinPartitions("anchor")
-    runs = by_anchor.mapInArrow(partial(segments.find_repeats, length), segments.RUNS)
+    # At the last level an anchor is a whole window, and its segments differ in length or spacing only.
+    is_crowded = F.col("variants") > task_segments if level < segments.LAST_LEVEL else F.lit(False)
+    copied, seen = materialize_observing(_segments_to_sort(texts, distinct), crowded=F.count_if(is_crowded))
+    by_anchor = copied.where(~is_crowded).repartition("anchor").sortWithinPartitions("kind", "anchor")
+    runs = by_anchor.mapInArrow(partial(segments.find_repeats, lengths), segments.RUNS)
     if seen["crowded"]:
-        crowded = copied.where(is_crowded).selectExpr("digest AS key", "data")
-        runs = runs.union(_repeated_windows(crowded, length, widths[1:], task_segments))
+        crowded = copied.where(is_crowded).selectExpr("digest AS key", "data", "kind")
+        runs = runs.union(_repeated_windows(crowded, lengths, task_segments, level + 1).drop("kind"))
 
-    found = runs.groupBy(F.col("key").alias("digest")).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+    found = runs.groupBy(F.col("key").alias("digest")).agg(F.collect_list(F.struct("start", "size")).alias("runs"))
     by_segment = distinct.join(found, "digest", "left").selectExpr(
-        "digest", "IF(copies > 1, array(struct(0 AS start, windows)), runs) AS runs"
+        "digest", "IF(copies > 1, array(struct(0 AS start, size)), runs) AS runs"
     )
     return (
-        salted_join(shared, by_segment, "digest", spread_by="key", how="inner")
-        .select("key", "start", F.explode("runs").alias("run"))
-        .selectExpr("key", "start + run.start AS start", "run.windows")
+        salted_join(shared, by_segment, "digest", spread_by="key", how="inner", shuffle=True)
+        .select("key", "kind", "start", F.explode("runs").alias("run"))
+        .selectExpr("key", "kind", "start + run.start AS start", "run.size")
     )
 
 
@@ -80,7 +80,12 @@ def _merge_touching(spans: Column) -> Column:
 
 
 def with_repeated_spans(
-    docs: DataFrame, length: int = 400, *, name: str = "spans", task_segments: int = 2_048
+    docs: DataFrame,
+    length: int | Length = 400,
+    *,
+    name: str = "spans",
+    also: Mapping[str, int | Length] | None = None,
+    task_segments: int = 2_048,
 ) -> DataFrame:
     """Add column ``name``: the maximal (start, stop) runs of a text's bytes that repeated strings cover.
 
@@ -89,21 +94,28 @@ def with_repeated_spans(
     too. A null, empty or shorter text has no spans. Every row is kept, with a null or reused id too, and
     a repeated row repeats its text. ``task_segments`` bounds the segments of one anchor that are sorted
     together; it changes no result.
+
+    A length of ``Words(n)`` finds passages of that many words instead, however few bytes they have. Their spans
+    are in bytes too, from the first word to the last. ``also`` names further columns, each with its own length;
+    all are found together, so the texts are read and shuffled no more often than for one.
     """
-    if length < WORD_BYTES:
-        raise ValueError(f"Repeats must be {WORD_BYTES} bytes long at least.")
-    widths = sorted({max(WORD_BYTES, length // 6), length - length // 12, length})
-    texts = docs.select(row_key().alias("key"), bytes_of().alias("data")).where(F.length("data") >= length)
-    covered = F.expr(f"struct(start, start + windows + {length - 1} AS stop)")
-    key, found = unused_name(docs, "key"), unused_name(docs, "found")
+    sought = {name: length, **(also or {})}
+    lengths = [given if isinstance(given, Length) else Bytes(given) for given in sought.values()]
+    kinds = range(len(lengths))
+    texts = docs.select(row_key().alias("key"), bytes_of().alias("data"), F.lit(None).cast("int").alias("kind"))
+    texts = texts.where(F.length("data") >= min(each.count for each in lengths))
+    covered = F.expr("struct(start, start + size AS stop)")
+    by_kind = [F.sort_array(F.collect_set(F.when(F.col("kind") == kind, covered))) for kind in kinds]
+    taken = docs.withColumns(dict.fromkeys(sought, F.lit(None)))
+    key, found = unused_name(taken, "key"), unused_name(taken, "found")
     by_text = (
-        _repeated_windows(texts, length, widths, task_segments)
+        _repeated_windows(texts, lengths, task_segments)
         .groupBy(F.col("key").alias(key))
-        .agg(F.sort_array(F.collect_set(covered)).alias(found))
+        .agg(F.array(*by_kind).alias(found))
     )
-    joined = docs.withColumn(key, row_key()).join(by_text, key, "left").drop(key)
-    merged = joined.withColumn(found, F.coalesce(_merge_touching(F.col(found)), F.array()))
-    return merged if name == found else merged.drop(name).withColumnRenamed(found, name)
+    joined = docs.withColumn(key, row_key()).join(by_text, key, "left").drop(key, *sought)
+    merged = [F.coalesce(_merge_touching(F.col(found)[kind]), F.array()) for kind in kinds]
+    return joined.withColumns(dict(zip(sought, merged, strict=True))).drop(found)
 
 
 def bytes_outside(data: Column, spans: Column) -> Column:
@@ -134,7 +146,7 @@ def text_outside(data: Column, spans: Column) -> Column:
     return bytes_outside(data, F.transform(spans, widen)).cast("string")
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int | Length = 400) -> DataFrame:
     """Cut the spans of :func:`with_repeated_spans` out of ``text``, with any character that they cover in part.
 
     A row whose text is cut away entirely is dropped. Rows without a span, null texts among them, are unchanged.

@@ -1,24 +1,30 @@
 """Cut texts into segments such that equal strings, wherever they are, can be sent to the same task.
 
-A *window* is a string of the sought length. Its *anchor* is the least hash of its substrings of some
-shorter width (a minimizer), so equal windows have equal anchors. Neighbouring windows mostly share their
-anchor, and a run of them is a *segment*. Every window of a text lies in exactly one segment.
+A *window* is a string of the sought length, in :class:`Bytes` or in :class:`Words`. Its *anchor* is the least
+hash of its substrings of some shorter width (a minimizer), so equal windows have equal anchors. Neighbouring
+windows mostly share their anchor, and a run of them is a *segment*. Every window of a text lies in exactly one
+segment. Several lengths can be sought at once; a segment's *kind* is the place of its length among them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
-from billferry.llm.batches import ranges, raw_bytes, run_starts, slices
+from billferry.llm.batches import offsets_of, ranges, raw_bytes, run_starts, slices
 from billferry.llm.suffix_array import WORD_BYTES, SuffixSorter
 
-SEGMENTS = "key binary, start int, windows int, anchor bigint, digest binary"
-SEGMENT_BYTES = "anchor bigint, digest binary, variants bigint, data binary"
-RUNS = "key binary, start int, windows int"
+SEGMENTS = "key binary, kind int, start int, size int, anchor bigint, digest binary"
+SEGMENT_BYTES = "kind int, anchor bigint, digest binary, variants bigint, data binary"
+RUNS = "key binary, start int, size int"
+
+# Anchors widen from level to level, and at the last they are whole windows.
+LAST_LEVEL = 2
 
 # In monotonous text an anchor never changes; such runs are cut into segments of so many windows.
 _MOST_WINDOWS = 512
@@ -26,66 +32,174 @@ _MOST_WINDOWS = 512
 _WINDOWS_AT_ONCE = 1 << 16
 _SORTED_BYTES = 1 << 20
 
+# Words are sorted as their numbers in a dictionary.
+_CODE_BYTES = 4
+
 
 def _mix(hashes: np.ndarray) -> np.ndarray:
     return (hashes ^ (hashes >> 29)) * np.uint64(0x9E3779B97F4A7C15)
 
 
-def _hashes(text: np.ndarray, width: int) -> np.ndarray:
-    """The hash of each substring of that width, doubling the reach in each step."""
-    hashes, reach = _mix(np.ndarray(len(text) - WORD_BYTES + 1, "<u8", text, strides=1)), WORD_BYTES
+def _widened(hashes: np.ndarray, reach: int, width: int) -> np.ndarray:
+    """Turn the hash of each substring of width ``reach`` into that of a greater width, doubling it in each step."""
     while step := min(reach, width - reach):
         hashes, reach = _mix(hashes[:-step]) + hashes[step:], reach + step
     return hashes.view(np.int64)
 
 
-def anchors(text: np.ndarray, length: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The anchor of each window of ``length`` bytes, and the windows at which a segment must begin.
+def _minimizers(hashes: np.ndarray, per_window: int, cuts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The least of each window's hashes, and the windows at which a segment must begin, ``cuts`` among them.
 
     In periodic text a run can hold two equal windows, which takes a second occurrence of its anchor. Such a
     run is cut where the first one drops out, so a segment that is alone with its anchor has no repeat.
     """
-    least = hashes = _hashes(text, width)
-    reach = 1
-    while step := min(reach, length - width + 1 - reach):
+    least, reach = hashes, 1
+    while step := min(reach, per_window - reach):
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    changes = run_starts(least)
+    changes = np.union1d(run_starts(least), cuts)
     dropped = np.flatnonzero(hashes[: len(least) - 1] == least[:-1]) + 1
     first_dropped = np.searchsorted(dropped, changes, "right")
     return least, np.union1d(changes, dropped[first_dropped[first_dropped < len(dropped)]])
 
 
-def _segments_of(text: np.ndarray, length: int, width: int) -> Iterator[tuple[int, int, int, bytes]]:
-    view = memoryview(text)
-    for base in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        found, changes = anchors(text[base : base + _WINDOWS_AT_ONCE + length - 1], length, width)
-        starts = (base + changes).tolist()
-        for first, stop, anchor in zip(starts, [*starts[1:], base + len(found)], found[changes].tolist(), strict=True):
-            for start in range(first, stop, _MOST_WINDOWS):
-                windows = min(stop - start, _MOST_WINDOWS)
-                yield start, windows, anchor, xxhash.xxh3_128_digest(view[start : start + windows + length - 1])
+def anchors(text: np.ndarray, length: int, width: int, cuts: Sequence[int] = (0,)) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of each window of ``length`` bytes, and the windows at which a segment must begin."""
+    hashes = _mix(np.ndarray(len(text) - WORD_BYTES + 1, "<u8", text, strides=1))
+    return _minimizers(_widened(hashes, WORD_BYTES, width), length - width + 1, cuts)
+
+
+def _first_and_last(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of each run of consecutive numbers."""
+    firsts = run_starts(places - np.arange(len(places)))
+    return places[firsts], places[firsts] + np.diff(firsts, append=len(places)) - 1
+
+
+@dataclass(frozen=True)
+class Bytes:
+    """A length in bytes. Windows start at any byte."""
+
+    count: int
+
+    def __post_init__(self) -> None:
+        if self.count < WORD_BYTES:
+            raise ValueError(f"Repeats must be {WORD_BYTES} bytes long at least.")
+
+
+@dataclass(frozen=True)
+class Words:
+    """A length in whole words, which ASCII white space parts. Windows of the same words are equal, however spaced."""
+
+    count: int
+
+    def __post_init__(self) -> None:
+        if self.count * _CODE_BYTES < WORD_BYTES:
+            raise ValueError(f"Repeats must be {WORD_BYTES // _CODE_BYTES} words long at least.")
+
+
+Length = Bytes | Words
+
+
+class _InBytes:
+    """Texts laid end to end as bytes, with the ``offsets`` that part them."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        self._data, self.offsets = raw_bytes(texts)
 
+    def anchors(self, stretch: slice, count: int, width: int, cuts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The anchor of each window in a stretch, and the windows at which a segment must begin."""
+        return anchors(self._data[stretch], count, max(width, WORD_BYTES), cuts)
 
-def list_segments(length: int, width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``SEGMENTS`` of rows of (key, data): where each lies, its anchor and a 128-bit digest of its bytes."""
-    fields = pa.struct({"start": pa.int32(), "windows": pa.int32(), "anchor": pa.int64(), "digest": pa.binary()})
+    def repeated(self, windows: np.ndarray, count: int) -> np.ndarray:
+        """Those of the windows that equal another."""
+        return SuffixSorter(self._data).repeated(windows, count)
+
+    def spans(self, text: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The byte of its text at which each stretch starts, and its size in bytes."""
+        return firsts - self.offsets[text], lasts + 1 - firsts
+
+
+class _InWords:
+    """Like :class:`_InBytes`, with places and ``offsets`` that count words."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        space, nothing = pa.scalar(b" ", texts.type), pa.scalar(b"", texts.type)
+        data, self._byte_offsets = raw_bytes(pc.binary_join_element_wise(texts, space, nothing))
+        is_space = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
+        edges = np.flatnonzero(np.diff(is_space, prepend=True))
+        self._starts, self._stops = edges[::2], edges[1::2]
+        buffers = [None, pa.py_buffer(offsets_of(self._stops - self._starts)), pa.py_buffer(data[~is_space])]
+        self._words = pa.Array.from_buffers(pa.large_binary(), len(self._starts), buffers)
+        self.offsets = np.searchsorted(self._starts, self._byte_offsets)
+
+    def anchors(self, stretch: slice, count: int, width: int, cuts: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        coded, width = self._words[stretch].dictionary_encode(), max(width, 1)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, coded.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
+        return _minimizers(_widened(hashes[coded.indices.to_numpy()], 1, width), count - width + 1, cuts)
+
+    def repeated(self, windows: np.ndarray, count: int) -> np.ndarray:
+        codes = self._words.dictionary_encode().indices.to_numpy()
+        return SuffixSorter(codes.view(np.uint8)).repeated(windows * _CODE_BYTES, count * _CODE_BYTES) // _CODE_BYTES
+
+    def spans(self, text: np.ndarray, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return self._starts[firsts] - self._byte_offsets[text], self._stops[lasts] - self._starts[firsts]
+
+
+_UNITS = {Bytes: _InBytes, Words: _InWords}
+
+
+def _segments_of(rows: pa.RecordBatch, kind: int, length: Length, level: int) -> Iterator[pa.RecordBatch]:
+    """``SEGMENTS`` of one kind. Several rows must fit into one step, so that no text's cuts depend on another."""
+    texts, count = _UNITS[type(length)](rows["data"]), length.count
+    data, byte_offsets = raw_bytes(rows["data"])
+    view, width = memoryview(data), (count // 6, count - count // 12, count)[level]
+    # From here on, a text's windows would reach into the next.
+    ends = texts.offsets[1:] - count + 1
+    borders = np.concatenate((texts.offsets, ends))
+    for base in range(0, texts.offsets[-1] - count + 1, _WINDOWS_AT_ONCE):
+        windows = min(_WINDOWS_AT_ONCE, ends[-1] - base)
+        cuts = borders[(borders >= base) & (borders < base + windows)] - base
+        found, changes = texts.anchors(slice(base, base + windows + count - 1), count, width, cuts)
+        pieces = -(-np.diff(changes, append=windows) // _MOST_WINDOWS)
+        firsts = base + np.repeat(changes, pieces) + _MOST_WINDOWS * ranges(np.zeros_like(pieces), pieces)
+        lasts = np.append(firsts[1:], base + windows) - 1
+        text = np.searchsorted(texts.offsets, firsts, "right") - 1
+        is_inside = firsts < ends[text]
+        text, firsts, lasts = text[is_inside], firsts[is_inside], lasts[is_inside]
+        starts, sizes = texts.spans(text, firsts, lasts + count - 1)
+        places = zip((byte_offsets[text] + starts).tolist(), sizes.tolist(), strict=True)
+        digests = [xxhash.xxh3_128_digest(view[start : start + size], kind) for start, size in places]
+        columns = {
+            "key": rows["key"].take(text),
+            "kind": np.full(len(text), kind, np.int32),
+            "start": starts.astype(np.int32),
+            "size": sizes.astype(np.int32),
+            "anchor": found[firsts - base],
+            "digest": pa.array(digests, pa.binary()),
+        }
+        yield pa.record_batch(columns)
+
+
+def list_segments(lengths: Sequence[Length], level: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``SEGMENTS`` of rows of (key, data, kind): where each lies, its anchor and a 128-bit digest of its bytes.
+
+    A row whose kind is null has segments of all kinds. Their digests differ, even where their bytes don't.
+    """
     for part in (batch[run] for batch in batches for run in slices(batch["data"])):
-        data, offsets = raw_bytes(part["data"])
-        texts = np.split(data, offsets[1:-1])
-        found = pa.array([[*_segments_of(text, length, width)] for text in texts], pa.list_(fields))
-        keys = part["key"].take(found.value_parent_indices())
-        yield pa.RecordBatch.from_struct_array(found.values).add_column(0, "key", keys)
+        for kind, length in enumerate(lengths):
+            rows = part.filter(pc.equal(part["kind"].fill_null(kind), kind))
+            for run in slices(rows["data"], _WINDOWS_AT_ONCE):
+                yield from _segments_of(rows[run], kind, length, level)
 
 
-def copy_segments(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def copy_segments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``SEGMENT_BYTES`` of rows of (data, wanted), where ``wanted`` lists segments of that text."""
     for part in (batch[run] for batch in batches for run in slices(batch["data"], _SORTED_BYTES)):
         data, offsets = raw_bytes(part["data"])
         wanted = pa.RecordBatch.from_struct_array(part["wanted"].flatten())
         starts = offsets[part["wanted"].value_parent_indices()] + wanted["start"].to_numpy()
-        stops = starts + wanted["windows"].to_numpy() + length - 1
+        stops = starts + wanted["size"].to_numpy()
         copies = pa.array([data[start:stop].tobytes() for start, stop in zip(starts, stops, strict=True)], pa.binary())
-        yield wanted.select(["anchor", "digest", "variants"]).append_column("data", copies)
+        yield wanted.select(["kind", "anchor", "digest", "variants"]).append_column("data", copies)
 
 
 def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,13 +214,16 @@ def _whole_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     yield from waiting
 
 
-def find_repeats(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def find_repeats(lengths: Sequence[Length], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """``RUNS`` of windows, keyed by their segment's digest, that have an equal neighbour in the suffix array."""
-    for part in _whole_anchors(batches):
-        data, offsets = raw_bytes(part["data"])
-        repeated = SuffixSorter(data).repeated(ranges(offsets[:-1], np.diff(offsets) - length + 1), length)
-        firsts = run_starts(repeated - np.arange(len(repeated)))
-        segment = np.searchsorted(offsets, repeated[firsts], "right") - 1
-        starts, windows = repeated[firsts] - offsets[segment], np.diff(firsts, append=len(repeated))
-        columns = [part["digest"].take(segment), starts.astype(np.int32), windows.astype(np.int32)]
-        yield pa.record_batch(columns, ["key", "start", "windows"])
+    for batch in _whole_anchors(batches):
+        kinds = batch["kind"].to_numpy()
+        for kind in np.unique(kinds):
+            part, length = batch.filter(kinds == kind), lengths[kind]
+            texts = _UNITS[type(length)](part["data"])
+            windows = ranges(texts.offsets[:-1], np.diff(texts.offsets) - length.count + 1)
+            firsts, lasts = _first_and_last(texts.repeated(windows, length.count))
+            segment = np.searchsorted(texts.offsets, firsts, "right") - 1
+            starts, sizes = texts.spans(segment, firsts, lasts + length.count - 1)
+            columns = [part["digest"].take(segment), starts.astype(np.int32), sizes.astype(np.int32)]
+            yield pa.record_batch(columns, ["key", "start", "size"])

@@ -12,13 +12,14 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from billferry import Source
 from billferry.llm import jobs
 from billferry.llm.bpe import BpeTokenizer, round_trip
 from billferry.llm.quality import judge_quality, learn_quality_rules
 from billferry.workspace import materialize
-from tests.llm.corpus import DOCS, awkward_rows, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpus import DOCS, awkward_rows, keeps_clashing_columns, prose, with_clashing_columns
 from tests.llm.test_near_duplicates import classes_by_all_pairs
-from tests.llm.test_repeats import spans_and_rest
+from tests.llm.test_repeats import passage_spans, spans_and_rest
 from tests.support import rows_of
 
 
@@ -33,14 +34,25 @@ def texts(small_data):
 
 
 def test_repeats_are_measured_exactly(spark, small_data, texts):
-    expected = []
+    expected, passages = [], dict(zip(texts, passage_spans(texts.values(), 51), strict=True))
     for (key, text), (spans, rest) in zip(texts.items(), spans_and_rest(texts.values(), 400), strict=True):
         counts = len(text.encode()), len(text.encode()) - len(rest), len(spans)
         listed = [{"start": start, "stop": stop} for start, stop in spans]
-        expected.append((key, *counts, sha256(rest).hexdigest(), rest.decode(errors="ignore"), listed))
+        in_words = [{"start": start, "stop": stop} for start, stop in passages[key]]
+        by_words = sum(stop - start for start, stop in passages[key]), len(in_words), in_words
+        expected.append((key, *counts, sha256(rest).hexdigest(), rest.decode(errors="ignore"), listed, *by_words))
     assert sorted(rows_of(jobs.measure_repeats(spark, small_data))) == expected
 
 
+def test_a_passage_of_over_fifty_words_is_reported_however_few_its_bytes(spark, frame):
+    # The texts are made up.
+    passage, shorter = " ".join(f"a{n}" for n in range(51)), " ".join(f"b{n}" for n in range(50))
+    texts = [f"one {passage} two", f"three {passage}", f"four {shorter} five", shorter, prose(200, 0), None]
+    found = jobs.measure_repeats(spark, Source(spark, lambda _: frame(DOCS, *enumerate(texts)))).orderBy("doc_id")
+    expected = [(0, 1, len(passage))] * 2 + [(0, 0, 0)] * 4
+    assert rows_of(found.select("n_removed", "n_passages", "n_passage_bytes")) == expected
+
+
 def test_awkward_rows_make_the_round_trip(awkward_docs, no_docs, tokenizer_dir):
     library = Tokenizer.from_file(str(tokenizer_dir / jobs.BYTE_TOKENIZER))
     tokenizer = BpeTokenizer.named(jobs.BYTE_TOKENIZER)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from billferry.llm.documents import bytes_of
 from billferry.llm.repeats import bytes_outside, remove_repeats, with_repeated_spans
-from billferry.llm.segments import anchors
+from billferry.llm.segments import Words, anchors
 from billferry.llm.suffix_array import COVER, PERIOD, SuffixSorter
 from billferry.operators.skew import HEAVY_ROWS_SETTING
 from tests.llm.corpus import DOCS, awkward_rows, keeps_clashing_columns, prose, with_clashing_columns
@@ -36,6 +36,30 @@ def spans_and_rest(texts, length):
         yield tuple(run.span() for run in re.finditer(b"\1+", covered)), rest
 
 
+def passage_spans(texts, count):
+    """Each text's spans of repeated passages, by counting every run of so many words."""
+    windows = []
+    for text in texts:
+        words = list(re.finditer(rb"\S+", (text or "").encode()))
+        runs = [words[at : at + count] for at in range(len(words) - count + 1)]
+        windows.append([(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs])
+    counts = Counter(passage for listed in windows for passage, _, _ in listed)
+    for listed in windows:
+        spans = []
+        for passage, start, stop in listed:
+            if counts[passage] > 1:
+                spans.append((spans.pop()[0] if spans and start <= spans[-1][1] else start, stop))
+        yield tuple(spans)
+
+
+def check_both_against_counting(frame, rows, length, count, **options):
+    found = with_repeated_spans(frame(DOCS, *rows), length, also={"passages": Words(count)}, **options).collect()
+    ids, texts = zip(*rows, strict=True)
+    in_bytes = [spans for spans, _ in spans_and_rest(texts, length)]
+    expected = Counter(zip(ids, in_bytes, passage_spans(texts, count), strict=True))
+    assert Counter((row.doc_id, tuple(row.spans), tuple(row.passages)) for row in found) == expected
+
+
 def check_against_counting(docs, rows, length, **options):
     found = with_repeated_spans(docs, length, **options)
     found = found.select("doc_id", "spans", bytes_outside(bytes_of(), F.col("spans"))).collect()
@@ -99,6 +123,31 @@ def test_crowded_anchors_are_split_without_loss(frame, configure):
     check_against_counting(frame(DOCS, *enumerate(texts)), list(enumerate(texts)), 48, task_segments=3)
 
 
+def test_passages_are_counted_in_whole_words(frame):
+    a, b, c = ([f"{letter}{n}" for n in range(51)] for letter in "aбc")
+    texts = [
+        *(f"< {' '.join(a)} >", "\r\n\t".join(a), " ".join(a[1:]), f"x{' '.join(a)}", f"{' '.join(a)}\x1c"),
+        *(" ".join([*b, "and", *b]), " ".join(c[:25]), " ".join(c[25:]), " ".join(c)),
+        *("x " * 51, "y " * 52, "ж и " * 40_000, "z" * 500, prose(30_000, 0)[60_000:62_000]),
+    ]
+    check_both_against_counting(frame, [*enumerate(texts, 200), *awkward_rows()], 400, 51)
+
+
+def test_crowded_passages_are_split_without_loss(frame, configure):
+    configure({HEAVY_ROWS_SETTING: "30"})
+    random, passage = Random(0), prose(16, 1)
+    texts = [prose(4, seed) + passage[random.randrange(40) :] + prose(4, seed + 500) for seed in range(150)]
+    texts += ["".join(word + random.choice([" ", "\n", "  "]) for word in prose(12, 3).split()) for _ in range(40)]
+    texts += [" ".join(random.choices(["a b a b", "a a a", "b", "é"], k=15)) for _ in range(40)] + [prose(20, 2)] * 50
+    check_both_against_counting(frame, list(enumerate(texts)), 48, 12, task_segments=3)
+
+
+def test_removal_by_words(frame):
+    rows = [(1, "so to be or not, then"), (2, "to be\nor not,"), (3, "to be or nothing"), (4, None)]
+    cut = remove_repeats(frame(DOCS, *rows), Words(4))
+    assert dict(rows_of(cut)) == {1: "so  then", 3: "to be or nothing", 4: None}
+
+
 def test_removal_leaves_whole_characters_and_clean_rows(frame):
     # The letters on both sides of the passage share their bytes next to it: д and Ѵ end alike, é and è begin alike.
     passage = prose(100, 0)
