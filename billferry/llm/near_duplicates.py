@@ -8,6 +8,8 @@
 
 Every table here grows with the corpus, and those of near copies compress so well that Spark would take them for
 small. So all joins between them are shuffled, and the driver holds only counts and the heavy keys.
+Most tables hold only the texts that are still undecided, so those counts set how many tasks store each of them.
+Tiles keep the session's full number of tasks, since their cost doesn't follow their rows.
 """
 
 from __future__ import annotations
@@ -30,7 +32,7 @@ from billferry.operators.graph import connected_components
 from billferry.operators.ordered import Sum, look_back
 from billferry.operators.picking import first_per_key
 from billferry.operators.rekeying import repoint
-from billferry.operators.skew import KeySizes, salted_join, shuffled
+from billferry.operators.skew import KeySizes, narrowed, salted_join, shuffled
 from billferry.workspace import Passes, materialize, materialize_observing, materialized
 
 # A text counts as this large at least, which bounds the number of texts in a block as well.
@@ -92,6 +94,21 @@ class Nearness:
         return pa.table({"high": nodes, "low": lowest}).filter((nodes != lowest) & (firsts == np.arange(len(nodes))))
 
 
+@dataclass(frozen=True)
+class _Size:
+    """A number of ``texts``, the ``entries`` that they have in buckets at most, and their ``text_bytes``."""
+
+    texts: int
+    entries: int
+    text_bytes: int
+
+
+def _measured(texts: DataFrame, nearness: Nearness, bytes_column: str | None = None) -> tuple[DataFrame, _Size]:
+    """Store a table of texts, and take its size while it is written. Without a column for them, bytes count as 0."""
+    stored, seen = materialize_observing(texts, texts=F.count("*"), text_bytes=F.sum(bytes_column or F.lit(0)))
+    return stored, _Size(seen["texts"], seen["texts"] * nearness.bands, seen["text_bytes"] or 0)
+
+
 def _buckets(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     """(node, bands) for the texts that may have a near one: the buckets in which to look for it, ascending.
 
@@ -106,12 +123,12 @@ def _buckets(distinct: DataFrame, nearness: Nearness) -> DataFrame:
     return shared.where(F.size("bands") >= nearness.shared_bands).select("node", F.sort_array(rarest).alias("bands"))
 
 
-def _families(buckets: DataFrame) -> DataFrame:
+def _families(buckets: DataFrame, size: _Size) -> DataFrame:
     """(node, family) for the texts that share a bucket; ``family`` is the lowest node that chains of them reach."""
     entries = buckets.select("node", F.explode("bands").alias("band"))
     lowest = entries.groupBy("band").agg(F.min("node").alias("low"))
     links = _spread_join(entries, lowest, "band", spread_by="node").selectExpr("node AS high", "low")
-    stars = connected_components(links.where("high > low"), shuffle=True)
+    stars = connected_components(links.where("high > low"), shuffle=True, expected_links=size.entries)
     return stars.selectExpr("high AS node", "low AS family").union(stars.select("low", "low").distinct())
 
 
@@ -119,10 +136,14 @@ def _blocks(nearness: Nearness) -> Column:
     return F.ceil(F.sum("room") / nearness.block_bytes).alias("blocks")
 
 
-def _with_families(distinct: DataFrame, families: DataFrame, nearness: Nearness) -> DataFrame:
-    """The texts that have a ``family``, with the ``room`` that each takes and the ``blocks`` that the family fills."""
+def _with_families(distinct: DataFrame, families: DataFrame) -> DataFrame:
+    """The texts that have a ``family``, with the ``room`` that each takes."""
     room = F.greatest("n_bytes", F.lit(_LEAST_TEXT_BYTES)).alias("room")
-    members = materialize(distinct.join(shuffled(families), "node").select("family", "node", "key", room))
+    return distinct.join(shuffled(families), "node").select("family", "node", "key", room)
+
+
+def _with_blocks(members: DataFrame, nearness: Nearness) -> DataFrame:
+    """Add the ``blocks`` that the family of each text fills."""
     blocks = members.groupBy("family").agg(_blocks(nearness))
     return _spread_join(members, blocks, "family", spread_by="node")
 
@@ -147,7 +168,7 @@ def _without_loners(members: DataFrame, nearness: Nearness) -> DataFrame:
     return members.join(shuffled(loners), "node", "left_anti")
 
 
-def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness) -> DataFrame:
+def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness, size: _Size) -> DataFrame:
     """Link the lowest texts of the classes that have just grown, in blocks, until none grows any more.
 
     Each pass at least halves their number, so a cluster of any size becomes one class after a few.
@@ -156,12 +177,12 @@ def _join_classes(large: DataFrame, links: DataFrame, nearness: Nearness) -> Dat
     while True:
         leaders = large.drop("blocks").join(shuffled(grown.selectExpr("low AS node").distinct()), "node")
         sizes = leaders.groupBy("family").agg(_blocks(nearness), F.count("*").alias("leaders")).where("leaders > 1")
-        sizes, seen = materialize_observing(sizes, most=F.max("blocks"))
+        sizes, seen = materialize_observing(narrowed(sizes, size.texts), most=F.max("blocks"))
         if not seen["most"]:
             return links
         dealt = _spread_join(leaders, sizes, "family", spread_by="node", how="inner", sized_by=families)
         grown = materialize(_link_tiles(dealt.selectExpr("*", f"{_OWN_BLOCK} AS tile", "true AS is_probe"), nearness))
-        links, _ = passes.store(repoint(links, shuffled(grown), "low").union(grown))
+        links, _ = passes.store(narrowed(repoint(links, shuffled(grown), "low").union(grown), size.texts))
         if seen["most"] == 1:
             return links
 
@@ -180,7 +201,7 @@ def _contested_sides(classed: DataFrame) -> DataFrame:
     return sides.groupBy("family", "node", "room", "class", "is_probe").agg(bands)
 
 
-def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
+def _visits(sides: DataFrame, nearness: Nearness, size: _Size) -> DataFrame:
     """(node, class, is_probe, tile) for each visit of a text to a tile: a block of probes with a probed block.
 
     A text visits a block only if that has a text of another class in one of its buckets. So the work follows
@@ -189,7 +210,7 @@ def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
     """
     lined_up = look_back(sides, ["family", "is_probe"], ["bands", "node"], "before", Sum("room"))
     blocked = lined_up.selectExpr("node", "class", "is_probe", "bands", f"before DIV {nearness.block_bytes} AS block")
-    seats = materialize(blocked).withColumn("band", F.explode("bands")).drop("bands")
+    seats = materialize(narrowed(blocked, size.entries)).withColumn("band", F.explode("bands")).drop("bands")
     hosts = seats.groupBy(F.expr("struct(band, NOT is_probe AS is_probe) AS seat"), F.expr("block AS other")).agg(
         F.min("class").alias("lowest"), F.max("class").alias("highest")
     )
@@ -199,7 +220,7 @@ def _visits(sides: DataFrame, nearness: Nearness) -> DataFrame:
     return met.where("lowest != class OR highest != class").selectExpr("node", "class", "is_probe", tile).distinct()
 
 
-def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness) -> DataFrame:
+def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness, size: _Size) -> DataFrame:
     """(high, low) from each text that has a near one to the lowest node of its class.
 
     First each block of a family is linked within itself and to the family's lowest text, which settles all
@@ -209,46 +230,47 @@ def _verified_links(members: DataFrame, buckets: DataFrame, nearness: Nearness)
     """
     first_tiles = f"explode(IF(node = family, sequence(0, blocks - 1), array({_OWN_BLOCK}))) AS tile"
     links = materialize(_link_tiles(members.selectExpr("*", first_tiles, "true AS is_probe"), nearness))
-    large, seen = materialize_observing(_without_loners(members.where("blocks > 1"), nearness), texts=F.count("*"))
-    if not seen["texts"]:
+    undecided = _without_loners(members.where("blocks > 1"), nearness)
+    large, left = _measured(narrowed(undecided, size.texts, size.text_bytes), nearness)
+    if not left.texts:
         return links
 
-    links = _join_classes(large, links, nearness)
+    links = _join_classes(large, links, nearness, size)
     placed = large.join(shuffled(links.toDF("node", "low")), "node", "left").join(shuffled(buckets), "node")
-    with materialized(placed.selectExpr("family", "node", "room", "nvl(low, node) AS class", "bands")) as classed:
-        sides, seen = materialize_observing(_contested_sides(classed), texts=F.count("*"))
-    if not seen["texts"]:
+    placed = placed.selectExpr("family", "node", "room", "nvl(low, node) AS class", "bands")
+    with materialized(narrowed(placed, size.entries)) as classed:
+        sides, contested = _measured(narrowed(_contested_sides(classed), left.entries), nearness)
+    if not contested.texts:
         return links
-    visitors = _visits(sides, nearness).join(shuffled(large), "node").withColumn("node", F.col("class"))
-    grown = connected_components(_link_tiles(visitors, nearness), shuffle=True)
+    visitors = _visits(sides, nearness, contested).join(shuffled(large), "node").withColumn("node", F.col("class"))
+    grown = connected_components(_link_tiles(visitors, nearness), shuffle=True, expected_links=contested.entries)
     return repoint(links, shuffled(grown), "low").union(grown)
 
 
 def _classes(docs: DataFrame, nearness: Nearness) -> DataFrame:
     """(key, doc_id, first) for each row, where ``first`` is the (doc_id, key) that stands for its class."""
-    signed = materialize(
-        docs.select(
-            F.monotonically_increasing_id().alias("node"),
-            row_key().alias("key"),
-            "doc_id",
-            digest(bytes_of()).alias("digest"),
-            F.length(bytes_of()).alias("n_bytes"),
-            batched(nearness.hash_bands, text_of(), "array<bigint>").alias("bands"),
-        )
+    hashed = docs.select(
+        F.monotonically_increasing_id().alias("node"),
+        row_key().alias("key"),
+        "doc_id",
+        digest(bytes_of()).alias("digest"),
+        F.length(bytes_of()).alias("n_bytes"),
+        batched(nearness.hash_bands, text_of(), "array<bigint>").alias("bands"),
     )
-    distinct = materialize(first_per_key(signed, "digest", "doc_id", "node"))
-    buckets = materialize(_buckets(distinct, nearness))
-    related = _with_families(distinct, _families(buckets), nearness)
+    signed, corpus = _measured(hashed, nearness, "n_bytes")
+    distinct = materialize(narrowed(first_per_key(signed, "digest", "doc_id", "node"), corpus.entries))
+    buckets, candidates = _measured(narrowed(_buckets(distinct, nearness), corpus.entries), nearness)
+    related = _with_families(distinct, _families(buckets, candidates))
+    related, size = _measured(narrowed(related, corpus.texts), nearness, "room")
     texts = first_per_key(docs.select(row_key().alias("key"), text_of().alias("text")), "key", "key")
-    with_texts = related.join(shuffled(texts), "key").select("family", "blocks", "node", "room", "text")
-    with materialized(with_texts) as members:
-        links = _verified_links(members, buckets, nearness)
-
-    classed = materialize(
-        distinct.join(shuffled(links.withColumnRenamed("high", "node")), "node", "left").selectExpr(
-            "digest", "nvl(low, node) AS class", "struct(doc_id IS NULL AS unnamed, doc_id, key) AS first"
-        )
+    with_texts = _with_blocks(related, nearness).join(shuffled(texts), "key").drop("key")
+    with materialized(narrowed(with_texts, corpus.texts, corpus.text_bytes)) as members:
+        links = _verified_links(members, buckets, nearness, size)
+
+    linked = distinct.join(shuffled(links.withColumnRenamed("high", "node")), "node", "left").selectExpr(
+        "digest", "nvl(low, node) AS class", "struct(doc_id IS NULL AS unnamed, doc_id, key) AS first"
     )
+    classed = materialize(narrowed(linked, corpus.texts))
     firsts = classed.groupBy("class").agg(F.min("first").alias("first"))
     by_text = _spread_join(classed.drop("first"), firsts, "class", spread_by="digest")
     return _spread_join(signed, by_text, "digest", spread_by="node").select("key", "doc_id", "first")

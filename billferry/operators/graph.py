@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billferry.operators.joins import lookup
-from billferry.operators.skew import salted_join, shuffled
+from billferry.operators.skew import narrowed, salted_join, shuffled
 from billferry.workspace import Passes
 
 
@@ -83,26 +83,30 @@ def _merge_lower_ends(links: DataFrame, sized_by: DataFrame, shuffle: bool) -> D
     return joined.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low")
 
 
-def connected_components(links: DataFrame, *, shuffle: bool = False) -> DataFrame:
+def connected_components(links: DataFrame, *, shuffle: bool = False, expected_links: int | None = None) -> DataFrame:
     """Reduce links of (high, low), with high > low, to one link from each node to its component's lowest.
 
     The lowest node itself gets no row. This is the alternating algorithm of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (2014); the number of links never grows.
     With ``shuffle``, no pass broadcasts its links or nodes, however small their files are.
+    Each pass is stored by as many tasks as its links need; the first goes by ``expected_links``, if that is given.
     """
     link_passes, node_passes = Passes(), Passes()
     # In a finished star, a node that has a lower neighbour has no other link.
     unsettled = F.expr("count_if(lowest IS NOT NULL AND links > 1)")
-    links = links.distinct()
+    links = links.distinct() if expected_links is None else narrowed(links.distinct(), expected_links)
     while True:
         links, stored = link_passes.store(links, rows=F.count("*"))
-        nodes, seen = node_passes.store(_neighbourhoods(links), unsettled=unsettled, upper_ends=F.count("lowest"))
+        ends = 2 * stored["rows"]
+        nodes = narrowed(_neighbourhoods(links), ends)
+        nodes, seen = node_passes.store(nodes, unsettled=unsettled, upper_ends=F.count("lowest"))
         if not seen["unsettled"]:
             return links
         # Once no node has two lower neighbours, nothing is left to merge, and a pass is a single join.
         is_forest = stored["rows"] == seen["upper_ends"]
         repointed = _link_to_lowest(links, shuffled(nodes) if shuffle else nodes)
         links = repointed if is_forest else _merge_lower_ends(repointed, sized_by=links, shuffle=shuffle).distinct()
+        links = narrowed(links, ends)
 
 
 def with_component(nodes: DataFrame, links: DataFrame, name: str) -> DataFrame:

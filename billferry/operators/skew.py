@@ -29,6 +29,9 @@ _TASKS_PER_SAMPLE_TASK = 16
 # A key at the threshold is split into so many parts, and a larger one into proportionally more.
 _SALTS_AT_THRESHOLD = 4
 
+# A task with fewer rows spends most of its time on starting, and on committing its file.
+_ROWS_PER_TASK = 100_000
+
 # So many heavy keys take about a megabyte. More of them are stored, and joined like any other table.
 _BROADCAST_KEYS = 100_000
 
@@ -41,6 +44,18 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def narrowed(df: DataFrame, rows: int, wide_bytes: int = 0) -> DataFrame:
+    """Give a frame's last stage only as many tasks as so many ``rows`` need, and one per core at least.
+
+    A session's shuffles are sized for its largest table, and a small one would be stored in as many tiny files.
+    Give the total ``wide_bytes`` of wide rows to have them weigh more. Neither figure affects a result.
+    """
+    needed = -(-(rows + wide_bytes // _ROW_BYTES) // _ROWS_PER_TASK)
+    tasks = max(needed, df.sparkSession.sparkContext.defaultParallelism)
+    # Merging only some of the partitions would double the longest task, and save few files.
+    return df.coalesce(tasks) if 2 * tasks <= shuffle_partitions(df) else df
+
+
 def _estimated_sizes(df: DataFrame, keys: Sequence[str], row_bytes: Column | None, least_share: float) -> DataFrame:
     """(_heavy_hash, rows) for the keys seen in a sample, and a row with a null hash for all keys together.
 

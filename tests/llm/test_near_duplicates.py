@@ -148,6 +148,27 @@ def test_only_heavy_keys_are_broadcast(frame, configure, monkeypatch):
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1]
 
 
+def test_small_tables_are_not_stored_in_a_file_per_shuffle_partition(spark, frame, configure, monkeypatch):
+    configure({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    files, store = [], workspace._store
+
+    def store_and_count(df, *args, **options):
+        stored, folder = store(df, *args, **options)
+        files.append(len(stored.inputFiles()))
+        return stored, folder
+
+    monkeypatch.setattr(workspace, "_store", store_and_count)
+    # Made up for the test: near copies behind one outsider, which takes them through every step, and exact copies.
+    tokens = words(100, 0)
+    outsider = ["far" if place % 30 == 10 else word for place, word in enumerate(tokens)]
+    texts = map(" ".join, [outsider, *([*tokens, f"copy{number}"] for number in range(200)), *[words(30, 1)] * 100])
+    found = near_duplicate_classes(frame(DOCS, *enumerate(texts)), Nearness(block_bytes=40_000))
+    classes = [0] + [1] * 200 + [201] * 100
+    assert sorted(rows_of(found)) == [(key, low, key == low) for key, low in enumerate(classes)]
+    # Only the links from the first tiles may be written by more tasks than there are cores.
+    assert files and sum(count > spark.sparkContext.defaultParallelism for count in files) <= 1
+
+
 def test_one_of_each_awkward_row_stays(awkward_docs):
     kept = drop_near_duplicates(awkward_docs)
     blank_copies = {(1, ""), (2, " \n\t ")}

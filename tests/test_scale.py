@@ -209,6 +209,16 @@ def test_components_of_deep_trees_with_repeated_links(frame):
     assert sorted(rows_of(found)) == [(node, node // 100 * 100) for node, _ in trees]
 
 
+@pytest.mark.parametrize(
+    ("rows", "wide_bytes", "tasks"), [(0, 0, 4), (950_000, 0, 10), (1, 256_000_000, 11), (3_000_000, 0, 40)]
+)
+def test_a_narrowed_stage_widens_with_its_rows(spark, configure, rows, wide_bytes, tasks):
+    configure({"spark.sql.shuffle.partitions": "40", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    dealt = skew.narrowed(spark.range(200).repartition("id"), rows, wide_bytes)
+    assert dealt.rdd.getNumPartitions() == tasks
+    assert sorted(rows_of(dealt)) == [(number,) for number in range(200)]
+
+
 def test_near_logins_counts_each_candidate_once(frame):
     def distance(a, b):
         if not a or not b:
