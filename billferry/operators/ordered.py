allocate_payments_to_charges: scan the ledger fewer times

Symptom: Settling scanned the ledger three times, seven with a very large account, and stored and rescanned a full copy between its two windows.
Evidence: For a ledger of 2,414,483 rows it read 16,598,457 rows in 12 stages; for 241,477 rows with a heavy account, 3,234,809 rows in 33 stages.
Fix: Count entries per account once, take both the account list and the heavy accounts from that count, and store only heavy accounts' rows between the windows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 836 -> 588 s, shuffle 1.62 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 3.76 -> 1.52 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2821 -> 1969 s, shuffle 9.79 -> 9.67 GB, spill 0.00 -> 0.00 GB, read 22.72 -> 9.10 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 824 -> 679 s, shuffle 1.68 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 3.91 -> 1.89 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -134,6 +134,7 @@ def look_back(
     measure: Measure,
     *,
     sized_by: DataFrame | KeySizes | None = None,
+    is_heavy: bool | None = None,
     drop_copies: bool = False,
 ) -> DataFrame:
     """Add column ``name``: a measure over the rows of the same key that come earlier in ``order``.
@@ -141,18 +142,25 @@ def look_back(
     ``keys`` must hold no nulls, and only copies of a row may tie in ``order``; ``drop_copies`` keeps one of
     them, at no further shuffle. Ordinary keys take one window; heavy keys are cut into slices.
     ``sized_by`` is a frame with about the same key sizes that is cheaper to scan, or a measurement.
+    A caller that has set the heavy keys apart tells by ``is_heavy`` which part this is, and nothing is measured.
     """
 
     def in_one_task(rows: DataFrame) -> DataFrame:
         rows = _without_copies(rows, keys, order) if drop_copies else rows
         return rows.withColumn(name, measure.over(_earlier(keys, order)))
 
+    def in_slices(rows: DataFrame) -> DataFrame:
+        ranged = rows.repartitionByRange(*keys, *order)
+        return _look_back_in_slices(ranged.distinct() if drop_copies else ranged, keys, order, name, measure)
+
+    if is_heavy is not None:
+        # Finding range bounds is a pass of its own, which would compute the rows a second time.
+        return in_slices(materialize(df)) if is_heavy else in_one_task(df)
     heavy = KeySizes.of(df, keys, sized_by).heavy
     if heavy is None:
         return in_one_task(df)
     marked = mark_heavy(df, keys, heavy)
-    ranged = marked.where("_is_heavy").repartitionByRange(*keys, *order)
-    sliced = _look_back_in_slices(ranged.distinct() if drop_copies else ranged, keys, order, name, measure)
+    sliced = in_slices(marked.where("_is_heavy"))
     return in_one_task(marked.where("NOT _is_heavy")).unionByName(sliced).drop("_is_heavy")
 
 

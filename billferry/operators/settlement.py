@@ -15,22 +15,37 @@ from pyspark.sql import functions as F
 from billferry.functions.numbers import MONEY
 from billferry.operators.joins import stack
 from billferry.operators.ordered import Highest, Sum, look_back
+from billferry.operators.skew import heavy_keys, mark_heavy
 from billferry.workspace import materialize
 
 
+def _sweep(rows: DataFrame, *, is_heavy: bool) -> DataFrame:
+    """Lay each side's rows end to end, and find the stretch that covers the start of each."""
+    age = ["is_beyond", "paid_at", "pay_id"]
+    placed = look_back(rows, ["uid", "is_payment"], age, "start", Sum("size"), is_heavy=is_heavy, drop_copies=True)
+    own = "struct(is_beyond, start + size AS stop, pay_id, paid_at) AS own"
+    stretches = placed.selectExpr("uid", "is_payment", "start", own)
+    # No earlier stretch of its own side passes a stretch's start, so the one that does is its partner there.
+    return look_back(stretches, ["uid"], ["start", "is_payment"], "other", Highest("own"), is_heavy=is_heavy)
+
+
 def _stretches(ledger: DataFrame) -> DataFrame:
-    """(uid, is_payment, start, own) for each entry, where ``own`` is (is_beyond, stop, pay_id, paid_at).
+    """(uid, is_payment, start, own, other) for each entry; a stretch is (is_beyond, stop, pay_id, paid_at).
 
     Each side ends with an endless stretch *beyond* its entries. Whatever overlaps that one is left over.
     """
     moved = ledger.where("uid IS NOT NULL AND amount != 0")
     entries = moved.selectExpr("uid", "amount > 0 AS is_payment", "paid_at", "pay_id", "abs(amount) AS size")
-    ends = moved.select("uid").distinct().selectExpr("uid", "explode(array(true, false)) AS is_payment")
+    # One pass over the ledger tells both which accounts there are and which of them are heavy.
+    accounts = materialize(moved.groupBy("uid").count())
+    ends = accounts.selectExpr("uid", "explode(array(true, false)) AS is_payment")
     rows = stack([entries, ends]).withColumn("is_beyond", F.isnull("size"))
-    age = ["is_beyond", "paid_at", "pay_id"]
-    placed = look_back(rows, ["uid", "is_payment"], age, "start", Sum("size"), sized_by=entries, drop_copies=True)
-    own = "struct(is_beyond, start + size AS stop, pay_id, paid_at) AS own"
-    return materialize(placed.selectExpr("uid", "is_payment", "start", own))
+    heavy = heavy_keys(accounts, ["uid"], counted=True)
+    if heavy is None:
+        return _sweep(rows, is_heavy=False)
+    marked = mark_heavy(rows, ["uid"], heavy)
+    ordinary = _sweep(marked.where("NOT _is_heavy").drop("_is_heavy"), is_heavy=False)
+    return ordinary.unionByName(_sweep(marked.where("_is_heavy").drop("_is_heavy"), is_heavy=True))
 
 
 def settle_oldest_first(ledger: DataFrame, as_of: datetime) -> DataFrame:
@@ -41,8 +56,7 @@ def settle_oldest_first(ledger: DataFrame, as_of: datetime) -> DataFrame:
     The rest of a charge is 'open' and that of a payment 'prepaid', with 0 for the missing partner and, if the
     entry is dated, its age in days on the day of ``as_of``. An entry's rows add up to its absolute amount.
     """
-    # No earlier stretch of its own side passes a stretch's start, so the one that does is its partner there.
-    swept = look_back(_stretches(ledger), ["uid"], ["start", "is_payment"], "other", Highest("own"))
+    swept = _stretches(ledger)
     overlaps = swept.where("other IS NOT NULL").selectExpr(
         "uid",
         "IF(is_payment, own, other) AS payment",

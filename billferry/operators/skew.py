@@ -68,16 +68,26 @@ def _estimated_sizes(df: DataFrame, keys: Sequence[str], row_bytes: Column | Non
     return rows.where(F.rand(0) < F.col("share")).rollup("_heavy_hash").agg(F.expr("sum(weight / share) AS rows"))
 
 
-def heavy_keys(df: DataFrame, keys: Sequence[str], row_bytes: Column | None = None) -> DataFrame | None:
+def _counted_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like :func:`_estimated_sizes`, from a frame that lists each key once with its ``count``."""
+    sizes = df.select(F.xxhash64(*keys).alias("_heavy_hash"), F.col("count").alias("rows"))
+    return sizes.unionByName(sizes.agg(F.sum("rows").alias("rows")), allowMissingColumns=True)
+
+
+def heavy_keys(
+    df: DataFrame, keys: Sequence[str], row_bytes: Column | None = None, *, counted: bool = False
+) -> DataFrame | None:
     """The hashes of all keys that are too big for one task, for :func:`mark_heavy`; None if there is no such key.
 
     A key is too big if it has more rows than the session's setting allows, or than two average tasks. Give
     the ``row_bytes`` of wide rows to have them weigh more. Sizes are estimated, by one scan of the key
     columns. The estimate only chooses between two exact ways of computing, so it never affects a result.
+    With ``counted``, the frame lists each key once, and its ``count`` is taken as the size.
     """
     spark, tasks = df.sparkSession, shuffle_partitions(df)
     most_rows = int(spark.conf.get(HEAVY_ROWS_SETTING, str(_DEFAULT_HEAVY_ROWS)))
-    sizes = _estimated_sizes(df, keys, row_bytes, _SIGHTINGS_AT_THRESHOLD / most_rows)
+    least_share = _SIGHTINGS_AT_THRESHOLD / most_rows
+    sizes = _counted_sizes(df, keys) if counted else _estimated_sizes(df, keys, row_bytes, least_share)
     large = sizes.where(F.col("rows") > min(most_rows, _LEAST_HEAVY_ROWS)).coalesce(-(-tasks // _TASKS_PER_SAMPLE_TASK))
     largest = dict(large.orderBy(F.desc("rows"), "_heavy_hash").limit(_BROADCAST_KEYS + 1).collect())
     threshold = min(most_rows, _HEAVY_TASKS * largest.pop(None, 0) / tasks)

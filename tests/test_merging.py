@@ -9,7 +9,7 @@ from random import Random
 
 import pytest
 
-from billferry import Output
+from billferry import Output, Source
 from billferry.operators.skew import HEAVY_ROWS_SETTING
 from billferry.plans import merging
 from billferry.plans.ledger import allocate_payments_to_charges
@@ -59,6 +59,33 @@ def test_charges_are_settled_as_by_two_queues(spark, snapshot, configure, tmp_pa
     assert Decimal(last_report(tmp_path)["open"]) == sum(row[4] for row in left if row[1] == "open")
 
 
+@pytest.mark.parametrize(("heavy_rows", "passes"), [("500000", 2), ("30", 3)])
+def test_settling_reads_the_ledger_once_to_count_and_once_per_kind_of_account(spark, configure, heavy_rows, passes):
+    configure({HEAVY_ROWS_SETTING: heavy_rows})
+    entries = [(n, 1 if n % 2 else n % 20, Decimal(n % 7 - 3), None) for n in range(1, 200)]
+    reads = spark.sparkContext.accumulator(0)
+    counted = spark.sparkContext.parallelize(entries, 2).map(lambda entry: reads.add(1) or entry)
+    ledger = spark.createDataFrame(counted, "pay_id bigint, uid bigint, amount decimal(20,6), paid_at timestamp_ntz")
+    allocate_payments_to_charges(spark, Source.frames(spark, ledger=ledger)).collect()
+    assert reads.value == passes * len(entries)
+
+
+@pytest.mark.parametrize("heavy_rows", ["500000", "3"])
+def test_settling_odd_entries(spark, snapshot, configure, heavy_rows):
+    configure({HEAVY_ROWS_SETTING: heavy_rows})
+    copies = [*[(1, 1, 5, None)] * 3, *[(2, 1, -8, MOVE)] * 2]
+    one_id_thrice = [(3, 2, 4, MOVE), (3, 2, 1, None), (3, 3, -6, None)]
+    unusable = [(4, None, 9, MOVE), (5, 4, None, MOVE), (6, 4, 0, None)]
+    source = snapshot(ledger=rows("pay_id uid amount paid_at", *copies, *one_id_thrice, *unusable))
+    assert sorted(rows_of(allocate_payments_to_charges(spark, source, as_of=MOVE))) == [
+        (1, "open", 0, 2, 3, 0),
+        (1, "settled", 1, 2, 5, None),
+        (2, "prepaid", 3, 0, 1, None),
+        (2, "prepaid", 3, 0, 4, 0),
+        (3, "open", 0, 3, 6, None),
+    ]
+
+
 @pytest.fixture
 def one_person_thrice(snapshot):
     return snapshot(
