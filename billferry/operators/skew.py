reconcile_payment_load: shuffle the ledger once

Symptom: Reconciling shuffled nearly the whole ledger three times: to find copies, to look up payers and to count distinct accounts.
Evidence: For a ledger of 2,414,483 rows those shuffles wrote 47, 53 and 38 MB, of 144 MB in all.
Fix: Shuffle and sort once by account, and use that order for all three steps. Very large accounts are split by payment id, and the short list of payment types is always broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 340 -> 389 s, shuffle 0.99 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.39 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 602 -> 143 MB; at 6 GB of input CPU 1264 -> 1067 s, shuffle 9.38 -> 3.48 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 2.32 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 714 -> 303 MB; with hot keys, at 1 GB of input CPU 320 -> 382 s, shuffle 0.90 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.38 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 569 -> 143 MB.

@@ -164,3 +164,23 @@ def salted_join(
     repeated = _with_salts(one, [key], heavy).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     repeated = shuffled(repeated) if shuffle else repeated
     return spread.drop("_salts").join(repeated.drop("_salts"), [key, "_salt"], how).drop("_salt")
+
+
+def in_parts(many: DataFrame, one: DataFrame, key: str, *, spread_by: str) -> tuple[DataFrame, DataFrame]:
+    """Give both frames a ``_part``, and shuffle ``many`` once for all windows, joins and groups that include it.
+
+    An ordinary key is one part. A heavy key, marked ``_is_heavy`` in ``many``, is split into several, and rows
+    that agree in ``spread_by`` stay together. A row of ``one`` is repeated for each part of its key, so a
+    join on ``_part`` pairs the same rows as one on ``key``.
+    """
+    heavy, tasks = heavy_keys(many, [key]), shuffle_partitions(many)
+    if heavy is None:
+        whole = many.repartition(tasks, key).withColumns({"_part": F.col(key), "_is_heavy": F.lit(False)})
+        return whole, one.withColumn("_part", F.col(key))
+    salts, part = F.coalesce("_salts", F.lit(1)), F.struct(key, "_salt").alias("_part")
+    # Inside a struct, null keys would match each other.
+    one = one.dropna(subset=[key]).withColumn(key, F.col(key).cast(many.schema[key].dataType))
+    spread = _with_salts(many, [key], heavy).withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    repeated = _with_salts(one, [key], heavy).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    split = spread.select(part, *many.drop(key).columns, F.isnotnull("_salts").alias("_is_heavy"))
+    return split.repartition(tasks, "_part").withColumn(key, F.col("_part")[key]), repeated.select(*one.columns, part)

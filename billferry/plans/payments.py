@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billferry.functions.dates import moment, month_label, month_of
 from billferry.functions.numbers import total
 from billferry.operators.joins import lookup
 from billferry.operators.ledger import is_payment_type, payment_rows, resolve_target_keys
+from billferry.operators.skew import in_parts
 from billferry.sinks import Output, StoredTable
 from billferry.sinks.output import Written
 from billferry.sinks.payments import append_payments, payments_table, unmatched_count
@@ -65,33 +66,57 @@ def resume_payment_load(
     )
 
 
-def reconcile_payment_load(spark: SparkSession, data: Data) -> DataFrame:
-    """Count and sum all ledger rows by month and outcome: loaded into the target, or left out and why."""
-    source = Source.of(spark, data)
-    payers = resolve_target_keys(source["subscribers"], source["target_users"])
-    month = month_of("paid_at").alias("month")
-    entries = source["ledger"].groupBy("pay_id", "uid", "type_code", "amount", month).count()
-    entries = lookup(entries, source.codes("pay_type"), "type_code", "code", listed_type="code")
-    entries = lookup(entries, payers, "uid", matched="matched")
-    outcome = (
-        F.when(F.isnull("matched"), "no_subscriber")
-        .when(F.isnull("listed_type"), "unknown_type")
+def _with_outcomes(entries: DataFrame, payers: DataFrame, pay_types: DataFrame) -> DataFrame:
+    """Add each row's ``outcome``, with one shuffle and one sort by account.
+
+    ``is_first`` marks one row per account, month and outcome, except where such rows are not next to each other
+    in that sort. Those are marked ``is_scattered``: repeats, and rows of a heavy account or of one listed twice.
+    """
+    entries, payers = in_parts(entries, payers, "uid", spread_by="pay_id")
+    # Payment types are a short list at any ledger size, and a shuffle by type would undo the one by account.
+    entries = lookup(entries, F.broadcast(pay_types.groupBy("code").count()), "type_code", "code", listings="count")
+    fault = (
+        F.when(F.isnull("listings"), "unknown_type")
         .when(~is_payment_type(), "excluded_type")
         .when(F.expr("nvl(amount, 0) = 0"), "no_amount")
+    )
+    order = ["fault", "pay_id", "type_code", "amount"]
+    part, month = Window.partitionBy("_part"), Window.partitionBy("_part", "month").orderBy(*order)
+    # Lagging a whole struct would put a second copy of each row into the sort.
+    previous = F.when(F.row_number().over(month) > 1, F.struct(*(F.lag(c).over(month).alias(c) for c in order)))
+    entries = entries.withColumn("fault", fault).withColumn("previous", previous)
+    entries = lookup(entries, payers, "_part", matched="matched", payer_rows=F.count("*").over(part))
+    outcome = (
+        F.when(F.col("previous").eqNullSafe(F.struct(*order)), "repeat")
+        .when(F.isnull("matched"), "no_subscriber")
+        .when(F.isnotnull("fault"), F.col("fault"))
         .when(F.col("matched"), "matched")
         .otherwise("no_target_user")
     )
-    # An entry counts once under its own outcome, and its further copies as repeats.
-    shares = entries.withColumn("own", outcome).selectExpr(
-        "month", "uid", "amount", "stack(2, own, 1L, 'repeat', count - 1) AS (outcome, copies)"
+    return entries.withColumn("outcome", outcome).selectExpr(
+        "*",
+        "previous IS NULL OR (matched IS NOT NULL AND previous.fault IS DISTINCT FROM fault) AS is_first",
+        "outcome = 'repeat' OR _is_heavy OR nvl(payer_rows, 0) > 1 AS is_scattered",
     )
+
+
+def reconcile_payment_load(spark: SparkSession, data: Data) -> DataFrame:
+    """Count and sum all ledger rows by month and outcome: loaded into the target, or left out and why."""
+    source = Source.of(spark, data)
+    payers = resolve_target_keys(source["subscribers"], source["target_users"])
+    month = month_of("paid_at").alias("month")
+    entries = source["ledger"].select("pay_id", "uid", "type_code", "amount", month)
+    # Only scattered rows send their uid through a further shuffle to be counted once.
+    accounts = "count(IF(is_first AND NOT is_scattered, uid, NULL)) + count(DISTINCT IF(is_scattered, uid, NULL))"
+    # As in a join to the dictionary, a row counts once for each listing of its type.
+    weight = F.coalesce("listings", F.lit(1))
     return (
-        shares.where("copies > 0")
+        _with_outcomes(entries, payers, source.codes("pay_type"))
         .groupBy("month", "outcome")
         .agg(
-            F.sum("copies").alias("row_count"),
-            F.count_distinct("uid").alias("accounts"),
-            total(F.col("amount") * F.col("copies")).alias("total"),
+            F.sum(weight).alias("row_count"),
+            F.expr(accounts).alias("accounts"),
+            total(F.col("amount") * weight).alias("total"),
         )
         .select(month_label("month").alias("pay_month"), "outcome", "row_count", "accounts", "total")
     )
